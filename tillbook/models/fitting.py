@@ -21,6 +21,9 @@ INTERCEPT = "intercept"
 _CARDS_PER_TASK = 250_000
 _SIGNIFICANT_DECIMALS = 6
 
+# Pulls the weights toward zero, noticeably for a thousand cards and hardly at all for a million.
+_PRIOR_STRENGTH = 3.0
+
 
 def settled(number: float) -> float:
     """A fitted number without its last digits, which depend on the order in which tasks finish."""
@@ -49,7 +52,7 @@ class LogisticModel:
         weights = {INTERCEPT: math.log((positives + 1) / (count - positives + 1))}
         if 0 < positives < count:
             vectors = training_vectors(examples, count, map(F.col, self._features), F.col("label"))
-            fitted = LogisticRegression(regParam=0.5 / count, maxIter=50, tol=1e-5).fit(vectors)
+            fitted = LogisticRegression(regParam=_PRIOR_STRENGTH / count, maxIter=50, tol=1e-5).fit(vectors)
             weights = {INTERCEPT: fitted.intercept, **dict(zip(self._features, fitted.coefficients))}
         rows = [(term, settled(weight)) for term, weight in weights.items()]
         self.weights.overwrite(local_rows(self.weights.spark, rows, WEIGHTS))

@@ -75,8 +75,8 @@ def score_cards(signals: DataFrame) -> DataFrame:
     ).withColumn("main_signal", F.when(score > 0, F.greatest(*weighed)["signal"]))
 
     # Scores have two decimals, so there are at most 10,001 levels to rank and to broadcast.
-    levels = scored.groupBy(score).count().withColumn("descending", -score)
-    from_the_top = Timeline([], ["descending"], chunk=F.floor("descending"))
+    levels = scored.groupBy(score).count().withColumns({"descending": -score, "band": F.floor(-score)})
+    from_the_top = Timeline([], ["descending"], chunk="band")
     ranks = from_the_top.accumulate(levels, cards_so_far=running_sum(F.col("count")))
     ranks = ranks.select(score, (F.col("cards_so_far") - F.col("count") + 1).alias("review_rank"))
     return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")

@@ -1,7 +1,7 @@
 """What a card will do in the next quarter: lapse, or earn the discount.
 
 Both models learn from how the cards stood one quarter before the cut-off and what they did until the
-cut-off. Features look back over spans of fixed length, so they mean the same at both dates.
+cut-off, and are then applied to how the cards stand at the cut-off.
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ def card_standing(days: DataFrame, cutoff: date) -> DataFrame:
     past, purchases, credited = age > 0, F.col("purchases"), F.col("credited")
     figures = {
         "idle_days": F.min(F.when(past, age)),
-        "known_days": F.least(F.max(age), F.lit(max(LOOKBACK_DAYS.values()))),
+        "known_days": F.max(age),
+        "active_days": F.count_if(past),
         "total": total_or_zero(F.when(past, credited)),
         "later_purchases": F.sum(F.when(~past, purchases).otherwise(0)),
         "later_total": total_or_zero(credited),
+        "quarter_spend": total_or_zero(F.when(age.between(1, LOOKBACK_DAYS["quarter"]), credited)),
     }
     for span, length in LOOKBACK_DAYS.items():
         figures[f"{span}_days"] = F.count_if(age.between(1, length))
-        figures[f"{span}_spend"] = total_or_zero(F.when(age.between(1, length), credited))
     cards = days.where(F.col("day") < cutoff + HORIZON).groupBy("card_number")
     return cards.agg(*[figure.alias(name) for name, figure in figures.items()]).where("idle_days IS NOT NULL")
 
@@ -54,10 +55,12 @@ def _earlier_standing(days: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _activity_features() -> dict[str, Column]:
-    idle, active_span = F.col("idle_days"), F.greatest(F.col("known_days") - F.col("idle_days"), F.lit(0)) + 30
+    """``visits_missed`` is how often the card would have come while idle, had it kept its own pace."""
+    idle = F.col("idle_days")
+    pace = F.col("active_days") / (F.col("known_days") - idle + LOOKBACK_DAYS["month"])
     return {
         "idle_days": F.log1p(idle),
-        "visits_missed": F.log1p(idle * F.col("half_year_days") / active_span),
+        "visits_missed": F.log1p(idle * pace),
         **{f"{span}_days": F.log1p(f"{span}_days") for span in LOOKBACK_DAYS},
     }
 
@@ -80,7 +83,7 @@ def predict_promotions(days: DataFrame, root: str, cutoff: date = CUTOFF, rule:
 
     features = {
         "spend_lacking": log_share(rule.threshold - F.col("total")),
-        "half_year_spend": log_share(F.col("half_year_spend")),
+        "spend_so_far": log_share(F.col("total")),
         "quarter_spend": log_share(F.col("quarter_spend")),
         "quarter_days": F.log1p("quarter_days"),
         "visits_missed": _activity_features()["visits_missed"],

@@ -13,9 +13,10 @@ from tillbook.operators.joins import lookup_join, within_id_ranges
 from tillbook.operators.registry import route_by_source
 from tillbook.rules import CHEQUE
 
-CHEQUE_KEY = ["shop_id", "cheque_id"]
-LINE_KEY = ["shop_id", "line_id"]
-CARD_KEY = ["shop_id", "card_key"]
+# The most varied id leads, because a sort settles most comparisons by its first column alone.
+CHEQUE_KEY = ["cheque_id", "shop_id"]
+LINE_KEY = ["line_id", "shop_id"]
+CARD_KEY = ["card_key", "shop_id"]
 
 # Cheques name no till, so a cheque shop counts as having only this one.
 CHEQUE_TILL = 0

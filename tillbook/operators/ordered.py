@@ -35,33 +35,33 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Timeline:
     """How the rows of each key follow one another.
 
     Attributes:
         key: Columns that tell one sequence from another.
         order: Columns that order a sequence, ascending with nulls first.
-        chunk: A coarse position that never falls as ``order`` rises, such as the day of a time.
+        chunk: A column with a coarse position that never falls as ``order`` rises, such as the day of a time.
         ties: Columns that tell rows of equal ``order`` apart; needed only if there are such rows.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    chunk: Column
+    chunk: str
     ties: Sequence[str] = ()
 
     def accumulate(self, rows: DataFrame, **results: Running) -> DataFrame:
         """Add each result over a key's rows so far. Rows of equal order count together; nulls are skipped."""
         in_chunk = self._in_chunk().orderBy(*self.order, *self.ties)
         whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        summed = rows.withColumn("_chunk", self.chunk).select(
+        summed = rows.select(
             "*",
             (F.row_number().over(in_chunk) == 1).alias("_edge"),
             *[result.aggregate(result.value).over(whole_chunk).alias(f"_{name}") for name, result in results.items()],
         )
 
-        earlier_chunks = self._among_edges().orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        earlier_chunks = self._among_edges().orderBy(self.chunk).rowsBetween(Window.unboundedPreceding, -1)
         opened = {}
         for name, result in results.items():
             brought_forward = result.aggregate(F.when(F.col("_edge"), F.col(f"_{name}"))).over(earlier_chunks)
@@ -78,7 +78,7 @@ class Timeline:
         position = [*self.order, *self.ties]
         in_chunk = self._in_chunk().orderBy(*position)
         before = F.lag(F.struct(*columns))
-        linked = rows.withColumn("_chunk", self.chunk).withColumns(
+        linked = rows.withColumns(
             {
                 "previous": before.over(in_chunk),
                 "_edge": (F.row_number().over(in_chunk) == 1) | F.lead(F.lit(False), 1, True).over(in_chunk),
@@ -88,8 +88,8 @@ class Timeline:
         return linked.select(*rows.columns, F.coalesce("previous", across_chunks).alias("previous"))
 
     def _in_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, "_chunk")
+        return Window.partitionBy(*self.key, self.chunk)
 
     def _among_edges(self) -> WindowSpec:
         """Brings a key's edge rows together, while all its other rows stay with their chunk."""
-        return Window.partitionBy(*self.key, "_edge", F.when(~F.col("_edge"), F.col("_chunk")))
+        return Window.partitionBy(*self.key, "_edge", F.when(~F.col("_edge"), F.col(self.chunk)))

@@ -14,7 +14,8 @@ from tillbook.operators.joins import within_id_ranges
 from tillbook.operators.registry import route_by_source
 from tillbook.rules import RECEIPT, RETURN_TYPES, SALE_TYPES
 
-RECEIPT_KEY = ["shop_id", "till_id", "receipt_id"]
+# The most varied id leads, because a sort settles most comparisons by its first column alone.
+RECEIPT_KEY = ["receipt_id", "till_id", "shop_id"]
 
 
 def is_live_card_link() -> Column:

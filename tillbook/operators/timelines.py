@@ -22,31 +22,38 @@ BURST_PURCHASES = 3
 
 def card_visits(purchases: DataFrame) -> DataFrame:
     """One row per card, instant and shop: its purchases and returns, their sums, and the first one's credit."""
-    first = F.min_by("credited", F.struct("till_id", "doc_id"))
-    return purchases.groupBy("card_number", "event_time", "shop_id").agg(
+    visits = purchases.groupBy("event_time", "card_number", "shop_id").agg(
         F.count("*").alias("purchases"),
         F.count_if(F.col("amount") < 0).alias("returns"),
         total("credited").alias("credited"),
         total("amount").alias("amount"),
-        first.alias("first_credited"),
+        F.min_by("credited", F.struct("till_id", "doc_id")).alias("first_credited"),
     )
+    return visits.withColumn("day", day_of(F.col("event_time")))
+
+
+def running_totals(entries: DataFrame, time_column: str) -> DataFrame:
+    """One row per card and instant: the ``amount`` of its entries then, and its ``running_total``."""
+    steps = entries.groupBy("card_number", time_column).agg(total("amount").alias("amount"))
+    by_day = steps.withColumn("day", day_of(F.col(time_column)))
+    timeline = Timeline(["card_number"], [time_column], chunk="day")
+    return timeline.accumulate(by_day, running_total=running_sum(F.col("amount")))
 
 
 def with_crossing(visits: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
-    """Add the card's chain-wide ``running_total`` of credits, and ``crossed_at``.
+    """Add ``crossed_at``: the first time, up to this visit, at which the card's credits were above the threshold.
 
-    That is the first time, up to this visit, at which the total was above the threshold. Visits at
-    one instant count together.
+    Visits at one instant count together.
     """
-    timeline = Timeline(["card_number"], ["event_time"], day_of(F.col("event_time")), ties=["shop_id"])
+    timeline = Timeline(["card_number"], ["event_time"], chunk="day", ties=["shop_id"])
     totals = timeline.accumulate(visits, running_total=running_sum(F.col("credited")))
     above_at = F.when(rule.passed_by(F.col("running_total")), F.col("event_time"))
-    return timeline.accumulate(totals, crossed_at=running_min(above_at))
+    return timeline.accumulate(totals.withColumn("above_at", above_at), crossed_at=running_min(F.col("above_at")))
 
 
 def with_previous_visit(visits: DataFrame) -> DataFrame:
     """Add ``previous``, the shop and time of the card's visit before. Equal times go by shop."""
-    timeline = Timeline(["card_number"], ["event_time", "shop_id"], day_of(F.col("event_time")))
+    timeline = Timeline(["card_number"], ["event_time", "shop_id"], chunk="day")
     return timeline.with_previous(visits, "shop_id", "event_time")
 
 

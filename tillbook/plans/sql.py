@@ -29,7 +29,7 @@ def _increment(name: str, before: str, now: str = AS_OF, lossless: bool = False,
     return f"""
 {name}_due AS (
     SELECT *, takes_part AND last_total_sync IS NOT NULL AND sync_every_hours IS NOT NULL
-              AND (last_sync IS NULL OR last_sync + to_hours(sync_every_hours) <= {now}) AS due
+              AND (last_sync IS NULL OR {now} - last_sync >= to_hours(sync_every_hours)) AS due
     FROM {before}_shops
 ),
 {name}_rows AS (
@@ -50,7 +50,7 @@ def _increment(name: str, before: str, now: str = AS_OF, lossless: bool = False,
 def _compaction(name: str, before: str, now: str = AS_OF, lossless: bool = False) -> str:
     return f"""
 {name}_due AS (
-    SELECT *, CASE WHEN takes_part AND last_total_sync + to_days(compact_every_days) <= {now}
+    SELECT *, CASE WHEN takes_part AND {now} - last_total_sync >= to_days(compact_every_days)
                    THEN last_sync + to_seconds({0 if lossless else 2}) END AS folded_at
     FROM {before}_shops
 ),

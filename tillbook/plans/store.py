@@ -38,6 +38,10 @@ class ChainStore:
         self.failure_log = VersionedTable(spark, f"{self.root}/failure_log", FAILURE_LOG)
         self.quarantine = ShopTable(spark, f"{self.root}/quarantine", LEDGER)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [self.ledger, self.registry, self.tiers, self.sync_log, self.failure_log, self.quarantine]
+
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame) -> ChainStore:
         """A new store in the session's shared working space, seeded with the given tables."""
@@ -61,18 +65,18 @@ class ChainStore:
         if self.registry.reached(mark):
             return
         if self.ledger.version().mark != mark:
-            self.settle()
+            self.settle(resuming=mark)
             write_ledger()
         self.registry.overwrite(new_registry(), mark)
 
-    def settle(self) -> None:
+    def settle(self, resuming: Mark | None = None) -> None:
         """Withdraw what an abandoned step wrote without moving the cursors.
 
         The next load reads the same window again, so rows left in place would count twice.
         """
         for table in (self.sync_log, self.ledger, self.quarantine, self.failure_log):
             mark = table.version().mark
-            if mark and mark.job.startswith(_STEP) and not self.registry.reached(mark):
+            if mark and mark != resuming and mark.job.startswith(_STEP) and not self.registry.reached(mark):
                 table.undo()
 
     def ledger_with_state(self, shop_ids: list[int] | None = None) -> DataFrame:

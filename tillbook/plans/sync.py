@@ -85,6 +85,10 @@ class Sync:
         self._load("follow-up", F.col("increment_due") & always_due)
         self.compact()
 
+    def shops_to_load(self) -> DataFrame:
+        """The registry rows of the shops whose till tables this sync would read."""
+        return self._shops().where("needs_bootstrap OR increment_due")
+
     def bootstrap(self) -> None:
         """Load the whole history of the shops that were never synced, and start their cursors."""
         self._load("bootstrap", F.col("needs_bootstrap"))

@@ -44,8 +44,9 @@ def statements(ledger: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
         ledger.where("card_number IS NOT NULL")
         .groupBy("card_number", "posted_at", "shop_id")
         .agg(total_or_zero("amount").alias("amount"))
+        .withColumn("day", day_of(F.col("posted_at")))
     )
-    timeline = Timeline(["card_number"], ["posted_at", "shop_id"], day_of(F.col("posted_at")))
+    timeline = Timeline(["card_number"], ["posted_at", "shop_id"], chunk="day")
     balance = F.col("balance")
     return timeline.accumulate(lines, line_no=running_sum(F.lit(1)), balance=running_sum(F.col("amount"))).select(
         "card_number",

@@ -81,7 +81,7 @@ def delay_profile(footers: DataFrame, cheque_headers: DataFrame, shops: DataFram
         .groupBy("shop_id", F.when(sold <= arrived, whole_seconds_between(sold, arrived)).alias("delay"))
         .agg(F.count("*").alias("sales"))
     )
-    counts = materialize(counts, "delay-counts")
+    counts = materialize(counts, "delay-counts").withColumn("hours", F.floor(delay / HOUR))
 
     def sales_where(condition: Column) -> Column:
         return F.when(condition, F.col("sales")).otherwise(0)
@@ -90,7 +90,7 @@ def delay_profile(footers: DataFrame, cheque_headers: DataFrame, shops: DataFram
         return F.min(F.when(F.col("place") * 100 >= F.col("sale_count") * percent, delay))
 
     sizes = counts.groupBy("shop_id").agg(F.sum(sales_where(delay.isNotNull())).alias("sale_count"))
-    by_delay = Timeline(["shop_id"], ["delay"], chunk=F.floor(delay / HOUR))
+    by_delay = Timeline(["shop_id"], ["delay"], chunk="hours")
     placed = by_delay.accumulate(counts, place=running_sum(sales_where(delay.isNotNull())))
     interval = F.col("sync_every_hours").cast("bigint") * HOUR
     return (

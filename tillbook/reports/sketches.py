@@ -90,12 +90,14 @@ def heavy_cards(purchases: DataFrame, share: float = 0.001) -> DataFrame:
     The sketches are merged in groups first, so that no task has to read them all.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    partial = purchases.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+    sketches = partial.agg(F.expr(f"approx_top_k_accumulate(card_number, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    # Grouping by a constant keeps tasks without input from emitting an empty sketch, which Spark cannot merge.
+    merged = sketches.groupBy(F.lit("chain")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("all_purchases")
+    )
     return (
-        purchases.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(card_number, {tracked}) AS sketch"), F.count("*").alias("purchases"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("purchases").alias("all_purchases"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "all_purchases")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "all_purchases")
         .select(F.col("item").alias("card_number"), F.col("count").alias("purchase_estimate"), "all_purchases")
         .where(F.col("purchase_estimate") >= F.col("all_purchases") * 0.75 * share)
     )

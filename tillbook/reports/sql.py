@@ -62,9 +62,9 @@ FROM shops WHERE status > 0"""
 SHOPS_DUE = f"""
 SELECT shop_id, last_total_sync IS NULL AS needs_bootstrap,
        NOT needs_bootstrap AND sync_every_hours IS NOT NULL
-           AND (last_sync IS NULL OR last_sync + to_hours(sync_every_hours) <= {AS_OF}) AS increment_due,
+           AND (last_sync IS NULL OR {AS_OF} - last_sync >= to_hours(sync_every_hours)) AS increment_due,
        last_sync IS NOT NULL
-           AND coalesce(last_total_sync + to_days(compact_every_days) <= {AS_OF}, false) AS compaction_due,
+           AND coalesce({AS_OF} - last_total_sync >= to_days(compact_every_days), false) AS compaction_due,
        (epoch_us({AS_OF}) - epoch_us(last_sync)) // 1000000 AS lag_seconds
 FROM shops WHERE status > 0 AND source_type IN (1, 2)"""
 

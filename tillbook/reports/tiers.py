@@ -11,7 +11,7 @@ from tillbook.functions.clock import month_of
 from tillbook.functions.money import as_money, percent_of, total, total_or_zero
 from tillbook.operators.ledger import card_postings, lifetime_totals, shop_card_totals
 from tillbook.operators.purchases import dated
-from tillbook.operators.timelines import card_visits, with_crossing
+from tillbook.operators.timelines import card_visits, running_totals, with_crossing
 from tillbook.rules import STANDARD_TIER, TierRule
 from tillbook.sources.tables import ChainTables
 
@@ -63,16 +63,19 @@ def cards_near_tier(
 def crossings(purchases: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
     """When each card's running spend first passed the threshold, and when it first fell back."""
     event_time, running_total = F.col("event_time"), F.col("running_total")
+    is_above, was_above = rule.passed_by(running_total), rule.passed_by(running_total - F.col("amount"))
+    credits = dated(purchases).where("credited IS NOT NULL").withColumn("amount", F.col("credited"))
     return (
-        with_crossing(card_visits(dated(purchases)), rule)
-        .where("crossed_at IS NOT NULL")
-        .groupBy("card_number", "crossed_at")
+        running_totals(credits, "event_time")
+        .groupBy("card_number")
         .agg(
-            F.min_by(running_total, event_time).alias("total_at_crossing"),
-            F.min(F.when(~rule.passed_by(running_total), event_time)).alias("fell_at"),
+            F.min(F.when(is_above, event_time)).alias("crossed_at"),
+            F.min_by(running_total, F.when(is_above, event_time)).alias("total_at_crossing"),
+            F.min(F.when(was_above & ~is_above, event_time)).alias("fell_at"),
             F.max(running_total).alias("peak_total"),
-            F.max_by(running_total, event_time).alias("final_total"),
+            total("amount").alias("final_total"),
         )
+        .where("crossed_at IS NOT NULL")
     )
 
 

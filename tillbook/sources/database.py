@@ -21,7 +21,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from tillbook.schemas import TEXT, WALL_CLOCK
 from tillbook.session import runs_in_one_process
 
-_SETTINGS = "spark.tillbook.database."
+_URL_SETTING = "spark.tillbook.database.url"
 _STAGING_ATTEMPTS = 3
 
 
@@ -133,7 +133,7 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A database in the memory of this process, which lasts as long as the ``with`` block."""
     if not runs_in_one_process(spark):
-        raise RuntimeError(f"executors cannot see an embedded database: set {_SETTINGS}url to one they all reach")
+        raise RuntimeError(f"executors cannot see an embedded database: set {_URL_SETTING} to one they all reach")
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillbook_{uuid.uuid4().hex}"
@@ -146,13 +146,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             Database(f"{url};drop=true").execute(spark)
 
 
+def session_login(spark: SparkSession, server: str = "database") -> dict[str, str]:
+    """The session's ``spark.tillbook.<server>.user`` and ``.password``, which Spark keeps out of its logs."""
+    login = {key: spark.conf.get(f"spark.tillbook.{server}.{key}", None) for key in ("user", "password")}
+    return {key: value for key, value in login.items() if value is not None}
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database in ``spark.tillbook.database.url``, ``.user`` and ``.password``, or else an embedded one."""
-    url = spark.conf.get(f"{_SETTINGS}url", None)
+    """The database that the session names in ``spark.tillbook.database.url``, or else an embedded one."""
+    url = spark.conf.get(_URL_SETTING, None)
     if url:
-        login = {key: spark.conf.get(_SETTINGS + key, None) for key in ("user", "password")}
-        yield Database(url, {key: value for key, value in login.items() if value is not None})
+        yield Database(url, session_login(spark))
     else:
         with embedded_database(spark) as database:
             yield database

@@ -29,6 +29,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isDirectory()
+
     def modified_at(self, name: str) -> int:
         return self._files.getFileStatus(self._at(name)).getModificationTime()
 

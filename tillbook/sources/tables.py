@@ -43,16 +43,25 @@ class ChainTables:
     def path(self, table: str) -> str:
         return f"{self._folder.path}/{table}.parquet"
 
+    def stream_path(self, table: str) -> str:
+        """The path at which to watch a table for new files. A single file has to be named by a glob."""
+        return self.path(table) if self._folder.is_folder(f"{table}.parquet") else f"{self.path(table)}*"
+
+    def check(self, *tables: str) -> None:
+        """Raise unless the tables exist with their declared columns."""
+        for table in tables:
+            name, path = f"{table}.parquet", self.path(table)
+            if not self._folder.exists(name):
+                raise FileNotFoundError(f"table {table} is missing: there is no {path}")
+            if self._folder.is_object_store:
+                found = _stored_schema(self.spark, path)
+            else:
+                found = _remembered_schema(self.spark, path, self._folder.modified_at(name))
+            check_schema(found, TABLES[table], path)
+
     def read(self, table: str) -> DataFrame:
-        path, declared = self.path(table), TABLES[table]
-        if not self._folder.exists(f"{table}.parquet"):
-            raise FileNotFoundError(f"table {table} is missing: there is no {path}")
-        if self._folder.is_object_store:
-            found = _stored_schema(self.spark, path)
-        else:
-            found = _remembered_schema(self.spark, path, self._folder.modified_at(f"{table}.parquet"))
-        check_schema(found, declared, path)
-        return self.spark.read.schema(declared).parquet(path).select(*declared.names)
+        self.check(table)
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table)).select(*TABLES[table].names)
 
     @cached_property
     def shops(self) -> DataFrame:

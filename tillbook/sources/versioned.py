@@ -8,6 +8,7 @@ job can die at any point. Nothing is overwritten or deleted, and a table has one
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -63,6 +64,9 @@ class VersionedTable:
         sort_by: Further columns by which files are sorted, so that scans can skip parts of them.
     """
 
+    # An append to more folders than this first rewrites them as one, which keeps reads quick.
+    max_folders: float = 500
+
     def __init__(
         self,
         spark: SparkSession,
@@ -101,6 +105,9 @@ class VersionedTable:
         return self._scan(self.version().written).drop("write")
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        current = self.version()
+        if len(current.folders) > self.max_folders and not (mark and current.reached(mark)):
+            self.overwrite(self.read())
         self._change(rows, mark, keep=lambda folders, written: folders)
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -111,12 +118,15 @@ class VersionedTable:
         number = self.version().number
         self._publish(replace(self.version(number - 1), number=number + 1))
 
-    def unused_folders(self) -> list[str]:
-        """Paths of the writes that neither the newest version nor the one before it reads."""
+    def unused_paths(self) -> list[str]:
+        """The writes and version files that neither the newest version nor the one before it needs."""
         newest = self.version()
         before = self.version(max(newest.number - 1, 0))
         live = {folder.partition("/")[0] for folder in (*newest.folders, *before.folders)}
-        return [f"{self.folder.path}/data/{name}" for name in self.folder.children("data") if name not in live]
+        unused = [f"data/{name}" for name in self.folder.children("data") if name not in live]
+        versions = [f"versions/{name}" for name in self.folder.children("versions")]
+        unused += [name for name in versions if name < _version_file(before.number)]
+        return [f"{self.folder.path}/{name}" for name in unused]
 
     def _change(
         self,
@@ -165,6 +175,8 @@ class VersionedTable:
 class ShopTable(VersionedTable):
     """A table partitioned by shop, so that one shop's rows can be read or replaced alone."""
 
+    max_folders = math.inf
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, split_by: Sequence[str] = ()) -> None:
         super().__init__(spark, root, schema, partition_by=["shop_id", *split_by])
 
@@ -205,16 +217,14 @@ class ShopTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table in which the newest rows of a key supersede its older ones.
 
-    An upsert writes only the changed keys, so it costs what its batch does and not what the table
-    does. After ``max_upserts`` of them the table is rewritten, which keeps reads quick.
+    An upsert writes only the changed keys, so it costs what its batch does and not what the table does.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_upserts: int = 24
-    ) -> None:
+    max_folders = 24
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]) -> None:
         super().__init__(spark, root, schema)
         self.key = list(key)
-        self._max_upserts = max_upserts
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of the keys that occur in ``keys``, by default of all."""
@@ -228,9 +238,7 @@ class KeyedTable(VersionedTable):
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        current = self.version()
-        if len(current.folders) > self._max_upserts and not (mark and current.reached(mark)):
-            self.overwrite(self.read())
+        """Replace all rows of the keys that occur in ``rows``."""
         self.append(rows, mark)
 
 

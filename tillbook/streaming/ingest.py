@@ -72,10 +72,10 @@ class ChainStream:
         ledger, tiers, now = self.store.ledger, self.store.tiers, self.clock()
         cards = purchases_in(sales, self.open_tills()).groupBy("shop_id", "card_number")
         ledger.append(stamp_ledger_rows(cards.agg(total("credited").alias("amount")), now), mark)
+        touched = ledger.read().join(ledger.last_written().select("card_number").distinct(), "card_number", "left_semi")
+        tiers.upsert(qualifying_cards(touched, now, self.rule), mark)
         if (mark.position + 1) % self.compact_every == 0:
             self.compact()
-        granted = tiers.read().where(F.col("discount_percent") == self.rule.percent)
-        tiers.upsert(qualifying_cards(ledger.read(), now, self.rule).join(granted, "card_number", "left_anti"), mark)
 
     def compact(self) -> None:
         """Replace the ledger, in one step, by one row per shop and card."""

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.clock import day_of
 from tillbook.functions.money import total
 from tillbook.operators.joins import union_all
 from tillbook.operators.ledger import card_postings
-from tillbook.operators.ordered import Timeline, running_sum
+from tillbook.operators.timelines import running_totals
 from tillbook.plans.store import ChainStore
 from tillbook.rules import STANDARD_TIER, TierRule
 from tillbook.schemas import MONEY, TEXT, WALL_CLOCK, declare
@@ -27,15 +26,10 @@ def advance_totals(totals: DataFrame, postings: DataFrame, rule: TierRule) -> Da
 
     A card's earlier total goes in as a posting without a time, which sorts before all others.
     """
-    steps = union_all([totals.selectExpr("card_number", "total AS amount"), postings])
-    steps = steps.groupBy("card_number", "posted_at").agg(total("amount").alias("amount"))
-    timeline = Timeline(["card_number"], ["posted_at"], day_of(F.col("posted_at")))
+    entries = union_all([totals.selectExpr("card_number", "total AS amount"), postings])
     qualified_at = F.max(F.when(rule.passed_by(F.col("running_total")), F.col("posted_at")))
-    return (
-        timeline.accumulate(steps, running_total=running_sum(F.col("amount")))
-        .groupBy("card_number")
-        .agg(total("amount").alias("total"), qualified_at.alias("qualified_at"))
-    )
+    cards = running_totals(entries, "posted_at").groupBy("card_number")
+    return cards.agg(total("amount").alias("total"), qualified_at.alias("qualified_at"))
 
 
 class TierPromotion:

@@ -46,7 +46,7 @@ class Replay:
         side_by_side(chain.spark, self._prepare, orders)
 
     def stream(self, table: str) -> DataFrame:
-        return read_stream(self._chain.spark, table, f"{self.root}/inbox/{table}")
+        return read_stream(self._chain.spark, table, f"{self.root}/inbox/{table}/*")
 
     def run(self, start: Callable[[str], StreamingQuery]) -> None:
         """After each delivery, ``start`` the job with its checkpoint folder and let it catch up and stop.

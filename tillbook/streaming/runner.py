@@ -11,14 +11,16 @@ from tillbook.schemas import TABLES
 from tillbook.sources.versioned import Mark
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, max_bytes: str | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, in the table's declared schema, up to ``max_bytes`` a batch."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+def read_stream(spark: SparkSession, table: str, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder or under a glob, in the table's declared schema.
+
+    ``max_bytes`` limits the input of a batch.
+    """
     # By default a file that is a week older than the newest one would be ignored.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(folder)
+    return reader.parquet(path).select(*TABLES[table].names)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
