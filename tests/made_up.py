@@ -125,7 +125,9 @@ class _OddChain:
             self._add_reports(shop_id)
         self._add_ledger(201)
         percents = [None, 0, 3, 5, 5, 7]
-        self.tables["card_tiers"] = [(card, self.pick(*percents), self.maybe(self.time())) for card in [*CARDS[::2], "x"]]
+        self.tables["card_tiers"] = [
+            (card, self.pick(*percents), self.maybe(self.time())) for card in [*CARDS[::2], "x"]
+        ]
 
     def pick(self, *values):
         return self.random.choice(values)
@@ -185,4 +187,6 @@ class _OddChain:
             phase = self.pick("full", "increment", "increment", "compact", "compact", "compact", "edit", "edit", "Full")
             outcome = self.pick("ok", "ok", "ok", "ok", "empty", "error", "unreachable", "OK", None)
             edit = self.pick(None, 0, 7), self.pick(None, *CURSOR_TEXTS), self.pick(None, *CURSOR_TEXTS)
-            self.add("sync_reports", (report_id, shop_id, self.time(), phase, outcome, *edit, self.maybe("a\nb")), (1, 2))
+            self.add(
+                "sync_reports", (report_id, shop_id, self.time(), phase, outcome, *edit, self.maybe("a\nb")), (1, 2)
+            )

@@ -29,7 +29,9 @@ def test_sync_promotes_by_the_given_rule_and_reports_each_step(spark, odd_dir, r
     assert steps == [["shop_id", "phase", "outcome"], ["42", "increment", "ok"], ["42", "compact", "ok"]]
     store = ChainStore(spark, root)
     earned = lifetime_totals(store.ledger.read()).where("total > 100.5").dropna()
-    assert_same_rows(store.tiers.read().where("discount_percent = 9").select("card_number"), earned.select("card_number"))
+    assert_same_rows(
+        store.tiers.read().where("discount_percent = 9").select("card_number"), earned.select("card_number")
+    )
 
 
 @pytest.mark.parametrize("fault", [["--percent", "101"], ["--threshold", "much"], ["--as-of", "2025-01-01T00:00Z"]])

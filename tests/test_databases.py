@@ -24,8 +24,9 @@ BALANCES = TableMap("balances", {name: name for name in LEDGER.names})
 CENTRAL_SERVER = [
     """CREATE TABLE mag_status (id INT, ip VARCHAR(20), tcp INT, db VARCHAR(20), total VARCHAR(20), latest TIMESTAMP,
        days INT, hours INT, kind INT, status INT)""",
-    "INSERT INTO mag_status VALUES (1, 'pos1.example', 3306, 'tills', '0000-00-00 00:00:00', '0001-01-01 00:00:00', 30, 6, 1, 1)",
-    "INSERT INTO mag_status VALUES (2, 'pos2.example', 3306, 'tills', '2024-01-01,00:00:00', '2024-01-02 03:04:05', 30, 6, 1, 1)",
+    """INSERT INTO mag_status VALUES
+       (1, 'pos1.example', 3306, 'tills', '0000-00-00 00:00:00', '0001-01-01 00:00:00', 30, 6, 1, 1),
+       (2, 'pos2.example', 3306, 'tills', '2024-01-01,00:00:00', '2024-01-02 03:04:05', 30, 6, 1, 1)""",
     "CREATE TABLE card_status (id_card VARCHAR(20), sum_card DECIMAL(12, 2), mag_id INT, date_operation TIMESTAMP)",
     "INSERT INTO card_status VALUES ('007', 1.5, 1, '2024-01-01 00:00:00'), (NULL, NULL, 2, '2024-01-02 00:00:00')",
     "CREATE TABLE card_percent (id_card VARCHAR(20), percent_card INT, update_date TIMESTAMP)",
@@ -119,7 +120,13 @@ def test_new_sales_are_read_from_named_columns_within_each_window(spark, chain,
 
 def test_a_sync_from_the_shops_own_servers_goes_on_around_those_that_fail(spark, server):
     tills, cheque_tills = server(*RECEIPT_TILLS), server(*CHEQUE_TILLS)
-    servers = {1: tills, 2: tills, 3: cheque_tills, 4: server(*RECEIPT_TILLS[:-2]), 5: Database("jdbc:derby:memory:gone")}
+    servers = {
+        1: tills,
+        2: tills,
+        3: cheque_tills,
+        4: server(*RECEIPT_TILLS[:-2]),
+        5: Database("jdbc:derby:memory:gone"),
+    }
     read_to = {"total": "01-02", "last": "01-02"}
     shops = registry(spark, shop(1), shop(2, **read_to), shop(3, **read_to, source_type=2), shop(4), shop(5))
     pulled = pull_shops(shops, lambda row: servers[row.shop_id])

@@ -29,7 +29,14 @@ RECEIPTS = [
 ]
 
 # Line, price, quantity and the linked card records, all on one cheque.
-LINES = [(1, 10.5, 1.5, [1]), (2, 3.3, 3, [1]), (3, 4.25, 1, [2, 2]), (4, 10.9, -1, [3]), (5, 7, 1, [4]), (6, 99, 1, [])]
+LINES = [
+    (1, 10.5, 1.5, [1]),
+    (2, 3.3, 3, [1]),
+    (3, 4.25, 1, [2, 2]),
+    (4, 10.9, -1, [3]),
+    (5, 7, 1, [4]),
+    (6, 99, 1, []),
+]
 RECORDS = [(1, "X", 2), (2, "X", 3), (3, "Y", 2), (4, None, 2)]
 
 

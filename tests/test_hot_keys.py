@@ -23,7 +23,9 @@ def events(spark):
         (pick(["hot"] * 9 + [None, *"abcdefgh"]), pick([None, *range(-20, 60)]), tie, pick([None, None, -5, 1, 30]))
         for tie in range(600)
     ]
-    return table(spark, declare(key=TEXT, time=ID, tie=ID, value=ID), *rows).withColumn("chunk", F.expr("floor(time / 7)"))
+    return table(spark, declare(key=TEXT, time=ID, tie=ID, value=ID), *rows).withColumn(
+        "chunk", F.expr("floor(time / 7)")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,9 @@ def test_running_values_equal_a_window_over_the_whole_key(events, order):
     value, whole = F.col("value"), Window.partitionBy("key").orderBy(*order)
     timeline = Timeline(["key"], order, "chunk", ties=["tie"])
     chunked = timeline.accumulate(events, a=running_sum(value), b=running_max(value), c=running_min(value))
-    assert_same_rows(chunked, events.select("*", *[aggregate(value).over(whole) for aggregate in (F.sum, F.max, F.min)]))
+    assert_same_rows(
+        chunked, events.select("*", *[aggregate(value).over(whole) for aggregate in (F.sum, F.max, F.min)])
+    )
 
 
 def test_predecessors_equal_a_window_over_the_whole_key(events):

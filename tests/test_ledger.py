@@ -51,7 +51,9 @@ def test_compaction_folds_all_confirmed_rows(ledger, shops):
 
 @pytest.mark.parametrize("fold", [merge_deltas, compact_ledger])
 def test_folding_keeps_every_total(chain, fold):
-    before, after = (shop_card_totals(rows).drop("posted_at") for rows in (chain.ledger, fold(chain.ledger, chain.shops)))
+    before, after = (
+        shop_card_totals(rows).drop("posted_at") for rows in (chain.ledger, fold(chain.ledger, chain.shops))
+    )
     assert_same_rows(after, before)
 
 
@@ -91,4 +93,6 @@ def test_a_batch_delivered_again_adds_nothing(spark, ledger, tmp_path):
 
 def test_a_mistyped_delivery_is_refused(spark, ledger, tmp_path):
     with pytest.raises(SchemaError, match="amount is double"):
-        append_ledger(ShopTable(spark, str(tmp_path), LEDGER), ledger.withColumn("amount", ledger.amount.cast("double")))
+        append_ledger(
+            ShopTable(spark, str(tmp_path), LEDGER), ledger.withColumn("amount", ledger.amount.cast("double"))
+        )

@@ -105,13 +105,20 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sh
         error += (forecast - float(actual)) ** 2
         repeated_error += (spent.get((shop_id, week_before), 0) - float(actual)) ** 2
     assert error < repeated_error
-    assert sum(row.forecast for row in forecasts) == pytest.approx(float(sum(row.actual for row in forecasts)), rel=0.25)
+    assert sum(row.forecast for row in forecasts) == pytest.approx(
+        float(sum(row.actual for row in forecasts)), rel=0.25
+    )
     blind = forecast_spend(days.where(F.col("sale_date") < FIRST_DAY), FIRST_DAY)
     assert_same_rows(blind, [(row.shop_id, row.sale_date, row.forecast) for row in forecasts])
 
 
 def test_every_shop_with_any_past_gets_a_finite_forecast(spark):
-    sales = [(1, 1, "A", "2000-01-01", 5), (2, 1, "A", "11-03", None), (3, 1, "A", "11-03", -5), (4, 1, "A", "11-04", 5)]
+    sales = [
+        (1, 1, "A", "2000-01-01", 5),
+        (2, 1, "A", "11-03", None),
+        (3, 1, "A", "11-03", -5),
+        (4, 1, "A", "11-04", 5),
+    ]
     forecasts = forecast_spend(daily_spend(purchases(spark, *sales)), FIRST_DAY)
     assert_same_rows(forecasts.select("shop_id", "forecast"), [(1, 0.0), (2, 0.0), (3, 0.0)] * 28)
 

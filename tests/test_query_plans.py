@@ -66,4 +66,6 @@ def test_no_window_takes_a_whole_card(chain, report):
 
 
 def test_top_cards_are_cut_down_before_the_shuffle_by_shop(chain):
-    assert re.search(r"hashpartitioning\(shop_id, \d+\).*\n.*WindowGroupLimit .*Partial", plan_of(top_cards(chain.ledger), "simple"))
+    assert re.search(
+        r"hashpartitioning\(shop_id, \d+\).*\n.*WindowGroupLimit .*Partial", plan_of(top_cards(chain.ledger), "simple")
+    )

@@ -55,7 +55,9 @@ def test_only_a_successful_step_moves_cursors(spark):
     steps = [("full", "ok"), ("increment", "ok"), ("compact", "ok"), ("full", "empty"), ("compact", "error")]
     steps += [("increment", "unreachable"), ("increment", "aborted")]
     shops = registry(spark, *[shop(number, "01-01", "01-02", status=9) for number in range(len(steps))])
-    outcomes = table(spark, declare(shop_id=ID, phase=TEXT, outcome=TEXT), *[(n, *step) for n, step in enumerate(steps)])
+    outcomes = table(
+        spark, declare(shop_id=ID, phase=TEXT, outcome=TEXT), *[(n, *step) for n, step in enumerate(steps)]
+    )
     expected = registry(
         spark,
         shop(0, "01-05", "01-05"),
@@ -67,7 +69,9 @@ def test_only_a_successful_step_moves_cursors(spark):
 
 
 def test_replay_agrees_with_taking_every_short_history_step_by_step(spark):
-    histories = [steps for size in range(6) for steps in itertools.product(["full", "increment", "compact"], repeat=size)]
+    histories = [
+        steps for size in range(6) for steps in itertools.product(["full", "increment", "compact"], repeat=size)
+    ]
     cases = itertools.product([None, at("01-01")], [None, at("01-02")], histories)
     shops, reports, expected = [], [], []
     for shop_id, (total, last, phases) in enumerate(cases):

@@ -37,7 +37,9 @@ def test_working_space_is_shared_or_the_job_does_not_start():
     def session(master: str, conf: dict) -> SimpleNamespace:
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
-    assert scratch_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/till")
+    assert scratch_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith(
+        "hdfs:///work/till"
+    )
     assert scratch_folder(session("local[2]", {}), "x")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session("local-cluster[2,1,1024]", {}), "x")
@@ -56,7 +58,9 @@ def test_readers_see_whole_versions_only(spark, tmp_path):
     notes.overwrite(table(spark, NOTES, (1, "old")))
     opened_earlier = notes.read()
     with pytest.raises(Exception, match="half-way"):
-        notes.overwrite(spark.range(8).selectExpr("id AS shop_id", "if(id < 7, 'new', raise_error('half-way')) AS note"))
+        notes.overwrite(
+            spark.range(8).selectExpr("id AS shop_id", "if(id < 7, 'new', raise_error('half-way')) AS note")
+        )
     assert_same_rows(notes.read(), [(1, "old")])
     notes.overwrite(table(spark, NOTES, (2, "new")))
     assert_same_rows(opened_earlier, [(1, "old")])
@@ -77,7 +81,9 @@ def test_a_marked_change_happens_once_unless_it_is_undone(spark, tmp_path):
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     one, other = (ShopTable(spark, str(tmp_path), NOTES) for _ in range(2))
     with pytest.raises(FileExistsError):
-        one.replace_shops(table(spark, NOTES, (1, "a")), before_publish=lambda: other.append(table(spark, NOTES, (2, "b"))))
+        one.replace_shops(
+            table(spark, NOTES, (1, "a")), before_publish=lambda: other.append(table(spark, NOTES, (2, "b")))
+        )
     assert_same_rows(one.read(), [(2, "b")])
 
 

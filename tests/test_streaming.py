@@ -17,7 +17,7 @@ from tillbook.rules import TierRule
 from tillbook.schemas import LEDGER, RECEIPT_TABLES, TABLES, TIERS
 from tillbook.sources.paths import Folder
 from tillbook.sources.tables import ChainTables
-from tillbook.streaming.assembly import RECEIPT_POSTINGS, start_assembly
+from tillbook.streaming.assembly import ReceiptAssembly
 from tillbook.streaming.ingest import ChainStream, LedgerIngest, stream_chain_sync
 from tillbook.streaming.monitors import OUTAGES, BurstAlerts, HourlyTurnover, OutageTracker
 from tillbook.streaming.promotion import TierPromotion
@@ -122,18 +122,17 @@ def test_totals_are_tested_at_every_posting_time_and_survive_restarts(spark, fee
 
 
 def test_pieces_wait_across_restarts_for_the_rest_of_their_receipt(spark, feed):
-    pieces, key, posted = ReceiptSource(*map(feed.stream, RECEIPT_TABLES)), (1, 1, 1), []
+    job, key = ReceiptAssembly(spark, feed.root), (1, 1, 1)
     batches = [
-        {"receipt_discounts": ("A", 0), "receipt_footers": (0, None, None)},
-        {"receipt_subtotals": (10,), "receipt_headers": (4,)},
-        {"receipt_discounts": ("A", 0)},
+        {"receipt_discounts": ("A", 0), "receipt_footers": (0, None, None), "receipt_headers": (4,)},
+        {"receipt_subtotals": (10,)},
+        {"receipt_discounts": ("A", 0), "receipt_headers": (4,)},
     ]
-    for batch in batches:
+    for posted, batch in enumerate(batches):
         for table, values in batch.items():
             feed.drop(table, (*key, *values))
-        start_assembly(pieces, feed.root, f"{feed.folder}/checkpoint").awaitTermination()
-        posted.append(spark.read.schema(RECEIPT_POSTINGS).parquet(feed.root).collect())
-    assert posted == [[(*key, "A", None, -10)] * count for count in range(3)]
+        feed.run_with_a_replay(job, ReceiptSource(*map(feed.stream, RECEIPT_TABLES)))
+        assert_same_rows(job.postings.read(), [(*key, "A", None, -10)] * posted)
 
 
 def test_sales_are_routed_once(spark, feed, tills):
@@ -172,7 +171,9 @@ def test_late_reports_split_and_extend_outages(spark, feed):
     job = OutageTracker(spark, feed.root)
     first = {1: "error", 2: "ok", 4: "error", 6: "unreachable", 8: "error"}
     for batch in (first, {3: "unreachable", 5: "empty", 7: "aborted", 8: "error"}):
-        reports = [(day, 1, f"01-0{day}", "increment", outcome, None, None, None, None) for day, outcome in batch.items()]
+        reports = [
+            (day, 1, f"01-0{day}", "increment", outcome, None, None, None, None) for day, outcome in batch.items()
+        ]
         feed.drop("sync_reports", *reports)
         feed.run_with_a_replay(job, feed.stream("sync_reports"))
     expected = [(1, 1, "01-01", 1, 0, "01-02"), (1, 3, "01-03", 2, 1, "01-05"), (1, 6, "01-06", 2, 1, None)]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, bag
 from tests.made_up import table
-from tillbook.functions.clock import wall_clock
 from tillbook.operators.extracts import extract, plan_windows
 from tillbook.operators.ledger import shop_card_totals
 from tillbook.operators.registry import polled_shops
@@ -137,7 +136,11 @@ def test_polling_goes_on_with_the_first_unfinished_cycle(chain, store, twin):
 
 
 def test_lossless_syncs_add_up_to_one_full_extract(spark, chain):
-    fresh = {"last_total_sync": F.lit(None).cast("timestamp_ntz"), "sync_every_hours": F.lit(1), "compact_every_days": F.lit(1)}
+    fresh = {
+        "last_total_sync": F.lit(None).cast("timestamp_ntz"),
+        "sync_every_hours": F.lit(1),
+        "compact_every_days": F.lit(1),
+    }
     shops = polled_shops(chain.shops).withColumns(fresh)
     store = ChainStore.scratch(spark, shops=shops)
     for as_of in (NOW - timedelta(days=20), NOW, LATER):

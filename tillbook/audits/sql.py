@@ -1,6 +1,6 @@
 """Plain SQL definitions of the audits."""
 
-from tillbook.operators.sql import CARD_TOTALS, LINKS, PURCHASES
+from tillbook.operators.sql import AS_OF, CARD_TOTALS, LINKS, PURCHASES
 
 LATE_ARRIVALS = f"""
 WITH {PURCHASES}
@@ -39,6 +39,26 @@ SELECT shop_id, count(*) AS sum_count, count(*) FILTER (exact <> cut) AS cut_cou
        sum(exact) AS exact_amount, sum(cut) AS cut_amount, sum(exact) - sum(cut) AS loss
 FROM daily GROUP BY shop_id"""
 
+SYNC_CORRECTION_IMPACT = f"""
+WITH {LINKS},
+windowed AS (
+    SELECT active_links.*, last_total_sync IS NULL AS is_full, if(is_full, NULL, last_sync) AS since
+    FROM active_links JOIN shops USING (shop_id)
+),
+customary AS (
+    SELECT shop_id, card_number,
+           if(source_type = 2 AND NOT is_full, trunc(sum(amount))::DECIMAL(38, 5), sum(amount)) AS customary
+    FROM windowed WHERE is_full OR (event_time <= {AS_OF} AND (since IS NULL OR event_time >= since))
+    GROUP BY shop_id, source_type, is_full, card_percent, card_number
+),
+corrected AS (
+    SELECT DISTINCT shop_id, till_id, doc_id, line_id, card_number, amount AS corrected
+    FROM windowed WHERE event_time <= {AS_OF} AND (since IS NULL OR event_time > since)
+)
+SELECT shop_id, card_number, coalesce(sum(customary), 0) AS customary_amount,
+       coalesce(sum(corrected), 0) AS corrected_amount, corrected_amount - customary_amount AS difference
+FROM (FROM customary UNION ALL BY NAME FROM corrected) GROUP BY shop_id, card_number HAVING difference <> 0"""
+
 RECEIPT_EXCLUSION_AUDIT = """
 WITH linked AS (
     SELECT shop_id, till_id, receipt_id, count(card_number) FILTER (deleted = 0) AS live_cards
@@ -59,9 +79,11 @@ GROUP BY ALL"""
 CHEQUE_INTEGRITY_AUDIT = """
 SELECT shop_id, problem, count(*) AS row_count
 FROM (
-    SELECT shop_id, 'header_without_lines' AS problem FROM cheque_headers ANTI JOIN cheque_lines USING (shop_id, cheque_id)
+    SELECT shop_id, 'header_without_lines' AS problem FROM cheque_headers
+              ANTI JOIN cheque_lines USING (shop_id, cheque_id)
     UNION ALL SELECT shop_id, 'header_undated' FROM cheque_headers WHERE event_time IS NULL
-    UNION ALL SELECT shop_id, 'line_without_header' FROM cheque_lines ANTI JOIN cheque_headers USING (shop_id, cheque_id)
+    UNION ALL SELECT shop_id, 'line_without_header' FROM cheque_lines
+              ANTI JOIN cheque_headers USING (shop_id, cheque_id)
     UNION ALL SELECT shop_id, 'line_without_amount' FROM cheque_lines WHERE price IS NULL OR quantity IS NULL
     UNION ALL SELECT shop_id, 'link_without_line' FROM cheque_discounts ANTI JOIN cheque_lines USING (shop_id, line_id)
     UNION ALL SELECT shop_id, 'link_without_card' FROM cheque_discounts ANTI JOIN cheque_cards USING (shop_id, card_key)
@@ -104,8 +126,8 @@ CARD_NUMBER_VARIANTS = f"""
 WITH {CARD_TOTALS},
 spelled AS (
     SELECT coalesce(total, 0) AS amount,
-           ltrim(translate(trim(card_number, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
-                 '0') AS plain_number
+           ltrim(translate(trim(card_number, ' ' || chr(9)),
+                           'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0') AS plain_number
     FROM card_totals
 )
 SELECT plain_number, count(*) AS spellings, sum(amount) AS total, max(amount) AS best_total,

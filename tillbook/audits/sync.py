@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import day_of, plus_seconds
 from tillbook.functions.money import total, total_or_zero, whole_units
 from tillbook.operators.cheques import ChequeSource, spend_by_percent
+from tillbook.operators.extracts import Source, extract, plan_windows
+from tillbook.operators.joins import join_side, union_all
 from tillbook.operators.ledger import is_confirmed, is_delta, pick_ledger_rows
 from tillbook.operators.purchases import PURCHASE_KEY, SALE_KEY, late_purchases
-from tillbook.operators.registry import active_shops, attach_cursors, synced_shops
-from tillbook.rules import COMPACTION_SHIFT
+from tillbook.operators.registry import active_shops, attach_cursors, polled_shops, synced_shops
+from tillbook.rules import COMPACTION_SHIFT, CUSTOMARY, DEFAULT_AS_OF, LOSSLESS, Corrections
 from tillbook.sources.tables import ChainTables
 
 
@@ -30,7 +35,7 @@ def edge_purchases(purchases: DataFrame, shops: DataFrame, ledger: DataFrame) ->
     return (
         attach_cursors(purchases, shops)
         .where(event_time > plus_seconds(compacted_at, -COMPACTION_SHIFT))
-        .join(ends, ["shop_id", "event_time"], "left")
+        .join(join_side(ends, "window-ends"), ["shop_id", "event_time"], "left")
         .select(*PURCHASE_KEY, "event_time", "credited", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )
@@ -78,6 +83,30 @@ def daily_truncation(source: ChequeSource) -> DataFrame:
     )
 
 
+def compare_extracts(
+    sources: Sequence[Source], shops: DataFrame, as_of: datetime, corrections: Corrections = LOSSLESS
+) -> DataFrame:
+    """The shops and cards for which the next extract would post another amount with ``corrections`` on."""
+    windows = plan_windows(polled_shops(shops))
+    variants = {"customary_amount": CUSTOMARY, "corrected_amount": corrections}
+    extracts = [
+        extract(sources, windows, as_of, fixes).withColumnRenamed("amount", name) for name, fixes in variants.items()
+    ]
+    return (
+        union_all(extracts)
+        .groupBy("shop_id", "card_number")
+        .agg(*[total_or_zero(name).alias(name) for name in variants])
+        .withColumn("difference", F.col("corrected_amount") - F.col("customary_amount"))
+        .where("difference <> 0")
+    )
+
+
+def sync_correction_impact(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Preview which cards would gain or lose in the next sync if the corrections were switched on."""
+    chain = ChainTables(spark, data_dir)
+    return compare_extracts(chain.sources, chain.shops, as_of)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card sales that reached their shop after its last sync but are dated before it."""
     chain = ChainTables(spark, data_dir)

@@ -59,7 +59,9 @@ def audit_receipts(source: ReceiptSource, root: str) -> DataFrame:
     groups = receipt_fates(source).groupBy("shop_id", "reason", *own_ids)
     tallies = materialize(groups.agg(F.count("*").alias("receipts"), total("amount").alias("amount")), "receipt-fates")
     VersionedTable(tallies.sparkSession, root, INCOMPLETE_RECEIPTS).overwrite(tallies.where(incomplete))
-    return tallies.groupBy("shop_id", "reason").agg(F.sum("receipts").alias("receipts"), total("amount").alias("amount"))
+    return tallies.groupBy("shop_id", "reason").agg(
+        F.sum("receipts").alias("receipts"), total("amount").alias("amount")
+    )
 
 
 def _faults(rows: DataFrame, ids: list[str], affected: Mapping[str, Column]) -> DataFrame:

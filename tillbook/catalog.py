@@ -15,13 +15,17 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ("plans", "streaming", "reports", "audits", "models")
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def named_queries() -> dict[str, Query]:
     queries = {}
     for package in (import_module(f"tillbook.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    queries[name] = function
+            queries.update(inspect.getmembers(import_module(module.name), _is_query))
     return queries
 
 

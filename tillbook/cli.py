@@ -93,7 +93,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     chain.check("shops", *RECEIPT_TABLES, *CHEQUE_TABLES)
     sale_tables = ("receipt_footers", "cheque_headers")
     sales = closed_sales(*[read_stream(spark, name, chain.stream_path(name), args.batch_bytes) for name in sale_tables])
-    job = ChainStream(ChainStore(spark, args.store), lambda: ChainTables(spark, args.input), args.rule, args.compact_every)
+    job = ChainStream(
+        ChainStore(spark, args.store), lambda: ChainTables(spark, args.input), args.rule, args.compact_every
+    )
     job.start(sales, f"{job.store.root}/checkpoint", args.every).awaitTermination()
     job.compact()
 

@@ -92,7 +92,9 @@ def predict_promotions(days: DataFrame, root: str, cutoff: date = CUTOFF, rule:
     model = LogisticModel(days.sparkSession, root, features)
     model.fit(_earlier_standing(days, cutoff).where(is_candidate), promoted)
     candidates = card_standing(days, cutoff).where(is_candidate)
-    return candidates.select("card_number", "total", promoted.alias("promoted"), model.chance().alias("promotion_chance"))
+    return candidates.select(
+        "card_number", "total", promoted.alias("promoted"), model.chance().alias("promotion_chance")
+    )
 
 
 def card_lapse_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -55,7 +55,9 @@ class SegmentModel:
         means, scales, centres = self.parameters.read().first()
         point = _standardized(means, scales)
         distances = [sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres]
-        options = [F.struct(far.alias("distance"), F.lit(number).alias("number")) for number, far in enumerate(distances)]
+        options = [
+            F.struct(far.alias("distance"), F.lit(number).alias("number")) for number, far in enumerate(distances)
+        ]
         return F.array_min(F.array(*options))["number"]
 
 

@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     for level in reversed(levels):
         later = components.selectExpr("node AS component", "component AS later")
         merged = lookup_join(level, later, ["component"], spread_by=["node"], how="left")
-        components = materialize(merged.select("node", F.coalesce("later", "component").alias("component")), "components")
+        final = F.coalesce("later", "component").alias("component")
+        components = materialize(merged.select("node", final), "components")
     return components
 
 

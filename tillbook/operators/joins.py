@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import materialize
+from tillbook.sizes import estimated_bytes, is_small
+
 REGISTRY_BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 200_000
 HOT_KEYS = 1_000
@@ -23,16 +26,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows unasked."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
-
 def join_shops(rows: DataFrame, shops: DataFrame, how: str = "inner", bounded_by: DataFrame | None = None) -> DataFrame:
     """Join registry columns on ``shop_id``.
 
@@ -40,7 +33,7 @@ def join_shops(rows: DataFrame, shops: DataFrame, how: str = "inner", bounded_by
     that size the join shuffles, and adaptive execution splits the large shops. Where Spark cannot
     tell the size of ``shops``, name as ``bounded_by`` the registry of which it has a row each at most.
     """
-    fits = _estimated_bytes(shops if bounded_by is None else bounded_by) <= REGISTRY_BROADCAST_BYTES
+    fits = estimated_bytes(shops if bounded_by is None else bounded_by) <= REGISTRY_BROADCAST_BYTES
     return rows.join(F.broadcast(shops) if fits else shops, "shop_id", how)
 
 
@@ -52,6 +45,16 @@ def broadcast_copy(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
+def join_side(rows: DataFrame, purpose: str) -> DataFrame:
+    """Computed rows made ready to join with a skewed table.
+
+    A few rows are broadcast. More are stored, since adaptive execution splits a hot partition only
+    where it joins plain tables.
+    """
+    few = broadcast_copy(rows)
+    return materialize(rows, purpose) if few is None else few
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -86,10 +89,10 @@ def within_id_ranges(
 
     Tills number their sales in order, so the sales of a time window span a short range of ids per
     ``owner``. Keeping only those ranges spares an increment the shuffle of the whole history. Every
-    matching row is kept however the ids were given out. Small tables pass through, as do all
+    matching row is kept however the ids were given out. Tiny tables pass through, as do all
     tables if there are too many owners to broadcast.
     """
-    if all(is_small(table) for table in tables):
+    if all(is_small(table, share=0.1) for table in tables):
         return list(tables)
     spans = wanted.groupBy(*[F.col(name).alias(f"_{name}") for name in owner])
     ranges = broadcast_copy(spans.agg(F.min(id_column).alias("_low"), F.max(id_column).alias("_high")))

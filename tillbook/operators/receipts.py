@@ -29,7 +29,7 @@ def live_card_links(discounts: DataFrame) -> DataFrame:
 
 
 def join_receipts(headers: DataFrame, subtotals: DataFrame, footers: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per link whose receipt has all three parts. The inputs may be tables or streams.
+    """One row per link whose receipt has all three parts.
 
     The three joins share one key, so each input is shuffled once.
     """

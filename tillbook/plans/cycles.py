@@ -115,6 +115,15 @@ def sync_cycle_restart(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     return join_shops(held, store.registry.read().select(*SHOP_STATE), "left")
 
 
+def sync_step_log(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sync the whole chain once. Returns each step that a shop took, its outcome and the rows it wrote."""
+    chain = ChainTables(spark, data_dir)
+    sources = chain.sources
+    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
+    Sync(store, sources, as_of).run()
+    return store.sync_log.read()
+
+
 def polling_cycles(spark: SparkSession, data_dir: str, times: Sequence[datetime] = EVERY_THIRD_DAY) -> DataFrame:
     """Sync and promote at each of the times. Returns every card's final ledger total and tier."""
     chain = ChainTables(spark, data_dir)

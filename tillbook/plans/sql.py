@@ -154,7 +154,9 @@ failed AS (
         AND outcome IN ('error', 'unreachable')
 ),
 {_start("status > 0 AND shop_id NOT IN (SELECT shop_id FROM failed)")}, {_cycle("synced", "start")},
-marked AS (SELECT shop_id, failed_status FROM failed JOIN shops USING (shop_id) WHERE status > 0 AND source_type IN (1, 2))
+marked AS (
+    SELECT shop_id, failed_status FROM failed JOIN shops USING (shop_id) WHERE status > 0 AND source_type IN (1, 2)
+)
 SELECT shop_id, coalesce(failed_status, status) AS status, last_sync, last_total_sync,
        count(posted_at) AS ledger_rows, sum(amount) AS ledger_amount
 FROM synced_shops LEFT JOIN marked USING (shop_id) LEFT JOIN synced_ledger USING (shop_id) GROUP BY ALL"""
@@ -164,6 +166,22 @@ WITH {LINKS}, {_start()}, {_cycle("synced", "start")}
 SELECT shop_id, card_number, count(*) AS ledger_rows, sum(amount) AS amount, status, last_sync, last_total_sync
 FROM synced_ledger LEFT JOIN synced_shops USING (shop_id) GROUP BY ALL"""
 
+SYNC_STEP_LOG = f"""
+WITH {LINKS}, {_start()}, {_cycle("synced", "start")}
+SELECT {AS_OF} AS as_of, shop_id, phase, if(phase = 'compact' OR count(posted_at) > 0, 'ok', 'empty') AS outcome,
+       count(posted_at) AS row_count
+FROM (
+    SELECT shop_id, 'full' AS phase, posted_at FROM start_shops LEFT JOIN synced_full_rows USING (shop_id)
+    WHERE takes_part AND last_total_sync IS NULL
+    UNION ALL
+    SELECT shop_id, 'increment', posted_at FROM synced_increment_due LEFT JOIN synced_increment_rows USING (shop_id)
+    WHERE due
+    UNION ALL
+    SELECT shop_id, 'compact', posted_at FROM synced_due LEFT JOIN synced_ledger USING (shop_id)
+    WHERE folded_at IS NOT NULL
+)
+GROUP BY shop_id, phase"""
+
 POLLING_CYCLES = f"""
 WITH {LINKS}, {_start()},
 {_polled_cycle("day1", "start", "card_tiers", "2025-01-01")},
@@ -304,7 +322,8 @@ RECEIPT_SOURCE_LANDING = _landing(
     SELECT 'receipt_subtotals', shop_id, till_id IS NULL OR receipt_id IS NULL, amount FROM receipt_subtotals
     UNION ALL SELECT 'receipt_headers', shop_id, till_id IS NULL OR receipt_id IS NULL, NULL FROM receipt_headers
     UNION ALL SELECT 'receipt_footers', shop_id, till_id IS NULL OR receipt_id IS NULL, NULL FROM receipt_footers
-    UNION ALL SELECT 'receipt_discounts', shop_id, till_id IS NULL OR receipt_id IS NULL, NULL FROM receipt_discounts""",
+    UNION ALL SELECT 'receipt_discounts', shop_id, till_id IS NULL OR receipt_id IS NULL, NULL FROM receipt_discounts
+    """,
 )
 
 CHEQUE_SOURCE_LANDING = _landing(
@@ -314,5 +333,6 @@ CHEQUE_SOURCE_LANDING = _landing(
     FROM cheque_lines
     UNION ALL SELECT 'cheque_headers', shop_id, cheque_id IS NULL, NULL FROM cheque_headers
     UNION ALL SELECT 'cheque_discounts', shop_id, line_id IS NULL OR card_key IS NULL, NULL FROM cheque_discounts
-    UNION ALL SELECT 'cheque_cards', shop_id, card_key IS NULL, NULL FROM cheque_cards""",
+    UNION ALL SELECT 'cheque_cards', shop_id, card_key IS NULL, NULL FROM cheque_cards
+    """,
 )

@@ -135,14 +135,13 @@ class Sync:
     def _mark_failures(self, failures: DataFrame) -> None:
         store, mark = self.store, self._mark("failures")
         failed = join_shops(failures, self._invited().select("shop_id"), "left_semi")
+        entries = failed.withColumn("as_of", wall_clock(self.as_of))
 
         def new_registry() -> DataFrame:
             status = decode(F.col("outcome"), STATUS_BY_OUTCOME)
             return set_shop_status(store.registry.read(), store.failure_log.last_written().withColumn("status", status))
 
-        store.run_step(
-            mark, lambda: store.failure_log.append(failed.withColumn("as_of", wall_clock(self.as_of)), mark), new_registry
-        )
+        store.run_step(mark, lambda: store.failure_log.append(entries, mark), new_registry)
 
     def _invited(self) -> DataFrame:
         shops = supported_shops(self.store.registry.read())

@@ -34,7 +34,9 @@ def lifetime_summary(ledger: DataFrame) -> DataFrame:
     return (
         shop_card_totals(ledger)
         .groupBy("card_number")
-        .agg(total("amount").alias("total"), F.count("*").alias("shop_count"), F.max("posted_at").alias("last_posted_at"))
+        .agg(
+            total("amount").alias("total"), F.count("*").alias("shop_count"), F.max("posted_at").alias("last_posted_at")
+        )
     )
 
 

@@ -62,7 +62,9 @@ def parsed_cursors(reports: DataFrame) -> DataFrame:
     return (
         texts.unpivot("report_id", list(CURSORS), "cursor_name", "text")
         .where(text.isNotNull())
-        .select("report_id", "cursor_name", cursor_verdict(text).alias("verdict"), cursor_time(text).alias("cursor_time"))
+        .select(
+            "report_id", "cursor_name", cursor_verdict(text).alias("verdict"), cursor_time(text).alias("cursor_time")
+        )
         .distinct()
     )
 

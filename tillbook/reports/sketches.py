@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, DateType
 
 from tillbook.functions.clock import month_of
 from tillbook.functions.money import total
-from tillbook.operators.joins import broadcast_copy
+from tillbook.operators.joins import join_side
 from tillbook.operators.ledger import card_postings
 from tillbook.operators.purchases import dated
 from tillbook.reports.spend import at_every_grain
@@ -37,7 +37,9 @@ def sketch_cards(purchases: DataFrame) -> DataFrame:
     return (
         dated(purchases)
         .groupBy("shop_id", month_of(F.col("event_time")).alias("sale_month"))
-        .agg(F.count("*").alias("purchases"), F.hll_sketch_agg(F.xxhash64("card_number"), _REGISTER_BITS).alias("cards"))
+        .agg(
+            F.count("*").alias("purchases"), F.hll_sketch_agg(F.xxhash64("card_number"), _REGISTER_BITS).alias("cards")
+        )
     )
 
 
@@ -75,11 +77,11 @@ def spend_quantiles(ledger: DataFrame, percentiles: Sequence[int] = PERCENTILES)
         for index, percent in enumerate(percentiles)
     ]
     return (
-        sums.join(broadcast_copy(cuts) or materialize(cuts, "quantile-cuts"), group)
+        sums.join(join_side(cuts, "quantile-cuts"), group)
         .groupBy(*group)
         .agg(F.count("*").alias("card_count"), F.array(*estimates).alias("estimates"))
-        .select("*", F.inline("estimates"))
-        .select("grain", F.when(F.col("grain") == "shop", F.col("shop_key")).alias("shop_id"), "pct", "card_count", "estimate")
+        .select("*", F.inline("estimates"), F.when(F.col("grain") == "shop", F.col("shop_key")).alias("shop_id"))
+        .select("grain", "shop_id", "pct", "card_count", "estimate")
     )
 
 
@@ -91,7 +93,9 @@ def heavy_cards(purchases: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     partial = purchases.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
-    sketches = partial.agg(F.expr(f"approx_top_k_accumulate(card_number, {tracked}) AS sketch"), F.count("*").alias("rows"))
+    sketches = partial.agg(
+        F.expr(f"approx_top_k_accumulate(card_number, {tracked}) AS sketch"), F.count("*").alias("rows")
+    )
     # Grouping by a constant keeps tasks without input from emitting an empty sketch, which Spark cannot merge.
     merged = sketches.groupBy(F.lit("chain")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("all_purchases")

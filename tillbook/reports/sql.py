@@ -98,7 +98,9 @@ FROM delays GROUP BY shop_id"""
 SHOP_CARD_BALANCES = """
 SELECT shop_id, card_number, sum(amount) FILTER (NOT is_delta) AS base_amount,
        sum(amount) FILTER (is_delta) AS delta_amount, count(*) FILTER (is_delta) AS delta_rows, sum(amount) AS total
-FROM (SELECT *, coalesce(posted_at > last_total_sync, false) AS is_delta FROM card_ledger LEFT JOIN shops USING (shop_id))
+FROM (
+    SELECT *, coalesce(posted_at > last_total_sync, false) AS is_delta FROM card_ledger LEFT JOIN shops USING (shop_id)
+)
 GROUP BY ALL"""
 
 CARD_LIFETIME_TOTALS = """

@@ -56,7 +56,9 @@ def cards_near_tier(
         .where(card_total.between(near_from, rule.threshold))
         .join(tiers, "card_number", "left")
         .where(present.isNull() | (present < rule.percent))
-        .select("card_number", "total", as_money(rule.threshold - card_total).alias("remaining"), present, "main_shop_id")
+        .select(
+            "card_number", "total", as_money(rule.threshold - card_total).alias("remaining"), present, "main_shop_id"
+        )
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.schemas import TEXT, check_schema, extend
 from tillbook.session import JOB_SETTINGS, local_rows, preferring
+from tillbook.sizes import input_bytes
 from tillbook.sources.paths import Folder
 
 # Where listing is cheap, a few thousand folders are listed sooner than a job could be started for it.
@@ -149,12 +150,14 @@ class VersionedTable:
         """Write the rows to a new folder, and return the folders by which versions refer to them."""
         check_schema(rows.schema, self.schema, self.folder.path)
         rows = rows.select(*self.schema.names)
+        settings = JOB_SETTINGS
         if self._group_by:
             # Unlike repartition, rebalance spreads one huge group over as many tasks as it needs.
+            settings = {**settings, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(rows))}
             rows = rows.hint("rebalance", *self._group_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        with preferring(rows.sparkSession, JOB_SETTINGS):
+        with preferring(rows.sparkSession, settings):
             rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder.path}/data/{name}")
         return [name]
 
@@ -242,6 +245,12 @@ class KeyedTable(VersionedTable):
         self.append(rows, mark)
 
 
+def _task_bytes(rows: DataFrame) -> int:
+    """The most that one task should write: about a core's fair share, within sensible file sizes."""
+    fair_share = 2 * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(fair_share, 2**20), 2**27)
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

@@ -1,53 +1,65 @@
-"""Putting receipts together from four streams whose pieces arrive in any order."""
+"""Putting receipts together from four streams whose pieces arrive in any order.
+
+Pieces carry no time by which they could expire, and a further link may come at any time, so all of
+them have to be kept. Stream-to-stream joins would keep them on the executors' disks and handle them row
+by row, all links of a receipt in one task. Here they wait in a table, and each batch is an ordinary join.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.receipts import ReceiptSource, countable_receipts, join_receipts, live_card_links, signed_amount
-from tillbook.schemas import ID, PRICE, RECEIPT_TABLES, TEXT, WALL_CLOCK, declare
-from tillbook.session import preferring
+from tillbook.operators.joins import lookup_join, union_all, within_id_ranges
+from tillbook.operators.receipts import RECEIPT_KEY, ReceiptSource, countable_receipts, live_card_links, signed_amount
+from tillbook.schemas import CODE, COUNT, ID, PRICE, RECEIPT_TABLES, TEXT, WALL_CLOCK, declare, extend
 from tillbook.sources.tables import ChainTables
+from tillbook.sources.versioned import Mark, VersionedTable
 from tillbook.streaming.replay import Replay, in_any_order
-from tillbook.streaming.runner import start
+from tillbook.streaming.runner import start_batches
 
 RECEIPT_POSTINGS = declare(shop_id=ID, till_id=ID, receipt_id=ID, card_number=TEXT, event_time=WALL_CLOCK, amount=PRICE)
+PIECES = extend(RECEIPT_POSTINGS, receipt_type=CODE, result=CODE, kind=TEXT, batch=COUNT, task=CODE)
+
+_PARTS = ("header", "subtotal", "footer")
+
 
-# Waiting pieces are kept on disk and not on the heap, in one store per join and partition.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+def postings_completed_by(pieces: DataFrame, batch: int) -> DataFrame:
+    """One posting for each link whose last missing piece, which may be the link itself, came in that batch."""
+    arrivals = [F.min(F.when(F.col("kind") == part, F.col("batch"))).alias(part) for part in _PARTS]
+    values = [F.max(name).alias(name) for name in ("receipt_type", "amount", "result", "event_time")]
+    receipts = pieces.where("kind <> 'link'").groupBy(*RECEIPT_KEY).agg(*arrivals, *values).dropna(subset=_PARTS)
+    links = pieces.where("kind = 'link'").select(*RECEIPT_KEY, "card_number", "batch", "task")
+    counted = signed_amount(countable_receipts(receipts))
+    matched = lookup_join(links, counted, RECEIPT_KEY, spread_by=["card_number", "batch", "task"])
+    return matched.where(F.greatest("batch", *_PARTS) == batch)
 
 
-def receipt_postings(pieces: ReceiptSource) -> DataFrame:
-    """One posting per live link of a counted receipt. The pieces may be tables or streams."""
-    joined = join_receipts(pieces.headers, pieces.subtotals, pieces.footers, live_card_links(pieces.discounts))
-    counted = countable_receipts(joined, [*pieces.sale_types, *pieces.return_types])
-    return signed_amount(counted, pieces.return_types).select(*RECEIPT_POSTINGS.names)
+class ReceiptAssembly:
+    """Appends each link of a counted receipt to ``postings`` exactly once, as soon as the receipt is whole."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.postings = VersionedTable(spark, f"{root}/postings", RECEIPT_POSTINGS)
+        self._pieces = VersionedTable(spark, f"{root}/pieces", PIECES)
 
-def start_assembly(pieces: ReceiptSource, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append each posting to a Parquet folder exactly once, as soon as its last piece is there.
+    def start(self, streams: ReceiptSource, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Follow the four receipt tables, each given as a stream."""
+        tables = [streams.headers, streams.subtotals, streams.footers, live_card_links(streams.discounts)]
+        pieces = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip([*_PARTS, "link"], tables))
+        return start_batches(pieces, self.process, checkpoint, every)
 
-    Pieces carry no time by which they could expire, and a further link may come at any time, so the
-    join state is kept for good. Pieces that can never count are dropped before they reach it.
-    """
-    spark = pieces.footers.sparkSession
-    writer = receipt_postings(pieces).writeStream.format("parquet").option("path", folder)
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with preferring(spark, {**_STATE_SETTINGS, **partitions}):
-        return start(writer, checkpoint, every)
+    def process(self, pieces: DataFrame, mark: Mark) -> None:
+        origin = {"batch": F.lit(mark.position).cast(COUNT), "task": F.spark_partition_id()}
+        self._pieces.append(pieces.withColumns(origin), mark)
+        arrived = self._pieces.last_written()
+        [near] = within_id_ranges([self._pieces.read()], arrived, ["shop_id", "till_id"], "receipt_id")
+        self.postings.append(postings_completed_by(near, mark.position), mark)
 
 
 def stream_receipt_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four receipt tables, each in an order of its own. Returns the postings that were written."""
-    replay = Replay(ChainTables(spark, data_dir), **{table: in_any_order() for table in RECEIPT_TABLES})
-    pieces, folder = ReceiptSource(*map(replay.stream, RECEIPT_TABLES)), f"{replay.root}/postings"
-    replay.run(lambda checkpoint: start_assembly(pieces, folder, checkpoint))
-    return spark.read.schema(RECEIPT_POSTINGS).parquet(folder)
+    replay = Replay(ChainTables(spark, data_dir), **dict.fromkeys(RECEIPT_TABLES, in_any_order))
+    job = ReceiptAssembly(spark, replay.root)
+    replay.run(lambda checkpoint: job.start(ReceiptSource(*map(replay.stream, RECEIPT_TABLES)), checkpoint))
+    return job.postings.read()

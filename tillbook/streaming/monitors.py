@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.clock import hour_start
 from tillbook.functions.money import total
-from tillbook.operators.joins import broadcast_copy
+from tillbook.operators.joins import join_side
 from tillbook.operators.messages import REPORT_ORDER, find_outages, known_attempts, position
 from tillbook.operators.purchases import dated
 from tillbook.operators.timelines import activity_cells, find_bursts
@@ -24,7 +24,9 @@ from tillbook.streaming.runner import start_batches
 from tillbook.streaming.sales import OpenTills, purchases_in, replay_sales
 
 HOURS = declare(shop_id=ID, hour_start=WALL_CLOCK, purchases=COUNT, amount=MONEY)
-SPANS = declare(shop_id=ID, card_number=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, purchases=COUNT, credited=MONEY)
+SPANS = declare(
+    shop_id=ID, card_number=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, purchases=COUNT, credited=MONEY
+)
 ATTEMPTS = declare(shop_id=ID, reported_at=WALL_CLOCK, report_id=ID, outcome=TEXT)
 OUTAGES = declare(
     shop_id=ID,
@@ -55,7 +57,11 @@ class HourlyTurnover:
         hours = (
             added.unionByName(self.hours.read(sales.select("shop_id", hour)), allowMissingColumns=True)
             .groupBy(*self.hours.key)
-            .agg(F.sum("purchases").alias("purchases"), total("amount").alias("amount"), F.some("changed").alias("changed"))
+            .agg(
+                F.sum("purchases").alias("purchases"),
+                total("amount").alias("amount"),
+                F.some("changed").alias("changed"),
+            )
         )
         self.hours.upsert(hours.where("changed"), mark)
 
@@ -96,20 +102,16 @@ class OutageTracker:
         """Keep the outages that ended before a shop's earliest new report, and work out the rest again."""
         self._attempts.append(attempts, mark)
         began = F.struct(F.col("started_at").alias(REPORT_ORDER[0]), F.col("first_report_id").alias(REPORT_ORDER[1]))
-        earliest = _per_shop(attempts.groupBy("shop_id").agg(F.min(position()).alias("since")))
+        earliest = join_side(attempts.groupBy("shop_id").agg(F.min(position()).alias("since")), "earliest-reports")
         known = self.outages.read().join(earliest, "shop_id", "left")
         is_settled = (F.isnull("since") | (F.col("recovered_at") < F.col("since.reported_at"))).eqNullSafe(True)
 
         starts = earliest.union(known.where(~is_settled).select("shop_id", began))
-        restart = _per_shop(starts.groupBy("shop_id").agg(F.min("since").alias("since")))
+        restart = join_side(starts.groupBy("shop_id").agg(F.min("since").alias("since")), "restart-points")
         affected = self._attempts.read().join(restart, "shop_id").where(position() >= F.col("since"))
         self.outages.overwrite(known.where(is_settled).drop("since").unionByName(find_outages(affected)), mark)
 
 
-def _per_shop(rows: DataFrame) -> DataFrame:
-    return broadcast_copy(rows) or rows
-
-
 def stream_hourly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales into the hourly turnover, late ones correcting past hours. Returns the stored hours."""
     chain = ChainTables(spark, data_dir)
@@ -130,7 +132,7 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shop_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sync reports, out of order, into the outage table. Returns that table."""
-    replay = Replay(ChainTables(spark, data_dir), sync_reports=in_any_order())
+    replay = Replay(ChainTables(spark, data_dir), sync_reports=in_any_order)
     job = OutageTracker(spark, replay.root)
     replay.run(lambda checkpoint: job.start(replay.stream("sync_reports"), checkpoint))
     return job.outages.read()

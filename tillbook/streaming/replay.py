@@ -8,42 +8,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.clock import period_number
-from tillbook.session import scratch_folder, side_by_side
+from tillbook.functions.clock import wall_clock
+from tillbook.session import preferring, scratch_folder, side_by_side
 from tillbook.sources.paths import Folder
 from tillbook.sources.tables import ChainTables
 from tillbook.streaming.runner import read_stream
 
 DELIVERIES = 3
 
+# Given a table and a number of deliveries, the delivery of each row, counted from 0.
+Order = Callable[[DataFrame, int], Column]
 
-def in_order_of(time_column: str) -> Column:
-    """Deliver rows by the second of a time column, those without a time first."""
-    return period_number(F.col(time_column), 1)
 
+def in_order_of(time_column: str) -> Order:
+    """Deliver rows by a time. Equal times come together, and rows without one come first."""
 
-def in_any_order() -> Column:
+    def delivery(rows: DataFrame, deliveries: int) -> Column:
+        fractions = [number / deliveries for number in range(1, deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(time_column, fractions, 100)).first()[0] or []
+        return sum((F.when(F.col(time_column) > wall_clock(end), 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+
+    return delivery
+
+
+def in_any_order(rows: DataFrame, deliveries: int) -> Column:
     """Deliver rows in an order that has nothing to do with their times or ids."""
-    return F.xxhash64("*")
+    return F.pmod(F.hash(*rows.columns), F.lit(deliveries))
 
 
 class Replay:
     """Cuts tables into deliveries of like size, and hands them to a streaming job one after another.
 
-    Every row is delivered once and unchanged. Rows with the same value of a table's order come together.
+    Every row is delivered once and unchanged.
 
     Args:
         chain: Where the tables are.
-        orders: For each table to replay, a number by which its rows are delivered.
+        orders: The tables to replay, by name, each with the order in which its rows are to come.
     """
 
-    def __init__(self, chain: ChainTables, deliveries: int = DELIVERIES, **orders: Column) -> None:
+    def __init__(self, chain: ChainTables, deliveries: int = DELIVERIES, **orders: Order) -> None:
         self.root = scratch_folder(chain.spark, "replay")
         self._chain = chain
         self._folder = Folder(chain.spark, self.root)
         self._deliveries = deliveries
         self._orders = orders
-        side_by_side(chain.spark, self._prepare, orders)
 
     def stream(self, table: str) -> DataFrame:
         return read_stream(self._chain.spark, table, f"{self.root}/inbox/{table}/*")
@@ -53,6 +61,9 @@ class Replay:
 
         All but the first start thus resume from the progress that the one before saved.
         """
+        spark = self._chain.spark
+        with preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(self._deliveries + 1)}):
+            side_by_side(spark, self._prepare, self._orders)
         for number in range(self._deliveries):
             for table in self._orders:
                 if self._folder.exists(waiting := f"waiting/{table}/delivery={number}"):
@@ -60,9 +71,7 @@ class Replay:
             start(f"{self.root}/checkpoint").awaitTermination()
 
     def _prepare(self, table: str) -> None:
-        rows, order = self._chain.read(table), self._orders[table]
-        fractions = [number / self._deliveries for number in range(1, self._deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-        delivery = sum((F.when(order > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self.root}/waiting/{table}")
+        rows = self._chain.read(table)
+        numbered = rows.withColumn("delivery", self._orders[table](rows, self._deliveries))
+        numbered.write.partitionBy("delivery").parquet(f"{self.root}/waiting/{table}")
         self._folder.make(f"inbox/{table}")
