@@ -59,9 +59,10 @@ def test_a_shop_without_an_address_is_marked_unreachable(spark, chain, root):
     assert store.registry.read().where("shop_id = 42").first().status == 4
 
 
-def test_the_stream_takes_each_file_once(spark, chain, odd_dir, root):
+def test_the_stream_takes_each_file_once_and_keeps_its_store_to_itself(spark, chain, odd_dir, root):
     for _ in range(2):
         assert main(["stream", "--input", odd_dir, "--store", root]) == 0
+    assert main(["sync", "--input", odd_dir, "--store", root, "--as-of", "2025-01-01"]) == 1
     credits = chain.purchases.selectExpr("card_number", "credited AS amount")
     assert_same_rows(lifetime_totals(ChainStore(spark, root).ledger.read()), lifetime_totals(credits))
 
@@ -77,6 +78,10 @@ def test_upkeep_commands_work_on_a_store(spark, store, odd_dir, tmp_path, capsys
     assert -7 in landed and 42 not in landed
 
 
+def test_a_polled_store_cannot_be_streamed_into(store, odd_dir):
+    assert main(["stream", "--input", odd_dir, "--store", store.root]) == 1
+
+
 def test_upkeep_needs_an_existing_store(root):
     assert main(["compact", "--store", root, "--as-of", "2025-01-01"]) == 1
 

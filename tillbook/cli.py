@@ -27,12 +27,16 @@ from tillbook.rules import LAYOUT_NAMES, STANDARD_TIER, Corrections, TierRule
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.session import build_session
 from tillbook.sources.database import Database, publish, session_login
+from tillbook.sources.paths import Folder
 from tillbook.sources.servers import scan_ledger, scan_shops, scan_tiers, shop_database
 from tillbook.sources.tables import ChainTables
+from tillbook.sources.versioned import unused_paths
 from tillbook.streaming.ingest import ChainStream
 from tillbook.streaming.runner import read_stream
 from tillbook.streaming.sales import closed_sales
 
+_CHECKPOINT = "checkpoint"
+
 _log = logging.getLogger("tillbook")
 
 
@@ -51,13 +55,15 @@ def _open(spark: SparkSession, args: Namespace) -> tuple[ChainTables, ChainStore
     """The checked input, and the store, which takes from the input whichever central tables it lacks."""
     chain, store = ChainTables(spark, args.input), ChainStore(spark, args.store)
     chain.check(*RECEIPT_TABLES, *CHEQUE_TABLES)
+    if Folder(spark, store.root).exists(_CHECKPOINT):
+        raise ValueError(f"a stream feeds {store.root}; loading it by cursor would count sales twice")
     stored = {"ledger": store.ledger, "shops": store.registry, "tiers": store.tiers}
     return chain, store.seed(**{name: getattr(chain, name) for name, table in stored.items() if not table.exists()})
 
 
 def _existing_store(spark: SparkSession, args: Namespace) -> ChainStore:
     store = ChainStore(spark, args.store)
-    if not store.registry.exists():
+    if not (store.registry.exists() or store.ledger.exists()):
         raise FileNotFoundError(f"there is no store at {args.store}")
     return store
 
@@ -89,14 +95,14 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Post sales and promote cards as files of footers and cheque headers appear in the input."""
-    chain = ChainTables(spark, args.input)
+    chain, store = ChainTables(spark, args.input), ChainStore(spark, args.store)
     chain.check("shops", *RECEIPT_TABLES, *CHEQUE_TABLES)
+    if store.registry.exists():
+        raise ValueError(f"{store.root} is loaded by cursor; a stream would count its sales again")
     sale_tables = ("receipt_footers", "cheque_headers")
     sales = closed_sales(*[read_stream(spark, name, chain.stream_path(name), args.batch_bytes) for name in sale_tables])
-    job = ChainStream(
-        ChainStore(spark, args.store), lambda: ChainTables(spark, args.input), args.rule, args.compact_every
-    )
-    job.start(sales, f"{job.store.root}/checkpoint", args.every).awaitTermination()
+    job = ChainStream(store, lambda: ChainTables(spark, args.input), args.rule, args.compact_every)
+    job.start(sales, f"{store.root}/{_CHECKPOINT}", args.every).awaitTermination()
     job.compact()
 
 
@@ -168,18 +174,17 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the files of superseded versions, which may be deleted while no job runs."""
-    for table in _existing_store(spark, args).tables:
-        for path in table.unused_paths():
-            print(path)
+    for path in unused_paths(spark, _existing_store(spark, args).root):
+        print(path)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query, and write its result as Parquet or print it."""
+    """Run a named query, and write its result as Parquet or show its first rows."""
     result = catalog.named_queries()[args.name](spark, args.input)
     if args.output:
         result.write.parquet(args.output)
     else:
-        _print(result)
+        result.show(truncate=40)
 
 
 def _wall_clock_time(text: str) -> datetime:

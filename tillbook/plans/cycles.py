@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,13 @@ def stop_at(point: str) -> Callable[[str], None]:
     return listen
 
 
+def _sync_of_copy(chain: ChainTables, as_of: datetime, tiers: DataFrame | None = None, **options) -> Sync:
+    """A sync of a fresh copy of the chain's central tables. All input is checked before the first write."""
+    sources = chain.sources
+    store = ChainStore.scratch(chain.spark, ledger=chain.ledger, shops=chain.shops, tiers=tiers)
+    return Sync(store, sources, as_of, **options)
+
+
 def _ledger_rows() -> Column:
     return F.count("*").alias("ledger_rows")
 
@@ -46,27 +54,33 @@ def sync_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, corrections: Corrections = CUSTOMARY
 ) -> DataFrame:
     """Sync the whole chain once. Returns the new ledger, each row with its shop's status and cursors."""
-    chain = ChainTables(spark, data_dir)
-    sources = chain.sources
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    Sync(store, sources, as_of, corrections).run()
-    return store.ledger_with_state()
+    sync = _sync_of_copy(ChainTables(spark, data_dir), as_of, corrections=corrections)
+    sync.run()
+    return sync.store.ledger_with_state()
 
 
 def sync_cycle_lossless(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Sync the whole chain with all four corrections on, so that no spend is doubled or lost."""
+    """Sync the whole chain with all four corrections on, so that no window doubles or loses spend."""
     return sync_cycle(spark, data_dir, as_of, LOSSLESS)
 
 
+def sync_step_log(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sync the whole chain once. Returns each step that a shop took, its outcome and the rows it wrote."""
+    sync = _sync_of_copy(ChainTables(spark, data_dir), as_of)
+    sync.run()
+    return sync.store.sync_log.read()
+
+
 def named_shop_sync(
     spark: SparkSession, data_dir: str, shop_ids: Sequence[int] = FLAGSHIP_SHOPS, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Sync only the named shops, whatever their status. Returns their ledger rows and state."""
-    chain = ChainTables(spark, data_dir)
-    sources = chain.sources
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    Sync(store, sources, as_of, shop_ids=shop_ids).run()
-    return store.ledger_with_state(list(shop_ids))
+    """Sync only the named shops, whatever their status. Returns their ledger rows and state.
+
+    ``python -m tillbook sync --shops`` does so on a lasting store.
+    """
+    sync = _sync_of_copy(ChainTables(spark, data_dir), as_of, shop_ids=shop_ids)
+    sync.run()
+    return sync.store.ledger_with_state(shop_ids)
 
 
 def sync_and_promote(
@@ -77,11 +91,10 @@ def sync_and_promote(
     ``python -m tillbook sync`` runs the same two jobs on a lasting store.
     """
     chain = ChainTables(spark, data_dir)
-    sources = chain.sources
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops, tiers=chain.tiers)
-    Sync(store, sources, as_of).run()
-    promote(store, as_of, rule)
-    return store.tiers.read().join(lifetime_totals(store.ledger.read()), "card_number", "left")
+    sync = _sync_of_copy(chain, as_of, chain.tiers)
+    sync.run()
+    promote(sync.store, as_of, rule)
+    return sync.store.tiers.read().join(lifetime_totals(sync.store.ledger.read()), "card_number", "left")
 
 
 def sync_cycle_with_outages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -90,11 +103,11 @@ def sync_cycle_with_outages(spark: SparkSession, data_dir: str, as_of: datetime
     Returns every registered shop's state, and how much the ledger then holds for it.
     """
     chain = ChainTables(spark, data_dir)
-    sources, failures = chain.sources, first_attempt_failures(chain.reports)
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    Sync(store, sources, as_of).run(failures)
-    held = store.ledger.read().groupBy("shop_id").agg(_ledger_rows(), total("amount").alias("ledger_amount"))
-    return store.registry.read().select(*SHOP_STATE).join(held, "shop_id", "left").fillna({"ledger_rows": 0})
+    failures = first_attempt_failures(chain.reports)
+    sync = _sync_of_copy(chain, as_of)
+    sync.run(failures)
+    held = sync.store.ledger.read().groupBy("shop_id").agg(_ledger_rows(), total("amount").alias("ledger_amount"))
+    return sync.store.registry.read().select(*SHOP_STATE).join(held, "shop_id", "left").fillna({"ledger_rows": 0})
 
 
 def sync_cycle_restart(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -103,25 +116,13 @@ def sync_cycle_restart(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     Each start opens the store anew. Returns the ledger per shop and card with the shop's state,
     which must be what an undisturbed sync leaves.
     """
-    chain = ChainTables(spark, data_dir)
-    sources = chain.sources
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    for point in (BATCH_APPENDED, COMPACTION_WRITTEN):
+    first = _sync_of_copy(ChainTables(spark, data_dir), as_of)
+    for progress in (stop_at(BATCH_APPENDED), stop_at(COMPACTION_WRITTEN), first.progress, first.progress):
         with suppress(PlannedStop):
-            Sync(ChainStore(spark, store.root), sources, as_of, progress=stop_at(point)).run()
-    for _ in range(2):
-        Sync(ChainStore(spark, store.root), sources, as_of).run()
-    held = store.ledger.read().groupBy("shop_id", "card_number").agg(_ledger_rows(), total("amount").alias("amount"))
-    return join_shops(held, store.registry.read().select(*SHOP_STATE), "left")
-
-
-def sync_step_log(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Sync the whole chain once. Returns each step that a shop took, its outcome and the rows it wrote."""
-    chain = ChainTables(spark, data_dir)
-    sources = chain.sources
-    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    Sync(store, sources, as_of).run()
-    return store.sync_log.read()
+            replace(first, store=ChainStore(spark, first.store.root), progress=progress).run()
+    cards = first.store.ledger.read().groupBy("shop_id", "card_number")
+    held = cards.agg(_ledger_rows(), total("amount").alias("amount"))
+    return join_shops(held, first.store.registry.read().select(*SHOP_STATE), "left")
 
 
 def polling_cycles(spark: SparkSession, data_dir: str, times: Sequence[datetime] = EVERY_THIRD_DAY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ class ChainStore:
         return [self.ledger, self.registry, self.tiers, self.sync_log, self.failure_log, self.quarantine]
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **tables: DataFrame) -> ChainStore:
+    def scratch(cls, spark: SparkSession, **tables: DataFrame | None) -> ChainStore:
         """A new store in the session's shared working space, seeded with the given tables."""
         return cls(spark, scratch_folder(spark, "store")).seed(**tables)
 
@@ -79,7 +79,7 @@ class ChainStore:
             if mark and mark != resuming and mark.job.startswith(_STEP) and not self.registry.reached(mark):
                 table.undo()
 
-    def ledger_with_state(self, shop_ids: list[int] | None = None) -> DataFrame:
+    def ledger_with_state(self, shop_ids: Sequence[int] | None = None) -> DataFrame:
         """Every ledger row with its shop's status and cursors, and a blank row for each shop without any."""
         ledger, shops = self.ledger.read(shop_ids), self.registry.read().select(*SHOP_STATE)
         if shop_ids is not None:

@@ -20,7 +20,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_bytes_of(tables.apply(index)) for index in range(tables.size()))
 
 
-def is_small(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether the rows are within a share of the size up to which the session broadcasts."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows unasked."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit * share
+    return estimated_bytes(rows) <= limit

@@ -83,13 +83,18 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._group_by = [*partition_by, *cluster_by]
         self._sort_by = [*self._group_by, *sort_by]
+        self._last_seen = Version()
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the newest."""
         if number is None:
             published = [name for name in self.folder.children("versions") if name.endswith(".json")]
             number = int(published[-1].removesuffix(".json")) if published else 0
-        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
+        known = self._last_seen
+        if number != known.number:
+            known = Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
+            self._last_seen = known
+        return known
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -163,6 +168,7 @@ class VersionedTable:
 
     def _publish(self, version: Version) -> None:
         self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """One scan over the folders. Its extra column ``write`` rises with the age of the table."""
@@ -245,6 +251,12 @@ class KeyedTable(VersionedTable):
         self.append(rows, mark)
 
 
+def unused_paths(spark: SparkSession, root: str) -> list[str]:
+    """The unused paths of all versioned tables in a folder."""
+    tables = [VersionedTable(spark, f"{root}/{name}", StructType()) for name in Folder(spark, root).children("")]
+    return [path for table in tables if table.exists() for path in table.unused_paths()]
+
+
 def _task_bytes(rows: DataFrame) -> int:
     """The most that one task should write: about a core's fair share, within sensible file sizes."""
     fair_share = 2 * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
