@@ -31,7 +31,8 @@ def events(spark):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows share one key, and a quarter have none."""
-    return spark.range(40_000).selectExpr("id", "CASE WHEN id < 20000 THEN 0 WHEN id < 30000 THEN id END AS key")
+    ids = spark.range(40_000, numPartitions=64)
+    return ids.selectExpr("id", "CASE WHEN id < 20000 THEN 0 WHEN id < 30000 THEN id END AS key")
 
 
 @pytest.mark.parametrize("order", [["time"], ["time", "tie"]])
@@ -56,10 +57,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, ["key"], ["id"], how), skewed.join(lookup, "key", how))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_huge, skewed):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct rows", "exact copies"])
+def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_huge, skewed, spread_by):
     lookup = spark.range(25_000).selectExpr("id AS key", "-id AS found")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(skewed, lookup, ["key"], ["id"], "left")
+        joined = lookup_join(skewed, lookup, ["key"], [spread_by], "left")
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("found")).collect()
     assert max(row[1] for row in per_task) < 40_000 / 4
 

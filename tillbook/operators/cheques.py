@@ -114,7 +114,7 @@ def spend_by_percent(source: ChequeSource, **periods: Column) -> DataFrame:
     """
     amount = total("amount").alias("amount")
     return (
-        line_amount(source.discounts.join(source.lines, LINE_KEY))
+        line_amount(lookup_join(source.discounts, source.lines, LINE_KEY, spread_by=["card_key"]))
         .groupBy(*CHEQUE_KEY, "card_key")
         .agg(amount)
         .join(source.headers, CHEQUE_KEY)

@@ -5,10 +5,10 @@ Every broadcast here sits behind a check of its size, and every shortcut has an
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import materialize
@@ -16,6 +16,10 @@ from tillbook.sizes import estimated_bytes, is_small
 
 REGISTRY_BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 200_000
+
+# A key is hot if it has about this many rows, and only so many of the hottest are salted. Any other
+# key then holds under a thousandth of the rows, and is left to adaptive execution.
+HOT_KEY_ROWS = 1_000
 HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 512
@@ -55,30 +59,33 @@ def join_side(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize(rows, purpose) if few is None else few
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Hashes of the keys that a sample shows to be frequent, marked for broadcast. Null keys count too."""
+    frequent = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*key).alias("_hot")).count()
+    hottest = frequent.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count")).limit(HOT_KEYS)
+    return broadcast_copy(hottest.select("_hot"))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, where a few keys may hold most of the rows.
 
-    A small lookup is left to Spark to broadcast. Otherwise a sample names the most frequent keys,
-    their rows are salted by ``spread_by``, and their lookup rows are repeated once per salt. The
-    sample decides only where rows meet, never which. ``how`` is inner, left, left_semi or left_anti.
+    A small lookup is left to Spark to broadcast. Otherwise the rows of hot keys are salted, and their
+    lookup rows are repeated once per salt. That decides only where rows meet, never which do. The salt
+    comes from ``spread_by`` and the input partition, so it parts even exact copies of a row, and unlike
+    a random one it is the same when a lost task runs again. ``how`` is inner, left, left_semi or left_anti.
     """
-    if is_small(lookup):
+    if is_small(lookup) or (hot := _hot_keys(rows, key)).isEmpty():
         return rows.join(lookup, list(key), how)
+    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
-    spark = rows.sparkSession
-    salts = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    fingerprint = F.xxhash64(*key)
-    frequent = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(fingerprint.alias("_hot")).count()
-    hot = broadcast_copy(frequent.where("count >= 10").orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot"))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        flagged = side.join(hot, fingerprint == F.col("_hot"), "left")
-        return flagged.select(*side.columns, F.nvl2("_hot", F.lit(salts), F.lit(1)).alias("_salt"))
+    def with_salt(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        flagged = side.join(hot, F.xxhash64(*key) == F.col("_hot"), "left")
+        return flagged.select(*side.columns, choose(F.nvl2("_hot", F.lit(salts), F.lit(1))).alias("_salt"))
 
-    salted = with_salt_count(rows).withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_salt")))
-    repeated = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    salted = with_salt(rows, lambda count: F.pmod(F.hash(*spread_by, F.spark_partition_id()), count))
+    repeated = with_salt(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

@@ -260,7 +260,7 @@ def unused_paths(spark: SparkSession, root: str) -> list[str]:
 def _task_bytes(rows: DataFrame) -> int:
     """The most that one task should write: about a core's fair share, within sensible file sizes."""
     fair_share = 2 * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(fair_share, 2**20), 2**27)
+    return min(max(fair_share, 2**17), 2**27)
 
 
 def _version_file(number: int) -> str:

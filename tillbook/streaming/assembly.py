@@ -20,7 +20,7 @@ from tillbook.streaming.replay import Replay, in_any_order
 from tillbook.streaming.runner import start_batches
 
 RECEIPT_POSTINGS = declare(shop_id=ID, till_id=ID, receipt_id=ID, card_number=TEXT, event_time=WALL_CLOCK, amount=PRICE)
-PIECES = extend(RECEIPT_POSTINGS, receipt_type=CODE, result=CODE, kind=TEXT, batch=COUNT, task=CODE)
+PIECES = extend(RECEIPT_POSTINGS, receipt_type=CODE, result=CODE, kind=TEXT, batch=COUNT)
 
 _PARTS = ("header", "subtotal", "footer")
 
@@ -30,9 +30,9 @@ def postings_completed_by(pieces: DataFrame, batch: int) -> DataFrame:
     arrivals = [F.min(F.when(F.col("kind") == part, F.col("batch"))).alias(part) for part in _PARTS]
     values = [F.max(name).alias(name) for name in ("receipt_type", "amount", "result", "event_time")]
     receipts = pieces.where("kind <> 'link'").groupBy(*RECEIPT_KEY).agg(*arrivals, *values).dropna(subset=_PARTS)
-    links = pieces.where("kind = 'link'").select(*RECEIPT_KEY, "card_number", "batch", "task")
+    links = pieces.where("kind = 'link'").select(*RECEIPT_KEY, "card_number", "batch")
     counted = signed_amount(countable_receipts(receipts))
-    matched = lookup_join(links, counted, RECEIPT_KEY, spread_by=["card_number", "batch", "task"])
+    matched = lookup_join(links, counted, RECEIPT_KEY, spread_by=["card_number"])
     return matched.where(F.greatest("batch", *_PARTS) == batch)
 
 
@@ -50,8 +50,7 @@ class ReceiptAssembly:
         return start_batches(pieces, self.process, checkpoint, every)
 
     def process(self, pieces: DataFrame, mark: Mark) -> None:
-        origin = {"batch": F.lit(mark.position).cast(COUNT), "task": F.spark_partition_id()}
-        self._pieces.append(pieces.withColumns(origin), mark)
+        self._pieces.append(pieces.withColumn("batch", F.lit(mark.position).cast(COUNT)), mark)
         arrived = self._pieces.last_written()
         [near] = within_id_ranges([self._pieces.read()], arrived, ["shop_id", "till_id"], "receipt_id")
         self.postings.append(postings_completed_by(near, mark.position), mark)
