@@ -47,7 +47,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -15,6 +15,7 @@ from tillbook.plans.landing import LandingZone
 from tillbook.plans.store import ChainStore
 from tillbook.schemas import ID, declare
 from tillbook.sources.database import embedded_database
+from tillbook.sources.tables import ChainTables
 
 
 @pytest.fixture
@@ -77,6 +78,11 @@ def test_upkeep_commands_work_on_a_store(spark, store, odd_dir, tmp_path, capsys
     landed = {row.shop_id for row in LandingZone(spark, f"{tmp_path}/zone").landed("receipt_footers").collect()}
     assert -7 in landed and 42 not in landed
 
+    assert main(["sync", "--store", store.root, "--zone", f"{tmp_path}/zone", "--as-of", "2025-01-02"]) == 0
+    assert "\t-7\tincrement\tok" in capsys.readouterr().out
+    assert main(["snapshot", "--store", store.root, f"{tmp_path}/snapshot"]) == 0
+    assert_same_rows(ChainTables(spark, f"{tmp_path}/snapshot").ledger, store.ledger.read())
+
 
 def test_a_polled_store_cannot_be_streamed_into(store, odd_dir):
     assert main(["stream", "--input", odd_dir, "--store", store.root]) == 1

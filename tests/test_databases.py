@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
+from tests.conftest import settings
 from tests.made_up import at, registry, shop, table, typed
 from tillbook.plans.databases import extract_new_sales, pull_shops
 from tillbook.plans.store import ChainStore
 from tillbook.plans.sync import Sync
 from tillbook.rules import RECEIPT
 from tillbook.schemas import LEDGER, TIERS
-from tillbook.sources.database import Database, TableMap, embedded_database, publish, scan_projected
+from tillbook.sources.database import Database, TableMap, embedded_database, publish, scan_projected, session_login
 from tillbook.sources.servers import scan_ledger, scan_shops, scan_tiers, shop_database
 
 BALANCES = TableMap("balances", {name: name for name in LEDGER.names})
@@ -142,7 +143,9 @@ def test_a_sync_from_the_shops_own_servers_goes_on_around_those_that_fail(spark,
 def test_a_shop_is_reached_at_its_registry_address_and_its_login_is_not_shown(spark):
     receipt_shop, cheque_shop = registry(spark, shop(1), shop(2, source_type=2)).collect()
     # The login is made up for this test.
-    login = {"user": "reader", "password": "made-up"}
+    with settings(spark, {"spark.tillbook.receipt.user": "reader", "spark.tillbook.receipt.password": "made-up"}):
+        login = session_login(spark, "receipt")
+    assert login == {"user": "reader", "password": "made-up"}
     assert shop_database(receipt_shop, login).url.startswith("jdbc:mysql://pos1.example:3306/tills?")
     assert shop_database(cheque_shop, login).url.startswith("jdbc:sqlserver://pos2.example:3306;databaseName=tills;")
     assert "made-up" not in repr(shop_database(receipt_shop, login))

@@ -1,8 +1,12 @@
-"""Every query that has one exact answer gives the rows and types of its SQL definition."""
+"""Every query that has one exact answer gives the rows and types of its SQL definition.
+
+Each is tried on a sample chain, and on odd rows with the plans that Spark would make for huge tables.
+"""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -11,20 +15,35 @@ from tests.conftest import shared_tables
 from tillbook.catalog import named_queries, sql_definition, summary
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
-tables_in = cache(connect)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_shared_tables(spark, name):
-    data_dir = shared_tables("sf0.001")
-    assert_matches_sql(DEFINED[name](spark, data_dir), tables_in(data_dir), sql_definition(DEFINED[name]))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, running side by side because each alone leaves most cores idle."""
+
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = spark.newSession(), odd_dir if tables == "odd" else shared_tables(tables)
+        database, sql = connect(data_dir), sql_definition(DEFINED[name])
+        if tables == "odd":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            assert database.sql(sql).fetchall(), "the odd rows don't reach this query"
+        assert_matches_sql(DEFINED[name](session, data_dir), database, sql)
 
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_for_huge_tables(spark, as_if_huge, odd_dir, name):
-    expected = sql_definition(DEFINED[name])
-    assert tables_in(odd_dir).sql(expected).fetchall(), "the odd rows don't reach this query"
-    assert_matches_sql(DEFINED[name](spark, odd_dir), tables_in(odd_dir), expected)
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if name not in DEFINED])
+def test_estimates_and_models_have_nothing_to_say_about_an_empty_chain(spark, empty_dir, name):
+    assert named_queries()[name](spark, empty_dir).collect() == []
 
 
 def test_every_query_says_what_it_is_for():

@@ -10,6 +10,7 @@ from tillbook.operators.ledger import compact_ledger, delta_totals, ledger_delta
 from tillbook.operators.tiers import TIER_HISTORY, refresh_tiers
 from tillbook.plans.ledger import append_ledger, ledger_inventory, merge_stored_deltas
 from tillbook.plans.store import ChainStore
+from tillbook.plans.sync import Sync
 from tillbook.plans.tiers import record_history, write_change_lists
 from tillbook.rules import TierRule
 from tillbook.schemas import LEDGER, TIERS, SchemaError
@@ -44,16 +45,18 @@ def test_a_stored_merge_keeps_base_rows_and_moves_the_cursor_once(spark, ledger,
     assert_same_rows(store.registry.read(), registry(spark, shop(42, "01-01", "01-03 00:00:01")))
 
 
-def test_compaction_folds_all_confirmed_rows(ledger, shops):
-    folded = [(card, amount, 42, "01-03 00:00:02") for card, amount in [("A", 115), ("B", 40), ("C", 0)]]
-    assert_same_rows(compact_ledger(ledger, shops), typed(LEDGER, [*folded, *UNTOUCHED]))
+def test_a_stored_compaction_folds_all_confirmed_rows_and_moves_both_cursors(spark, ledger, shops):
+    store, folded_at = ChainStore.scratch(spark, ledger=ledger, shops=shops), "01-03 00:00:02"
+    Sync(store, [], at("03-01")).compact()
+    folded = [(card, amount, 42, folded_at) for card, amount in [("A", 115), ("B", 40), ("C", 0)]]
+    assert_same_rows(store.ledger.read(), typed(LEDGER, [*folded, *UNTOUCHED]))
+    assert_same_rows(store.registry.read(), registry(spark, shop(42, folded_at, folded_at)))
 
 
 @pytest.mark.parametrize("fold", [merge_deltas, compact_ledger])
-def test_folding_keeps_every_total(chain, fold):
-    before, after = (
-        shop_card_totals(rows).drop("posted_at") for rows in (chain.ledger, fold(chain.ledger, chain.shops))
-    )
+def test_folding_keeps_every_total(chain, store, fold):
+    store.ledger.replace_shops(fold(store.ledger.read(), chain.shops))
+    before, after = (shop_card_totals(rows).drop("posted_at") for rows in (chain.ledger, store.ledger.read()))
     assert_same_rows(after, before)
 
 

@@ -11,6 +11,7 @@ import pytest
 from tests.made_up import at
 from tillbook.audits.cards import shop_hops
 from tillbook.operators.extracts import since_cursor
+from tillbook.operators.ledger import compact_ledger
 from tillbook.operators.registry import active_shops, shop_by_id
 from tillbook.plans.landing import LandingZone
 from tillbook.reports.balances import statements, top_cards
@@ -58,6 +59,12 @@ def test_landed_folders_of_other_shops_and_the_quarantine_are_skipped(spark, cha
     assert re.search(r"PartitionFilters: .*\(verdict = landed\).*dynamicpruningexpression\(shop_id", plan)
 
 
+def test_compaction_reads_only_the_folders_of_its_shops(chain, store, as_if_huge):
+    plan = plan_of(compact_ledger(store.ledger.read(), active_shops(chain.shops)))
+    assert len(re.findall(r"PartitionFilters: .*dynamicpruningexpression\(shop_id", plan)) == 2
+    assert "GreaterThan(posted_at," in plan
+
+
 @pytest.mark.parametrize("report", [crossings, discount_cost, shop_hops, statements])
 def test_no_window_takes_a_whole_card(chain, report):
     plan = plan_of(report(chain.ledger if report is statements else chain.purchases))

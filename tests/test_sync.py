@@ -20,6 +20,7 @@ from tillbook.plans.sync import BATCH_APPENDED, COMPACTION_WRITTEN, Sync, poll
 from tillbook.plans.tiers import promote
 from tillbook.rules import DEFAULT_AS_OF, LOSSLESS
 from tillbook.sources.paths import Folder
+from tillbook.sources.versioned import VersionedTable
 
 NOW, LATER = DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(days=3)
 
@@ -46,15 +47,14 @@ def twin(spark, chain) -> ChainStore:
     return ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops, tiers=chain.tiers)
 
 
-def run_with_a_stop_after_every_write(job, monkeypatch) -> int:
-    publish, stops = Folder.create_text, 0
+def stop(*arguments) -> None:
+    raise PlannedStop
 
-    def publish_and_stop(*arguments) -> None:
-        publish(*arguments)
-        raise PlannedStop
 
+def run_with_a_stop_after_every_write(job, monkeypatch) -> int:
+    publish, stops = Folder.create_text, 0
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "create_text", publish_and_stop)
+        patch.setattr(Folder, "create_text", lambda *arguments: stop(publish(*arguments)))
         while stops < 20:
             try:
                 job()
@@ -165,10 +165,21 @@ def test_a_rebuild_restarts_the_cursors_of_shops_with_sales_only(chain, store):
     assert (after[-7], after[201], after[42]) == ((1, NOW, NOW), (2, *before[201][1:]), before[42])
 
 
+def test_rewriting_the_backfill_journal_posts_nothing_again(chain, store, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "max_folders", 0)
+    backfill_late_spend(store, [chain.receipts])
+    posted, rewrite = bag(store.ledger.read()), VersionedTable.overwrite
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(VersionedTable, "overwrite", lambda *arguments: stop(rewrite(*arguments)))
+        backfill_late_spend(store, [chain.receipts])
+    backfill_late_spend(store, [chain.receipts])
+    assert bag(store.ledger.read()) == posted
+
+
 def test_a_backfill_posts_each_sale_once_even_after_a_stop(chain, store, twin, monkeypatch):
     assert backfill_late_spend(twin, [chain.receipts]).count() > 0
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(store.ledger, "append", lambda *arguments: stop_at("append")("append"))
+        patch.setattr(store.ledger, "append", stop)
         backfill_late_spend(store, [chain.receipts])
     backfill_late_spend(store, [chain.receipts])
     assert backfill_late_spend(store, [chain.receipts]).count() == 0

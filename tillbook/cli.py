@@ -75,13 +75,16 @@ def _pull(spark: SparkSession, shops: DataFrame, whole_history: bool = False) ->
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Sync the due shops into the ledger, then refresh the tiers."""
+    failures = None
     if args.input:
-        chain, store = _open(spark, args)
-        Sync(store, chain.sources, args.as_of, args.corrections, args.shops).run()
+        tills, store = _open(spark, args)
+    elif args.zone:
+        tills, store = LandingZone(spark, args.zone), _existing_store(spark, args)
     else:
         store = _existing_store(spark, args)
-        pulled = _pull(spark, Sync(store, [], args.as_of, shop_ids=args.shops).shops_to_load())
-        Sync(store, pulled.sources, args.as_of, args.corrections, args.shops).run(pulled.failures)
+        tills = _pull(spark, Sync(store, [], args.as_of, shop_ids=args.shops).shops_to_load())
+        failures = tills.failures
+    Sync(store, tills.sources, args.as_of, args.corrections, args.shops).run(failures)
     promote(store, args.as_of, args.rule)
     _print_steps(store, [args.as_of])
 
@@ -172,6 +175,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
     publish(store.tiers.read(), database, args.tiers_table)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write registry, ledger and tiers as plain Parquet tables, which named queries and other tools can read."""
+    store = _existing_store(spark, args)
+    for name, table in {"shops": store.registry, "card_ledger": store.ledger, "card_tiers": store.tiers}.items():
+        table.read().write.parquet(ChainTables(spark, args.folder).path(name))
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the files of superseded versions, which may be deleted while no job runs."""
     for path in unused_paths(spark, _existing_store(spark, args).root):
@@ -230,6 +240,7 @@ _OPTIONS = {
     "--tiers-table": {"default": "card_tiers"},
     "--zone": {"required": True, "help": "folder of the landing zone"},
     "--output": {"help": "a new folder for the result"},
+    "folder": {"help": "a folder that doesn't hold these tables yet"},
     "status": {"type": int},
     "shop_ids": {"type": int, "nargs": "+"},
 }
@@ -248,10 +259,14 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    for command in (add(sync, "--store", "--as-of", "--shops", *_RULE, *_CORRECTIONS), add(land, "--store", "--zone")):
+    def add_origins(command: ArgumentParser, *folders: str) -> None:
         origin = command.add_mutually_exclusive_group(required=True)
-        origin.add_argument("--input", help=_OPTIONS["--input"]["help"])
+        for option in folders:
+            origin.add_argument(option, help=_OPTIONS[option]["help"])
         origin.add_argument("--from-shops", action="store_true", help="read the servers that the registry names")
+
+    add_origins(add(sync, "--store", "--as-of", "--shops", *_RULE, *_CORRECTIONS), "--input", "--zone")
+    add_origins(add(land, "--store", "--zone"), "--input")
     add(catch_up, "--store", "--input", "--at", *_RULE, *_CORRECTIONS)
     add(stream, "--store", "--input", "--every", "--compact-every", "--batch-bytes", *_RULE)
     add(compact, "--store", "--as-of", "--shops", "--keep-cursor")
@@ -262,6 +277,7 @@ def _parser() -> ArgumentParser:
     add(set_status, "--store", "status", "shop_ids")
     add(import_central, "--store", "--url")
     add(export, "--store", "--url", "--balances-table", "--tiers-table")
+    add(snapshot, "--store", "folder")
     add(unused, "--store")
     names = add(query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in catalog.named_queries().items():

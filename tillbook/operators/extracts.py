@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import wall_clock
@@ -13,7 +13,7 @@ from tillbook.functions.money import total, whole_units
 from tillbook.operators.cheques import ChequeSource
 from tillbook.operators.joins import join_shops, union_all
 from tillbook.operators.receipts import ReceiptSource
-from tillbook.operators.registry import attach_cursors
+from tillbook.operators.registry import attach_cursors, earliest_cursor
 from tillbook.rules import CHEQUE, CUSTOMARY, FULL, INCREMENT, Corrections
 
 Source = ReceiptSource | ChequeSource
@@ -28,12 +28,10 @@ def plan_windows(shops: DataFrame, phase: str | None = None) -> DataFrame:
 def since_cursor(sales: DataFrame, shops: DataFrame, as_of: datetime, half_open: bool = False) -> DataFrame:
     """The sales dated from their own shop's ``last_sync`` to ``as_of``, both included.
 
-    ``half_open`` leaves the start out. A limit that comes from a join cannot reach the scan, so the
-    earliest cursor is also given as a literal, by which the scan skips older data.
+    ``half_open`` leaves the start out. Shops without a cursor yield nothing.
     """
     event_time, last_sync = F.col("event_time"), F.col("last_sync")
-    earliest = shops.agg(F.min(last_sync)).first()[0] or as_of
-    recent = sales.where(event_time.between(wall_clock(earliest), wall_clock(as_of)))
+    recent = sales.where(event_time.between(earliest_cursor(shops), wall_clock(as_of)))
     unread = event_time > last_sync if half_open else event_time >= last_sync
     return attach_cursors(recent, shops).where(unread).select(*sales.columns)
 
@@ -46,7 +44,7 @@ def sales_in_windows(sales: DataFrame, windows: DataFrame, as_of: datetime, half
     """
     is_full = F.col("phase") == FULL
     has_no_start = is_full | F.col("last_sync").isNull()
-    before_end: Column = F.col("event_time") <= wall_clock(as_of)
+    before_end = F.col("event_time") <= wall_clock(as_of)
     from_the_start = (
         join_shops(sales, windows.where(has_no_start).select("shop_id", "phase"))
         .where(before_end if half_open else is_full | before_end)

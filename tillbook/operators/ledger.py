@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import plus_seconds
 from tillbook.functions.money import total
-from tillbook.operators.registry import attach_cursors
+from tillbook.operators.registry import attach_cursors, earliest_cursor
 from tillbook.rules import COMPACTION_SHIFT, MERGE_SHIFT
 from tillbook.schemas import LEDGER
 
@@ -31,8 +31,8 @@ def pick_ledger_rows(ledger: DataFrame, shops: DataFrame, span: Column) -> DataF
 
 
 def drop_ledger_rows(ledger: DataFrame, shops: DataFrame, span: Column) -> DataFrame:
-    """All rows that ``pick_ledger_rows`` leaves, those of other shops included."""
-    return attach_cursors(ledger, shops, "left").where(~span.eqNullSafe(True)).select(*LEDGER.names)
+    """The rows of ``shops`` outside a span."""
+    return pick_ledger_rows(ledger, shops, ~span.eqNullSafe(True))
 
 
 def ledger_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
@@ -40,6 +40,11 @@ def ledger_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
     return pick_ledger_rows(ledger, shops, is_delta())
 
 
+def unconfirmed_rows(ledger: DataFrame, shops: DataFrame) -> DataFrame:
+    """The rows of ``shops`` that lie beyond their cursor. Files of older rows are skipped."""
+    return pick_ledger_rows(ledger.where(F.col("posted_at") > earliest_cursor(shops)), shops, ~is_confirmed())
+
+
 def shop_card_totals(ledger: DataFrame) -> DataFrame:
     """One ledger row per shop and card, posted at the latest time of the rows it sums."""
     sums = ledger.groupBy("shop_id", "card_number")
@@ -68,10 +73,10 @@ def delta_totals(ledger: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def merge_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
-    """The ledger with the confirmed deltas of ``shops`` folded. Their base rows stay as they are."""
+    """The rows to replace those of ``shops`` with: confirmed deltas folded, and all others as they are."""
     return drop_ledger_rows(ledger, shops, is_delta() & is_confirmed()).unionByName(delta_totals(ledger, shops))
 
 
 def compact_ledger(ledger: DataFrame, shops: DataFrame, shift: int = COMPACTION_SHIFT) -> DataFrame:
-    """The ledger with all confirmed rows of ``shops`` folded, base and deltas alike."""
-    return drop_ledger_rows(ledger, shops, is_confirmed()).unionByName(_fold(ledger, shops, shift))
+    """The rows to replace those of ``shops`` with: all confirmed ones folded, and later ones as they are."""
+    return _fold(ledger, shops, shift).unionByName(unconfirmed_rows(ledger, shops))

@@ -55,6 +55,14 @@ def attach_cursors(rows: DataFrame, shops: DataFrame, how: str = "inner") -> Dat
     return join_shops(rows, shops.select("shop_id", *CURSORS), how)
 
 
+def earliest_cursor(shops: DataFrame) -> Column:
+    """The lowest ``last_sync`` as a literal, or the end of time if there is none.
+
+    A limit that comes from a join cannot reach a scan, but by this one the scan can skip older data.
+    """
+    return wall_clock(shops.agg(F.min("last_sync")).first()[0] or datetime.max)
+
+
 def normalize_cursors(shops: DataFrame) -> DataFrame:
     """Turn cursors held as text into timestamps, and never-synced markers into nulls."""
     return shops.withColumns({name: cursor_time(F.col(name)) for name in CURSORS})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero, total, total_or_zero
 from tillbook.operators.extracts import Source, extract, plan_windows
 from tillbook.operators.joins import union_all
-from tillbook.operators.ledger import drop_ledger_rows, is_confirmed, lifetime_totals, pick_ledger_rows
+from tillbook.operators.ledger import is_confirmed, lifetime_totals, pick_ledger_rows, unconfirmed_rows
 from tillbook.operators.purchases import PURCHASE_KEY, late_purchases
 from tillbook.operators.registry import polled_shops, shop_by_id, supported_shops, synced_shops
 from tillbook.plans.store import ChainStore, step_mark
@@ -49,22 +49,25 @@ def recover_loads(
         return plan_windows(shop_by_id(shops, *store.quarantine.last_written_shops()), INCREMENT)
 
     def write_ledger() -> None:
-        store.quarantine.append(pick_ledger_rows(store.ledger.read(), shops, ~is_confirmed()), mark)
+        store.quarantine.append(unconfirmed_rows(store.ledger.read(), shops), mark)
         broken = store.quarantine.last_written_shops()
         reloaded.overwrite(extract(sources, windows(), as_of, corrections))
-        kept = drop_ledger_rows(store.ledger.read(broken), shops, ~is_confirmed())
+        kept = pick_ledger_rows(store.ledger.read(broken), shops, is_confirmed())
         store.ledger.replace_shops(kept.unionByName(reloaded.read()), mark, shop_ids=broken)
 
     store.run_step(mark, write_ledger, lambda: confirm_load(store, windows(), reloaded.read(), as_of, mark))
+    return _tally_sides(removed=store.quarantine.last_written(), loaded=reloaded.read())
 
-    sides = {"removed": store.quarantine.last_written(), "loaded": reloaded.read()}
+
+def _tally_sides(**sides: DataFrame) -> DataFrame:
+    """Per shop and card, the rows and the amount that each named set of ledger rows has."""
     figures = []
     for side in sides:
         on_side = F.col("side") == side
         figures.append(F.count_if(on_side).alias(f"{side}_rows"))
         figures.append(total_or_zero(F.when(on_side, F.col("amount"))).alias(f"{side}_amount"))
-    changes = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
-    return changes.groupBy("shop_id", "card_number").agg(*figures)
+    tagged = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    return tagged.groupBy("shop_id", "card_number").agg(*figures)
 
 
 def rebuild_failed_shops(
@@ -87,21 +90,23 @@ def rebuild_failed_shops(
 def backfill_late_spend(store: ChainStore, sources: Sequence[Source]) -> DataFrame:
     """Post the spend of the sales that arrived behind their shop's cursor, and return the new rows.
 
-    Sales are entered in a journal before they are posted. It keeps a sale from being posted twice,
+    Run it before each sync: once the cursor has passed a sale's arrival too, the sale no longer shows as
+    late. Sales are entered in a journal before they are posted. It keeps a sale from being posted twice,
     and lets the next run finish the posting if this one stops in between.
     """
     journal = VersionedTable(store.spark, f"{store.root}/backfilled_sales", BACKFILLED_SALES)
 
-    def post_last_entry() -> None:
+    def post(entry: Mark) -> None:
         sums = journal.last_written().groupBy("shop_id", "card_number", F.col("last_sync").alias("posted_at"))
-        corrections = sums.agg(total("credited").alias("amount")).where("amount <> 0")
-        store.ledger.append(corrections, Mark("backfill", journal.version().number))
+        store.ledger.append(sums.agg(total("credited").alias("amount")).where("amount <> 0"), entry)
 
     store.settle()
-    if journal.exists():
-        post_last_entry()
-    journal.append(late_purchases(sources, store.registry.read()).join(journal.read(), PURCHASE_KEY, "left_anti"))
-    post_last_entry()
+    previous = journal.version()
+    if previous.mark:
+        post(previous.mark)
+    mark = Mark("backfill", previous.number + 1)
+    journal.append(late_purchases(sources, store.registry.read()).join(journal.read(), PURCHASE_KEY, "left_anti"), mark)
+    post(mark)
     return store.ledger.last_written()
 
 

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,10 +106,8 @@ class Sync:
             return
 
         def write_ledger() -> None:
-            rows = join_shops(store.ledger.read(self.shop_ids), due.select("shop_id"), "left_semi")
-            store.ledger.replace_shops(
-                compact_ledger(rows, due, shift), mark, before_publish=lambda: self.progress(COMPACTION_WRITTEN)
-            )
+            rows = compact_ledger(store.ledger.read(self.shop_ids), due, shift)
+            store.ledger.replace_shops(rows, mark, before_publish=lambda: self.progress(COMPACTION_WRITTEN))
 
         def new_registry() -> DataFrame:
             counts = load_counts(store.ledger.last_written(), plan_windows(due, COMPACT))
@@ -184,7 +183,7 @@ def poll(
     Finished cycles are recognised by the stored tiers, so after a stop this goes on with the first
     unfinished one.
     """
-    if any(earlier >= later for earlier, later in zip(times, times[1:])):
+    if any(earlier >= later for earlier, later in pairwise(times)):
         raise ValueError("polling times must rise")
     for as_of in times:
         if not store.tiers.reached(promotion_mark(as_of)):

@@ -27,6 +27,14 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column costs more than planning a small job does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     name: str = "tillbook", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,8 +43,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return builder.config(map={**defaults, **JOB_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_STARTUP_SETTINGS, **JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tillbook.schemas import TEXT, WALL_CLOCK
-from tillbook.session import runs_in_one_process
+from tillbook.session import runs_in_one_process, scratch_folder
 
 _URL_SETTING = "spark.tillbook.database.url"
 _STAGING_ATTEMPTS = 3
@@ -131,25 +132,31 @@ class Database:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A database in the memory of this process, which lasts as long as the ``with`` block."""
+    """A new Derby database inside this process, open for as long as the ``with`` block lasts.
+
+    It keeps its pages in the working folder, or in memory if that folder is not on a local disk.
+    """
     if not runs_in_one_process(spark):
         raise RuntimeError(f"executors cannot see an embedded database: set {_URL_SETTING} to one they all reach")
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:tillbook_{uuid.uuid4().hex}"
+    folder = urlsplit(scratch_folder(spark, "database"))
+    medium, end = ("directory", "shutdown") if folder.scheme in ("", "file") else ("memory", "drop")
+    url = f"jdbc:derby:{medium}:{folder.path}"
     Database(f"{url};create=true").execute(spark)
     try:
         yield Database(url)
     finally:
-        # Derby reports a successful drop as an error.
+        # Derby reports even a successful end as an error.
         with suppress(Py4JJavaError):
-            Database(f"{url};drop=true").execute(spark)
+            Database(f"{url};{end}=true").execute(spark)
 
 
 def session_login(spark: SparkSession, server: str = "database") -> dict[str, str]:
-    """The session's ``spark.tillbook.<server>.user`` and ``.password``, which Spark keeps out of its logs."""
-    login = {key: spark.conf.get(f"spark.tillbook.{server}.{key}", None) for key in ("user", "password")}
-    return {key: value for key, value in login.items() if value is not None}
+    """JDBC properties from the session, such as ``spark.tillbook.<server>.user`` and ``.password``."""
+    prefix = f"spark.tillbook.{server}."
+    own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(prefix) and key != _URL_SETTING}
+    return {key.removeprefix(prefix): value for key, value in own.items()}
 
 
 @contextmanager
