@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.made_up import write_file
+from tests.made_up import at, write_file
 from tests.test_databases import CENTRAL_SERVER
 from tillbook.cli import main
 from tillbook.operators.ledger import lifetime_totals
@@ -69,7 +69,7 @@ def test_the_stream_takes_each_file_once_and_keeps_its_store_to_itself(spark, ch
 
 
 def test_upkeep_commands_work_on_a_store(spark, store, odd_dir, tmp_path, capsys):
-    assert main(["set-status", "--store", store.root, "0", "42", "12"]) == 0
+    assert main(["edit-shops", "--store", store.root, "--status", "0", "42", "12"]) == 0
     assert main(["merge-deltas", "--store", store.root, "--as-of", "2025-01-01"]) == 0
     assert main(["compact", "--store", store.root, "--as-of", "2025-01-01", "--keep-cursor"]) == 0
     assert main(["land", "--store", store.root, "--input", odd_dir, "--zone", f"{tmp_path}/zone"]) == 0
@@ -84,6 +84,13 @@ def test_upkeep_commands_work_on_a_store(spark, store, odd_dir, tmp_path, capsys
     assert_same_rows(ChainTables(spark, f"{tmp_path}/snapshot").ledger, store.ledger.read())
 
 
+def test_a_cursor_can_be_set_alone(store):
+    before = store.registry.read().where("shop_id = 42").first().asDict()
+    assert main(["edit-shops", "--store", store.root, "--last-sync", "2024-03-10 02:30", "42", "42"]) == 0
+    [after] = store.registry.read().where("shop_id = 42").collect()
+    assert after.asDict() == before | {"last_sync": at("03-10 02:30")}
+
+
 def test_a_polled_store_cannot_be_streamed_into(store, odd_dir):
     assert main(["stream", "--input", odd_dir, "--store", store.root]) == 1
 

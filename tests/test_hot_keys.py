@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.conftest import settings
-from tests.made_up import table
+from tests.made_up import at, table
+from tillbook.functions.clock import wall_clock
 from tillbook.operators.joins import broadcast_copy, lookup_join, within_id_ranges
+from tillbook.operators.messages import find_outages
 from tillbook.operators.ordered import Timeline, running_max, running_min, running_sum
 from tillbook.schemas import ID, TEXT, declare
 
@@ -66,6 +68,14 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, as_if_huge, skewed, sp
     assert max(row[1] for row in per_task) < 40_000 / 4
 
 
+def test_outages_span_the_chunks_of_a_flood_of_reports_at_one_instant(spark):
+    outcome = "if(id IN (100, 19000), 'ok', 'error') AS outcome"
+    flood = spark.range(20_000).selectExpr("id AS report_id", "1L AS shop_id", outcome)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        outages = find_outages(flood.withColumn("reported_at", wall_clock(at("01-01"))))
+        assert_same_rows(outages.select("first_report_id", "failures"), [(0, 100), (101, 18_899), (19_001, 999)])
+
+
 def test_id_ranges_keep_every_match_and_drop_the_far_history(spark, as_if_huge):
     history = spark.range(3000).selectExpr("id div 1000 AS shop_id", "id")
     wanted = table(spark, declare(shop_id=ID, id=ID), (0, 990), (0, 992), (1, 1500), (2, None))

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from tillbook import catalog
 from tillbook.functions.clock import wall_clock
 from tillbook.operators.joins import union_all
-from tillbook.operators.registry import polled_shops, set_shop_status, shop_by_id
+from tillbook.operators.registry import advance_both_cursors, polled_shops
 from tillbook.plans.databases import Pull, export_balances, pull_shops
 from tillbook.plans.landing import LandingZone
 from tillbook.plans.ledger import merge_stored_deltas
 from tillbook.plans.repairs import backfill_late_spend, rebuild_failed_shops, recover_loads
-from tillbook.plans.store import ChainStore
+from tillbook.plans.store import SHOP_STATE, ChainStore
 from tillbook.plans.sync import Sync, poll
 from tillbook.plans.tiers import promote
 from tillbook.rules import LAYOUT_NAMES, STANDARD_TIER, Corrections, TierRule
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
-from tillbook.session import build_session
+from tillbook.session import build_session, local_rows
 from tillbook.sources.database import Database, publish, session_login
 from tillbook.sources.paths import Folder
 from tillbook.sources.servers import scan_ledger, scan_shops, scan_tiers, shop_database
@@ -139,13 +139,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"posted {backfill_late_spend(store, chain.sources).count()} corrections")
 
 
-def set_status(spark: SparkSession, args: Namespace) -> None:
-    """Set the status of shops, for instance to 0 to stop polling them."""
+def edit_shops(spark: SparkSession, args: Namespace) -> None:
+    """Set the status or the cursors of shops, for instance status 0 to stop polling them."""
     store = _existing_store(spark, args)
     store.settle()
+    edits = [(shop_id, args.status, args.last_sync, args.last_total_sync) for shop_id in set(args.shop_ids)]
     shops = store.registry.read()
-    updates = shop_by_id(shops, *args.shop_ids).withColumn("status", F.lit(args.status))
-    store.registry.overwrite(set_shop_status(shops, updates))
+    store.registry.overwrite(advance_both_cursors(shops, local_rows(spark, edits, shops.select(*SHOP_STATE).schema)))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -240,8 +240,10 @@ _OPTIONS = {
     "--tiers-table": {"default": "card_tiers"},
     "--zone": {"required": True, "help": "folder of the landing zone"},
     "--output": {"help": "a new folder for the result"},
+    "--status": {"type": int},
+    "--last-sync": {"type": _wall_clock_time},
+    "--last-total-sync": {"type": _wall_clock_time},
     "folder": {"help": "a folder that doesn't hold these tables yet"},
-    "status": {"type": int},
     "shop_ids": {"type": int, "nargs": "+"},
 }
 _RULE = ("--threshold", "--percent")
@@ -274,7 +276,7 @@ def _parser() -> ArgumentParser:
     add(recover, "--store", "--input", "--as-of", *_CORRECTIONS)
     add(rebuild, "--store", "--input", "--as-of", *_CORRECTIONS)
     add(backfill, "--store", "--input")
-    add(set_status, "--store", "status", "shop_ids")
+    add(edit_shops, "--store", "--status", "--last-sync", "--last-total-sync", "shop_ids")
     add(import_central, "--store", "--url")
     add(export, "--store", "--url", "--balances-table", "--tiers-table")
     add(snapshot, "--store", "folder")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.session import materialize
 from tillbook.sizes import estimated_bytes, is_small
 
-REGISTRY_BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_ROWS = 200_000
 
 # A key is hot if it has about this many rows, and only so many of the hottest are salted. Any other
@@ -37,7 +37,7 @@ def join_shops(rows: DataFrame, shops: DataFrame, how: str = "inner", bounded_by
     that size the join shuffles, and adaptive execution splits the large shops. Where Spark cannot
     tell the size of ``shops``, name as ``bounded_by`` the registry of which it has a row each at most.
     """
-    fits = estimated_bytes(shops if bounded_by is None else bounded_by) <= REGISTRY_BROADCAST_BYTES
+    fits = estimated_bytes(shops if bounded_by is None else bounded_by) <= BROADCAST_BYTES
     return rows.join(F.broadcast(shops) if fits else shops, "shop_id", how)
 
 
@@ -50,13 +50,13 @@ def broadcast_copy(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame
 
 
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
-    """Computed rows made ready to join with a skewed table.
+    """Computed rows made ready to join with a skewed table, by storing them.
 
-    A few rows are broadcast. More are stored, since adaptive execution splits a hot partition only
-    where it joins plain tables.
+    They are then broadcast if their files are small. If not, adaptive execution can split the join's
+    hot partitions, which it cannot do right after an aggregation.
     """
-    few = broadcast_copy(rows)
-    return materialize(rows, purpose) if few is None else few
+    stored = materialize(rows, purpose)
+    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

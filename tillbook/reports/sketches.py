@@ -34,13 +34,9 @@ def sketch_cards(purchases: DataFrame) -> DataFrame:
 
     Numbers are hashed first, because the sketch would ignore the card whose number is empty text.
     """
-    return (
-        dated(purchases)
-        .groupBy("shop_id", month_of(F.col("event_time")).alias("sale_month"))
-        .agg(
-            F.count("*").alias("purchases"), F.hll_sketch_agg(F.xxhash64("card_number"), _REGISTER_BITS).alias("cards")
-        )
-    )
+    cards = F.hll_sketch_agg(F.xxhash64("card_number"), _REGISTER_BITS)
+    months = dated(purchases).groupBy("shop_id", month_of(F.col("event_time")).alias("sale_month"))
+    return months.agg(F.count("*").alias("purchases"), cards.alias("cards"))
 
 
 def estimate_active_cards(sketches: DataFrame) -> DataFrame:

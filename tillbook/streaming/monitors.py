@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.clock import hour_start
 from tillbook.functions.money import total
-from tillbook.operators.joins import join_side
+from tillbook.operators.joins import join_side, union_all
 from tillbook.operators.messages import REPORT_ORDER, find_outages, known_attempts, position
 from tillbook.operators.purchases import dated
 from tillbook.operators.timelines import activity_cells, find_bursts
@@ -50,19 +50,13 @@ class HourlyTurnover:
         return start_batches(sales, self.process, checkpoint, every)
 
     def process(self, sales: DataFrame, mark: Mark) -> None:
+        """Add the batch to the stored figures of its hours, and upsert those that had a purchase."""
         hour = hour_start(F.col("event_time")).alias("hour_start")
-        added = dated(purchases_in(sales, self._open_tills())).select(
-            "shop_id", hour, F.lit(1).alias("purchases"), "amount", F.lit(True).alias("changed")
-        )
-        hours = (
-            added.unionByName(self.hours.read(sales.select("shop_id", hour)), allowMissingColumns=True)
-            .groupBy(*self.hours.key)
-            .agg(
-                F.sum("purchases").alias("purchases"),
-                total("amount").alias("amount"),
-                F.some("changed").alias("changed"),
-            )
-        )
+        purchases = dated(purchases_in(sales, self._open_tills()))
+        added = purchases.select("shop_id", hour, "amount", F.lit(1).alias("purchases"), F.lit(True).alias("is_new"))
+        stored = self.hours.read(sales.select("shop_id", hour))
+        figures = [F.sum("purchases").alias("purchases"), total("amount").alias("amount")]
+        hours = union_all([added, stored]).groupBy(*self.hours.key).agg(*figures, F.some("is_new").alias("changed"))
         self.hours.upsert(hours.where("changed"), mark)
 
 
