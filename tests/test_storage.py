@@ -15,6 +15,7 @@ from tillbook.schemas import ID, RECEIPT_TABLES, TEXT, SchemaError, declare
 from tillbook.session import preferring, scratch_folder
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import KeyedTable, Mark, ShopTable, VersionedTable
+from tillbook.streaming.runner import read_stream, start_batches
 
 NOTES = declare(shop_id=ID, note=TEXT)
 
@@ -33,6 +34,14 @@ def test_input_may_be_partitioned_by_shop(spark, chain, tmp_path):
     assert_same_rows(ChainTables(spark, str(tmp_path)).ledger, rows)
 
 
+def test_a_stream_may_be_partitioned_by_shop(spark, chain, tmp_path):
+    rows, seen = chain.ledger.where("shop_id IN (12, 42)"), []
+    rows.write.partitionBy("shop_id").parquet(f"{tmp_path}/card_ledger.parquet")
+    stream = read_stream(spark, "card_ledger", ChainTables(spark, str(tmp_path)).stream_path("card_ledger"))
+    start_batches(stream, lambda batch, mark: seen.extend(batch.collect()), f"{tmp_path}/c", None).awaitTermination()
+    assert_same_rows(seen, rows)
+
+
 def test_working_space_is_shared_or_the_job_does_not_start():
     def session(master: str, conf: dict) -> SimpleNamespace:
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -41,7 +41,10 @@ class Feed:
         return closed_sales(self.stream("receipt_footers"), self.stream("cheque_headers"))
 
     def drop(self, table: str, *rows: tuple) -> None:
-        write_file(self.folder / table / f"{next(self.numbers)}.parquet", TABLES[table], rows)
+        """Make a file appear whole, as a running stream needs it to."""
+        draft = self.folder / table / ".draft"
+        write_file(draft, TABLES[table], rows)
+        draft.rename(draft.with_name(f"{next(self.numbers)}.parquet"))
 
     def close_receipts(self, times: dict[int, str | None]) -> None:
         self.drop("receipt_footers", *[(1, 1, receipt, 0, time, "06-01") for receipt, time in times.items()])
@@ -99,6 +102,27 @@ def test_the_chain_stream_compacts_and_keeps_a_promotion_after_a_return(spark, f
     assert_same_rows(store.tiers.read(), typed(TIERS, [("A", 5, "06-01")]))
 
 
+def test_a_running_stream_finds_the_rows_that_reach_the_other_tables_after_it_started(spark, feed):
+    for table in TABLES:
+        write_file(feed.folder / f"{table}.parquet" / "0.parquet", TABLES[table], [shop(1)] if table == "shops" else [])
+    store = ChainStore(spark, feed.root)
+    job = ChainStream(store, lambda: ChainTables(spark, str(feed.folder)))
+    running = job.start(feed.sales(), f"{feed.folder}/checkpoint", every="200 milliseconds")
+    try:
+        for receipt in (1, 2):
+            parts = {"receipt_headers": (0,), "receipt_subtotals": (receipt,), "receipt_discounts": ("A", 0)}
+            for table, values in parts.items():
+                path = feed.folder / f"{table}.parquet" / f"{receipt}.parquet"
+                write_file(path, TABLES[table], [(1, 1, receipt, *values)])
+            feed.close_receipts({receipt: "01-01"})
+            # The first wait may end with a listing that began before the file appeared.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(store.ledger.read().select("amount"), [(1,), (2,)])
+
+
 def test_the_chain_stream_agrees_with_the_purchases(spark, chain, odd_dir):
     credits, shops = defaultdict(list), defaultdict(set)
     for purchase in chain.purchases.collect():

@@ -70,7 +70,7 @@ class ChainStore:
         self.registry.overwrite(new_registry(), mark)
 
     def settle(self, resuming: Mark | None = None) -> None:
-        """Withdraw what an abandoned step wrote without moving the cursors.
+        """Withdraw what a step wrote without moving the cursors, unless it is the one that is ``resuming``.
 
         The next load reads the same window again, so rows left in place would count twice.
         """
