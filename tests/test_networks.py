@@ -23,23 +23,21 @@ def exact_shares(nodes: list, weights: dict) -> dict:
     return dict(zip(nodes, np.linalg.matrix_power(step, 512)[0]))
 
 
-@pytest.mark.parametrize("local_edges", [0, 1000])
-def test_components_follow_chains_of_any_length(spark, local_edges):
+def test_components_follow_chains_of_any_length(spark):
     path = random.Random(2).sample(range(80), 80)
     edges = [*itertools.pairwise(path), *[(100, leaf) for leaf in range(101, 140)], (200, 201), (201, 200), (300, 300)]
-    members = connected_components(table(spark, declare(a=ID, b=ID), *edges), local_edges).collect()
+    members = connected_components(table(spark, declare(a=ID, b=ID), *edges)).collect()
     groups = {frozenset(node for node, own in members if own == component) for _, component in members}
     assert groups == {frozenset(nodes) for nodes in (range(80), range(100, 140), (200, 201), (300,))}
     assert len(members) == 123
 
 
-@pytest.mark.parametrize(("local_edges", "tolerance"), [(0, 0.05), (1000, 1e-9)])
-def test_walk_shares_are_within_their_tolerance(spark, local_edges, tolerance):
+def test_walk_shares_are_within_their_tolerance_despite_dead_ends(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 1): 1, (4, 1): 2}
     edges = table(spark, declare(source=ID, target=ID, weight=ID), *[(*ends, n) for ends, n in weights.items()])
     nodes = table(spark, declare(node=ID), *[(node,) for node in range(1, 6)])
-    shares = dict(walk_shares(nodes, edges, tolerance=tolerance, local_edges=local_edges).collect())
-    assert shares == pytest.approx(exact_shares([1, 2, 3, 4, 5], weights), rel=tolerance)
+    shares = dict(walk_shares(nodes, edges, tolerance=1e-6).collect())
+    assert shares == pytest.approx(exact_shares([1, 2, 3, 4, 5], weights), rel=1e-6)
 
 
 def test_flow_rank_follows_each_card_purchase_by_purchase(spark, chain, odd_dir):

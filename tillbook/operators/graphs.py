@@ -5,37 +5,32 @@ from __future__ import annotations
 import itertools
 import math
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tillbook.operators.joins import lookup_join
-from tillbook.schemas import declare
-from tillbook.session import local_rows, materialize
+from tillbook.session import materialize
 
-# A graph of no more edges than this is finished in memory, sooner than one more Spark job would start.
-LOCAL_EDGES = 100_000
+STEPS_BETWEEN_CHECKS = 6
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the undirected edges ``(a, b)``. A member names each component.
 
-    Each pass merges every node into the neighbour with the lowest hash, or leaves it if its own is
-    lower. With fresh hashes every time, a constant share of the nodes goes in each pass, however long
-    the chains (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into its lowest neighbour, or leaves it if it is lower itself, until no
+    edge is left. The first pass goes by the nodes' own order, which settles cliques and stars around their
+    lowest node at once. The others go by fresh hashes, so that a constant share of the nodes goes each time
+    however long the chains (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     levels = []
     for seed in itertools.count():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        candidates = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
-        lowest = ends.groupBy("node").agg(F.min(F.least(*candidates))["end"].alias("component"))
-        levels.append(materialize(lowest, "merged-nodes"))
+        levels.append(materialize(ends.groupBy("node").agg(_lowest_end(seed).alias("component")), "merged-nodes"))
         edges = materialize(_contract(edges, levels[-1]), "contracted-edges")
-        if edges.count() <= local_edges:
+        if edges.isEmpty():
             break
 
-    components = _components_in_memory(edges)
+    components = levels.pop()
     for level in reversed(levels):
         later = components.selectExpr("node AS component", "component AS later")
         merged = lookup_join(level, later, ["component"], spread_by=["node"], how="left")
@@ -44,6 +39,13 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     return components
 
 
+def _lowest_end(seed: int) -> Column:
+    if seed == 0:
+        return F.min(F.least("a", "b"))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab"]
+    return F.min(F.least(*ranked))["end"]
+
+
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
     for end, other in ("ab", "ba"):
@@ -52,64 +54,40 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _components_in_memory(edges: DataFrame) -> DataFrame:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges.collect():
-        parent[root(a)] = root(b)
-    kind = edges.schema["a"].dataType
-    return local_rows(edges.sparkSession, [(node, root(node)) for node in parent], declare(node=kind, component=kind))
-
-
-def walk_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    local_edges: int = LOCAL_EDGES,
-) -> DataFrame:
+def walk_shares(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """``(node, score)``: the long-run share of time that a random walk spends at each node (PageRank).
 
     With probability ``damping`` the walk follows one of the edges ``(source, target, weight)``. Otherwise,
     and always at a dead end, it jumps to any node. Scores are within a relative ``tolerance``.
 
     Jumps and dead ends both land evenly, so the shares are in proportion to the ``visits`` that solve
-    ``visits = 1 + damping * inflow``. No step then needs a sum over all nodes.
+    ``visits = 1 + damping * inflow``. The largest change in one step of that equation bounds every node's
+    relative error, and the iteration stops as soon as it is small enough.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    steps = edges.join(outflow, "source").select("source", "target", chance)
-    node_count = nodes.count()
-    passes = math.ceil(math.log(tolerance * (1 - damping) / max(node_count, 1), damping))
-
-    if max(node_count, edges.count()) <= local_edges:
-        visits = _visits_in_memory(nodes, steps, passes)
-    else:
-        visits = _visits_by_joins(nodes, materialize(steps, "walk-steps"), passes)
-    all_visits = visits.agg(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / all_visits).alias("score"))
-
-
-def _visits_by_joins(nodes: DataFrame, steps: DataFrame, passes: int) -> DataFrame:
-    visits = arrivals = nodes.select("node", F.lit(1.0).alias("visits"))
-    for _ in range(passes):
-        inflow = steps.join(visits, F.col("source") == F.col("node")).selectExpr("target", "visits * chance")
-        visits = materialize(arrivals.union(inflow).groupBy("node").agg(F.sum("visits").alias("visits")), "walk-visits")
-    return visits
-
-
-def _visits_in_memory(nodes: DataFrame, steps: DataFrame, passes: int) -> DataFrame:
-    names = np.sort(nodes.toArrow()["node"].to_numpy())
-    table = steps.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    source, target = (np.searchsorted(names, table[end].to_numpy()) for end in ("source", "target"))
-    chance, visits = table["chance"].to_numpy(), np.ones(len(names))
-    for _ in range(passes):
-        visits = 1.0 + np.bincount(target, chance * visits[source], len(names))
-    schema = declare(node=nodes.schema["node"].dataType, visits=DoubleType())
-    return local_rows(nodes.sparkSession, zip(names.tolist(), visits.tolist()), schema)
+    moves = edges.join(outflow, "source").select("source", "target", damping * F.col("weight") / F.col("outflow"))
+    # A step without a chance from each node to itself carries its old visits along.
+    stays = nodes.selectExpr("node AS source", "node AS target", "CAST(NULL AS double) AS chance")
+    steps = materialize(stays.union(moves), "walk-steps")
+
+    state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    for _ in range(math.ceil(math.log(tolerance, damping))):
+        for _ in range(STEPS_BETWEEN_CHECKS):
+            state = _walk_step(state, steps)
+        state = materialize(state, "walk-visits")
+        growth = F.col("visits") - F.col("before")
+        totals = state.agg(F.count("*"), F.sum("visits"), F.sum(growth), F.max(F.abs(growth)))
+        count, total, gained, change = totals.first()
+        if not count or change <= tolerance / 2:
+            return state.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+        # Dead ends drain visits only slowly. Scaling to where inflow and drain balance skips that wait.
+        state = state.select("node", (1 + (F.col("visits") - 1) * count / (count - gained)).alias("visits"))
+    raise ArithmeticError(f"the walk did not settle to within {tolerance}")
+
+
+def _walk_step(state: DataFrame, steps: DataFrame) -> DataFrame:
+    arriving = steps.join(state.selectExpr("node AS source", "visits"), "source")
+    return arriving.groupBy(F.col("target").alias("node")).agg(
+        (1 + F.sum(F.col("visits") * F.coalesce("chance", F.lit(0)))).alias("visits"),
+        F.max(F.when(F.isnull("chance"), F.col("visits"))).alias("before"),
+    )
