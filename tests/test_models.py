@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.conftest import settings, shared_tables
 from tests.made_up import at, purchases
-from tillbook.models.forecast import FIRST_DAY, daily_spend, forecast_spend, shop_spend_forecast
+from tillbook.models.forecast import FIRST_DAY, HALF_LIFE_DAYS, daily_spend, forecast_spend, shop_spend_forecast
 from tillbook.models.misuse import card_misuse_scores, count_signals, score_cards
 from tillbook.models.predictions import (
     CUTOFF,
@@ -123,6 +123,14 @@ def test_every_shop_with_any_past_gets_a_finite_forecast(spark):
     assert_same_rows(forecasts.select("shop_id", "forecast"), [(1, 0.0), (2, 0.0), (3, 0.0)] * 28)
 
 
+def test_a_sale_older_than_a_year_reaches_the_forecast_with_the_weight_of_its_age(spark):
+    sold = at("11-04") - timedelta(days=400)
+    forecasts = forecast_spend(daily_spend(purchases(spark, (1, 1, "A", sold, 1e6))), FIRST_DAY, day_count=7)
+    same_weekday = sum(0.5 ** (age / HALF_LIFE_DAYS) for age in range(400, 0, -7))
+    expected = 1e6 * 0.5 ** (400 / HALF_LIFE_DAYS) / same_weekday
+    assert sorted(row.forecast for row in forecasts.collect()) == pytest.approx([0] * 6 + [expected], rel=1e-5)
+
+
 def test_each_kind_of_misuse_outranks_ordinary_cards(spark):
     start = at("01-01 12:00")
     visits = [(1, f"plain{card}", start + timedelta(days=day), 100) for card in range(60) for day in range(10)]

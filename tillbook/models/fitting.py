@@ -9,15 +9,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from tillbook.schemas import TEXT, declare
 from tillbook.session import local_rows, materialize
 from tillbook.sources.versioned import VersionedTable
 
-WEIGHTS = declare(term=TEXT, weight=DoubleType())
+WEIGHTS = declare(term=TEXT, weight=DoubleType(), converged=BooleanType())
 INTERCEPT = "intercept"
 
+MAX_ITERATIONS = 50
+
 _CARDS_PER_TASK = 250_000
 _SIGNIFICANT_DECIMALS = 6
 
@@ -45,20 +47,24 @@ class LogisticModel:
         self._features = features
 
     def fit(self, cards: DataFrame, outcome: Column) -> None:
-        """Fit and store the weights. If all cards had the same outcome, only its smoothed rate is learned."""
+        """Fit and store the weights, and whether the fit ``converged`` before its last allowed iteration.
+
+        If all cards had the same outcome, only its smoothed rate is learned.
+        """
         named = [feature.alias(name) for name, feature in self._features.items()]
         examples = materialize(cards.select("card_number", outcome.cast("double").alias("label"), *named), "examples")
         count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        weights = {INTERCEPT: math.log((positives + 1) / (count - positives + 1))}
+        weights, converged = {INTERCEPT: math.log((positives + 1) / (count - positives + 1))}, True
         if 0 < positives < count:
             vectors = training_vectors(examples, count, map(F.col, self._features), F.col("label"))
-            fitted = LogisticRegression(regParam=_PRIOR_STRENGTH / count, maxIter=50, tol=1e-5).fit(vectors)
+            fitted = LogisticRegression(regParam=_PRIOR_STRENGTH / count, maxIter=MAX_ITERATIONS, tol=1e-5).fit(vectors)
             weights = {INTERCEPT: fitted.intercept, **dict(zip(self._features, fitted.coefficients))}
-        rows = [(term, settled(weight)) for term, weight in weights.items()]
+            converged = fitted.summary.totalIterations < MAX_ITERATIONS
+        rows = [(term, settled(weight), converged) for term, weight in weights.items()]
         self.weights.overwrite(local_rows(self.weights.spark, rows, WEIGHTS))
 
     def chance(self) -> Column:
         """The chance by the stored weights."""
         terms = {INTERCEPT: F.lit(1.0), **self._features}
-        log_odds = sum(terms[term] * weight for term, weight in sorted(self.weights.read().collect()))
+        log_odds = sum(terms[term] * weight for term, weight, _ in sorted(self.weights.read().collect()))
         return 1 / (1 + F.exp(-log_odds))

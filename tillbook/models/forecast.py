@@ -6,8 +6,7 @@ since one shop's days are too noisy to show its week.
 
 from __future__ import annotations
 
-import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from tillbook.sources.versioned import VersionedTable
 
 FORECASTS = declare(shop_id=ID, sale_date=DateType(), forecast=DoubleType())
 FIRST_DAY = date(2024, 11, 4)
-HISTORY_DAYS = 52 * 7
 HALF_LIFE_DAYS = 56
 
 
@@ -34,9 +32,44 @@ def daily_spend(purchases: DataFrame) -> DataFrame:
     return days.agg(total_or_zero("amount").alias("actual"))
 
 
-def _weekday_factor(history: DataFrame) -> Column:
+def _weight(age: Column | int) -> Column:
+    """How much a day counts that lies ``age`` days before the first forecast."""
+    return F.pow(0.5, F.lit(age) / HALF_LIFE_DAYS)
+
+
+def _exact(number: Column) -> Column:
+    """A decimal, whose sums do not depend on the order in which tasks finish."""
+    return number.cast("decimal(12,9)")
+
+
+def _weekday_histories(days: DataFrame, first_day: date) -> DataFrame:
+    """Per shop and weekday, plain and weighted: its ``spend``, and its ``days`` since the shop's first sale.
+
+    ``sale_date`` is the last such day. The weights of the days form a geometric series, so no calendar is
+    laid out, however far back a till's clock was set.
+    """
+    start = F.lit(first_day)
+    age = F.datediff(start, "sale_date")
+    past = days.where(age > 0)
+    sold = past.groupBy("shop_id", ((age - 1) % 7 + 1).alias("days_back")).agg(
+        F.sum("actual").alias("spend"), F.sum(_exact(_weight(age)) * F.col("actual")).alias("weighted_spend")
+    )
+    shops = past.groupBy("shop_id").agg(F.max(age).alias("age"))
+    weekdays = shops.withColumn("days_back", F.explode(F.lit(list(range(1, 8)))))
+    count = F.floor((F.col("age") - F.col("days_back")) / 7) + 1
+    return weekdays.join(sold, ["shop_id", "days_back"], "left").withColumns(
+        {
+            "sale_date": start - F.col("days_back"),
+            "days": count,
+            "weighted_days": _weight(F.col("days_back")) * (1 - _weight(7 * count)) / (1 - _weight(7)),
+        }
+    )
+
+
+def _weekday_factor(histories: DataFrame) -> Column:
     """A weekday's mean spend over that of all days, across the chain; 1 where history can't tell."""
-    means = dict(history.groupBy(F.weekday("sale_date")).agg(F.avg("actual")).collect())
+    seen = histories.where("days > 0").groupBy(F.weekday("sale_date"))
+    means = dict(seen.agg(total_or_zero("spend") / F.sum("days")).collect())
     if len(means) < 7 or min(means.values()) < 0 or not any(means.values()):
         return F.lit(1.0)
     factors = [settled(7 * means[weekday] / sum(means.values())) for weekday in range(7)]
@@ -46,21 +79,14 @@ def _weekday_factor(history: DataFrame) -> Column:
 def forecast_spend(days: DataFrame, first_day: date, day_count: int = 28) -> DataFrame:
     """Forecasts from ``first_day`` on for every shop that sold before it, from those earlier days alone.
 
-    A shop's level is a mean of its last year in which recent days weigh more. Days without sales count
-    as zero from its first sale in that year on.
+    A shop's level is a mean of its whole history in which recent days weigh more. Days without sales count
+    as zero from its first sale on.
     """
-    day, start = F.col("sale_date"), F.lit(first_day)
-    past = days.where(day < start)
-    first_recent = F.min(F.when(day >= first_day - timedelta(days=HISTORY_DAYS), day))
-    shops = past.groupBy("shop_id").agg(F.coalesce(first_recent, start - 1).alias("opened"))
-    calendar = shops.select("shop_id", F.explode(F.sequence("opened", start - 1)).alias("sale_date"))
-    history = calendar.join(past, ["shop_id", "sale_date"], "left").withColumn("actual", or_zero("actual"))
-
-    factor = _weekday_factor(history)
-    weight = F.exp(F.datediff(day, start) * math.log(2) / HALF_LIFE_DAYS).cast("decimal(7,6)")
-    level = F.try_divide(F.sum(weight * F.col("actual")), F.sum(weight * factor.cast("decimal(7,6)")))
+    histories, start = _weekday_histories(days, first_day), F.lit(first_day)
+    factor = _weekday_factor(histories)
+    level = F.try_divide(F.sum("weighted_spend"), F.sum(_exact(F.col("weighted_days") * factor)))
     return (
-        history.groupBy("shop_id")
+        histories.groupBy("shop_id")
         .agg(F.greatest(level.cast("double"), F.lit(0.0)).alias("level"))
         .withColumn("sale_date", F.explode(F.sequence(start, start + (day_count - 1))))
         .select("shop_id", "sale_date", (F.col("level") * factor).alias("forecast"))

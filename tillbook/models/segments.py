@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
-from tillbook.models.fitting import settled, training_vectors
+from tillbook.models.fitting import MAX_ITERATIONS, settled, training_vectors
 from tillbook.reports.spend import card_activity
 from tillbook.rules import DEFAULT_AS_OF
 from tillbook.schemas import declare
@@ -19,7 +19,7 @@ from tillbook.sources.versioned import VersionedTable
 
 MEASURES = ("idle_days", "purchases", "spend")
 _POINT = ArrayType(DoubleType())
-SEGMENT_MODEL = declare(means=_POINT, scales=_POINT, centres=ArrayType(_POINT))
+SEGMENT_MODEL = declare(means=_POINT, scales=_POINT, centres=ArrayType(_POINT), converged=BooleanType())
 
 
 def _logged() -> list[Column]:
@@ -37,22 +37,23 @@ class SegmentModel:
         self.parameters = VersionedTable(spark, root, SEGMENT_MODEL)
 
     def fit(self, cards: DataFrame, segments: int = 5) -> None:
-        """Fit and store the model. Segments are numbered from the lowest spend to the highest."""
+        """Fit and store the model and whether it ``converged``. Segments are numbered by rising spend."""
         count, means, spreads = cards.agg(
             F.count("*"), F.array(*map(F.avg, _logged())), F.array(*map(F.stddev_pop, _logged()))
         ).first()
         means = [settled(mean or 0) for mean in means]
         scales = [1 / spread if spread else 0.0 for spread in (settled(spread or 0) for spread in spreads)]
-        centres = [[0.0] * len(MEASURES)]
+        centres, converged = [[0.0] * len(MEASURES)], True
         if count:
             vectors = training_vectors(cards, count, _standardized(means, scales))
-            fitted = KMeans(k=segments, seed=0, maxIter=40, tol=5e-3).fit(vectors)
+            fitted = KMeans(k=segments, seed=0, maxIter=MAX_ITERATIONS, tol=5e-3).fit(vectors)
             centres = sorted(([*map(settled, centre)] for centre in fitted.clusterCenters()), key=lambda c: c[::-1])
-        self.parameters.overwrite(local_rows(cards.sparkSession, [(means, scales, centres)], SEGMENT_MODEL))
+            converged = fitted.summary.numIter < MAX_ITERATIONS
+        self.parameters.overwrite(local_rows(cards.sparkSession, [(means, scales, centres, converged)], SEGMENT_MODEL))
 
     def segment(self) -> Column:
         """The number of the nearest stored centre."""
-        means, scales, centres = self.parameters.read().first()
+        means, scales, centres, _ = self.parameters.read().first()
         point = _standardized(means, scales)
         distances = [sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres]
         options = [
