@@ -31,10 +31,6 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How the rows of each key follow one another.

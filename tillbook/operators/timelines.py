@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import MINUTE, day_of, period_number, seconds_between
 from tillbook.functions.money import total
-from tillbook.operators.ordered import Timeline, running_min, running_sum
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.ordered import Timeline, running_sum
 from tillbook.operators.purchases import dated
 from tillbook.rules import STANDARD_TIER, TierRule
+from tillbook.session import materialize
 
 HOP_SECONDS = 15 * MINUTE
 BURST_PAUSE_SECONDS = 30 * MINUTE
@@ -41,14 +43,24 @@ def running_totals(entries: DataFrame, time_column: str) -> DataFrame:
 
 
 def with_crossing(visits: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
-    """Add ``crossed_at``: the first time, up to this visit, at which the card's credits were above the threshold.
+    """Add ``crossed_at``: the first time, if any, at which the card's credits were above the threshold.
 
-    Visits at one instant count together.
+    Visits at one instant count together, and undated ones come first. The time is worked out once per card,
+    and only for cards whose positive credits could reach the threshold at all.
     """
-    timeline = Timeline(["card_number"], ["event_time"], chunk="day", ties=["shop_id"])
-    totals = timeline.accumulate(visits, running_total=running_sum(F.col("credited")))
-    above_at = F.when(rule.passed_by(F.col("running_total")), F.col("event_time"))
-    return timeline.accumulate(totals.withColumn("above_at", above_at), crossed_at=running_min(F.col("above_at")))
+    visits, spread_by = materialize(visits, "card-visits"), ["event_time", "shop_id"]
+    gains = visits.where("credited > 0").groupBy("card_number").agg(total("credited").alias("gains"))
+    hopefuls = materialize(gains.where(rule.passed_by(F.col("gains"))).select("card_number"), "hopeful-cards")
+    credits = lookup_join(visits, hopefuls, ["card_number"], spread_by, "left_semi")
+    crossed = materialize(first_crossings(credits, rule), "card-crossings")
+    return lookup_join(visits, crossed, ["card_number"], spread_by, "left")
+
+
+def first_crossings(visits: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
+    """``(card_number, crossed_at)`` of the cards whose running credits were ever above the threshold."""
+    totals = running_totals(visits.withColumn("amount", F.col("credited")), "event_time")
+    above = totals.where(rule.passed_by(F.col("running_total")))
+    return above.groupBy("card_number").agg(F.min("event_time").alias("crossed_at"))
 
 
 def with_previous_visit(visits: DataFrame) -> DataFrame:

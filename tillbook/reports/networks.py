@@ -27,7 +27,8 @@ def shared_card_counts(ledger: DataFrame, block_rows: int = 1024) -> DataFrame:
 
     This is the product of the card-by-shop matrix with itself. Tasks multiply it block by block, so a
     card that every shop holds is one matrix row and never becomes a row per pair of shops. Cards
-    with the same shops share a matrix row, and sorting keeps each block to few shops.
+    with the same shops share a matrix row, sorting keeps each block to few shops, and the product is
+    taken in strips of ``block_rows`` shops.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,9 +39,11 @@ def shared_card_counts(ledger: DataFrame, block_rows: int = 1024) -> DataFrame:
                 rows = np.repeat(np.arange(block.num_rows), block["shops"].value_lengths().to_numpy())
                 holds = np.zeros((block.num_rows, len(shops)))
                 holds[rows, columns] = 1
-                product = np.triu(holds.T * block["cards"].to_numpy() @ holds)
-                a, b = np.nonzero(product)
-                yield pa.record_batch({"shop_a": shops[a], "shop_b": shops[b], "cards": product[a, b].astype("int64")})
+                for first in range(0, len(shops), block_rows):
+                    strip, later = holds[:, first : first + block_rows], shops[first:]
+                    product = np.triu(strip.T * block["cards"].to_numpy() @ holds[:, first:]).astype("int64")
+                    a, b = np.nonzero(product)
+                    yield pa.record_batch({"shop_a": later[a], "shop_b": later[b], "cards": product[a, b]})
 
     return (
         ledger.where("card_number IS NOT NULL")
