@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.catalog import Query
 from tillbook.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def sql_definition(query: Query) -> str | None:
+    """The plain SQL beside a query that states its result, if it has one exact answer."""
+    module = f"{query.__module__.rpartition('.')[0]}.sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the folder's tables go by their names."""
     connection = duckdb.connect()

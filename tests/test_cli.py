@@ -49,6 +49,13 @@ def test_a_bad_input_table_stops_before_any_write(odd_dir, root, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize("command", ["sync", "repair", "recover", "rebuild"])
+def test_a_missing_landing_zone_stops_before_any_write(store, tmp_path, command):
+    before = [table.version() for table in store.tables]
+    assert main([command, "--zone", f"{tmp_path}/mistyped", "--store", store.root, "--as-of", "2025-01-01"]) == 1
+    assert [table.version() for table in store.tables] == before
+
+
 def test_a_failed_write_ends_with_a_failure_status(odd_dir, root, tmp_path):
     (tmp_path / "store").write_text("a file where the folder should go")
     assert main(["sync", "--input", odd_dir, "--store", root, "--as-of", "2025-01-01"]) == 1
@@ -89,6 +96,9 @@ def test_a_cursor_can_be_set_alone(store):
     assert main(["edit-shops", "--store", store.root, "--last-sync", "2024-03-10 02:30", "42", "42"]) == 0
     [after] = store.registry.read().where("shop_id = 42").collect()
     assert after.asDict() == before | {"last_sync": at("03-10 02:30")}
+    assert main(["edit-shops", "--store", store.root, "--never-synced", "42"]) == 0
+    never = store.registry.read().where("shop_id IN (12, 42) AND last_sync IS NULL AND last_total_sync IS NULL")
+    assert_same_rows(never.select("shop_id"), [(42,)])
 
 
 def test_a_polled_store_cannot_be_streamed_into(store, odd_dir):
@@ -99,13 +109,17 @@ def test_upkeep_needs_an_existing_store(root):
     assert main(["compact", "--store", root, "--as-of", "2025-01-01"]) == 1
 
 
-def test_a_central_database_is_imported_and_exported_to(spark, root):
+def test_a_central_database_is_imported_exported_to_and_synced(spark, odd_dir, root):
     with embedded_database(spark) as database:
         database.execute(spark, *CENTRAL_SERVER)
         for command in ("import-central", "export"):
             assert main([command, "--store", root, "--url", database.url]) == 0
         for table in ("card_balances", "card_tiers"):
             assert database.fetch_numbers(spark, f"SELECT COUNT(*) FROM {table}") == [2]
+        sync = ["--input", odd_dir, "--as-of", "2025-01-01", "--threshold", "1", "--percent", "9"]
+        assert main(["sync-central", "--store", f"{root}-central", "--url", database.url, *sync]) == 0
+        assert database.fetch_numbers(spark, "SELECT MAX(percent_card) FROM card_percent") == [9]
+        assert database.fetch_numbers(spark, "SELECT status FROM mag_status WHERE id = 1") == [2]
 
 
 def test_a_named_query_is_written_to_a_new_folder_only(spark, odd_dir, root):

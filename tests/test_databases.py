@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, bag
 from tests.conftest import settings
 from tests.made_up import at, registry, shop, table, typed
-from tillbook.plans.databases import extract_new_sales, pull_shops
+from tillbook.plans import databases
+from tillbook.plans.central import CentralDatabase, ConflictError, import_quarantine, update_central, upsert_statements
+from tillbook.plans.databases import extract_new_sales, pull_shops, sync_from_servers
 from tillbook.plans.store import ChainStore
 from tillbook.plans.sync import Sync
-from tillbook.rules import RECEIPT
-from tillbook.schemas import LEDGER, TIERS
-from tillbook.sources.database import Database, TableMap, embedded_database, publish, scan_projected, session_login
-from tillbook.sources.servers import scan_ledger, scan_shops, scan_tiers, shop_database
+from tillbook.plans.tiers import promote
+from tillbook.rules import CHEQUE, CUSTOMARY, LOSSLESS, RECEIPT, TierRule
+from tillbook.schemas import LEDGER, TIERS, SchemaError
+from tillbook.sources.database import Database, TableMap, embedded_database, publish, scan_projected, text_slices
+from tillbook.sources.servers import CENTRAL_TIERS, ShopServers, card_sums_query, ledger_slices, scan_ledger
 
 BALANCES = TableMap("balances", {name: name for name in LEDGER.names})
 
@@ -59,10 +63,10 @@ CHEQUE_TILLS = [
 @pytest.fixture
 def server(spark):
     """Creates databases from SQL statements."""
-    with ExitStack() as databases:
+    with ExitStack() as opened:
 
         def create(*statements: str) -> Database:
-            database = databases.enter_context(embedded_database(spark))
+            database = opened.enter_context(embedded_database(spark))
             database.execute(spark, *statements)
             return database
 
@@ -97,15 +101,111 @@ def test_names_cannot_smuggle_sql(spark, server):
         scan_projected(spark, server(), TableMap("t; DROP TABLE t", {"shop_id": "id"}), LEDGER)
 
 
-def test_central_tables_are_read_under_our_names(spark, server):
+def imported(spark, database: Database, text_fractions: bool = False) -> ChainStore:
+    store = ChainStore.scratch(spark)
+    CentralDatabase(spark, database, text_fractions).import_into(store)
+    return store
+
+
+def test_an_import_takes_the_central_tables_under_our_names_and_sets_bad_times_aside(spark, server):
+    spoiled = [
+        "INSERT INTO mag_status VALUES (3, 'pos3.example', 3306, 'tills', '2024-02-30 00:00:00', NULL, 30, 6, 1, 1)",
+        "INSERT INTO card_status VALUES ('009', 1, 1, NULL), ('009', 2, 1, '0001-01-01 00:00:00')",
+    ]
+    database = server(*CENTRAL_SERVER, *spoiled)
+    store = imported(spark, database)
+    CentralDatabase(spark, database).import_into(store)
+    assert_same_rows(store.registry.read(), registry(spark, shop(1), shop(2, "01-01", "01-02 03:04:05")))
+    assert_same_rows(store.ledger.read(), typed(LEDGER, [("007", 1.5, 1, "01-01"), (None, None, 2, "01-02")]))
+    assert_same_rows(store.tiers.read(), typed(TIERS, [("007", 5, "01-01"), ("008", None, None)]))
+    assert_same_rows(scan_ledger(spark, database, [2]).select("card_number"), [(None,)])
+    assert_same_rows(import_quarantine(store, "registry").read().select("last_total_sync"), [("2024-02-30 00:00:00",)])
+    assert_same_rows(import_quarantine(store, "ledger").read().select("amount"), [(1,), (2,)])
+
+
+def test_a_missing_central_table_is_named_before_any_write(spark, server):
+    with pytest.raises(SchemaError, match="CARD_PERCENT"):
+        CentralDatabase(spark, server(*CENTRAL_SERVER[:-2]))
+
+
+def test_a_write_back_that_broke_off_is_finished_and_spares_the_edits_of_others(spark, server, tmp_path, monkeypatch):
+    more = "INSERT INTO card_status VALUES " + ", ".join(["('008 ', 4, 2, '2024-01-01 00:00:00')"] * 2)
+    database, as_of = server(*CENTRAL_SERVER, more), at("06-01")
+    central, edits = CentralDatabase(spark, database, text_fractions=True), [
+        "UPDATE mag_status SET status = 0 WHERE id = 2",
+        "UPDATE card_percent SET percent_card = 2 WHERE id_card = '008'",
+        "INSERT INTO card_status VALUES ('new', 3, 2, '2024-05-01 00:00:00')",
+    ]
+
+    def job(store: ChainStore) -> None:
+        Sync(store, [], as_of).compact()
+        promote(store, as_of, TierRule(1, 9))
+        database.execute(spark, *[edits.pop() for _ in range(len(edits))])
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CentralDatabase, "_upsert_tiers", lambda *given: 1 / 0)
+        update_central(central, str(tmp_path), as_of, job)
+    update_central(central, str(tmp_path), as_of, job)
+
+    held, folded = imported(spark, database, text_fractions=True), "01-02 03:04:07"
+    ledger = [("007", 1.5, 1, "01-01"), (None, None, 2, folded), ("008 ", 8, 2, folded), ("new", 3, 2, "05-01")]
+    assert_same_rows(held.ledger.read(), typed(LEDGER, ledger))
+    assert_same_rows(held.registry.read(), registry(spark, shop(1), shop(2, folded, folded, status=0)))
+    assert_same_rows(held.tiers.read(), typed(TIERS, [("007", 9, "06-01"), ("008", 2, None), ("008 ", 9, "06-01")]))
+
+
+def test_a_write_back_refuses_to_fold_rows_that_were_edited_meanwhile(spark, server, tmp_path):
     database = server(*CENTRAL_SERVER)
-    assert_same_rows(scan_shops(spark, database), registry(spark, shop(1), shop(2, "01-01", "01-02 03:04:05")))
-    assert_same_rows(scan_ledger(spark, database), typed(LEDGER, [("007", 1.5, 1, "01-01"), (None, None, 2, "01-02")]))
-    assert_same_rows(scan_ledger(spark, database, [1]).select("card_number"), [("007",)])
-    assert_same_rows(scan_tiers(spark, database), typed(TIERS, [("007", 5, "01-01"), ("008", None, None)]))
 
+    def job(store: ChainStore) -> None:
+        Sync(store, [], at("06-01")).compact()
+        database.execute(spark, "UPDATE card_status SET sum_card = 77 WHERE mag_id = 2")
+
+    with pytest.raises(ConflictError, match="shop 2"):
+        update_central(CentralDatabase(spark, database), str(tmp_path), at("06-01"), job)
+    assert database.fetch_numbers(spark, "SELECT SUM(sum_card) FROM card_status WHERE mag_id = 2") == [77]
+
+
+def test_a_shop_with_most_of_the_ledger_is_read_in_several_slices(spark, server):
+    database = replace(server(), max_connections=6)
+    rows = [(str(number), 1, 1 if number < 500 else number, "01-01") for number in range(600)]
+    publish(table(spark, LEDGER, *rows), database, "balances")
+    counts = [f"SELECT COUNT(*) FROM balances WHERE {part}" for part in ledger_slices(spark, database, BALANCES)]
+    assert [database.fetch_numbers(spark, count) for count in counts] == [[100]] * 6
 
-def test_new_sales_are_read_from_named_columns_within_each_window(spark, chain, server, tmp_path):
+
+@pytest.mark.parametrize(
+    ("url", "source_type", "time", "printed", "exact", "part"),
+    [
+        (
+            "jdbc:mysql://pos1.example/tills",
+            RECEIPT,
+            "CAST('2024-01-02 00:00:00.000000' AS DATETIME(6))",
+            "CAST(t AS CHAR)",
+            "CAST(CONVERT({} USING utf8mb4) AS BINARY)",
+            "CRC32(c) % 2",
+        ),
+        (
+            "jdbc:sqlserver://pos2.example",
+            CHEQUE,
+            "CAST('2024-01-02 00:00:00.000000' AS DATETIME2(6))",
+            "CONVERT(VARCHAR(27), t, 121)",
+            "CAST(CAST({} AS NVARCHAR(MAX)) AS VARBINARY(MAX))",
+            "ABS(BINARY_CHECKSUM(c) % 2)",
+        ),
+    ],
+)
+def test_each_server_is_spoken_to_in_its_own_dialect(url, source_type, time, printed, exact, part):
+    database = Database(url)
+    assert (database.time_literal(at("01-02")), database.dialect.time_to_text.format("t")) == (time, printed)
+    assert text_slices(database, "c", 2) == [f"1 = 1 AND COALESCE({part}, 0) = {number}" for number in (0, 1)]
+    assert f"{exact.format('card_number')} AS spelling" in card_sums_query(database, source_type, "1 = 1")
+    for statement in upsert_statements(database, CENTRAL_TIERS, "staging"):
+        assert f"{exact.format('card_percent.id_card')} = {exact.format('s.card_number')}" in statement
+
+
+def test_new_sales_are_read_from_named_columns_within_each_window(spark, chain, server, tmp_path, monkeypatch):
+    monkeypatch.setattr(databases, "SHOPS_AT_ONCE", 1)
     database, as_of, gap = server(), at("2025-01-01"), at("03-10 02:30")
     publish(chain.receipts.footers.toDF("store", "lane", "ticket", "code", "sold", "got"), database, "tickets")
     columns = {"shop_id": "store", "till_id": "lane", "doc_id": "ticket", "event_time": "sold"}
@@ -140,12 +240,28 @@ def test_a_sync_from_the_shops_own_servers_goes_on_around_those_that_fail(spark,
     assert_same_rows(store.registry.read().select("shop_id", "status"), [(1, 1), (2, 1), (3, 1), (4, 3), (5, 4)])
 
 
+@pytest.mark.parametrize("corrections", [CUSTOMARY, LOSSLESS])
+def test_sums_from_the_shops_servers_give_the_same_ledger_as_their_sales(spark, server, corrections):
+    links = "INSERT INTO trm_out_receipt_discounts VALUES (1, 20, 'A', 0), (1, 20, 'A ', 0), (1, 20, 'a', 0)"
+    records = ["INSERT INTO DiscountCards VALUES (8, 'X', 3), (9, NULL, 2)", "INSERT INTO ChequeDisc VALUES (20, 8), (20, 9)"]
+    servers = {RECEIPT: server(*RECEIPT_TILLS, links), CHEQUE: server(*CHEQUE_TILLS, *records)}
+    shops = [shop(1, hours=0), shop(2, "01-02", "01-02"), shop(3, "01-02", "01-02", source_type=2), shop(4, source_type=2)]
+    results = []
+    for sums_only in (False, True):
+        store = ChainStore.scratch(spark, shops=registry(spark, *shops))
+        sync = Sync(store, [], at("01-02 10:00"), corrections)
+        sync_from_servers(sync, lambda row: servers[row.source_type], sums_only)
+        results.append(bag(store.ledger_with_state()))
+    assert results[0] == results[1] and results[0].total() >= 8
+
+
 def test_a_shop_is_reached_at_its_registry_address_and_its_login_is_not_shown(spark):
     receipt_shop, cheque_shop = registry(spark, shop(1), shop(2, source_type=2)).collect()
     # The login is made up for this test.
-    with settings(spark, {"spark.tillbook.receipt.user": "reader", "spark.tillbook.receipt.password": "made-up"}):
-        login = session_login(spark, "receipt")
-    assert login == {"user": "reader", "password": "made-up"}
-    assert shop_database(receipt_shop, login).url.startswith("jdbc:mysql://pos1.example:3306/tills?")
-    assert shop_database(cheque_shop, login).url.startswith("jdbc:sqlserver://pos2.example:3306;databaseName=tills;")
-    assert "made-up" not in repr(shop_database(receipt_shop, login))
+    given = {"user": "reader", "password": "made-up", "connections": "9"}
+    with settings(spark, {f"spark.tillbook.receipt.{key}": value for key, value in given.items()}):
+        receipts, cheques = map(ShopServers(spark), (receipt_shop, cheque_shop))
+    assert (receipts.properties, receipts.max_connections) == ({"user": "reader", "password": "made-up"}, 9)
+    assert receipts.url.startswith("jdbc:mysql://pos1.example:3306/tills?")
+    assert cheques.url.startswith("jdbc:sqlserver://pos2.example:3306;databaseName=tills;")
+    assert "made-up" not in repr(receipts)

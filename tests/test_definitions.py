@@ -10,9 +10,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql, connect
+from tests.comparing import assert_matches_sql, connect, sql_definition
 from tests.conftest import shared_tables
-from tillbook.catalog import named_queries, sql_definition, summary
+from tillbook.catalog import named_queries, summary
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 

@@ -10,10 +10,14 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import at, registry, shop, table
 from tillbook import schemas
+from tillbook.audits.sync import compare_extracts, daily_truncation, edge_purchases, link_overcount
+from tillbook.audits.tills import CHEQUE_FAULTS, INCOMPLETE_RECEIPTS, audit_cheques, audit_receipts
 from tillbook.operators.cheques import ChequeSource
 from tillbook.operators.extracts import extract, load_counts, plan_windows, window_spend
 from tillbook.operators.receipts import ReceiptSource
+from tillbook.reports.extracts import incremental_spend, pending_loads
 from tillbook.rules import CUSTOMARY, Corrections
+from tillbook.sources.versioned import VersionedTable
 
 # Till, receipt, type, amount, result, time, and the links as (card, deleted).
 RECEIPTS = [
@@ -113,3 +117,55 @@ def test_a_shop_is_read_only_in_its_own_layout(spark, receipts, cheques):
     rows = extract([receipts, cheques], windows, at("01-01"))
     assert_same_rows(rows.select("shop_id", "posted_at").distinct(), [(42, at("01-01"))])
     assert_same_rows(load_counts(rows, windows), [(42, "full", 3, 185), (12, "full", 0, None)])
+
+
+def test_incremental_spend_is_what_the_dry_run_expects_and_leaves_out_a_shop_that_was_never_synced(
+    spark, receipts, cheques
+):
+    shops, now = registry(spark, shop(42, "01-02", "01-02"), shop(12, last="01-02", source_type=2)), at("01-03")
+    assert_same_rows(incremental_spend(receipts, shops, now), [(42, "A", 70), (42, "B", -5), (42, "C", 20)])
+    assert_same_rows(incremental_spend(cheques, shops, now), [])
+    pending = [(42, "increment", 3, 70 - 5 + 20, False), (12, "full", 4, Decimal("30.25"), False)]
+    assert_same_rows(pending_loads([receipts, cheques], shops, now), pending)
+
+
+def test_every_receipt_has_one_fate_and_the_incomplete_ones_are_stored(spark, receipts, tmp_path):
+    damaged = replace(receipts, subtotals=receipts.subtotals.where("receipt_id <> 2"))
+    fates = audit_receipts(damaged.filter_sales(receipts.footers.till_id == 1), str(tmp_path)).drop("shop_id")
+    dropped = [("no_subtotal", 1, None), ("no_footer", 1, 25), ("not_completed", 1, 70), ("other_type", 1, 80)]
+    assert_same_rows(fates, [("counted", 3, 170), ("no_live_card", 2, 150), *dropped])
+    stored = VersionedTable(spark, str(tmp_path), INCOMPLETE_RECEIPTS).read()
+    assert_same_rows(stored, [(42, 1, 2, "no_subtotal"), (42, 2, 1, "no_footer")])
+
+
+def test_cheque_faults_are_counted_and_stored_with_their_ids(spark, cheques, tmp_path):
+    damaged = replace(cheques, lines=cheques.lines.where("line_id <> 1"), cards=cheques.cards.where("card_key <> 3"))
+    faults = [
+        (12, "link_without_line", None, 1, 1, 1),
+        (12, "link_repeated", None, 3, 2, 1),
+        (12, "link_without_card", None, 4, 3, 1),
+        (12, "number_repeated", None, None, 2, 1),
+        (12, "card_without_number", None, None, 4, 1),
+    ]
+    assert_same_rows(audit_cheques(damaged, str(tmp_path)), [(12, fault[1], 1) for fault in faults])
+    assert_same_rows(VersionedTable(spark, str(tmp_path), CHEQUE_FAULTS).read(), faults)
+
+
+def test_the_overcount_is_the_repeated_link_and_a_shared_receipt_is_noticed(receipts):
+    assert_same_rows(link_overcount(receipts.purchases()), [(42, 6, 185, 135, 50, 1, 1, 1)])
+
+
+def test_truncation_loses_the_fractions_of_each_days_sums(cheques):
+    assert_same_rows(daily_truncation(cheques), [(12, 4, 3, Decimal("30.25"), 30, Decimal("0.25"))])
+
+
+def test_sales_on_a_windows_end_or_just_before_a_compaction_are_found(spark, receipts):
+    shops = registry(spark, shop(42, "01-01 10:00:01", "01-02 18:00"))
+    ledger = table(spark, schemas.LEDGER, *[("A", 1, 42, time) for time in ("01-02", "01-02", "01-03")])
+    found = edge_purchases([receipts], shops, ledger).select("till_id", "doc_id", "credited", "finding")
+    assert_same_rows(found, [(1, 1, 100, "skipped"), (1, 2, -30, "double"), (2, 1, -25, "double")])
+
+
+def test_the_corrections_would_drop_the_boundary_return_and_the_repeated_link(spark, receipts):
+    impact = compare_extracts([receipts], registry(spark, shop(42, "01-02", "01-02")), at("01-03"))
+    assert_same_rows(impact, [(42, "A", 70, 50, -20)])

@@ -12,9 +12,10 @@ from tests.comparing import assert_same_rows
 from tests.conftest import settings
 from tests.made_up import at, table
 from tillbook.functions.clock import wall_clock
+from tillbook.operators import joins
 from tillbook.operators.joins import broadcast_copy, lookup_join, within_id_ranges
 from tillbook.operators.messages import find_outages
-from tillbook.operators.ordered import Timeline, running_max, running_min, running_sum
+from tillbook.operators.ordered import Timeline, running_max, running_sum
 from tillbook.schemas import ID, TEXT, declare
 
 
@@ -41,10 +42,8 @@ def skewed(spark):
 def test_running_values_equal_a_window_over_the_whole_key(events, order):
     value, whole = F.col("value"), Window.partitionBy("key").orderBy(*order)
     timeline = Timeline(["key"], order, "chunk", ties=["tie"])
-    chunked = timeline.accumulate(events, a=running_sum(value), b=running_max(value), c=running_min(value))
-    assert_same_rows(
-        chunked, events.select("*", *[aggregate(value).over(whole) for aggregate in (F.sum, F.max, F.min)])
-    )
+    chunked = timeline.accumulate(events, a=running_sum(value), b=running_max(value))
+    assert_same_rows(chunked, events.select("*", *[aggregate(value).over(whole) for aggregate in (F.sum, F.max)]))
 
 
 def test_predecessors_equal_a_window_over_the_whole_key(events):
@@ -76,7 +75,9 @@ def test_outages_span_the_chunks_of_a_flood_of_reports_at_one_instant(spark):
         assert_same_rows(outages.select("first_report_id", "failures"), [(0, 100), (101, 18_899), (19_001, 999)])
 
 
-def test_id_ranges_keep_every_match_and_drop_the_far_history(spark, as_if_huge):
+@pytest.mark.parametrize("boxes", [1, 512])
+def test_id_ranges_keep_every_match_and_drop_the_far_history(spark, as_if_huge, monkeypatch, boxes):
+    monkeypatch.setattr(joins, "SCAN_BOXES", boxes)
     history = spark.range(3000).selectExpr("id div 1000 AS shop_id", "id")
     wanted = table(spark, declare(shop_id=ID, id=ID), (0, 990), (0, 992), (1, 1500), (2, None))
     [near] = within_id_ranges([history], wanted, ["shop_id"], "id")

@@ -10,13 +10,17 @@ import pytest
 
 from tests.made_up import at
 from tillbook.audits.cards import shop_hops
+from tillbook.audits.sync import edge_sales, window_ends
 from tillbook.operators.extracts import since_cursor
 from tillbook.operators.ledger import compact_ledger
-from tillbook.operators.registry import active_shops, shop_by_id
+from tillbook.operators.purchases import late_rows
+from tillbook.operators.registry import active_shops, route_by_source, shop_by_id
+from tillbook.operators.timelines import first_crossings
 from tillbook.plans.landing import LandingZone
 from tillbook.reports.balances import statements, top_cards
 from tillbook.reports.extracts import full_spend
 from tillbook.reports.tiers import crossings, discount_cost
+from tillbook.rules import RECEIPT
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
@@ -55,7 +59,7 @@ def test_a_window_and_named_shops_reach_the_scan(chain, as_if_huge):
 def test_landed_folders_of_other_shops_and_the_quarantine_are_skipped(spark, chain, as_if_huge, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     zone.land({"receipt_footers": chain.receipts.footers}, chain.shops)
-    plan = plan_of(zone.sources[0].of_shops(active_shops(chain.shops)).footers)
+    plan = plan_of(route_by_source(zone.landed("receipt_footers"), active_shops(chain.shops), RECEIPT))
     assert re.search(r"PartitionFilters: .*\(verdict = landed\).*dynamicpruningexpression\(shop_id", plan)
 
 
@@ -65,13 +69,24 @@ def test_compaction_reads_only_the_folders_of_its_shops(chain, store, as_if_huge
     assert "GreaterThan(posted_at," in plan
 
 
-@pytest.mark.parametrize("report", [crossings, discount_cost, shop_hops, statements])
+def test_selective_audits_push_a_time_bound_to_the_scan(chain, as_if_huge):
+    footers, ends = chain.receipts.footers, window_ends(chain.shops, chain.ledger)
+    assert "GreaterThanOrEqual(arrived_at,2024-11-03T01:30)" in plan_of(late_rows(footers, chain.shops))
+    assert "GreaterThanOrEqual(event_time,2024-11-03T01:29:58)" in plan_of(edge_sales(footers, chain.shops, ends))
+
+
+@pytest.mark.parametrize("report", [crossings, first_crossings, shop_hops, statements])
 def test_no_window_takes_a_whole_card(chain, report):
     plan = plan_of(report(chain.ledger if report is statements else chain.purchases))
     partitions = set(re.findall(r"windowspecdefinition\((\w+, \w+)", plan))
     assert partitions == {"card_number, day", "card_number, _edge"}
 
 
+def test_the_discount_cost_takes_three_windows_in_all(chain):
+    plans = plan_of(first_crossings(chain.purchases)) + plan_of(discount_cost(chain.purchases))
+    assert len(re.findall(r"\) Window\n", plans)) == 3
+
+
 def test_top_cards_are_cut_down_before_the_shuffle_by_shop(chain):
     assert re.search(
         r"hashpartitioning\(shop_id, \d+\).*\n.*WindowGroupLimit .*Partial", plan_of(top_cards(chain.ledger), "simple")

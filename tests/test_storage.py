@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.conftest import settings
 from tests.made_up import at, table
 from tillbook.plans.landing import LandingZone
 from tillbook.plans.purchases import PurchaseTable
 from tillbook.schemas import ID, RECEIPT_TABLES, TEXT, SchemaError, declare
 from tillbook.session import preferring, scratch_folder
-from tillbook.sources.tables import ChainTables
+from tillbook.sources.tables import PURCHASES_SETTING, ChainTables
 from tillbook.sources.versioned import KeyedTable, Mark, ShopTable, VersionedTable
 from tillbook.streaming.runner import read_stream, start_batches
 
@@ -90,7 +91,7 @@ def test_a_marked_change_happens_once_unless_it_is_undone(spark, tmp_path):
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     one, other = (ShopTable(spark, str(tmp_path), NOTES) for _ in range(2))
     with pytest.raises(FileExistsError):
-        one.replace_shops(
+        one.replace_partitions(
             table(spark, NOTES, (1, "a")), before_publish=lambda: other.append(table(spark, NOTES, (2, "b")))
         )
     assert_same_rows(one.read(), [(2, "b")])
@@ -100,23 +101,33 @@ def test_shops_are_read_and_replaced_alone(spark, tmp_path):
     notes = ShopTable(spark, str(tmp_path), NOTES)
     notes.overwrite(table(spark, NOTES, (-1, "a"), (2**40, "b"), (3, "c")))
     untouched = notes.read([2**40]).inputFiles()
-    notes.replace_shops(table(spark, NOTES, (-1, "new")), shop_ids=[3])
+    notes.replace_partitions(table(spark, NOTES, (-1, "new")), partitions=[3])
     assert_same_rows(notes.read(), [(-1, "new"), (2**40, "b")])
     assert notes.read([2**40]).inputFiles() == untouched and len(untouched) == 1
 
 
 def test_upserts_supersede_all_rows_of_a_key_across_rewrites(spark, tmp_path):
     notes = KeyedTable(spark, str(tmp_path), NOTES, key=["shop_id"])
-    notes.max_folders = 2
+    notes.max_writes = 2
     for rows in ([(1, "a"), (1, "b"), (2, "a")], [(1, "c")], [(3, "a"), (3, "b")], [(2, "c")], [(4, "a")]):
         notes.upsert(table(spark, NOTES, *rows))
     assert_same_rows(notes.read(), [(1, "c"), (2, "c"), (3, "a"), (3, "b"), (4, "a")])
-    assert_same_rows(notes.read(table(spark, NOTES, (2, "x"), (2, "y"))), [(2, "c")])
     unused = notes.unused_paths()
     assert len([path for path in unused if "/data/" in path]) == 3
     assert not any(path in file for path in unused for file in notes.read().inputFiles())
 
 
+def test_appends_keep_the_folder_list_short_and_leave_old_rows_alone(spark, tmp_path):
+    notes, oldest = ShopTable(spark, str(tmp_path), NOTES), set()
+    notes.max_writes = 4
+    for number in range(20):
+        notes.append(table(spark, NOTES, (1, str(number)), (2, "same")), Mark("job", number))
+        assert len(notes.version().folders) <= 2 * (notes.max_writes + 1)
+        oldest.add(notes.version().folders[0])
+    assert len(oldest) <= 3
+    assert_same_rows(notes.read(), [row for number in range(20) for row in ((1, str(number)), (2, "same"))])
+
+
 def test_landing_keeps_every_row_once_and_can_replace_one_shop(spark, chain, tmp_path):
     zone, links = LandingZone(spark, str(tmp_path)), chain.receipts.discounts
     for _ in range(2):
@@ -126,7 +137,7 @@ def test_landing_keeps_every_row_once_and_can_replace_one_shop(spark, chain, tmp
     assert {row.verdict for row in quarantine.collect()} == {"unknown_shop", "not_polled", "no_key"}
 
     zone.land({"receipt_discounts": links.where("deleted = 0")}, chain.shops, shop_ids=[42])
-    assert_same_rows(zone.sources[0].discounts, landed.where("shop_id <> 42 OR deleted = 0"))
+    assert_same_rows(zone.landed("receipt_discounts"), landed.where("shop_id <> 42 OR deleted = 0"))
 
 
 def test_landing_checks_all_tables_before_it_writes_any(spark, chain, tmp_path):
@@ -142,3 +153,5 @@ def test_stored_purchases_are_read_by_shop_and_time(spark, chain, tmp_path):
     expected = [p for p in chain.purchases.collect() if p.shop_id == 42 and since <= (p.event_time or until) < until]
     assert expected
     assert_same_rows(stored.read([42], since, until), expected)
+    with settings(spark, {PURCHASES_SETTING: str(tmp_path)}):
+        assert_same_rows(ChainTables(spark, f"{tmp_path}/no till tables").purchases, chain.purchases)

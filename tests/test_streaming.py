@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import at, shop, typed, write_file, write_tables
@@ -123,6 +126,23 @@ def test_a_running_stream_finds_the_rows_that_reach_the_other_tables_after_it_st
     assert_same_rows(store.ledger.read().select("amount"), [(1,), (2,)])
 
 
+def test_a_footer_that_comes_before_its_links_is_posted_later_and_once(spark, feed, tills):
+    linked, store = [], ChainStore(spark, feed.root)
+
+    def open_tills() -> SimpleNamespace:
+        links = tills.receipts.discounts.where(F.col("receipt_id").isin(*linked))
+        return SimpleNamespace(shops=tills.shops, sources=[replace(tills.receipts, discounts=links)])
+
+    job = ChainStream(store, open_tills, retries=1)
+    feed.close_receipts({1: "01-01", 2: "01-01"})
+    feed.run(job, feed.sales())
+    linked += [1, 3]
+    feed.close_receipts({3: "01-01"})
+    feed.run_with_a_replay(job, feed.sales())
+    assert_same_rows(store.ledger.read().select("amount"), [(20,)])
+    assert_same_rows(job.matcher.unmatched.read().select("receipt_id"), [(2,)])
+
+
 def test_the_chain_stream_agrees_with_the_purchases(spark, chain, odd_dir):
     credits, shops = defaultdict(list), defaultdict(set)
     for purchase in chain.purchases.collect():
@@ -143,6 +163,8 @@ def test_totals_are_tested_at_every_posting_time_and_survive_restarts(spark, fee
     feed.run_with_a_replay(job, feed.stream("card_ledger"))
     assert_same_rows(job.tiers.read(), typed(TIERS, [("peak", 5, "01-01"), ("slow", 5, "01-03")]))
     assert_same_rows(job.totals.read().drop("qualified_at"), [("peak", 51), ("slow", 101), ("tie", 100)])
+    state = spark.read.format("statestore").load(f"{feed.folder}/checkpoint")
+    assert_same_rows(state.select("key.card_number"), [("peak",), ("slow",), ("tie",)])
 
 
 def test_pieces_wait_across_restarts_for_the_rest_of_their_receipt(spark, feed):
@@ -201,4 +223,4 @@ def test_late_reports_split_and_extend_outages(spark, feed):
         feed.drop("sync_reports", *reports)
         feed.run_with_a_replay(job, feed.stream("sync_reports"))
     expected = [(1, 1, "01-01", 1, 0, "01-02"), (1, 3, "01-03", 2, 1, "01-05"), (1, 6, "01-06", 2, 1, None)]
-    assert_same_rows(job.outages.read(), typed(OUTAGES, expected))
+    assert_same_rows(job.outages(), typed(OUTAGES, expected))

@@ -8,17 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, bag
-from tests.made_up import table
+from tests.made_up import registry, shop, table
 from tillbook.operators.extracts import extract, plan_windows
 from tillbook.operators.ledger import shop_card_totals
+from tillbook.operators.receipts import ReceiptSource
 from tillbook.operators.registry import polled_shops
 from tillbook.plans.cycles import PlannedStop, stop_at
 from tillbook.plans.databases import FAILURES
-from tillbook.plans.repairs import backfill_late_spend, rebuild_failed_shops, recover_loads
+from tillbook.plans.repairs import (
+    backfill_late_spend,
+    rebuild_failed_shops,
+    recover_loads,
+    reload_reset_shops,
+    repair_chain,
+)
 from tillbook.plans.store import ChainStore
 from tillbook.plans.sync import BATCH_APPENDED, COMPACTION_WRITTEN, Sync, poll
 from tillbook.plans.tiers import promote
 from tillbook.rules import DEFAULT_AS_OF, LOSSLESS
+from tillbook.schemas import LEDGER, RECEIPT_TABLES, SYNC_REPORTS
 from tillbook.sources.paths import Folder
 from tillbook.sources.versioned import VersionedTable
 
@@ -166,11 +174,12 @@ def test_a_rebuild_restarts_the_cursors_of_shops_with_sales_only(chain, store):
 
 
 def test_rewriting_the_backfill_journal_posts_nothing_again(chain, store, monkeypatch):
-    monkeypatch.setattr(VersionedTable, "max_folders", 0)
-    backfill_late_spend(store, [chain.receipts])
-    posted, rewrite = bag(store.ledger.read()), VersionedTable.overwrite
+    monkeypatch.setattr(VersionedTable, "max_writes", 1)
+    for _ in range(2):
+        backfill_late_spend(store, [chain.receipts])
+    posted, rewrite = bag(store.ledger.read()), VersionedTable._merge_newest_writes
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(VersionedTable, "overwrite", lambda *arguments: stop(rewrite(*arguments)))
+        patch.setattr(VersionedTable, "_merge_newest_writes", lambda *arguments: stop(rewrite(*arguments)))
         backfill_late_spend(store, [chain.receipts])
     backfill_late_spend(store, [chain.receipts])
     assert bag(store.ledger.read()) == posted
@@ -184,3 +193,39 @@ def test_a_backfill_posts_each_sale_once_even_after_a_stop(chain, store, twin, m
     backfill_late_spend(store, [chain.receipts])
     assert backfill_late_spend(store, [chain.receipts]).count() == 0
     assert state(store) == state(twin)
+
+
+def one_receipt_each(spark, *shop_ids: int) -> ReceiptSource:
+    """In each shop card A spends 10 just before NOW, on a receipt that reaches the shop's server just after."""
+    values = [(0,), (10,), (0, "12-31 23:59", "2025-01-01 00:10"), ("A", 0)]
+    rows = [[(shop_id, 1, 1, *own) for shop_id in shop_ids] for own in values]
+    return ReceiptSource(*[table(spark, schema, *own) for schema, own in zip(RECEIPT_TABLES.values(), rows)])
+
+
+def test_no_backfill_posts_a_sale_that_an_increment_bootstrap_rebuild_or_recovery_took(spark):
+    synced = {"total": "12-30", "last": "12-31"}
+    shops = registry(spark, shop(1, **synced), shop(2), shop(3, **synced, status=3), shop(4, **synced))
+    store = ChainStore.scratch(spark, shops=shops, ledger=table(spark, LEDGER, ("A", 99, 4, "12-31 12:00")))
+    for _ in range(2):
+        repair_chain(store, [one_receipt_each(spark, 1, 2, 3, 4)], NOW)
+        assert_same_rows(store.ledger.read(), [("A", 10, shop_id, NOW) for shop_id in (1, 2, 3, 4)])
+
+
+def test_compaction_and_recovery_keep_rows_without_a_posting_time(spark):
+    ledger = table(spark, LEDGER, ("A", 7, 1, None), ("A", 1, 1, "01-01"), ("A", 50, 1, "12-31 12:00"))
+    store = ChainStore.scratch(spark, shops=registry(spark, shop(1, "01-01", "12-31")), ledger=ledger)
+    recover_loads(store, [one_receipt_each(spark, 1)], NOW)
+    assert balances(store.ledger.read()) == bag([("A", 18, 1)])
+    Sync(store, [], NOW).compact()
+    assert_same_rows(store.ledger.read(), [("A", 7, 1, None), ("A", 11, 1, NOW + timedelta(seconds=2))])
+
+
+def test_a_shop_set_back_to_never_is_loaded_again_once_beside_its_old_rows(spark):
+    shops = registry(spark, shop(1, "12-30", "12-31"), shop(2, "12-30", "12-31"), shop(3))
+    store = ChainStore.scratch(spark, shops=shops, ledger=table(spark, LEDGER, ("A", 4, 1, "12-30")))
+    edits = table(spark, SYNC_REPORTS, (1, 1, "12-31", "edit", None, None, None, "0000-00-00 00:00:00", None))
+    for _ in range(2):
+        reloaded = reload_reset_shops(store, [one_receipt_each(spark, 1, 2, 3)], edits, NOW)
+        expected = [(1, True, 1, 4, 1, 10), (2, False, 0, None, 0, None), (3, False, 0, None, 0, None)]
+        assert_same_rows(reloaded.drop("status", "last_sync", "last_total_sync"), expected)
+        assert store.ledger.read().count() == 2 and cursors(store)[1] == (1, NOW, NOW)

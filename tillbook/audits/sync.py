@@ -8,36 +8,48 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import day_of, plus_seconds
+from tillbook.functions.clock import day_of, not_before, plus_seconds
 from tillbook.functions.money import total, total_or_zero, whole_units
 from tillbook.operators.cheques import ChequeSource, spend_by_percent
 from tillbook.operators.extracts import Source, extract, plan_windows
 from tillbook.operators.joins import join_side, union_all
 from tillbook.operators.ledger import is_confirmed, is_delta, pick_ledger_rows
-from tillbook.operators.purchases import PURCHASE_KEY, SALE_KEY, late_purchases
-from tillbook.operators.registry import active_shops, attach_cursors, polled_shops, synced_shops
+from tillbook.operators.purchases import PURCHASE_KEY, SALE_KEY, chain_purchases, late_purchases
+from tillbook.operators.registry import active_shops, attach_cursors, earliest_cursor, polled_shops, synced_shops
 from tillbook.rules import COMPACTION_SHIFT, CUSTOMARY, DEFAULT_AS_OF, LOSSLESS, Corrections
 from tillbook.sources.tables import ChainTables
 
 
-def edge_purchases(purchases: DataFrame, shops: DataFrame, ledger: DataFrame) -> DataFrame:
+def edge_purchases(sources: Sequence[Source], shops: DataFrame, ledger: DataFrame) -> DataFrame:
     """Purchases counted twice for lying on a window's end, or skipped by the cursor's jump at compaction.
 
-    A shop's windows since its last compaction ended at its cursor and at the times of its deltas.
+    The few sales on an edge are picked out first, so that only they are matched with their lines and cards.
     """
-    shops = synced_shops(shops)
+    shops = synced_shops(active_shops(shops))
+    ends = join_side(window_ends(shops, ledger), "window-ends")
+    on_edge = [source.with_sales(edge_sales(source.sales, shops, ends)) for source in sources]
+    finding = F.when(F.col("event_time") < F.col("last_total_sync"), "skipped").otherwise("double")
+    purchases = attach_cursors(chain_purchases(on_edge, shops), shops)
+    return purchases.select(*PURCHASE_KEY, "event_time", "credited", finding.alias("finding"))
+
+
+def window_ends(shops: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where each shop's windows since its last compaction ended: at its cursor and at the times of its deltas."""
     loads = pick_ledger_rows(ledger, shops, is_delta() & is_confirmed()).select("shop_id", "posted_at")
     cursors = shops.where("last_sync > last_total_sync").select("shop_id", "last_sync")
-    ends = loads.union(cursors).distinct().selectExpr("shop_id", "posted_at AS event_time", "true AS on_end")
+    return loads.union(cursors).distinct().selectExpr("shop_id", "posted_at AS event_time", "true AS on_end")
+
 
+def edge_sales(sales: DataFrame, shops: DataFrame, ends: DataFrame) -> DataFrame:
+    """The sales on one of the ``window_ends`` or just before a compaction."""
     event_time, compacted_at = F.col("event_time"), F.col("last_total_sync")
-    finding = F.when(F.col("on_end"), "double").when(event_time < compacted_at, "skipped")
+    earliest = plus_seconds(earliest_cursor(shops, "last_total_sync"), -COMPACTION_SHIFT)
     return (
-        attach_cursors(purchases, shops)
+        attach_cursors(not_before(sales, "event_time", earliest), shops)
         .where(event_time > plus_seconds(compacted_at, -COMPACTION_SHIFT))
-        .join(join_side(ends, "window-ends"), ["shop_id", "event_time"], "left")
-        .select(*PURCHASE_KEY, "event_time", "credited", finding.alias("finding"))
-        .where("finding IS NOT NULL")
+        .join(ends, ["shop_id", "event_time"], "left")
+        .where(F.col("on_end") | (event_time < compacted_at))
+        .select(*sales.columns)
     )
 
 
@@ -116,7 +128,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card sales that count twice for sitting on a window's edge, or fall in the seconds compaction skips."""
     chain = ChainTables(spark, data_dir)
-    return edge_purchases(chain.purchases, chain.shops, chain.ledger)
+    return edge_purchases(chain.sources, chain.shops, chain.ledger)
 
 
 def repeated_link_overcount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +31,3 @@ def named_queries() -> dict[str, Query]:
 def summary(query: Query) -> str:
     """What a query is for, in one line."""
     return inspect.getdoc(query).splitlines()[0]
-
-
-def sql_definition(query: Query) -> str | None:
-    """The plain SQL that states a query's result, if it has one exact answer."""
-    module = f"{query.__module__.rpartition('.')[0]}.sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None

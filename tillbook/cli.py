@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 
 from tillbook import catalog
 from tillbook.functions.clock import wall_clock
+from tillbook.operators.extracts import Source
 from tillbook.operators.joins import union_all
-from tillbook.operators.registry import advance_both_cursors, polled_shops
-from tillbook.plans.databases import Pull, export_balances, pull_shops
+from tillbook.operators.registry import advance_both_cursors, clear_cursors, polled_shops
+from tillbook.plans.central import CentralDatabase, import_quarantine, update_central
+from tillbook.plans.databases import export_balances, pull_shops, sync_from_servers
 from tillbook.plans.landing import LandingZone
 from tillbook.plans.ledger import merge_stored_deltas
-from tillbook.plans.repairs import backfill_late_spend, rebuild_failed_shops, recover_loads
+from tillbook.plans.purchases import card_purchases
+from tillbook.plans.repairs import backfill_late_spend, failed_shops, rebuild_failed_shops, recover_loads, repair_chain
 from tillbook.plans.store import SHOP_STATE, ChainStore
 from tillbook.plans.sync import Sync, poll
 from tillbook.plans.tiers import promote
-from tillbook.rules import LAYOUT_NAMES, STANDARD_TIER, Corrections, TierRule
+from tillbook.rules import STANDARD_TIER, Corrections, TierRule
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.session import build_session, local_rows
-from tillbook.sources.database import Database, publish, session_login
+from tillbook.sources.database import Database, publish
 from tillbook.sources.paths import Folder
-from tillbook.sources.servers import scan_ledger, scan_shops, scan_tiers, shop_database
+from tillbook.sources.servers import ShopServers
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import unused_paths
 from tillbook.streaming.ingest import ChainStream
@@ -68,31 +71,57 @@ def _existing_store(spark: SparkSession, args: Namespace) -> ChainStore:
     return store
 
 
-def _pull(spark: SparkSession, shops: DataFrame, whole_history: bool = False) -> Pull:
-    logins = {source_type: session_login(spark, layout) for source_type, layout in LAYOUT_NAMES.items()}
-    return pull_shops(shops, lambda shop: shop_database(shop, logins[shop.source_type]), whole_history)
+def _tills(
+    spark: SparkSession, args: Namespace, wanted: Callable[[DataFrame], DataFrame] = polled_shops
+) -> tuple[ChainStore, list[Source], DataFrame | None]:
+    """The store, the till tables from where the arguments say, and the failures of shops that were asked for theirs.
+
+    Of the shops' own servers, only those of the ``wanted`` shops are read.
+    """
+    if args.input:
+        chain, store = _open(spark, args)
+        return store, chain.sources, None
+    store = _existing_store(spark, args)
+    if args.zone:
+        return store, LandingZone(spark, args.zone).sources, None
+    shops = wanted(store.registry.read())
+    # A failed shop is rebuilt from its whole history, like one that was never synced.
+    failed = [shop.shop_id for shop in failed_shops(shops).collect()]
+    pulled = pull_shops(clear_cursors(shops, *failed), ShopServers(spark))
+    return store, pulled.sources, pulled.failures
+
+
+def _sync_store(spark: SparkSession, args: Namespace, store: ChainStore, sources: Sequence[Source]) -> None:
+    job = Sync(store, sources, args.as_of, args.corrections, args.shops)
+    if args.from_shops:
+        sync_from_servers(job, ShopServers(spark), args.sums_only)
+    else:
+        job.run()
+    promote(store, args.as_of, args.rule)
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Sync the due shops into the ledger, then refresh the tiers."""
-    failures = None
-    if args.input:
-        tills, store = _open(spark, args)
-    elif args.zone:
-        tills, store = LandingZone(spark, args.zone), _existing_store(spark, args)
+    store, sources = (_existing_store(spark, args), []) if args.from_shops else _tills(spark, args)[:2]
+    _sync_store(spark, args, store, sources)
+    _print_steps(store, [args.as_of])
+
+
+def sync_central(spark: SparkSession, args: Namespace) -> None:
+    """Sync and promote on the state in the central database, and write the changes back into its tables."""
+    central = CentralDatabase(spark, Database.of_session(spark, args.url), text_fractions=True)
+    if args.from_shops:
+        sources = []
     else:
-        store = _existing_store(spark, args)
-        tills = _pull(spark, Sync(store, [], args.as_of, shop_ids=args.shops).shops_to_load())
-        failures = tills.failures
-    Sync(store, tills.sources, args.as_of, args.corrections, args.shops).run(failures)
-    promote(store, args.as_of, args.rule)
+        sources = (ChainTables(spark, args.input) if args.input else LandingZone(spark, args.zone)).sources
+    store = update_central(central, args.store, args.as_of, lambda copy: _sync_store(spark, args, copy, sources))
     _print_steps(store, [args.as_of])
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Sync and promote at each of several times, skipping those that are done."""
-    chain, store = _open(spark, args)
-    poll(store, chain.sources, args.at, args.rule, args.corrections)
+    store, sources, _ = _tills(spark, args)
+    poll(store, sources, args.at, args.rule, args.corrections)
     _print_steps(store, args.at)
 
 
@@ -104,7 +133,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raise ValueError(f"{store.root} is loaded by cursor; a stream would count its sales again")
     sale_tables = ("receipt_footers", "cheque_headers")
     sales = closed_sales(*[read_stream(spark, name, chain.stream_path(name), args.batch_bytes) for name in sale_tables])
-    job = ChainStream(store, lambda: ChainTables(spark, args.input), args.rule, args.compact_every)
+    job = ChainStream(store, lambda: ChainTables(spark, args.input), args.rule, args.compact_every, args.retries)
     job.start(sales, f"{store.root}/{_CHECKPOINT}", args.every).awaitTermination()
     job.compact()
 
@@ -121,22 +150,30 @@ def merge_deltas(spark: SparkSession, args: Namespace) -> None:
 
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the rows of loads that broke off, and load those windows again."""
-    chain, store = _open(spark, args)
-    recover_loads(store, chain.sources, args.as_of, args.corrections)
+    store, sources, failures = _tills(spark, args)
+    recover_loads(store, sources, args.as_of, args.corrections, failures)
     _print_steps(store, [args.as_of])
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the ledger rows of failed shops by a full extract."""
-    chain, store = _open(spark, args)
-    rebuild_failed_shops(store, chain.sources, args.as_of, args.corrections)
+    store, sources, failures = _tills(spark, args, failed_shops)
+    rebuild_failed_shops(store, sources, args.as_of, args.corrections, failures)
     _print_steps(store, [args.as_of])
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Post the sales that arrived behind their shop's cursor."""
-    chain, store = _open(spark, args)
-    print(f"posted {backfill_late_spend(store, chain.sources).count()} corrections")
+    store, sources, _ = _tills(spark, args)
+    print(f"posted {backfill_late_spend(store, sources).count()} corrections")
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Backfill, recover, rebuild, sync and backfill again, then refresh the tiers."""
+    store, sources, failures = _tills(spark, args)
+    repair_chain(store, sources, args.as_of, args.corrections, failures)
+    promote(store, args.as_of, args.rule)
+    _print_steps(store, [args.as_of])
 
 
 def edit_shops(spark: SparkSession, args: Namespace) -> None:
@@ -144,7 +181,7 @@ def edit_shops(spark: SparkSession, args: Namespace) -> None:
     store = _existing_store(spark, args)
     store.settle()
     edits = [(shop_id, args.status, args.last_sync, args.last_total_sync) for shop_id in set(args.shop_ids)]
-    shops = store.registry.read()
+    shops = clear_cursors(store.registry.read(), *args.shop_ids) if args.never_synced else store.registry.read()
     store.registry.overwrite(advance_both_cursors(shops, local_rows(spark, edits, shops.select(*SHOP_STATE).schema)))
 
 
@@ -156,21 +193,27 @@ def land(spark: SparkSession, args: Namespace) -> None:
         zone.land({name: chain.read(name) for name in (*RECEIPT_TABLES, *CHEQUE_TABLES)}, store.registry.read())
     else:
         shops = _existing_store(spark, args).registry.read()
-        pulled = _pull(spark, polled_shops(shops), whole_history=True)
+        pulled = pull_shops(polled_shops(shops), ShopServers(spark), whole_history=True)
         zone.land(pulled.tables, shops, pulled.shop_ids)
         _print(pulled.failures.select("shop_id", "outcome"))
 
 
 def import_central(spark: SparkSession, args: Namespace) -> None:
-    """Start a store from the registry, ledger and tiers in the chain's central database."""
-    database = Database(args.url, session_login(spark))
-    tables = {"shops": scan_shops, "ledger": scan_ledger, "tiers": scan_tiers}
-    ChainStore(spark, args.store).seed(**{name: scan(spark, database) for name, scan in tables.items()})
+    """Make the registry, ledger and tiers of a store those in the chain's central database."""
+    store = ChainStore(spark, args.store)
+    CentralDatabase(spark, Database.of_session(spark, args.url)).import_into(store)
+    for name in ("registry", "ledger"):
+        print(f"set aside {import_quarantine(store, name).read().count()} rows of the {name}")
+
+
+def store_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Store the purchases, for the named queries to read where spark.tillbook.purchases names the folder."""
+    card_purchases(spark, args.input, args.folder)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Publish the balances per shop and card, and the tiers, to a database."""
-    store, database = _existing_store(spark, args), Database(args.url, session_login(spark))
+    store, database = _existing_store(spark, args), Database.of_session(spark, args.url)
     export_balances(store.ledger.read(), database, args.balances_table)
     publish(store.tiers.read(), database, args.tiers_table)
 
@@ -234,6 +277,9 @@ _OPTIONS = {
     "--keep-cursor": {"action": "store_true", "help": "don't skip two seconds at compaction"},
     "--every": {"help": "an interval such as '10 minutes'; without it, stop when the input is used up"},
     "--compact-every": {"type": _positive, "default": ChainStream.compact_every, "help": "batches between compactions"},
+    "--retries": {"type": _positive, "default": ChainStream.retries, "help": "batches that a sale waits for its rows"},
+    "--sums-only": {"action": "store_true", "help": "with --from-shops, have each server send only its sums per card"},
+    "--never-synced": {"action": "store_true", "help": "clear both cursors; the shop's old ledger rows stay"},
     "--batch-bytes": {"type": _positive, "help": "the most input per layout and batch"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--balances-table": {"default": "card_balances"},
@@ -248,6 +294,8 @@ _OPTIONS = {
 }
 _RULE = ("--threshold", "--percent")
 _CORRECTIONS = ("--dedupe-links", "--half-open", "--exact-cheques", "--keep-cursor")
+_SYNC = ("--as-of", "--shops", "--sums-only", *_RULE, *_CORRECTIONS)
+_FOLDERS = ("--input", "--zone")
 
 
 def _parser() -> ArgumentParser:
@@ -261,23 +309,28 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    def add_origins(command: ArgumentParser, *folders: str) -> None:
+    def add_origins(command: ArgumentParser, *folders: str, servers: bool = True) -> None:
         origin = command.add_mutually_exclusive_group(required=True)
         for option in folders:
             origin.add_argument(option, help=_OPTIONS[option]["help"])
-        origin.add_argument("--from-shops", action="store_true", help="read the servers that the registry names")
+        if servers:
+            origin.add_argument("--from-shops", action="store_true", help="read the servers that the registry names")
 
-    add_origins(add(sync, "--store", "--as-of", "--shops", *_RULE, *_CORRECTIONS), "--input", "--zone")
+    add_origins(add(sync, "--store", *_SYNC), *_FOLDERS)
+    add_origins(add(sync_central, "--store", "--url", *_SYNC), *_FOLDERS)
     add_origins(add(land, "--store", "--zone"), "--input")
-    add(catch_up, "--store", "--input", "--at", *_RULE, *_CORRECTIONS)
-    add(stream, "--store", "--input", "--every", "--compact-every", "--batch-bytes", *_RULE)
+    add_origins(add(repair, "--store", "--as-of", *_RULE, *_CORRECTIONS), *_FOLDERS)
+    add_origins(add(recover, "--store", "--as-of", *_CORRECTIONS), *_FOLDERS)
+    add_origins(add(rebuild, "--store", "--as-of", *_CORRECTIONS), *_FOLDERS)
+    # These two go by the time at which each sale arrived, which the shops' servers don't keep.
+    add_origins(add(backfill, "--store"), *_FOLDERS, servers=False)
+    add_origins(add(catch_up, "--store", "--at", *_RULE, *_CORRECTIONS), *_FOLDERS, servers=False)
+    add(stream, "--store", "--input", "--every", "--compact-every", "--retries", "--batch-bytes", *_RULE)
     add(compact, "--store", "--as-of", "--shops", "--keep-cursor")
     add(merge_deltas, "--store", "--as-of")
-    add(recover, "--store", "--input", "--as-of", *_CORRECTIONS)
-    add(rebuild, "--store", "--input", "--as-of", *_CORRECTIONS)
-    add(backfill, "--store", "--input")
-    add(edit_shops, "--store", "--status", "--last-sync", "--last-total-sync", "shop_ids")
+    add(edit_shops, "--store", "--status", "--last-sync", "--last-total-sync", "--never-synced", "shop_ids")
     add(import_central, "--store", "--url")
+    add(store_purchases, "--input", "folder")
     add(export, "--store", "--url", "--balances-table", "--tiers-table")
     add(snapshot, "--store", "folder")
     add(unused, "--store")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, time
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -46,6 +46,22 @@ def day_of(moment: Column) -> Column:
     return moment.cast("date")
 
 
+def day_column(time_column: str) -> str:
+    """The name under which a stored table may repeat a time as a date."""
+    return f"{time_column}_day"
+
+
+def not_before(rows: DataFrame, time_column: str, moment: Column) -> DataFrame:
+    """The rows from a literal moment on.
+
+    Spark's Parquet reader skips no data by a time without a zone, but it does by a date. So the limit is
+    also put on the time's ``day_column``, where the table has one.
+    """
+    if day_column(time_column) in rows.columns:
+        rows = rows.where(F.col(day_column(time_column)) >= day_of(moment))
+    return rows.where(F.col(time_column) >= moment)
+
+
 def month_of(moment: Column) -> Column:
     """The first day of the moment's month."""
     return F.trunc(day_of(moment), "month")

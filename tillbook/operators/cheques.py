@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup_join, within_id_ranges
+from tillbook.operators.joins import lookup_join, read_once, within_id_ranges
 from tillbook.operators.registry import route_by_source
 from tillbook.rules import CHEQUE
 
@@ -40,16 +40,22 @@ class ChequeSource:
     cards: DataFrame
 
     source_type: ClassVar[int] = CHEQUE
+    tables: ClassVar[tuple[str, ...]] = ("headers", "lines", "discounts", "cards")
 
     @property
     def sales(self) -> DataFrame:
         """The table that has one row per sale, with its times."""
         return self.headers
 
+    @staticmethod
+    def sale_key() -> list[Column]:
+        """``(shop_id, till_id, doc_id)`` of a row of ``sales``, as its purchases bear them."""
+        till_id = F.lit(CHEQUE_TILL).cast("bigint").alias("till_id")
+        return [F.col("shop_id"), till_id, F.col("cheque_id").alias("doc_id")]
+
     def of_shops(self, shops: DataFrame) -> ChequeSource:
         """Only the rows of those ``shops`` that run this layout."""
-        tables = (self.headers, self.lines, self.discounts, self.cards)
-        return ChequeSource(*[route_by_source(table, shops, CHEQUE) for table in tables])
+        return ChequeSource(*[route_by_source(getattr(self, name), shops, CHEQUE) for name in self.tables])
 
     def filter_sales(self, condition: Column) -> ChequeSource:
         """Only the cheques whose header meets the condition."""
@@ -57,23 +63,18 @@ class ChequeSource:
 
     def with_sales(self, headers: DataFrame) -> ChequeSource:
         """Only the cheques in ``headers``, such as those of a time window or a micro-batch."""
+        undated = [self.lines, self.discounts]
+        headers = read_once(headers, undated, "chosen-cheques")
         [lines] = within_id_ranges([self.lines], headers, ["shop_id"], "cheque_id")
+        lines = read_once(lines, undated, "chosen-lines")
         [discounts] = within_id_ranges([self.discounts], lines, ["shop_id"], "line_id")
-        return replace(self, headers=headers, lines=lines, discounts=discounts)
+        return replace(self, headers=headers, lines=lines, discounts=read_once(discounts, undated, "chosen-links"))
 
     def purchases(self) -> DataFrame:
         """One row per cheque and named card: ``amount`` counts a line once, ``credited`` once per link."""
         named = replace(self, cards=self.cards.where("card_number IS NOT NULL"))
-        return join_cheques(named).select(
-            "shop_id",
-            F.lit(CHEQUE_TILL).cast("bigint").alias("till_id"),
-            F.col("cheque_id").alias("doc_id"),
-            "card_number",
-            "event_time",
-            "arrived_at",
-            "credited",
-            "amount",
-        )
+        columns = ("card_number", "event_time", "arrived_at", "credited", "amount")
+        return join_cheques(named).select(*self.sale_key(), *columns)
 
     def spend(self, dedupe_links: bool = False) -> DataFrame:
         """Spend per shop and card, the null card included.

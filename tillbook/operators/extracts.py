@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import wall_clock
+from tillbook.functions.clock import not_before, wall_clock
 from tillbook.functions.money import total, whole_units
 from tillbook.operators.cheques import ChequeSource
 from tillbook.operators.joins import join_shops, union_all
@@ -19,6 +20,14 @@ from tillbook.rules import CHEQUE, CUSTOMARY, FULL, INCREMENT, Corrections
 Source = ReceiptSource | ChequeSource
 
 
+@dataclass(frozen=True, eq=False)
+class SummedSource:
+    """Spend that the shops of one layout summed themselves: ``(shop_id, phase, card_number, amount)``."""
+
+    source_type: int
+    sums: DataFrame
+
+
 def plan_windows(shops: DataFrame, phase: str | None = None) -> DataFrame:
     """Add the ``phase`` in which to read each shop: by default in full until it has been bootstrapped."""
     own_phase = F.when(F.col("last_total_sync").isNull(), FULL).otherwise(INCREMENT)
@@ -31,7 +40,7 @@ def since_cursor(sales: DataFrame, shops: DataFrame, as_of: datetime, half_open:
     ``half_open`` leaves the start out. Shops without a cursor yield nothing.
     """
     event_time, last_sync = F.col("event_time"), F.col("last_sync")
-    recent = sales.where(event_time.between(earliest_cursor(shops), wall_clock(as_of)))
+    recent = not_before(sales, "event_time", earliest_cursor(shops)).where(event_time <= wall_clock(as_of))
     unread = event_time > last_sync if half_open else event_time >= last_sync
     return attach_cursors(recent, shops).where(unread).select(*sales.columns)
 
@@ -39,30 +48,51 @@ def since_cursor(sales: DataFrame, shops: DataFrame, as_of: datetime, half_open:
 def sales_in_windows(sales: DataFrame, windows: DataFrame, as_of: datetime, half_open: bool = False) -> DataFrame:
     """The sales that each shop's planned window covers.
 
-    Windows without a start are read by a scan of their own, so that they don't cost the others their
-    lower limit. A full extract has no end either, and takes undated sales, unless ``half_open``.
+    A full extract has no start. It has no end either, and takes undated sales, unless ``half_open``.
     """
-    is_full = F.col("phase") == FULL
-    has_no_start = is_full | F.col("last_sync").isNull()
-    before_end = F.col("event_time") <= wall_clock(as_of)
-    from_the_start = (
-        join_shops(sales, windows.where(has_no_start).select("shop_id", "phase"))
-        .where(before_end if half_open else is_full | before_end)
-        .drop("phase")
-    )
-    return from_the_start.unionByName(since_cursor(sales, windows.where(~has_no_start), as_of, half_open))
+    event_time, last_sync, is_full = F.col("event_time"), F.col("last_sync"), F.col("phase") == FULL
+    after_start = _has_no_start() | (event_time > last_sync if half_open else event_time >= last_sync)
+    before_end = (is_full & F.lit(not half_open)) | (event_time <= wall_clock(as_of))
+    planned = join_shops(sales, windows.select("shop_id", "phase", "last_sync"))
+    return planned.where(after_start & before_end).select(*sales.columns)
+
+
+def _has_no_start() -> Column:
+    return (F.col("phase") == FULL) | F.col("last_sync").isNull()
+
+
+def _read_windows(source: Source, windows: DataFrame, as_of: datetime, half_open: bool) -> Source:
+    """The source cut down to the planned windows.
+
+    Windows with a start cost only their own sales. Those without one need their shops' whole history, and
+    are read by scans of their own, if there are any.
+    """
+    open_ended, started = windows.where(_has_no_start()), windows.where(~_has_no_start())
+    recent = source.of_shops(started).with_sales(since_cursor(source.sales, started, as_of, half_open))
+    if open_ended.isEmpty():
+        return recent
+    whole = source.of_shops(open_ended)
+
+    def history(name: str) -> DataFrame:
+        rows = getattr(whole, name)
+        return sales_in_windows(source.sales, open_ended, as_of, half_open) if rows is whole.sales else rows
+
+    return replace(source, **{name: getattr(recent, name).unionByName(history(name)) for name in source.tables})
 
 
 def window_spend(
-    source: Source, windows: DataFrame, as_of: datetime, corrections: Corrections = CUSTOMARY
+    source: Source | SummedSource, windows: DataFrame, as_of: datetime, corrections: Corrections = CUSTOMARY
 ) -> DataFrame:
     """Spend per shop and card in the planned windows of one layout's shops.
 
     A cheque increment is cut to whole units after it is summed, unless ``corrections`` say otherwise.
     """
     windows = windows.where(F.col("source_type") == source.source_type)
-    sales = sales_in_windows(source.sales, windows, as_of, corrections.half_open)
-    spend = source.of_shops(windows).with_sales(sales).spend(corrections.dedupe_links)
+    if isinstance(source, SummedSource):
+        planned = join_shops(source.sums, windows.selectExpr("shop_id", "phase AS planned"))
+        spend = planned.where("phase = planned").drop("phase", "planned")
+    else:
+        spend = _read_windows(source, windows, as_of, corrections.half_open).spend(corrections.dedupe_links)
     if source.source_type != CHEQUE or corrections.exact_cheques:
         return spend
     amount = F.col("amount")
@@ -81,13 +111,23 @@ def stamp_ledger_rows(spend: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def extract(
-    sources: Sequence[Source], windows: DataFrame, as_of: datetime, corrections: Corrections = CUSTOMARY
+    sources: Sequence[Source | SummedSource], windows: DataFrame, as_of: datetime, corrections: Corrections = CUSTOMARY
 ) -> DataFrame:
     """The ledger rows that reading the planned windows of all layouts yields."""
     spend = [window_spend(source, windows, as_of, corrections) for source in sources]
     return stamp_ledger_rows(consolidate_sources(*spend), as_of)
 
 
+def sales_read_early(source: Source, windows: DataFrame, as_of: datetime, half_open: bool = False) -> DataFrame:
+    """The key and arrival of the sales in the windows that reached their shop only after ``as_of``.
+
+    A load takes them all the same. Once the cursor is at ``as_of`` they look just like sales that it missed.
+    """
+    newest = not_before(source.sales, "arrived_at", wall_clock(as_of)).where(F.col("arrived_at") > wall_clock(as_of))
+    own_windows = windows.where(F.col("source_type") == source.source_type)
+    return sales_in_windows(newest, own_windows, as_of, half_open).select(*source.sale_key(), "arrived_at")
+
+
 def load_counts(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Per planned shop: its ``phase``, and the ``row_count`` and ``amount`` of its extracted rows."""
     loaded = rows.groupBy("shop_id").agg(F.count("*").alias("row_count"), total("amount").alias("amount"))

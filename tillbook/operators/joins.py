@@ -24,6 +24,9 @@ HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 512
 
+# The most id ranges that a scan is given as literals.
+SCAN_BOXES = 512
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null there."""
@@ -92,19 +95,43 @@ def lookup_join(
 def within_id_ranges(
     tables: Sequence[DataFrame], wanted: DataFrame, owner: Sequence[str], id_column: str
 ) -> list[DataFrame]:
-    """Drop rows that cannot match ``wanted``, before a join has to shuffle them.
+    """Skip the rows that cannot match ``wanted``, so that a join neither reads nor shuffles them.
 
     Tills number their sales in order, so the sales of a time window span a short range of ids per
-    ``owner``. Keeping only those ranges spares an increment the shuffle of the whole history. Every
-    matching row is kept however the ids were given out. Small tables pass through, as do all
-    tables if there are too many owners to broadcast.
+    ``owner``. Those ranges reach the scans as literals, by which Parquet skips the files and pages of
+    the older history if it is stored in id order. Every matching row is kept however the ids were given
+    out. Small tables pass through, as do all tables if there are too many owners to broadcast.
     """
     if all(is_small(table) for table in tables):
         return list(tables)
-    spans = wanted.groupBy(*[F.col(name).alias(f"_{name}") for name in owner])
+    spans = wanted.dropna(subset=[*owner, id_column]).groupBy(*[F.col(name).alias(f"_{name}") for name in owner])
     ranges = broadcast_copy(spans.agg(F.min(id_column).alias("_low"), F.max(id_column).alias("_high")))
     if ranges is None:
         return list(tables)
+    boxes = [[*zip(ids, ids), (low, high)] for *ids, low, high in sorted(ranges.collect())]
+    bounded = [table.where(_inside_any(boxes, [*owner, id_column], SCAN_BOXES)) for table in tables]
+    if len(boxes) <= SCAN_BOXES:
+        return bounded
     inside = [F.col(name) == F.col(f"_{name}") for name in owner]
     inside.append(F.col(id_column).between(F.col("_low"), F.col("_high")))
-    return [table.join(ranges, inside, "left_semi") for table in tables]
+    return [table.join(ranges, inside, "left_semi") for table in bounded]
+
+
+def _inside_any(boxes: Sequence[Sequence[tuple[int, int]]], columns: Sequence[str], at_most: int) -> str:
+    """SQL that holds in each of the sorted boxes, which have a range per column.
+
+    Neighbours are merged into their hull until ``at_most`` are left.
+    """
+    if len(boxes) > 1 and at_most > 1:
+        halves = boxes[: len(boxes) // 2], boxes[len(boxes) // 2 :]
+        return "({} OR {})".format(*[_inside_any(half, columns, at_most // 2) for half in halves])
+    conditions = []
+    for name, sides in zip(columns, zip(*boxes)):
+        low, high = min(low for low, _ in sides), max(high for _, high in sides)
+        conditions.append(f"{name} = {low}L" if low == high else f"{name} >= {low}L AND {name} <= {high}L")
+    return " AND ".join(conditions) or "false"
+
+
+def read_once(narrowed: DataFrame, tables: Sequence[DataFrame], purpose: str) -> DataFrame:
+    """Rows that several steps will read, stored unless all the ``tables`` that those steps work on are small."""
+    return narrowed if all(is_small(table) for table in tables) else materialize(narrowed, purpose)

@@ -41,7 +41,7 @@ def ledger_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def unconfirmed_rows(ledger: DataFrame, shops: DataFrame) -> DataFrame:
-    """The rows of ``shops`` that lie beyond their cursor. Files of older rows are skipped."""
+    """The rows of ``shops`` that lie beyond their cursor."""
     return pick_ledger_rows(ledger.where(F.col("posted_at") > earliest_cursor(shops)), shops, ~is_confirmed())
 
 
@@ -78,5 +78,6 @@ def merge_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def compact_ledger(ledger: DataFrame, shops: DataFrame, shift: int = COMPACTION_SHIFT) -> DataFrame:
-    """The rows to replace those of ``shops`` with: all confirmed ones folded, and later ones as they are."""
-    return _fold(ledger, shops, shift).unionByName(unconfirmed_rows(ledger, shops))
+    """The rows to replace those of ``shops`` with: confirmed ones folded, and later or undated ones as they are."""
+    unfolded = ledger.where(F.isnull("posted_at") | (F.col("posted_at") > earliest_cursor(shops)))
+    return _fold(ledger, shops, shift).unionByName(drop_ledger_rows(unfolded, shops, is_confirmed()))

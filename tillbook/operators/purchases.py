@@ -12,10 +12,10 @@ from datetime import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import in_daily_range, whole_seconds_between
+from tillbook.functions.clock import in_daily_range, not_before, whole_seconds_between
 from tillbook.operators.extracts import Source
 from tillbook.operators.joins import union_all
-from tillbook.operators.registry import active_shops, attach_cursors
+from tillbook.operators.registry import active_shops, attach_cursors, earliest_cursor
 from tillbook.schemas import ID, MONEY, TEXT, WALL_CLOCK, declare
 
 SALE_KEY = ["shop_id", "till_id", "doc_id"]
@@ -54,7 +54,8 @@ def is_late() -> Column:
 
 def late_rows(arrivals: DataFrame, shops: DataFrame) -> DataFrame:
     """The rows that are late by their own shop's cursor."""
-    return attach_cursors(arrivals, shops).where(is_late()).select(*arrivals.columns)
+    recent = not_before(arrivals, "arrived_at", earliest_cursor(shops))
+    return attach_cursors(recent, shops).where(is_late()).select(*arrivals.columns)
 
 
 def late_purchases(sources: Sequence[Source], shops: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def late_purchases(sources: Sequence[Source], shops: DataFrame) -> DataFrame:
 
     Late sales are picked out first, so that only they are matched with their lines and cards.
     """
-    late = [source.with_sales(late_rows(source.sales, shops)) for source in sources]
+    late = [source.with_sales(late_rows(source.sales, active_shops(shops))) for source in sources]
     return attach_cursors(chain_purchases(late, shops), shops).select(
         *PURCHASE_KEY,
         "event_time",

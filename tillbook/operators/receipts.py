@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_money, total
-from tillbook.operators.joins import within_id_ranges
+from tillbook.operators.joins import read_once, within_id_ranges
 from tillbook.operators.registry import route_by_source
 from tillbook.rules import RECEIPT, RETURN_TYPES, SALE_TYPES
 
@@ -59,16 +59,21 @@ class ReceiptSource:
     return_types: Sequence[int] = RETURN_TYPES
 
     source_type: ClassVar[int] = RECEIPT
+    tables: ClassVar[tuple[str, ...]] = ("headers", "subtotals", "footers", "discounts")
 
     @property
     def sales(self) -> DataFrame:
         """The table that has one row per sale, with its times."""
         return self.footers
 
+    @staticmethod
+    def sale_key() -> list[Column]:
+        """``(shop_id, till_id, doc_id)`` of a row of ``sales``, as its purchases bear them."""
+        return [F.col("shop_id"), F.col("till_id"), F.col("receipt_id").alias("doc_id")]
+
     def of_shops(self, shops: DataFrame) -> ReceiptSource:
         """Only the rows of those ``shops`` that run this layout."""
-        tables = ("headers", "subtotals", "footers", "discounts")
-        return replace(self, **{name: route_by_source(getattr(self, name), shops, RECEIPT) for name in tables})
+        return replace(self, **{name: route_by_source(getattr(self, name), shops, RECEIPT) for name in self.tables})
 
     def filter_sales(self, condition: Column) -> ReceiptSource:
         """Only the receipts whose footer meets the condition."""
@@ -76,9 +81,9 @@ class ReceiptSource:
 
     def with_sales(self, footers: DataFrame) -> ReceiptSource:
         """Only the receipts that ``footers`` close, such as those of a time window or a micro-batch."""
-        headers, subtotals, discounts = within_id_ranges(
-            [self.headers, self.subtotals, self.discounts], footers, ["shop_id", "till_id"], "receipt_id"
-        )
+        undated = [self.headers, self.subtotals, self.discounts]
+        footers = read_once(footers, undated, "chosen-receipts")
+        headers, subtotals, discounts = within_id_ranges(undated, footers, ["shop_id", "till_id"], "receipt_id")
         return replace(self, headers=headers, subtotals=subtotals, footers=footers, discounts=discounts)
 
     def purchases(self) -> DataFrame:
@@ -90,9 +95,7 @@ class ReceiptSource:
         joined = join_receipts(self.headers, self.subtotals, self.footers, links)
         counted = countable_receipts(joined, [*self.sale_types, *self.return_types])
         return signed_amount(counted, self.return_types).select(
-            "shop_id",
-            "till_id",
-            F.col("receipt_id").alias("doc_id"),
+            *self.sale_key(),
             "card_number",
             "event_time",
             "arrived_at",

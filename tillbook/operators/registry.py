@@ -55,17 +55,17 @@ def attach_cursors(rows: DataFrame, shops: DataFrame, how: str = "inner") -> Dat
     return join_shops(rows, shops.select("shop_id", *CURSORS), how)
 
 
-def earliest_cursor(shops: DataFrame) -> Column:
-    """The lowest ``last_sync`` as a literal, or the end of time if there is none.
+def earliest_cursor(shops: DataFrame, cursor: str = "last_sync") -> Column:
+    """The lowest value of a cursor as a literal, or the end of time if there is none.
 
     A limit that comes from a join cannot reach a scan, but by this one the scan can skip older data.
     """
-    return wall_clock(shops.agg(F.min("last_sync")).first()[0] or datetime.max)
+    return wall_clock(shops.agg(F.min(cursor)).first()[0] or datetime.max)
 
 
-def normalize_cursors(shops: DataFrame) -> DataFrame:
-    """Turn cursors held as text into timestamps, and never-synced markers into nulls."""
-    return shops.withColumns({name: cursor_time(F.col(name)) for name in CURSORS})
+def normalize_cursors(rows: DataFrame, cursors: Sequence[str] = CURSORS) -> DataFrame:
+    """Turn times held as cursor text into timestamps, and never-synced markers and bad text into nulls."""
+    return rows.withColumns({name: cursor_time(F.col(name)) for name in cursors})
 
 
 def flag_due(shops: DataFrame, as_of: datetime) -> DataFrame:
@@ -112,6 +112,11 @@ def advance_both_cursors(shops: DataFrame, updates: DataFrame) -> DataFrame:
     return _update(shops, updates, ["status", *CURSORS])
 
 
+def clear_cursors(shops: DataFrame, *shop_ids: int) -> DataFrame:
+    """Set the named shops back to never synced, so that their next load is a full extract."""
+    return shops.withColumns({name: F.when(~F.col("shop_id").isin(*shop_ids), F.col(name)) for name in CURSORS})
+
+
 def apply_sync_outcomes(
     shops: DataFrame, outcomes: DataFrame, as_of: datetime, compaction_shift: int = COMPACTION_SHIFT
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import join_shops
 from tillbook.operators.ledger import lifetime_totals
 from tillbook.operators.messages import first_attempt_failures
 from tillbook.plans.store import SHOP_STATE, ChainStore
@@ -120,9 +119,7 @@ def sync_cycle_restart(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     for progress in (stop_at(BATCH_APPENDED), stop_at(COMPACTION_WRITTEN), first.progress, first.progress):
         with suppress(PlannedStop):
             replace(first, store=ChainStore(spark, first.store.root), progress=progress).run()
-    cards = first.store.ledger.read().groupBy("shop_id", "card_number")
-    held = cards.agg(_ledger_rows(), total("amount").alias("amount"))
-    return join_shops(held, first.store.registry.read().select(*SHOP_STATE), "left")
+    return first.store.balances_with_state()
 
 
 def polling_cycles(spark: SparkSession, data_dir: str, times: Sequence[datetime] = EVERY_THIRD_DAY) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from tillbook.functions.clock import day_column, day_of
 from tillbook.functions.money import as_money, total
 from tillbook.operators.cheques import ChequeSource
 from tillbook.operators.extracts import Source
@@ -17,7 +19,7 @@ from tillbook.rules import CHEQUE, INACTIVE, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES, TABLES, TEXT, check_schema, extend
 from tillbook.session import scratch_folder, side_by_side
 from tillbook.sources.tables import ChainTables
-from tillbook.sources.versioned import ShopTable
+from tillbook.sources.versioned import ShopTable, write_settings
 
 LANDED = "landed"
 
@@ -39,10 +41,16 @@ def judge_rows(rows: DataFrame, shops: DataFrame, source_type: int) -> DataFrame
     return join_shops(rows, polled, "left").select(*rows.columns, verdict.alias("verdict"))
 
 
+def _days(name: str) -> dict[str, Column]:
+    times = [time for time in ("event_time", "arrived_at") if time in TABLES[name].names]
+    return {day_column(time): day_of(F.col(time)) for time in times}
+
+
 class LandingZone:
     """Till tables under ``root``, each with a folder per shop and, within it, per verdict.
 
-    Landed and quarantined rows are thus written in one pass and replaced together, yet read apart.
+    Landed and quarantined rows are thus written in one pass and replaced together, yet read apart. Files
+    are sorted by sale time, which they repeat as a date, or else by id, so that an increment skips the history.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -50,7 +58,9 @@ class LandingZone:
         self.root = root.rstrip("/")
 
     def _table(self, name: str) -> ShopTable:
-        return ShopTable(self.spark, f"{self.root}/{name}", extend(TABLES[name], verdict=TEXT), split_by=["verdict"])
+        schema = extend(TABLES[name], **dict.fromkeys(_days(name), DateType()), verdict=TEXT)
+        order = [column for column in ("event_time", *_ID_COLUMNS) if column in schema.names]
+        return ShopTable(self.spark, f"{self.root}/{name}", schema, split_by=["verdict"], sort_by=order)
 
     def land(self, tables: Mapping[str, DataFrame], shops: DataFrame, shop_ids: Collection[int] | None = None) -> None:
         """Store till tables, given by name, in place of the earlier copies: whole, or only for ``shop_ids``."""
@@ -58,13 +68,14 @@ class LandingZone:
             check_schema(rows.schema, TABLES[name], name)
 
         def land_table(name: str) -> None:
-            judged = judge_rows(tables[name], shops, RECEIPT if name in RECEIPT_TABLES else CHEQUE)
+            layout = RECEIPT if name in RECEIPT_TABLES else CHEQUE
+            judged = judge_rows(tables[name].withColumns(_days(name)), shops, layout)
             if shop_ids is None:
                 self._table(name).overwrite(judged)
             else:
-                self._table(name).replace_shops(shop_by_id(judged, *shop_ids), shop_ids=shop_ids)
+                self._table(name).replace_partitions(shop_by_id(judged, *shop_ids), partitions=shop_ids)
 
-        side_by_side(self.spark, land_table, tables)
+        side_by_side(self.spark, land_table, tables, settings=write_settings(*tables.values()))
 
     def landed(self, name: str, shop_ids: Iterable[int] | None = None) -> DataFrame:
         return self._table(name).read(shop_ids).where(F.col("verdict") == LANDED).drop("verdict")
@@ -74,7 +85,9 @@ class LandingZone:
 
     @property
     def sources(self) -> list[Source]:
-        """The landed rows of both layouts, ready for a sync."""
+        """The landed rows of both layouts, ready for a sync. A zone that lacks a table is an error."""
+        if missing := [name for name in (*RECEIPT_TABLES, *CHEQUE_TABLES) if not self._table(name).exists()]:
+            raise FileNotFoundError(f"{self.root} is no landing zone: it lacks {', '.join(missing)}")
         return [ReceiptSource(*map(self.landed, RECEIPT_TABLES)), ChequeSource(*map(self.landed, CHEQUE_TABLES))]
 
     def summary(self, names: Iterable[str]) -> DataFrame:
@@ -89,18 +102,18 @@ class LandingZone:
         return groups.agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
 
 
-def _land_layout(spark: SparkSession, data_dir: str, names: Collection[str]) -> DataFrame:
-    chain = ChainTables(spark, data_dir)
-    zone = LandingZone(spark, scratch_folder(spark, "landing"))
+def landed_copy(chain: ChainTables, names: Collection[str] = (*RECEIPT_TABLES, *CHEQUE_TABLES)) -> LandingZone:
+    """A new zone in the session's shared working space, in which the chain's till tables have landed."""
+    zone = LandingZone(chain.spark, scratch_folder(chain.spark, "landing"))
     zone.land({name: chain.read(name) for name in names}, chain.shops)
-    return zone.summary(names)
+    return zone
 
 
 def receipt_source_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four receipt tables shop by shop. Returns what was stored, quarantine included."""
-    return _land_layout(spark, data_dir, RECEIPT_TABLES)
+    return landed_copy(ChainTables(spark, data_dir), RECEIPT_TABLES).summary(RECEIPT_TABLES)
 
 
 def cheque_source_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four cheque tables shop by shop. Returns what was stored, quarantine included."""
-    return _land_layout(spark, data_dir, CHEQUE_TABLES)
+    return landed_copy(ChainTables(spark, data_dir), CHEQUE_TABLES).summary(CHEQUE_TABLES)

@@ -18,7 +18,7 @@ def _appended_by(load: Callable[[Sync], None], chain: ChainTables, source: Sourc
     store = ChainStore.scratch(chain.spark, ledger=chain.ledger, shops=chain.shops)
     seeded = store.ledger.version()
     load(Sync(store, [source], as_of))
-    return store.ledger.read(shop_ids=[]) if store.ledger.version() == seeded else store.ledger.last_written()
+    return store.ledger.read(partitions=[]) if store.ledger.version() == seeded else store.ledger.last_written()
 
 
 def receipt_bootstrap_load(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

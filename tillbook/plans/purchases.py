@@ -1,51 +1,17 @@
-"""The stored table of purchases, which spares audits, reports and models the joins of the till tables."""
+"""The job that brings both till layouts into one stored table of purchases."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from tillbook.functions.clock import month_of, wall_clock
-from tillbook.operators.purchases import PURCHASES
-from tillbook.operators.registry import shop_by_id
-from tillbook.schemas import extend
+from tillbook.operators.purchases import chain_purchases
 from tillbook.session import scratch_folder
+from tillbook.sources.purchases import PurchaseTable
 from tillbook.sources.tables import ChainTables
-from tillbook.sources.versioned import VersionedTable
-
-
-class PurchaseTable:
-    """Purchases under ``root``: a folder per month, in files that are grouped by shop and sorted by time."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = extend(PURCHASES, sale_month=DateType())
-        self._table = VersionedTable(
-            spark, root, schema, partition_by=["sale_month"], cluster_by=["shop_id"], sort_by=["event_time"]
-        )
-
-    def write(self, purchases: DataFrame) -> None:
-        self._table.overwrite(purchases.withColumn("sale_month", month_of(F.col("event_time"))))
-
-    def read(
-        self, shop_ids: Collection[int] | None = None, since: datetime | None = None, until: datetime | None = None
-    ) -> DataFrame:
-        """The purchases of some shops from ``since`` to just before ``until``; by default all, undated ones too."""
-        rows, month, event_time = self._table.read(), F.col("sale_month"), F.col("event_time")
-        if shop_ids is not None:
-            rows = shop_by_id(rows, *shop_ids)
-        if since is not None:
-            rows = rows.where((month >= month_of(wall_clock(since))) & (event_time >= wall_clock(since)))
-        if until is not None:
-            rows = rows.where((month <= month_of(wall_clock(until))) & (event_time < wall_clock(until)))
-        return rows.select(*PURCHASES.names)
 
 
-def card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_purchases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store both till layouts as one table with a row per sale and card, and return it."""
-    table = PurchaseTable(spark, scratch_folder(spark, "purchases"))
-    table.write(ChainTables(spark, data_dir).purchases)
+    chain, table = ChainTables(spark, data_dir), PurchaseTable(spark, root or scratch_folder(spark, "purchases"))
+    table.write(chain_purchases(chain.sources, chain.shops))
     return table.read()

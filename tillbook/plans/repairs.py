@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillbook.functions.money import or_zero, total, total_or_zero
 from tillbook.operators.extracts import Source, extract, plan_windows
 from tillbook.operators.joins import union_all
-from tillbook.operators.ledger import is_confirmed, lifetime_totals, pick_ledger_rows, unconfirmed_rows
-from tillbook.operators.purchases import PURCHASE_KEY, late_purchases
-from tillbook.operators.registry import polled_shops, shop_by_id, supported_shops, synced_shops
-from tillbook.plans.store import ChainStore, step_mark
-from tillbook.plans.sync import confirm_load
+from tillbook.operators.ledger import drop_ledger_rows, is_confirmed, lifetime_totals, unconfirmed_rows
+from tillbook.operators.messages import apply_edits
+from tillbook.operators.purchases import PURCHASE_KEY, SALE_KEY, late_purchases
+from tillbook.operators.registry import earliest_cursor, polled_shops, shop_by_id, supported_shops, synced_shops
+from tillbook.plans.landing import landed_copy
+from tillbook.plans.registry import edit_registry
+from tillbook.plans.store import SHOP_STATE, ChainStore, step_mark
+from tillbook.plans.sync import Sync, confirm_load, note_early_reads
 from tillbook.rules import (
     CONNECTION_ERROR,
     CUSTOMARY,
@@ -27,33 +31,43 @@ from tillbook.rules import (
     Corrections,
     TierRule,
 )
-from tillbook.schemas import ID, LEDGER, MONEY, TEXT, WALL_CLOCK, declare
+from tillbook.schemas import COUNT, ID, LEDGER, MONEY, SHOPS, TEXT, WALL_CLOCK, declare, extend
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark, VersionedTable
 
 BACKFILLED_SALES = declare(shop_id=ID, till_id=ID, doc_id=ID, card_number=TEXT, credited=MONEY, last_sync=WALL_CLOCK)
+RESETS = extend(SHOPS, was_reset=BooleanType(), kept_rows=COUNT, kept_amount=MONEY)
+
+# The end of the week of reports that follows the default "now".
+AFTER_ALL_REPORTS = DEFAULT_AS_OF + timedelta(days=7)
 
 
 def recover_loads(
-    store: ChainStore, sources: Sequence[Source], as_of: datetime, corrections: Corrections = CUSTOMARY
+    store: ChainStore,
+    sources: Sequence[Source],
+    as_of: datetime,
+    corrections: Corrections = CUSTOMARY,
+    failures: DataFrame | None = None,
 ) -> DataFrame:
     """Quarantine the ledger rows beyond their shop's cursor, and load those shops' windows again.
 
-    Returns, per repaired shop and card, the rows and amounts that were removed and loaded.
+    Returns, per repaired shop and card, the rows and amounts that were removed and loaded. Shops in ``failures``,
+    whose sales could not be fetched, are left alone.
     """
     mark = step_mark("recover", as_of)
-    shops = synced_shops(polled_shops(store.registry.read()))
+    shops = _readable(synced_shops(polled_shops(store.registry.read())), failures)
     reloaded = VersionedTable(store.spark, f"{store.root}/reloaded", LEDGER)
 
     def windows() -> DataFrame:
-        return plan_windows(shop_by_id(shops, *store.quarantine.last_written_shops()), INCREMENT)
+        return plan_windows(shop_by_id(shops, *store.quarantine.last_written_partitions()), INCREMENT)
 
     def write_ledger() -> None:
         store.quarantine.append(unconfirmed_rows(store.ledger.read(), shops), mark)
-        broken = store.quarantine.last_written_shops()
+        broken = store.quarantine.last_written_partitions()
         reloaded.overwrite(extract(sources, windows(), as_of, corrections))
-        kept = pick_ledger_rows(store.ledger.read(broken), shops, is_confirmed())
-        store.ledger.replace_shops(kept.unionByName(reloaded.read()), mark, shop_ids=broken)
+        note_early_reads(store, sources, windows(), as_of, corrections, mark)
+        kept = drop_ledger_rows(store.ledger.read(broken), shops, ~is_confirmed())
+        store.ledger.replace_partitions(kept.unionByName(reloaded.read()), mark, partitions=broken)
 
     store.run_step(mark, write_ledger, lambda: confirm_load(store, windows(), reloaded.read(), as_of, mark))
     return _tally_sides(removed=store.quarantine.last_written(), loaded=reloaded.read())
@@ -71,28 +85,42 @@ def _tally_sides(**sides: DataFrame) -> DataFrame:
 
 
 def rebuild_failed_shops(
-    store: ChainStore, sources: Sequence[Source], as_of: datetime, corrections: Corrections = CUSTOMARY
+    store: ChainStore,
+    sources: Sequence[Source],
+    as_of: datetime,
+    corrections: Corrections = CUSTOMARY,
+    failures: DataFrame | None = None,
 ) -> None:
     """Replace the ledger rows of shops in an error state by a full extract.
 
-    A shop whose extract is empty keeps its rows, since its database may merely have been wiped.
+    A shop whose extract is empty keeps its rows, since its database may merely have been wiped. Shops
+    in ``failures``, whose sales could not be fetched, are left alone.
     """
     mark = step_mark("rebuild", as_of)
-    failed = supported_shops(store.registry.read()).where(F.col("status").isin(ERROR, CONNECTION_ERROR))
-    windows = plan_windows(failed, FULL)
-    store.run_step(
-        mark,
-        lambda: store.ledger.replace_shops(extract(sources, windows, as_of, corrections), mark),
-        lambda: confirm_load(store, windows, store.ledger.last_written(), as_of, mark),
-    )
+    windows = plan_windows(_readable(failed_shops(store.registry.read()), failures), FULL)
+
+    def write_ledger() -> None:
+        load = sources, windows, as_of, corrections
+        store.ledger.replace_partitions(extract(*load), mark, (), lambda: note_early_reads(store, *load, mark))
+
+    store.run_step(mark, write_ledger, lambda: confirm_load(store, windows, store.ledger.last_written(), as_of, mark))
+
+
+def failed_shops(shops: DataFrame) -> DataFrame:
+    return supported_shops(shops).where(F.col("status").isin(ERROR, CONNECTION_ERROR))
+
 
+def _readable(shops: DataFrame, failures: DataFrame | None) -> DataFrame:
+    return shops if failures is None else shops.join(failures, "shop_id", "left_anti")
 
-def backfill_late_spend(store: ChainStore, sources: Sequence[Source]) -> DataFrame:
+
+def backfill_late_spend(store: ChainStore, sources: Sequence[Source], before_bootstrap: bool = False) -> DataFrame:
     """Post the spend of the sales that arrived behind their shop's cursor, and return the new rows.
 
     Run it before each sync: once the cursor has passed a sale's arrival too, the sale no longer shows as
     late. Sales are entered in a journal before they are posted. It keeps a sale from being posted twice,
-    and lets the next run finish the posting if this one stops in between.
+    and lets the next run finish the posting if this one stops in between. Sales that a load has taken are
+    passed over too, and so, unless ``before_bootstrap``, are shops whose whole history is yet to be loaded.
     """
     journal = VersionedTable(store.spark, f"{store.root}/backfilled_sales", BACKFILLED_SALES)
 
@@ -105,11 +133,60 @@ def backfill_late_spend(store: ChainStore, sources: Sequence[Source]) -> DataFra
     if previous.mark:
         post(previous.mark)
     mark = Mark("backfill", previous.number + 1)
-    journal.append(late_purchases(sources, store.registry.read()).join(journal.read(), PURCHASE_KEY, "left_anti"), mark)
+    shops = store.registry.read().where(F.lit(before_bootstrap) | F.isnotnull("last_total_sync"))
+    loaded = store.early_reads.read().where(F.col("arrived_at") > earliest_cursor(shops))
+    missed = late_purchases(sources, shops).join(loaded, SALE_KEY, "left_anti")
+    journal.append(missed.join(journal.read(), PURCHASE_KEY, "left_anti"), mark)
     post(mark)
     return store.ledger.last_written()
 
 
+def repair_chain(
+    store: ChainStore,
+    sources: Sequence[Source],
+    as_of: datetime,
+    corrections: Corrections = CUSTOMARY,
+    failures: DataFrame | None = None,
+) -> None:
+    """Sync with every repair around it: late sales, broken loads, failed shops, the sync, and late sales again.
+
+    ``failures`` names the shops that could not be read, as for ``Sync.run``. A rerun changes no total.
+    """
+    backfill_late_spend(store, sources)
+    recover_loads(store, sources, as_of, corrections, failures)
+    rebuild_failed_shops(store, sources, as_of, corrections, failures)
+    Sync(store, sources, as_of, corrections).run(failures)
+    backfill_late_spend(store, sources)
+
+
+def reload_reset_shops(store: ChainStore, sources: Sequence[Source], reports: DataFrame, as_of: datetime) -> DataFrame:
+    """Apply the edits among ``reports``, and bootstrap the polled shops that they set back to never synced.
+
+    Those shops' older rows stay, so their spend may then count twice. Returns each shop's state with the
+    rows and amounts that were kept and loaded. A rerun for the same ``as_of`` adds nothing.
+    """
+    mark = Mark("reset", as_of.isoformat(timespec="microseconds"))
+    record = VersionedTable(store.spark, f"{store.root}/resets", RESETS)
+    if not record.reached(mark):
+        store.settle()
+        edited = apply_edits(store.registry.read().withColumn("was_synced", F.isnotnull("last_total_sync")), reports)
+        judged = edited.withColumn("was_reset", F.col("was_synced") & F.isnull("last_total_sync"))
+        record.overwrite(_with_holdings(judged, store.ledger.read(), "kept"), mark)
+    edit_registry(store, reports, mark)
+    reloaded = [row.shop_id for row in polled_shops(record.read()).where("was_reset").collect()]
+    Sync(store, sources, as_of, shop_ids=reloaded).bootstrap()
+
+    shops = record.read().drop(*SHOP_STATE[1:]).join(store.registry.read().select(*SHOP_STATE), "shop_id")
+    reported = shops.select("shop_id", "was_reset", *SHOP_STATE[1:], "kept_rows", "kept_amount")
+    return _with_holdings(reported, shop_by_id(store.ledger.last_written(), *reloaded), "loaded")
+
+
+def _with_holdings(shops: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_rows`` and ``<name>_amount``: the number and the sum of each shop's rows in ``ledger``."""
+    held = ledger.groupBy("shop_id").agg(F.count("*").alias(f"{name}_rows"), total("amount").alias(f"{name}_amount"))
+    return shops.join(held, "shop_id", "left").fillna({f"{name}_rows": 0})
+
+
 def flag_tipped_cards(corrections: DataFrame, ledger: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
     """Add ``tips_card``: whether the card qualifies with all its corrections, but not by ``ledger`` alone."""
     before = or_zero("total")
@@ -140,4 +217,21 @@ def late_spend_backfill(spark: SparkSession, data_dir: str, rule: TierRule = STA
     chain = ChainTables(spark, data_dir)
     sources = chain.sources
     store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
-    return flag_tipped_cards(backfill_late_spend(store, sources), chain.ledger, rule)
+    return flag_tipped_cards(backfill_late_spend(store, sources, before_bootstrap=True), chain.ledger, rule)
+
+
+def chain_repair(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the sales, and from there sync with every repair around it. Returns the balances and shop states."""
+    chain = ChainTables(spark, data_dir)
+    sources = landed_copy(chain).sources
+    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
+    repair_chain(store, sources, as_of)
+    return store.balances_with_state()
+
+
+def shop_reset_reload(spark: SparkSession, data_dir: str, as_of: datetime = AFTER_ALL_REPORTS) -> DataFrame:
+    """Reload the shops that operators set back to never synced. Returns their old and new spend side by side."""
+    chain = ChainTables(spark, data_dir)
+    sources, reports = chain.sources, chain.reports
+    store = ChainStore.scratch(spark, ledger=chain.ledger, shops=chain.shops)
+    return reload_reset_shops(store, sources, reports, as_of)

@@ -109,6 +109,12 @@ _LEDGER_WITH_STATE = """
 SELECT card_number, amount, shop_id, posted_at, status, last_sync, last_total_sync
 FROM synced_ledger FULL JOIN synced_shops USING (shop_id)"""
 
+
+def sync_of(takes_part: str) -> str:
+    """The ledger and shop states after one sync of the shops that meet a condition."""
+    return f"""WITH {LINKS}, {_start(takes_part)}, {_cycle("synced", "start")} {_LEDGER_WITH_STATE}"""
+
+
 RECEIPT_BOOTSTRAP_LOAD = f"""
 WITH {LINKS}, {_start("status > 0 AND source_type = 1")}, {_bootstrap("loaded", "start")}
 SELECT * FROM loaded_rows"""
@@ -129,7 +135,7 @@ LEDGER_COMPACTION = f"""WITH {_start()}, {_compaction("compacted", "start")} SEL
 
 TIER_REFRESH = f"""WITH {_start()}, {_promotion("start", "card_tiers")} SELECT * FROM start_tiers"""
 
-SYNC_CYCLE = f"""WITH {LINKS}, {_start()}, {_cycle("synced", "start")} {_LEDGER_WITH_STATE}"""
+SYNC_CYCLE = sync_of("status > 0")
 
 SYNC_CYCLE_LOSSLESS = f"""
 WITH {LINKS}, {_start()},
@@ -227,6 +233,60 @@ SELECT corrections.*,
            AND coalesce(total, 0) + sum(amount) OVER (PARTITION BY card_number) > 9999999 AS tips_card
 FROM corrections LEFT JOIN card_totals USING (card_number)"""
 
+CHAIN_REPAIR = f"""
+WITH {PURCHASES}, {_start()},
+first_late AS (
+    FROM purchases JOIN shops USING (shop_id)
+    WHERE last_total_sync IS NOT NULL AND event_time < last_sync AND arrived_at > last_sync
+),
+broken_shops AS (
+    SELECT * REPLACE (
+        -1000000 AS sync_every_hours,
+        takes_part AND EXISTS (FROM card_ledger l WHERE l.shop_id = s.shop_id AND posted_at > last_sync) AS takes_part)
+    FROM start_shops s
+),
+broken_ledger AS (
+    SELECT l.* FROM start_ledger l LEFT JOIN start_shops USING (shop_id)
+    WHERE (takes_part AND last_total_sync IS NOT NULL AND posted_at > last_sync) IS NOT TRUE
+    UNION ALL
+    SELECT card_number, sum(credited), shop_id, last_sync FROM first_late GROUP BY ALL HAVING sum(credited) <> 0
+),
+{_increment("recovered", "broken")},
+rebuilt_rows AS (
+    SELECT card_number, sum(amount) AS amount, shop_id, {AS_OF} AS posted_at
+    FROM links JOIN recovered_shops USING (shop_id, source_type) WHERE status IN (3, 4)
+    GROUP BY shop_id, card_percent, card_number
+),
+rebuilt_ledger AS (FROM rebuilt_rows UNION ALL FROM recovered_ledger ANTI JOIN rebuilt_rows USING (shop_id)),
+rebuilt_shops AS (
+    SELECT s.* REPLACE (
+        CASE WHEN loaded THEN 1 WHEN s.takes_part AND r.status IN (3, 4) THEN 2 ELSE r.status END AS status,
+        if(loaded, {AS_OF}, r.last_sync) AS last_sync,
+        if(loaded, {AS_OF}, r.last_total_sync) AS last_total_sync)
+    FROM start_shops s
+    JOIN (SELECT *, shop_id IN (SELECT shop_id FROM rebuilt_rows) AS loaded FROM recovered_shops) r USING (shop_id)
+),
+{_cycle("synced", "rebuilt")},
+read_windows AS (
+    SELECT shop_id, last_sync AS since FROM recovered_due WHERE due
+    UNION ALL SELECT shop_id, last_sync FROM synced_increment_due WHERE due
+),
+second_late AS (
+    FROM purchases p JOIN synced_shops USING (shop_id) ANTI JOIN first_late USING (shop_id, till_id, doc_id)
+    WHERE last_total_sync IS NOT NULL AND event_time < last_sync AND arrived_at > last_sync
+      AND shop_id NOT IN (SELECT shop_id FROM rebuilt_rows UNION SELECT shop_id FROM synced_full_rows)
+      AND NOT EXISTS (
+          FROM read_windows w
+          WHERE w.shop_id = p.shop_id AND event_time <= {AS_OF} AND (since IS NULL OR event_time >= since))
+)
+SELECT shop_id, card_number, count(*) AS ledger_rows, sum(amount) AS amount, status, last_sync, last_total_sync
+FROM (
+    FROM synced_ledger
+    UNION ALL
+    SELECT card_number, sum(credited), shop_id, last_sync FROM second_late GROUP BY ALL HAVING sum(credited) <> 0
+)
+LEFT JOIN synced_shops USING (shop_id) GROUP BY ALL"""
+
 LEDGER_DELTA_MERGE = """
 WITH marked AS (
     SELECT card_ledger.*, CASE WHEN status > 0 AND posted_at > last_total_sync AND posted_at <= last_sync
@@ -282,6 +342,23 @@ LEFT JOIN statuses USING (shop_id)
 LEFT JOIN cursors l ON l.shop_id = s.shop_id AND l.cursor_name = 'last_sync'
 LEFT JOIN cursors t ON t.shop_id = s.shop_id AND t.cursor_name = 'last_total_sync'"""
 
+SHOP_RESET_RELOAD = f"""
+WITH {LINKS},
+edited AS ({REGISTRY_APPLY_EDITS}),
+edited_ledger AS (SELECT card_number, amount, shop_id, posted_at FROM card_ledger),
+edited_shops AS (
+    SELECT e.*, source_type, s.last_total_sync IS NOT NULL AND e.last_total_sync IS NULL AS was_reset,
+           was_reset AND e.status > 0 AND source_type IN (1, 2) AS takes_part
+    FROM edited e JOIN shops s USING (shop_id)
+),
+{_bootstrap("reloaded", "edited", "TIMESTAMP '2025-01-08 00:00:00'")},
+kept AS (SELECT shop_id, count(*) AS row_count, sum(amount) AS amount FROM card_ledger GROUP BY ALL),
+added AS (SELECT shop_id, count(*) AS row_count, sum(amount) AS amount FROM reloaded_rows GROUP BY ALL)
+SELECT shop_id, was_reset, status, last_sync, last_total_sync,
+       coalesce(kept.row_count, 0) AS kept_rows, kept.amount AS kept_amount,
+       coalesce(added.row_count, 0) AS loaded_rows, added.amount AS loaded_amount
+FROM reloaded_shops LEFT JOIN kept USING (shop_id) LEFT JOIN added USING (shop_id)"""
+
 REGISTRY_APPLY_OUTCOMES = """
 WITH RECURSIVE attempts AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY reported_at, report_id) AS nth,

@@ -6,16 +6,19 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
 from tillbook.operators.joins import join_shops
 from tillbook.operators.registry import CURSORS, shop_by_id
 from tillbook.schemas import COUNT, ID, LEDGER, SHOPS, TEXT, TIERS, WALL_CLOCK, declare
 from tillbook.session import scratch_folder, side_by_side
-from tillbook.sources.versioned import KeyedTable, Mark, ShopTable, VersionedTable
+from tillbook.sources.versioned import KeyedTable, Mark, ShopTable, VersionedTable, write_settings
 
 SHOP_STATE = ["shop_id", "status", *CURSORS]
 SYNC_LOG = declare(as_of=WALL_CLOCK, shop_id=ID, phase=TEXT, outcome=TEXT, row_count=COUNT)
 FAILURE_LOG = declare(as_of=WALL_CLOCK, shop_id=ID, outcome=TEXT, message=TEXT)
+EARLY_READS = declare(shop_id=ID, till_id=ID, doc_id=ID, arrived_at=WALL_CLOCK)
 
 _STEP = "step:"
 
@@ -37,10 +40,12 @@ class ChainStore:
         self.sync_log = VersionedTable(spark, f"{self.root}/sync_log", SYNC_LOG)
         self.failure_log = VersionedTable(spark, f"{self.root}/failure_log", FAILURE_LOG)
         self.quarantine = ShopTable(spark, f"{self.root}/quarantine", LEDGER)
+        self.early_reads = VersionedTable(spark, f"{self.root}/early_reads", EARLY_READS)
 
     @property
     def tables(self) -> list[VersionedTable]:
-        return [self.ledger, self.registry, self.tiers, self.sync_log, self.failure_log, self.quarantine]
+        logs = [self.sync_log, self.failure_log, self.quarantine, self.early_reads]
+        return [self.ledger, self.registry, self.tiers, *logs]
 
     @classmethod
     def scratch(cls, spark: SparkSession, **tables: DataFrame | None) -> ChainStore:
@@ -53,7 +58,8 @@ class ChainStore:
         """Store first versions of those tables that the store doesn't have yet."""
         given = [(self.ledger, ledger), (self.registry, shops), (self.tiers, tiers)]
         missing = {table: rows for table, rows in given if rows is not None and not table.exists()}
-        side_by_side(self.spark, lambda table: table.overwrite(missing[table]), missing)
+        settings = write_settings(*missing.values())
+        side_by_side(self.spark, lambda table: table.overwrite(missing[table]), missing, settings=settings)
         return self
 
     def run_step(self, mark: Mark, write_ledger: Callable[[], None], new_registry: Callable[[], DataFrame]) -> None:
@@ -74,7 +80,7 @@ class ChainStore:
 
         The next load reads the same window again, so rows left in place would count twice.
         """
-        for table in (self.sync_log, self.ledger, self.quarantine, self.failure_log):
+        for table in (self.sync_log, self.ledger, self.early_reads, self.quarantine, self.failure_log):
             mark = table.version().mark
             if mark and mark != resuming and mark.job.startswith(_STEP) and not self.registry.reached(mark):
                 table.undo()
@@ -87,3 +93,9 @@ class ChainStore:
         without_rows = shops.join(ledger.select("shop_id").distinct(), "shop_id", "left_anti")
         rows = join_shops(ledger, shops, "left" if shop_ids is None else "inner")
         return rows.unionByName(without_rows, allowMissingColumns=True).select(*LEDGER.names, "status", *CURSORS)
+
+    def balances_with_state(self) -> DataFrame:
+        """The number and the sum of the ledger rows per shop and card, with the shop's status and cursors."""
+        cards = self.ledger.read().groupBy("shop_id", "card_number")
+        held = cards.agg(F.count("*").alias("ledger_rows"), total("amount").alias("amount"))
+        return join_shops(held, self.registry.read().select(*SHOP_STATE), "left")

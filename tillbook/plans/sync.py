@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.clock import wall_clock
 from tillbook.functions.text import decode
-from tillbook.operators.extracts import Source, extract, load_counts, plan_windows
-from tillbook.operators.joins import join_shops
+from tillbook.operators.extracts import Source, SummedSource, extract, load_counts, plan_windows, sales_read_early
+from tillbook.operators.joins import join_shops, union_all
 from tillbook.operators.ledger import compact_ledger
 from tillbook.operators.registry import (
     active_shops,
@@ -40,6 +40,21 @@ COMPACTION_WRITTEN = "compacted rows are written; replacing the old ones is next
 _log = logging.getLogger(__name__)
 
 
+def note_early_reads(
+    store: ChainStore,
+    sources: Sequence[Source | SummedSource],
+    windows: DataFrame,
+    as_of: datetime,
+    corrections: Corrections,
+    mark: Mark,
+) -> None:
+    """Record the sales that a load took although they arrived after ``as_of``, so that no backfill posts them."""
+    with_sales = [source for source in sources if not isinstance(source, SummedSource)]
+    if with_sales:
+        early = [sales_read_early(source, windows, as_of, corrections.half_open) for source in with_sales]
+        store.early_reads.append(union_all(early), mark)
+
+
 def confirm_load(store: ChainStore, windows: DataFrame, batch: DataFrame, as_of: datetime, mark: Mark) -> DataFrame:
     """Log what a stored batch holds for each planned shop, and return the registry that goes with it.
 
@@ -57,7 +72,7 @@ class Sync:
 
     Attributes:
         store: Holds the ledger and the registry.
-        sources: The till tables, one source per layout. Shops of other layouts are not loaded.
+        sources: The till tables or their sums, one source per layout. Shops of other layouts are not loaded.
         as_of: The sync's "now". The clock is never read.
         corrections: Which optional fixes apply.
         shop_ids: Only these shops take part, whatever their status. By default all active shops do.
@@ -65,7 +80,7 @@ class Sync:
     """
 
     store: ChainStore
-    sources: Sequence[Source]
+    sources: Sequence[Source | SummedSource]
     as_of: datetime
     corrections: Corrections = CUSTOMARY
     shop_ids: Sequence[int] | None = None
@@ -86,9 +101,13 @@ class Sync:
         self._load("follow-up", F.col("increment_due") & always_due)
         self.compact()
 
-    def shops_to_load(self) -> DataFrame:
-        """The registry rows of the shops whose till tables this sync would read."""
-        return self._shops().where("needs_bootstrap OR increment_due")
+    def shops(self) -> DataFrame:
+        """The shops that take part and have not failed, flagged by their cursors as now stored."""
+        shops = self._invited()
+        if self.store.failure_log.reached(self._mark("failures")):
+            failed = self.store.failure_log.last_written().where(F.col("as_of") == wall_clock(self.as_of))
+            shops = shops.join(failed, "shop_id", "left_anti")
+        return flag_due(shops, self.as_of)
 
     def bootstrap(self) -> None:
         """Load the whole history of the shops that were never synced, and start their cursors."""
@@ -101,13 +120,13 @@ class Sync:
     def compact(self) -> None:
         """Fold each due shop's rows into one per card. No other shop's files are rewritten."""
         store, mark, shift = self.store, self._mark("compact"), self.corrections.compaction_shift
-        due = self._shops().where("compaction_due")
-        if store.registry.reached(mark) or due.isEmpty():
+        due = self.shops().where("compaction_due")
+        if self._is_done("compact") or due.isEmpty():
             return
 
         def write_ledger() -> None:
             rows = compact_ledger(store.ledger.read(self.shop_ids), due, shift)
-            store.ledger.replace_shops(rows, mark, before_publish=lambda: self.progress(COMPACTION_WRITTEN))
+            store.ledger.replace_partitions(rows, mark, before_publish=lambda: self.progress(COMPACTION_WRITTEN))
 
         def new_registry() -> DataFrame:
             counts = load_counts(store.ledger.last_written(), plan_windows(due, COMPACT))
@@ -119,18 +138,25 @@ class Sync:
     def _load(self, name: str, is_due: Column) -> None:
         store, mark = self.store, self._mark(name)
         readable = F.col("source_type").isin(*self._layouts())
-        windows = plan_windows(self._shops().where(readable & is_due))
-        if store.registry.reached(mark) or windows.isEmpty():
+        windows = plan_windows(self.shops().where(readable & is_due))
+        if self._is_done(name) or windows.isEmpty():
             return
 
         def write_ledger() -> None:
-            store.ledger.append(extract(self.sources, windows, self.as_of, self.corrections), mark)
+            load = self.sources, windows, self.as_of, self.corrections
+            store.ledger.append(extract(*load), mark, before_publish=lambda: note_early_reads(store, *load, mark))
             self.progress(BATCH_APPENDED)
 
         store.run_step(
             mark, write_ledger, lambda: confirm_load(store, windows, store.ledger.last_written(), self.as_of, mark)
         )
 
+    def _is_done(self, step: str) -> bool:
+        done = self.store.registry.reached(self._mark(step))
+        if done:
+            _log.warning("skipping the step '%s', which is already done for %s or a later time", step, self.as_of)
+        return done
+
     def _mark_failures(self, failures: DataFrame) -> None:
         store, mark = self.store, self._mark("failures")
         failed = join_shops(failures, self._invited().select("shop_id"), "left_semi")
@@ -146,14 +172,6 @@ class Sync:
         shops = supported_shops(self.store.registry.read())
         return active_shops(shops) if self.shop_ids is None else shop_by_id(shops, *self.shop_ids)
 
-    def _shops(self) -> DataFrame:
-        """The shops that take part and have not failed, flagged by their cursors as now stored."""
-        shops = self._invited()
-        if self.store.failure_log.reached(self._mark("failures")):
-            failed = self.store.failure_log.last_written().where(F.col("as_of") == wall_clock(self.as_of))
-            shops = shops.join(failed, "shop_id", "left_anti")
-        return flag_due(shops, self.as_of)
-
     def _layouts(self) -> list[int]:
         return sorted(source.source_type for source in self.sources)
 

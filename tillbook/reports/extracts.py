@@ -21,8 +21,11 @@ def full_spend(sources: Sequence[Source], shops: DataFrame) -> DataFrame:
 
 
 def incremental_spend(source: Source, shops: DataFrame, as_of: datetime) -> DataFrame:
-    """Spend per shop and card from each active shop's cursor to ``as_of``, whether it is due or not."""
-    return window_spend(source, plan_windows(active_shops(shops), INCREMENT), as_of)
+    """Spend per shop and card from each active shop's cursor to ``as_of``, whether it is due or not.
+
+    Shops that were never synced are left out, since their next load is no increment but a full extract.
+    """
+    return window_spend(source, plan_windows(active_shops(shops)).where(F.col("phase") == INCREMENT), as_of)
 
 
 def pending_loads(sources: Sequence[Source], shops: DataFrame, as_of: datetime) -> DataFrame:
@@ -44,13 +47,13 @@ def cheque_spend_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_spend_incremental(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Net spend per receipt shop and card that the ledger has yet to receive."""
+    """Net spend per card that the next increment of each bootstrapped receipt shop would post."""
     chain = ChainTables(spark, data_dir)
     return incremental_spend(chain.receipts, chain.shops, as_of)
 
 
 def cheque_spend_incremental(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Spend per cheque shop and card that the ledger has yet to receive, in whole units."""
+    """Spend per card that the next increment of each bootstrapped cheque shop would post, in whole units."""
     chain = ChainTables(spark, data_dir)
     return incremental_spend(chain.cheques, chain.shops, as_of)
 

@@ -13,7 +13,7 @@ unread_spend AS (
     SELECT source_type, shop_id, card_number,
            if(source_type = 2, trunc(sum(amount))::DECIMAL(38, 5), sum(amount)) AS amount
     FROM active_links JOIN shops USING (shop_id, source_type)
-    WHERE event_time <= {AS_OF} AND (last_sync IS NULL OR event_time >= last_sync)
+    WHERE last_total_sync IS NOT NULL AND event_time <= {AS_OF} AND (last_sync IS NULL OR event_time >= last_sync)
     GROUP BY source_type, shop_id, card_percent, card_number
 )"""
 

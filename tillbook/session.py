@@ -33,6 +33,11 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One cycle generates more classes than the default cache holds, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep a row per card for ever, which must not have to fit into the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -97,9 +102,16 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = 4,
+    settings: Mapping[str, str] | None = None,
 ) -> list[Result]:
-    """Run one Spark job per item, several at a time, so that small ones leave no cores idle."""
-    with preferring(spark, JOB_SETTINGS), ThreadPoolExecutor(at_once) as pool:
+    """Run one Spark job per item, several at a time, so that small ones leave no cores idle.
+
+    The jobs share the session. Name in ``settings`` all that they would prefer, so that none changes another's.
+    """
+    with preferring(spark, {**JOB_SETTINGS, **(settings or {})}), ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from tillbook.schemas import TEXT, WALL_CLOCK
 from tillbook.session import runs_in_one_process, scratch_folder
@@ -28,40 +28,62 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Dialect:
-    """Column types that lose nothing, and the few pieces of SQL in which databases differ."""
+    """Column types that lose nothing, and the few pieces of SQL in which databases differ.
+
+    Attributes:
+        key_type: For texts that the database has to compare or group.
+        exact_text: Tells apart the texts that ``=`` takes for equal, by case or trailing spaces.
+        hash_text: A number below a given one that spreads texts evenly.
+    """
 
     text_type: str
+    key_type: str
     time_type: str
     max_digits: int
     text_to_time: str
     time_to_text: str
+    exact_text: str
+    hash_text: str
     clear_in_transaction: str
 
+    def comparing(self) -> Dialect:
+        """The same with ``key_type`` for all texts."""
+        return replace(self, text_type=self.key_type)
+
 
 DIALECTS = {
     "mysql": Dialect(
         text_type="LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+        key_type="LONGTEXT CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
         time_type="DATETIME(6)",
         max_digits=38,
         text_to_time="CAST({} AS DATETIME(6))",
         time_to_text="CAST({} AS CHAR)",
+        exact_text="CAST(CONVERT({} USING utf8mb4) AS BINARY)",
+        hash_text="CRC32({0}) % {1}",
         clear_in_transaction="DELETE FROM {}",
     ),
     "sqlserver": Dialect(
         text_type="NVARCHAR(MAX)",
+        key_type="NVARCHAR(MAX)",
         time_type="DATETIME2(6)",
         max_digits=38,
         text_to_time="CAST({} AS DATETIME2(6))",
         time_to_text="CONVERT(VARCHAR(27), {}, 121)",
+        exact_text="CAST(CAST({} AS NVARCHAR(MAX)) AS VARBINARY(MAX))",
+        hash_text="ABS(BINARY_CHECKSUM({0}) % {1})",
         clear_in_transaction="TRUNCATE TABLE {}",
     ),
     # Derby's own TIMESTAMP goes through the JVM's zone, so times are kept there as sortable text.
     "derby": Dialect(
         text_type="CLOB",
+        key_type="VARCHAR(32672)",
         time_type="VARCHAR(26)",
         max_digits=31,
         text_to_time="{}",
         time_to_text="CAST({} AS VARCHAR(29))",
+        exact_text="LENGTH({})",
+        hash_text="MOD(LOCATE(CAST(SUBSTR('x' || {0}, LENGTH({0}) + 1) AS CHAR(1)), '0123456789'), {1})",
         clear_in_transaction="TRUNCATE TABLE {}",
     ),
 }
@@ -101,8 +123,29 @@ class Database:
             raise ValueError(f"unsupported database {product!r}: use one of {', '.join(DIALECTS)}")
         return DIALECTS[product]
 
-    def time_literal(self, moment: datetime) -> str:
-        return self.dialect.text_to_time.format(f"'{moment.isoformat(sep=' ', timespec='microseconds')}'")
+    @classmethod
+    def of_session(cls, spark: SparkSession, url: str, server: str = "database") -> Database:
+        """The database at ``url``, with the session's settings ``spark.tillbook.<server>.*``.
+
+        ``connections`` limits the tasks that use it at once. The others, such as ``user``, are JDBC properties.
+        """
+        prefix = f"spark.tillbook.{server}."
+        own = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        properties = {key: value for key, value in own.items() if key not in ("url", "connections")}
+        return cls(url, properties, int(own.get("connections", cls.max_connections)))
+
+    def time_literal(self, moment: datetime, timespec: str = "microseconds") -> str:
+        return self.dialect.text_to_time.format(f"'{moment.isoformat(sep=' ', timespec=timespec)}'")
+
+    def literal(self, value: datetime | int | None) -> str:
+        """SQL for a value to store. A time in whole seconds has no fraction, so that it also fits as cursor text."""
+        if isinstance(value, datetime):
+            return self.time_literal(value, "auto")
+        return "NULL" if value is None else str(int(value))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table, or a query in brackets with an alias, over one connection."""
+        return spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties})
 
     def connect(self, spark: SparkSession) -> closing:
         """A connection for statements that move no rows through this process."""
@@ -131,40 +174,33 @@ class Database:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession, in_memory: bool = False) -> Iterator[Database]:
     """A new Derby database inside this process, open for as long as the ``with`` block lasts.
 
-    It keeps its pages in the working folder, or in memory if that folder is not on a local disk.
+    It keeps its pages in the working folder, or in memory if asked to or if that folder is not on a local disk.
     """
     if not runs_in_one_process(spark):
         raise RuntimeError(f"executors cannot see an embedded database: set {_URL_SETTING} to one they all reach")
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = urlsplit(scratch_folder(spark, "database"))
-    medium, end = ("directory", "shutdown") if folder.scheme in ("", "file") else ("memory", "drop")
+    medium, end = ("memory", "drop") if in_memory or folder.scheme not in ("", "file") else ("directory", "shutdown")
     url = f"jdbc:derby:{medium}:{folder.path}"
     Database(f"{url};create=true").execute(spark)
     try:
-        yield Database(url)
+        yield Database(url, max_connections=spark.sparkContext.defaultParallelism)
     finally:
         # Derby reports even a successful end as an error.
         with suppress(Py4JJavaError):
             Database(f"{url};{end}=true").execute(spark)
 
 
-def session_login(spark: SparkSession, server: str = "database") -> dict[str, str]:
-    """JDBC properties from the session, such as ``spark.tillbook.<server>.user`` and ``.password``."""
-    prefix = f"spark.tillbook.{server}."
-    own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(prefix) and key != _URL_SETTING}
-    return {key.removeprefix(prefix): value for key, value in own.items()}
-
-
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session names in ``spark.tillbook.database.url``, or else an embedded one."""
     url = spark.conf.get(_URL_SETTING, None)
     if url:
-        yield Database(url, session_login(spark))
+        yield Database.of_session(spark, url)
     else:
         with embedded_database(spark) as database:
             yield database
@@ -176,7 +212,7 @@ def scan_projected(
     table: TableMap,
     schema: StructType,
     slices: Sequence[str] = ("1 = 1",),
-    text_times: Sequence[str] = (),
+    text_times: Collection[str] = (),
 ) -> DataFrame:
     """Read the mapped columns of a table, in the types that ``schema`` gives them.
 
@@ -219,41 +255,92 @@ def id_slices(
     return [f"{ids} AND {condition}" for ids in ranges]
 
 
-def publish(rows: DataFrame, database: Database, table: str, index: Sequence[str] = ()) -> None:
-    """Make ``rows`` the whole content of a table, which is created with its ``index`` if need be. Safe to repeat.
+def text_slices(database: Database, text_column: str, parts: int, condition: str = "1 = 1") -> list[str]:
+    """Cut the rows that meet a condition into slices by a hash of a text."""
+    if parts == 1:
+        return [condition]
+    part = f"COALESCE({database.dialect.hash_text.format(text_column, parts)}, 0)"
+    return [f"{condition} AND {part} = {number}" for number in range(parts)]
 
-    Executors fill a staging table, and one transaction then moves its rows over, so readers see the
-    old content or the new. A task that is retried after its commit would stage its rows twice. The
-    count shows that, and the staging starts over. Give stored rows, as they are read more than once.
-    """
-    spark, dialect, fields = rows.sparkSession, database.dialect, rows.schema.fields
-    staging = f"{_identifier(table)}_{uuid.uuid4().hex[:12]}"
-    names = ", ".join(_identifier(f.name) for f in fields)
-    values = ", ".join(
-        dialect.text_to_time.format(f"NULLIF({f.name}, '')") if f.dataType == WALL_CLOCK else f.name for f in fields
-    )
-    outgoing = rows.select(*[_outgoing(f, dialect).alias(f.name) for f in fields]).coalesce(database.max_connections)
-    expected = rows.count()
 
-    if not _table_exists(spark, database, table):
-        database.execute(spark, _create_table(table, fields, dialect, dialect.time_type))
-        if index:
-            indexed = ", ".join(map(_identifier, index))
-            database.execute(spark, f"CREATE INDEX {table.rpartition('.')[2]}_index ON {table} ({indexed})")
-    database.execute(spark, _create_table(staging, fields, dialect, "VARCHAR(26)"))
+def create_table(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    schema: StructType,
+    index: Sequence[str] = (),
+    dialect: Dialect | None = None,
+) -> None:
+    """Create a table in the column types of a ``dialect``, by default the database's own."""
+    dialect = dialect or database.dialect
+
+    def column_type(kind: DataType) -> str:
+        if isinstance(kind, DecimalType):
+            return _fitted(kind, dialect).simpleString()
+        return {TEXT: dialect.text_type, WALL_CLOCK: dialect.time_type}.get(kind, kind.simpleString())
+
+    columns = ", ".join(f"{_identifier(f.name)} {column_type(f.dataType)}" for f in schema.fields)
+    statements = [f"CREATE TABLE {_identifier(table)} ({columns})"]
+    if index:
+        indexed = ", ".join(map(_identifier, index))
+        statements.append(f"CREATE INDEX {table.rpartition('.')[2]}_index ON {table} ({indexed})")
+    database.execute(spark, *statements)
+
+
+def insert(rows: DataFrame, database: Database, table: str) -> None:
+    """Have the executors append the rows. A task that is retried after its commit inserts its rows twice."""
+    outgoing = rows.select(*[_outgoing(f, database.dialect).alias(f.name) for f in rows.schema.fields])
+    properties = {"batchsize": "10000", **database.properties}
+    outgoing.coalesce(database.max_connections).write.jdbc(database.url, table, "append", properties)
+
+
+@contextmanager
+def staged(
+    rows: DataFrame, database: Database, beside: str, index: Sequence[str] = (), comparable: bool = False
+) -> Iterator[str]:
+    """The name of a new table that holds exactly the rows, for as long as the ``with`` block lasts.
+
+    If the count shows that a task inserted twice, the staging starts over. Give stored rows, as they are
+    read more than once, and take them from the table by ``staged_values``. The database can compare its
+    texts only if they are ``comparable``, and then none may be null.
+    """
+    spark, staging, expected = rows.sparkSession, f"{beside}_{uuid.uuid4().hex[:12]}", rows.count()
+    dialect = database.dialect.comparing() if comparable else database.dialect
+    create_table(spark, database, staging, rows.schema, index, replace(dialect, time_type="VARCHAR(26)"))
     try:
         for _ in range(_STAGING_ATTEMPTS):
-            outgoing.write.jdbc(database.url, staging, "append", {"batchsize": "10000", **database.properties})
+            insert(rows, database, staging)
             if database.fetch_numbers(spark, f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                move = f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}"
-                database.execute(spark, dialect.clear_in_transaction.format(table), move)
+                yield staging
                 return
             database.execute(spark, f"TRUNCATE TABLE {staging}")
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}; it is unchanged")
+        raise RuntimeError(f"could not stage exactly {expected} rows for {beside}; it is unchanged")
     finally:
         database.execute(spark, f"DROP TABLE {staging}")
 
 
+def staged_values(schema: Iterable[StructField], dialect: Dialect) -> str:
+    """SQL for the columns of a staged table, in which times are text and a null time is empty text."""
+    return ", ".join(
+        dialect.text_to_time.format(f"NULLIF({f.name}, '')") if f.dataType == WALL_CLOCK else f.name for f in schema
+    )
+
+
+def publish(
+    rows: DataFrame, database: Database, table: str, index: Sequence[str] = (), dialect: Dialect | None = None
+) -> None:
+    """Make ``rows`` the whole content of a table, which ``create_table`` makes if need be. Safe to repeat.
+
+    One transaction moves the rows over from where they are ``staged``, so readers see the old content or the new.
+    """
+    spark, clear = rows.sparkSession, database.dialect.clear_in_transaction.format(_identifier(table))
+    if not _table_exists(spark, database, table):
+        create_table(spark, database, table, rows.schema, index, dialect)
+    names, values = ", ".join(rows.columns), staged_values(rows.schema, database.dialect)
+    with staged(rows, database, table) as staging:
+        database.execute(spark, clear, f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}")
+
+
 def _table_exists(spark: SparkSession, database: Database, table: str) -> bool:
     try:
         database.fetch_numbers(spark, f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
@@ -266,15 +353,6 @@ def _fitted(kind: DecimalType, dialect: Dialect) -> DecimalType:
     return DecimalType(min(kind.precision, dialect.max_digits), kind.scale)
 
 
-def _create_table(table: str, fields: Sequence[StructField], dialect: Dialect, time_type: str) -> str:
-    def column_type(column: StructField) -> str:
-        if isinstance(column.dataType, DecimalType):
-            return _fitted(column.dataType, dialect).simpleString()
-        return {TEXT: dialect.text_type, WALL_CLOCK: time_type}.get(column.dataType, column.dataType.simpleString())
-
-    return f"CREATE TABLE {table} ({', '.join(f'{f.name} {column_type(f)}' for f in fields)})"
-
-
 def _outgoing(column: StructField, dialect: Dialect) -> Column:
     """A column as it is staged. An amount too wide for the database stops the job instead of being cut."""
     value = F.col(column.name)

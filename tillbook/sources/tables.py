@@ -14,6 +14,9 @@ from tillbook.operators.purchases import chain_purchases
 from tillbook.operators.receipts import ReceiptSource
 from tillbook.schemas import CHEQUE_TABLES, ID, RECEIPT_TABLES, TABLES, check_schema
 from tillbook.sources.paths import Folder
+from tillbook.sources.purchases import PurchaseTable
+
+PURCHASES_SETTING = "spark.tillbook.purchases"
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -93,4 +96,6 @@ class ChainTables:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return chain_purchases(self.sources, self.shops)
+        """The stored table that the session names in ``spark.tillbook.purchases``, or else the till tables joined."""
+        root = self.spark.conf.get(PURCHASES_SETTING, None)
+        return PurchaseTable(self.spark, root).read() if root else chain_purchases(self.sources, self.shops)

@@ -8,7 +8,6 @@ job can die at any point. Nothing is overwritten or deleted, and a table has one
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +25,8 @@ from tillbook.sources.paths import Folder
 # Where listing is cheap, a few thousand folders are listed sooner than a job could be started for it.
 _QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
 
+Hook = Callable[[], None]
+
 
 class Mark(NamedTuple):
     """How far a recurring job has come, such as a micro-batch number or a sync time.
@@ -65,8 +66,8 @@ class VersionedTable:
         sort_by: Further columns by which files are sorted, so that scans can skip parts of them.
     """
 
-    # An append to more folders than this first rewrites them as one, which keeps reads quick.
-    max_folders: float = 500
+    # An append to more writes than this first merges the newest of them, which keeps reads quick.
+    max_writes = 24
 
     def __init__(
         self,
@@ -104,17 +105,17 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the DataFrame."""
-        return self._scan(self.version().folders).drop("write")
+        return self._current(self.version().folders)
 
     def last_written(self) -> DataFrame:
         """The rows that the newest change stored."""
         return self._scan(self.version().written).drop("write")
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        current = self.version()
-        if len(current.folders) > self.max_folders and not (mark and current.reached(mark)):
-            self.overwrite(self.read())
-        self._change(rows, mark, keep=lambda folders, written: folders)
+    def append(self, rows: DataFrame, mark: Mark | None = None, before_publish: Hook | None = None) -> None:
+        """Add rows. ``before_publish`` is called when they are written but readers don't see them yet."""
+        if not (mark and self.reached(mark)):
+            self._merge_newest_writes()
+        self._change(rows, mark, lambda folders, written: folders, before_publish)
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         self._change(rows, mark, keep=lambda folders, written: [])
@@ -128,18 +129,37 @@ class VersionedTable:
         """The writes and version files that neither the newest version nor the one before it needs."""
         newest = self.version()
         before = self.version(max(newest.number - 1, 0))
-        live = {folder.partition("/")[0] for folder in (*newest.folders, *before.folders)}
+        live = set(map(_write_of, (*newest.folders, *before.folders)))
         unused = [f"data/{name}" for name in self.folder.children("data") if name not in live]
         versions = [f"versions/{name}" for name in self.folder.children("versions")]
         unused += [name for name in versions if name < _version_file(before.number)]
         return [f"{self.folder.path}/{name}" for name in unused]
 
+    def _merge_newest_writes(self) -> None:
+        """Rewrite the newest writes as one, going back for as long as the next holds no more changes than they do.
+
+        Old and large writes are thus left alone, and a row is rewritten only a few times in its life.
+        """
+        folders = self.version().folders
+        writes = sorted(set(map(_write_of, folders)))
+        if len(writes) <= self.max_writes:
+            return
+        ends, first = [0, *(int(write[len("write=") :].partition("-")[0]) for write in writes)], len(writes) - 2
+        while first > 0 and ends[first] - ends[first - 1] <= ends[-1] - ends[first]:
+            first -= 1
+        merged = [folder for folder in folders if _write_of(folder) in writes[first:]]
+        self._change(self._current(merged), None, lambda folders, written: sorted(set(folders) - set(merged)))
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that the folders stand for."""
+        return self._scan(folders).drop("write")
+
     def _change(
         self,
         rows: DataFrame,
         mark: Mark | None,
         keep: Callable[[Sequence[str], Sequence[str]], Sequence[str]],
-        before_publish: Callable[[], None] | None = None,
+        before_publish: Hook | None = None,
     ) -> None:
         current = self.version()
         if mark and current.reached(mark):
@@ -158,7 +178,7 @@ class VersionedTable:
         settings = JOB_SETTINGS
         if self._group_by:
             # Unlike repartition, rebalance spreads one huge group over as many tasks as it needs.
-            settings = {**settings, "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_task_bytes(rows))}
+            settings = {**settings, **write_settings(rows)}
             rows = rows.hint("rebalance", *self._group_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
@@ -181,75 +201,79 @@ class VersionedTable:
             return reader.parquet(*[f"{data}/{folder}" for folder in folders]).select(*schema.names)
 
 
-class ShopTable(VersionedTable):
-    """A table partitioned by shop, so that one shop's rows can be read or replaced alone."""
-
-    max_folders = math.inf
+class PartitionedTable(VersionedTable):
+    """A table whose first partition column is an integer, by which rows can be read or replaced alone."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, split_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, root, schema, partition_by=["shop_id", *split_by])
-
-    def read(self, shop_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given shops, by default of all. No other shop's folders are even listed."""
-        if shop_ids is None:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, by default of all. No other folders are even listed."""
+        if partitions is None:
             return super().read()
-        wanted = set(shop_ids)
-        return self._scan([folder for folder in self.version().folders if _shop_of(folder) in wanted]).drop("write")
+        wanted = set(partitions)
+        return self._current([folder for folder in self.version().folders if _partition_of(folder) in wanted])
+
+    def partitions(self) -> list[int]:
+        return sorted(set(map(_partition_of, self.version().folders)))
 
-    def last_written_shops(self) -> list[int]:
-        """The shops for which the newest change stored rows."""
-        return sorted(map(_shop_of, self.version().written))
+    def last_written_partitions(self) -> list[int]:
+        """The partitions in which the newest change stored rows."""
+        return sorted(map(_partition_of, self.version().written))
 
-    def replace_shops(
+    def replace_partitions(
         self,
         rows: DataFrame,
         mark: Mark | None = None,
-        shop_ids: Collection[int] = (),
-        before_publish: Callable[[], None] | None = None,
+        partitions: Collection[int] = (),
+        before_publish: Hook | None = None,
     ) -> None:
-        """Replace all rows of the shops that occur in ``rows`` or ``shop_ids``, for all of them at once.
+        """Replace all rows of the partitions that occur in ``rows`` or ``partitions``, for all of them at once.
 
         ``before_publish`` is called when the new rows are written but readers still see the old ones.
         """
 
         def keep(folders: Sequence[str], written: Sequence[str]) -> list[str]:
-            replaced = {*shop_ids, *map(_shop_of, written)}
-            return [folder for folder in folders if _shop_of(folder) not in replaced]
+            replaced = {*partitions, *map(_partition_of, written)}
+            return [folder for folder in folders if _partition_of(folder) not in replaced]
 
         self._change(rows, mark, keep, before_publish)
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         super()._write(rows, name)
-        return [f"{name}/{shop}" for shop in self.folder.children(f"data/{name}") if shop.startswith("shop_id=")]
+        prefix = f"{self._partition_by[0]}="
+        return [f"{name}/{child}" for child in self.folder.children(f"data/{name}") if child.startswith(prefix)]
 
 
-class KeyedTable(VersionedTable):
-    """A table in which the newest rows of a key supersede its older ones.
+class ShopTable(PartitionedTable):
+    """A table with a partition per shop."""
 
-    An upsert writes only the changed keys, so it costs what its batch does and not what the table does.
-    """
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        split_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, root, schema, partition_by=["shop_id", *split_by], sort_by=sort_by)
 
-    max_folders = 24
+
+class KeyedTable(VersionedTable):
+    """A sink for upserts: each writes only the changed keys, and readers see the newest rows of each key."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]) -> None:
         super().__init__(spark, root, schema)
         self.key = list(key)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``, by default of all."""
-        folders = self.version().folders
+    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Replace all rows of the keys that occur in ``rows``."""
+        self.append(rows, mark)
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
         rows = self._scan(folders)
-        if keys is not None and folders:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(folders) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
             rows = rows.withColumn("age", age).where("age = 1")
         return rows.select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Replace all rows of the keys that occur in ``rows``."""
-        self.append(rows, mark)
-
 
 def unused_paths(spark: SparkSession, root: str) -> list[str]:
     """The unused paths of all versioned tables in a folder."""
@@ -257,15 +281,22 @@ def unused_paths(spark: SparkSession, root: str) -> list[str]:
     return [path for table in tables if table.exists() for path in table.unused_paths()]
 
 
-def _task_bytes(rows: DataFrame) -> int:
-    """The most that one task should write: about a core's fair share, within sensible file sizes."""
-    fair_share = 2 * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(fair_share, 2**17), 2**27)
+def write_settings(*tables: DataFrame) -> dict[str, str]:
+    """Limits a writing task to about a core's fair share of the largest table, within sensible file sizes.
+
+    The setting holds for the whole session, so tables that are written side by side must be given one.
+    """
+    shares = [2 * input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism for rows in tables]
+    return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max([2**17, *shares]), 2**27))}
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
-def _shop_of(folder: str) -> int:
-    return int(folder.rpartition("shop_id=")[2])
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -2,7 +2,8 @@
 
 Pieces carry no time by which they could expire, and a further link may come at any time, so all of
 them have to be kept. Stream-to-stream joins would keep them on the executors' disks and handle them row
-by row, all links of a receipt in one task. Here they wait in a table, and each batch is an ordinary join.
+by row, all links of a receipt in one task. Here they wait in a table that is sorted by id, and each batch
+reads only the id ranges that it touches.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import lookup_join, union_all, within_id_ranges
+from tillbook.operators.joins import lookup_join, read_once, union_all, within_id_ranges
 from tillbook.operators.receipts import RECEIPT_KEY, ReceiptSource, countable_receipts, live_card_links, signed_amount
 from tillbook.schemas import CODE, COUNT, ID, PRICE, RECEIPT_TABLES, TEXT, WALL_CLOCK, declare, extend
+from tillbook.session import materialize
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark, VersionedTable
 from tillbook.streaming.replay import Replay, in_any_order
@@ -41,7 +43,7 @@ class ReceiptAssembly:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.postings = VersionedTable(spark, f"{root}/postings", RECEIPT_POSTINGS)
-        self._pieces = VersionedTable(spark, f"{root}/pieces", PIECES)
+        self._pieces = VersionedTable(spark, f"{root}/pieces", PIECES, sort_by=["shop_id", "till_id", "receipt_id"])
 
     def start(self, streams: ReceiptSource, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow the four receipt tables, each given as a stream."""
@@ -53,7 +55,9 @@ class ReceiptAssembly:
         self._pieces.append(pieces.withColumn("batch", F.lit(mark.position).cast(COUNT)), mark)
         arrived = self._pieces.last_written()
         [near] = within_id_ranges([self._pieces.read()], arrived, ["shop_id", "till_id"], "receipt_id")
-        self.postings.append(postings_completed_by(near, mark.position), mark)
+        receipts = materialize(arrived.select(*RECEIPT_KEY).distinct(), "touched-receipts")
+        touched = lookup_join(near, receipts, RECEIPT_KEY, spread_by=["card_number"], how="left_semi")
+        self.postings.append(postings_completed_by(read_once(touched, [near], "touched-pieces"), mark.position), mark)
 
 
 def stream_receipt_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,24 @@ from tillbook.operators.registry import active_shops
 from tillbook.operators.tiers import qualifying_cards
 from tillbook.plans.store import ChainStore
 from tillbook.rules import STANDARD_TIER, TierRule
+from tillbook.schemas import MONEY, TEXT, declare
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark, ShopTable
 from tillbook.streaming.replay import Replay, in_order_of
-from tillbook.streaming.runner import start_batches
-from tillbook.streaming.sales import OpenTills, purchases_in, replay_sales
+from tillbook.streaming.runner import PreparedAggregation, QueryPair, start_batches
+from tillbook.streaming.sales import OpenTills, SaleMatcher, replay_sales
+
+CARD_SUMS = declare(card_number=TEXT, amount=MONEY)
 
 
 def local_time() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
+def _card_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("card_number").agg(total("amount").alias("amount"))
+
+
 @dataclass(frozen=True)
 class LedgerIngest:
     """Appends the spend of each batch of one layout's sales to a ledger, exact and under one posting time.
@@ -53,8 +60,11 @@ class LedgerIngest:
 class ChainStream:
     """The whole service as one stream: both layouts feed the ledger, which is compacted, and tiers follow.
 
+    Each card's total is kept in Spark's state store, so only a compaction reads the ledger.
+
     Attributes:
         compact_every: The ledger is compacted after every so many batches.
+        retries: For how many more batches a sale waits for its other rows.
         clock: Gives a batch its posting time.
     """
 
@@ -62,20 +72,27 @@ class ChainStream:
     open_tills: OpenTills
     rule: TierRule = STANDARD_TIER
     compact_every: int = 144
+    retries: int = 6
     clock: Callable[[], datetime] = local_time
 
-    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> QueryPair:
         """Follow a stream of ``closed_sales``."""
-        return start_batches(sales, self.process, checkpoint, every)
+        return PreparedAggregation(CARD_SUMS, self._post, _card_sums, self._promote).start(sales, checkpoint, every)
 
-    def process(self, sales: DataFrame, mark: Mark) -> None:
-        ledger, tiers, now = self.store.ledger, self.store.tiers, self.clock()
-        cards = purchases_in(sales, self.open_tills()).groupBy("shop_id", "card_number")
-        ledger.append(stamp_ledger_rows(cards.agg(total("credited").alias("amount")), now), mark)
-        touched = ledger.read().join(ledger.last_written().select("card_number").distinct(), "card_number", "left_semi")
-        tiers.upsert(qualifying_cards(touched, now, self.rule), mark)
+    @property
+    def matcher(self) -> SaleMatcher:
+        return SaleMatcher(self.store.spark, self.store.root, self.retries)
+
+    def _post(self, sales: DataFrame, mark: Mark) -> DataFrame:
+        """Append a batch to the ledger, and return what it adds to each card."""
+        credits = self.matcher.purchases(sales, self.open_tills(), mark).withColumn("amount", F.col("credited"))
+        self.store.ledger.append(shop_card_totals(stamp_ledger_rows(credits, self.clock())), mark)
         if (mark.position + 1) % self.compact_every == 0:
             self.compact()
+        return _card_sums(credits)
+
+    def _promote(self, totals: DataFrame, mark: Mark) -> None:
+        self.store.tiers.upsert(qualifying_cards(totals, self.clock(), self.rule), mark)
 
     def compact(self) -> None:
         """Replace the ledger, in one step, by one row per shop and card."""

@@ -1,26 +1,26 @@
 """Live views that late rows may correct at any time: hourly turnover, card bursts and shop outages.
 
-A watermark would have to drop rows to free its state. These views keep their state in tables instead,
-and each batch works out again only the keys that it touches.
+A watermark would have to drop rows to free its state, so there is none. Each batch works out again only
+the keys or the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.clock import hour_start
+from tillbook.functions.clock import day_of, hour_start
 from tillbook.functions.money import total
-from tillbook.operators.joins import join_side, union_all
+from tillbook.operators.joins import join_side
 from tillbook.operators.messages import REPORT_ORDER, find_outages, known_attempts, position
 from tillbook.operators.purchases import dated
-from tillbook.operators.timelines import activity_cells, find_bursts
-from tillbook.schemas import COUNT, ID, MONEY, TEXT, WALL_CLOCK, declare
+from tillbook.operators.timelines import BURST_PURCHASES, activity_cells, find_bursts
+from tillbook.schemas import CODE, COUNT, ID, MONEY, TEXT, WALL_CLOCK, declare, extend
 from tillbook.sources.tables import ChainTables
-from tillbook.sources.versioned import KeyedTable, Mark, VersionedTable
+from tillbook.sources.versioned import KeyedTable, Mark, PartitionedTable
 from tillbook.streaming.replay import Replay, in_any_order
-from tillbook.streaming.runner import start_batches
+from tillbook.streaming.runner import PreparedAggregation, QueryPair, start_batches
 from tillbook.streaming.sales import OpenTills, purchases_in, replay_sales
 
 HOURS = declare(shop_id=ID, hour_start=WALL_CLOCK, purchases=COUNT, amount=MONEY)
@@ -37,73 +37,100 @@ OUTAGES = declare(
     recovered_at=WALL_CLOCK,
 )
 
+# The day under which outages are stored until they end.
+_NOT_YET = 2**31 - 1
+
 
 class HourlyTurnover:
-    """Keeps ``hours``: card purchases and their amount per shop and hour of sale."""
+    """Keeps ``hours``: card purchases and their amount per shop and hour of sale, summed in Spark's state store."""
 
     def __init__(self, spark: SparkSession, root: str, open_tills: OpenTills) -> None:
         self.hours = KeyedTable(spark, f"{root}/hours", HOURS, key=["shop_id", "hour_start"])
         self._open_tills = open_tills
 
-    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> QueryPair:
         """Follow a stream of ``closed_sales``."""
-        return start_batches(sales, self.process, checkpoint, every)
+        job = PreparedAggregation(HOURS, self._hours_of, self._add_up, self.hours.upsert)
+        return job.start(sales, checkpoint, every)
+
+    def _hours_of(self, sales: DataFrame, mark: Mark) -> DataFrame:
+        singly = {"hour_start": hour_start(F.col("event_time")), "purchases": F.lit(1)}
+        return self._add_up(dated(purchases_in(sales, self._open_tills())).withColumns(singly))
 
-    def process(self, sales: DataFrame, mark: Mark) -> None:
-        """Add the batch to the stored figures of its hours, and upsert those that had a purchase."""
-        hour = hour_start(F.col("event_time")).alias("hour_start")
-        purchases = dated(purchases_in(sales, self._open_tills()))
-        added = purchases.select("shop_id", hour, "amount", F.lit(1).alias("purchases"), F.lit(True).alias("is_new"))
-        stored = self.hours.read(sales.select("shop_id", hour))
-        figures = [F.sum("purchases").alias("purchases"), total("amount").alias("amount")]
-        hours = union_all([added, stored]).groupBy(*self.hours.key).agg(*figures, F.some("is_new").alias("changed"))
-        self.hours.upsert(hours.where("changed"), mark)
+    def _add_up(self, hours: DataFrame) -> DataFrame:
+        figures = F.sum("purchases").alias("purchases"), total("amount").alias("amount")
+        return hours.groupBy(*self.hours.key).agg(*figures)
 
 
 class BurstAlerts:
     """Keeps ``alerts``: one row per burst of a card's purchases in a shop, in its latest form.
 
-    Runs that are too short for an alert stay in the stored cells, since a late sale may yet join them.
+    Spark's state store holds each card's ``activity_cells`` in each shop, since a late sale may yet join
+    any of them. However busy a card is, a batch adds at most one cell for each half hour.
     """
 
     def __init__(self, spark: SparkSession, root: str, open_tills: OpenTills) -> None:
         self.alerts = KeyedTable(spark, f"{root}/alerts", SPANS, key=["shop_id", "card_number"])
-        self._cells = VersionedTable(spark, f"{root}/cells", SPANS)
         self._open_tills = open_tills
 
-    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(self, sales: DataFrame, checkpoint: str, every: str | None = None) -> QueryPair:
         """Follow a stream of ``closed_sales``."""
-        return start_batches(sales, self.process, checkpoint, every)
+        return PreparedAggregation(SPANS, self._cells_of, self._gather, self._alert).start(sales, checkpoint, every)
+
+    def _cells_of(self, sales: DataFrame, mark: Mark) -> DataFrame:
+        return activity_cells(purchases_in(sales, self._open_tills()))
+
+    def _gather(self, cells: DataFrame) -> DataFrame:
+        cell = F.struct(*cells.drop(*self.alerts.key).columns)
+        return cells.groupBy(*self.alerts.key).agg(F.collect_list(cell).alias("cells"), F.sum("purchases").alias("all"))
+
+    def _alert(self, cards: DataFrame, mark: Mark) -> None:
+        cells = cards.where(F.col("all") >= BURST_PURCHASES).select(*self.alerts.key, F.inline("cells"))
+        self.alerts.upsert(find_bursts(cells), mark)
+
 
-    def process(self, sales: DataFrame, mark: Mark) -> None:
-        self._cells.append(activity_cells(purchases_in(sales, self._open_tills())), mark)
-        touched = self._cells.last_written().select(*self.alerts.key)
-        self.alerts.upsert(find_bursts(self._cells.read().join(touched, self.alerts.key, "left_semi")), mark)
+def _day_number(moment: str) -> Column:
+    return F.coalesce(F.unix_date(day_of(F.col(moment))), F.lit(_NOT_YET))
+
+
+def _days_from(table: PartitionedTable, first_day: int) -> list[int]:
+    return [day for day in table.partitions() if day >= first_day]
 
 
 class OutageTracker:
-    """Keeps ``outages``: one row per run of a shop's failed sync attempts."""
+    """Keeps one row per run of a shop's failed sync attempts.
+
+    A failing shop can send most of all reports, so they are not gathered by shop. Attempts are stored by
+    their day and outages by the day on which they ended, and a batch reads only the days it can affect.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.outages = VersionedTable(spark, f"{root}/outages", OUTAGES)
-        self._attempts = VersionedTable(spark, f"{root}/attempts", ATTEMPTS)
+        self._outages = PartitionedTable(spark, f"{root}/outages", extend(OUTAGES, day=CODE), ["day"])
+        self._attempts = PartitionedTable(spark, f"{root}/attempts", extend(ATTEMPTS, day=CODE), ["day"])
 
     def start(self, reports: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of sync reports, which may come twice or out of order."""
         return start_batches(known_attempts(reports).select(*ATTEMPTS.names), self.process, checkpoint, every)
 
+    def outages(self) -> DataFrame:
+        return self._outages.read().drop("day")
+
     def process(self, attempts: DataFrame, mark: Mark) -> None:
         """Keep the outages that ended before a shop's earliest new report, and work out the rest again."""
-        self._attempts.append(attempts, mark)
+        self._attempts.append(attempts.withColumn("day", _day_number("reported_at")), mark)
+        open_days = _days_from(self._outages, min(self._attempts.last_written_partitions(), default=_NOT_YET))
         began = F.struct(F.col("started_at").alias(REPORT_ORDER[0]), F.col("first_report_id").alias(REPORT_ORDER[1]))
         earliest = join_side(attempts.groupBy("shop_id").agg(F.min(position()).alias("since")), "earliest-reports")
-        known = self.outages.read().join(earliest, "shop_id", "left")
+        known = self._outages.read(open_days).drop("day").join(earliest, "shop_id", "left")
         is_settled = (F.isnull("since") | (F.col("recovered_at") < F.col("since.reported_at"))).eqNullSafe(True)
 
         starts = earliest.union(known.where(~is_settled).select("shop_id", began))
         restart = join_side(starts.groupBy("shop_id").agg(F.min("since").alias("since")), "restart-points")
-        affected = self._attempts.read().join(restart, "shop_id").where(position() >= F.col("since"))
-        self.outages.overwrite(known.where(is_settled).drop("since").unionByName(find_outages(affected)), mark)
+        [first_day] = restart.agg(F.min("since.reported_at").alias("first")).select(_day_number("first")).first()
+        recent = self._attempts.read(_days_from(self._attempts, first_day))
+        affected = recent.join(restart, "shop_id").where(position() >= F.col("since"))
+        outages = known.where(is_settled).drop("since").unionByName(find_outages(affected))
+        self._outages.replace_partitions(outages.withColumn("day", _day_number("recovered_at")), mark, open_days)
 
 
 def stream_hourly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +156,4 @@ def stream_shop_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(ChainTables(spark, data_dir), sync_reports=in_any_order)
     job = OutageTracker(spark, replay.root)
     replay.run(lambda checkpoint: job.start(replay.stream("sync_reports"), checkpoint))
-    return job.outages.read()
+    return job.outages()

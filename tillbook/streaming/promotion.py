@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.clock import seconds_between, wall_clock
 from tillbook.functions.money import total
 from tillbook.operators.joins import union_all
 from tillbook.operators.ledger import card_postings
@@ -16,24 +19,36 @@ from tillbook.schemas import MONEY, TEXT, WALL_CLOCK, declare
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import KeyedTable, Mark
 from tillbook.streaming.replay import Replay, in_order_of
-from tillbook.streaming.runner import start_batches
+from tillbook.streaming.runner import start_updates
 
 RUNNING_TOTALS = declare(card_number=TEXT, total=MONEY, qualified_at=WALL_CLOCK)
 
 
-def advance_totals(totals: DataFrame, postings: DataFrame, rule: TierRule) -> DataFrame:
-    """Each card's total after the postings, and the last of their times at which it was above the threshold.
+def accumulate(postings: DataFrame) -> DataFrame:
+    """A streaming aggregation with each card's total, which has no ``posted_at``, and its sum per posting time.
+
+    The watermark frees the sums once their time has passed. It leaves the totals alone, which have no time.
+    """
+    entries = postings.withColumn("posted_at", F.explode(F.array_distinct(F.array("posted_at", F.lit(None)))))
+    # A watermark needs a zoned time after 1970. Any that rises with the wall clock will do.
+    expiry = F.timestamp_seconds(seconds_between(wall_clock(datetime.min), F.col("posted_at")))
+    expiring = entries.withColumn("expiry", expiry).withWatermark("expiry", "0 seconds")
+    return expiring.groupBy("card_number", "posted_at", "expiry").agg(total("amount").alias("amount")).drop("expiry")
+
+
+def advance_totals(changed: DataFrame, rule: TierRule) -> DataFrame:
+    """Each changed card's total, and the last of the batch's times at which it was above the threshold.
 
-    A card's earlier total goes in as a posting without a time, which sorts before all others.
+    The new total less the batch's sums is the earlier total. That has no time, and so sorts before them.
     """
-    entries = union_all([totals.selectExpr("card_number", "total AS amount"), postings])
+    taken_back = changed.where("posted_at IS NOT NULL").select("card_number", (-F.col("amount")).alias("amount"))
     qualified_at = F.max(F.when(rule.passed_by(F.col("running_total")), F.col("posted_at")))
-    cards = running_totals(entries, "posted_at").groupBy("card_number")
+    cards = running_totals(union_all([changed, taken_back]), "posted_at").groupBy("card_number")
     return cards.agg(total("amount").alias("total"), qualified_at.alias("qualified_at"))
 
 
 class TierPromotion:
-    """Keeps a running total per card, and upserts the cards that pass the threshold into a store's tiers.
+    """Keeps a total per card in Spark's state store, and upserts those that pass the threshold into the tiers.
 
     Totals are tested after every posting time and not just at the end of a batch, so the size of the
     batches doesn't matter. Postings must come in time order, and compacted rows must not be among them.
@@ -45,10 +60,10 @@ class TierPromotion:
         self._rule = rule
 
     def start(self, ledger_rows: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        return start_batches(card_postings(ledger_rows), self.process, checkpoint, every)
+        return start_updates(accumulate(card_postings(ledger_rows)), self.process, checkpoint, every)
 
-    def process(self, postings: DataFrame, mark: Mark) -> None:
-        self.totals.upsert(advance_totals(self.totals.read(postings), postings, self._rule), mark)
+    def process(self, changed: DataFrame, mark: Mark) -> None:
+        self.totals.upsert(advance_totals(changed, self._rule), mark)
         qualified = self.totals.last_written().where("qualified_at IS NOT NULL")
         promoted = {"discount_percent": F.lit(self._rule.percent), "updated_at": F.col("qualified_at")}
         self.tiers.upsert(qualified.withColumns(promoted), mark)

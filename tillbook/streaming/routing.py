@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.joins import join_shops
 from tillbook.operators.purchases import is_late
 from tillbook.operators.registry import active_shops
-from tillbook.schemas import CODE, COUNT, ID, RECEIPT_FOOTERS, TEXT, WALL_CLOCK, declare, extend
+from tillbook.schemas import CODE, COUNT, ID, TEXT, WALL_CLOCK, declare, extend
 from tillbook.session import side_by_side
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark, VersionedTable
 from tillbook.streaming.runner import start_batches
-from tillbook.streaming.sales import replay_sales
+from tillbook.streaming.sales import CLOSED_SALES, replay_sales
 
-ROUTED_SALES = extend(RECEIPT_FOOTERS, cheque_id=ID, source_type=CODE, route=TEXT)
+ROUTED_SALES = extend(CLOSED_SALES, route=TEXT)
 ROUTE_TALLIES = declare(
     source_type=CODE, shop_id=ID, route=TEXT, sale_count=COUNT, first_at=WALL_CLOCK, last_at=WALL_CLOCK
 )

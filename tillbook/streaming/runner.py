@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.schemas import TABLES
+from tillbook.sources.paths import Folder
 from tillbook.sources.versioned import Mark
 
+Process = Callable[[DataFrame, Mark], None]
+
+# How often an aggregation looks for prepared rows: while input is being used up, and in a lasting service.
+_FOLLOW_CLOSELY, _FOLLOW_AT_LEISURE = "100 milliseconds", "2 seconds"
+
 
 def read_stream(spark: SparkSession, table: str, path: str, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder or under a glob, in the table's declared schema.
 
     ``max_bytes`` limits the input of a batch.
     """
+    return _watch(spark, TABLES[table], path, max_bytes)
+
+
+def _watch(spark: SparkSession, schema: StructType, path: str, max_bytes: int | None = None) -> DataFrame:
     # By default a file that is a week older than the newest one would be ignored.
-    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(path).select(*TABLES[table].names)
+    return reader.parquet(path).select(*schema.names)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -29,9 +42,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return paced.option("checkpointLocation", checkpoint).start()
 
 
-def start_batches(
-    stream: DataFrame, process: Callable[[DataFrame, Mark], None], checkpoint: str, every: str | None
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, process: Process, checkpoint: str, every: str | None) -> StreamingQuery:
     """Call ``process`` with each micro-batch and its mark.
 
     After a failure Spark hands the last batch in again under the same number. Tables that already
@@ -41,4 +52,79 @@ def start_batches(
     def process_batch(batch: DataFrame, number: int) -> None:
         process(batch, Mark(f"stream:{checkpoint}", number))
 
-    return start(stream.writeStream.foreachBatch(process_batch), checkpoint, every)
+    return start(stream.writeStream.outputMode("update").foreachBatch(process_batch), checkpoint, every)
+
+
+def start_updates(aggregated: DataFrame, process: Process, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Keep a streaming aggregation in Spark's state store, and ``process`` the rows that each batch changed."""
+
+    def process_changes(changed: DataFrame, mark: Mark) -> None:
+        # Spark saves the state as the rows are computed, so that must happen in full, and only once.
+        changed.persist()
+        try:
+            if changed.count():
+                process(changed, mark)
+        finally:
+            changed.unpersist()
+
+    return start_batches(aggregated, process_changes, checkpoint, every)
+
+
+@dataclass(frozen=True)
+class QueryPair:
+    """A query and the aggregation that follows it in step, to be awaited and stopped like one query."""
+
+    leader: StreamingQuery
+    follower: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        self.leader.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        try:
+            self.leader.awaitTermination()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        self.leader.stop()
+        self.follower.stop()
+
+
+@dataclass(frozen=True)
+class PreparedAggregation:
+    """A streaming aggregation of rows that have to be prepared batch by batch, such as purchases from sales.
+
+    Joining a stream to the till tables would scan them whole for every batch. So one query prepares each
+    batch with batch operators and hands the rows on through a folder, and a second one aggregates them. A
+    batch counts as done only when the second has applied it.
+
+    Attributes:
+        schema: The columns that are handed on.
+        prepare: Turns a batch into such rows.
+        aggregate: Turns the stream of them into an aggregation without a watermark.
+        apply: Is given the aggregated rows that a batch changed.
+    """
+
+    schema: StructType
+    prepare: Callable[[DataFrame, Mark], DataFrame]
+    aggregate: Callable[[DataFrame], DataFrame]
+    apply: Process
+
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None) -> QueryPair:
+        handover = Folder(stream.sparkSession, f"{checkpoint}/prepared")
+        handover.make("ready")
+        aggregated = self.aggregate(_watch(stream.sparkSession, self.schema, f"{handover.path}/ready/*"))
+        pace = _FOLLOW_AT_LEISURE if every else _FOLLOW_CLOSELY
+        follower = start_updates(aggregated, self.apply, f"{checkpoint}/aggregation", pace)
+
+        def hand_on(batch: DataFrame, mark: Mark) -> None:
+            if not handover.exists(ready := f"ready/{mark.position}"):
+                draft = f"drafts/{uuid.uuid4().hex}"
+                self.prepare(batch, mark).to(self.schema).write.parquet(f"{handover.path}/{draft}")
+                handover.move(draft, ready)
+            # The first wait may end with a listing that began before the rows appeared.
+            follower.processAllAvailable()
+            follower.processAllAvailable()
+
+        return QueryPair(start_batches(stream, hand_on, checkpoint, every), follower)

@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.cheques import CHEQUE_TILL
 from tillbook.operators.extracts import Source
 from tillbook.operators.joins import union_all
-from tillbook.operators.purchases import chain_purchases
+from tillbook.operators.purchases import PURCHASES, SALE_KEY, chain_purchases
 from tillbook.rules import CHEQUE, RECEIPT
+from tillbook.schemas import CODE, ID, RECEIPT_FOOTERS, extend
 from tillbook.sources.tables import ChainTables
+from tillbook.sources.versioned import Mark, VersionedTable
 from tillbook.streaming.replay import Replay, in_order_of
 
+CLOSED_SALES = extend(RECEIPT_FOOTERS, cheque_id=ID, source_type=CODE)
+
 
 class Tills(Protocol):
     """The registry and the till tables in which streamed sales are looked up."""
@@ -37,11 +42,38 @@ def purchases_in(batch: DataFrame, tills: Tills) -> DataFrame:
     """The purchases that a batch of closed sales yields."""
 
     def narrowed(source: Source) -> Source:
-        return source.with_sales(batch.where(F.col("source_type") == source.source_type).select(*source.sales.columns))
+        columns = [name for name in source.sales.columns if name in batch.columns]
+        return source.with_sales(batch.where(F.col("source_type") == source.source_type).select(*columns))
 
     return chain_purchases([narrowed(source) for source in tills.sources], tills.shops)
 
 
+class SaleMatcher:
+    """Finds the purchases of each batch, and tries again with sales whose other rows have not come yet.
+
+    A sale without a card looks just the same. So after ``retries`` further batches a sale is given up, and
+    entered in ``unmatched``. A sale that has yielded a purchase is never tried again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, retries: int) -> None:
+        self.unmatched = VersionedTable(spark, f"{root}/unmatched_sales", CLOSED_SALES)
+        self._waiting = VersionedTable(spark, f"{root}/waiting_sales", extend(CLOSED_SALES, retries_left=CODE))
+        self._matched = VersionedTable(spark, f"{root}/batch_purchases", PURCHASES)
+        self._retries = retries
+
+    def purchases(self, batch: DataFrame, tills: Tills, mark: Mark) -> DataFrame:
+        """The purchases of the batch and of the waiting sales. They are the same when the batch is replayed."""
+        tried = self._waiting.read().unionByName(batch.withColumn("retries_left", F.lit(self._retries)))
+        self._matched.overwrite(purchases_in(tried, tills), mark)
+
+        key = {"till_id": F.coalesce("till_id", F.lit(CHEQUE_TILL)), "doc_id": F.coalesce("receipt_id", "cheque_id")}
+        completed = tried.where((F.col("source_type") == CHEQUE) | (F.col("result") == 0)).withColumns(key)
+        missing, left = completed.join(self._matched.read(), SALE_KEY, "left_anti"), F.col("retries_left")
+        self.unmatched.append(missing.where(left == 0), mark)
+        self._waiting.overwrite(missing.where(left > 0).withColumn("retries_left", left - 1), mark)
+        return self._matched.read()
+
+
 def replay_sales(chain: ChainTables) -> tuple[Replay, DataFrame]:
     """A replay of all sales in the order in which they arrived, and the stream of them."""
     arrival = in_order_of("arrived_at")
