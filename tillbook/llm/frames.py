@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import preferring, scratch_folder
 
+_BITMAP_WORDS = 1 << 20
 _STORING = {
     # Split a hot join partition even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -80,6 +81,19 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id", conte
     return named.join(ids, named[key] == ids[key], "left_anti")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All rows whose id is ``wanted`` and few others, found without a shuffle of ``rows``.
+
+    The wanted ids are hashed into a bitmap of fixed size, which is broadcast. Its 64 million bits fill up as
+    the ids approach that number, and then every row passes.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
     """Each row with the totals of its group, as a window would give them, but without one task per group.
 

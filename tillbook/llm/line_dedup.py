@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import digests, from_binaries, offsets_of, ranges, runs, scramble, sorted_sets
-from tillbook.llm.frames import Workspace, one_row_per_id, shuffle_partitions, stored, summed_over_tasks
+from tillbook.llm.frames import Workspace, one_row_per_id, possibly_among, shuffle_partitions, stored, summed_over_tasks
 from tillbook.llm.set_join import Pairs, PostingLists, Sketcher, posting_type
 from tillbook.llm.similarity import Jaccard
 from tillbook.llm.words import Words, text_batches, text_portions
@@ -254,8 +254,9 @@ class _LineJoin:
 
         wanted = candidates.select(_LINE).union(candidates.select(_MATCH))
         numbers = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("numbers"))
+        holders = possibly_among(self.texts, wanted).join(numbers, "doc_id")
         # A generator of one row keeps Catalyst from splitting the text anew for each wanted line.
-        split = self.texts.join(numbers, "doc_id").withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        split = holders.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         contents = self.work.store(split.select("doc_id", F.inline(F.transform("numbers", content))), "contents")
         pairs = candidates.join(contents.toDF(*_MATCH, "match_words"), _MATCH).join(contents, _LINE)
         return self.work.store(pairs.where(similar("words", "match_words")).select(_LINE), "matched")
