@@ -131,7 +131,8 @@ def test_a_missing_central_table_is_named_before_any_write(spark, server):
 def test_a_write_back_that_broke_off_is_finished_and_spares_the_edits_of_others(spark, server, tmp_path, monkeypatch):
     more = "INSERT INTO card_status VALUES " + ", ".join(["('008 ', 4, 2, '2024-01-01 00:00:00')"] * 2)
     database, as_of = server(*CENTRAL_SERVER, more), at("06-01")
-    central, edits = CentralDatabase(spark, database, text_fractions=True), [
+    central = CentralDatabase(spark, database, text_fractions=True)
+    edits = [
         "UPDATE mag_status SET status = 0 WHERE id = 2",
         "UPDATE card_percent SET percent_card = 2 WHERE id_card = '008'",
         "INSERT INTO card_status VALUES ('new', 3, 2, '2024-05-01 00:00:00')",
@@ -243,9 +244,13 @@ def test_a_sync_from_the_shops_own_servers_goes_on_around_those_that_fail(spark,
 @pytest.mark.parametrize("corrections", [CUSTOMARY, LOSSLESS])
 def test_sums_from_the_shops_servers_give_the_same_ledger_as_their_sales(spark, server, corrections):
     links = "INSERT INTO trm_out_receipt_discounts VALUES (1, 20, 'A', 0), (1, 20, 'A ', 0), (1, 20, 'a', 0)"
-    records = ["INSERT INTO DiscountCards VALUES (8, 'X', 3), (9, NULL, 2)", "INSERT INTO ChequeDisc VALUES (20, 8), (20, 9)"]
+    records = [
+        "INSERT INTO DiscountCards VALUES (8, 'X', 3), (9, NULL, 2)",
+        "INSERT INTO ChequeDisc VALUES (20, 8), (20, 9)",
+    ]
     servers = {RECEIPT: server(*RECEIPT_TILLS, links), CHEQUE: server(*CHEQUE_TILLS, *records)}
-    shops = [shop(1, hours=0), shop(2, "01-02", "01-02"), shop(3, "01-02", "01-02", source_type=2), shop(4, source_type=2)]
+    read_to = {"total": "01-02", "last": "01-02"}
+    shops = [shop(1, hours=0), shop(2, **read_to), shop(3, **read_to, source_type=2), shop(4, source_type=2)]
     results = []
     for sums_only in (False, True):
         store = ChainStore.scratch(spark, shops=registry(spark, *shops))

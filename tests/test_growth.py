@@ -50,7 +50,8 @@ def landed_history(spark: SparkSession, root: str, sales: int) -> SimpleNamespac
     since = DEFAULT_AS_OF - timedelta(minutes=WINDOW_SALES - 1)
     shops = registry(spark, *[shop(layout, since, since, source_type=layout) for layout in (RECEIPT, CHEQUE)])
     sold = plus_seconds(wall_clock(DEFAULT_AS_OF), 60 * F.col("id"))
-    values = dict.fromkeys(["receipt_id", "cheque_id", "line_id"], F.col("id")) | {"event_time": sold, "arrived_at": sold}
+    values = dict.fromkeys(["receipt_id", "cheque_id", "line_id"], F.col("id"))
+    values |= {"event_time": sold, "arrived_at": sold}
     tables = {}
     for layout, schemas in {RECEIPT: RECEIPT_TABLES, CHEQUE: CHEQUE_TABLES}.items():
         for name, schema in schemas.items():
@@ -58,8 +59,8 @@ def landed_history(spark: SparkSession, root: str, sales: int) -> SimpleNamespac
             columns = [own.get(column.name, F.lit(0)).cast(column.dataType).alias(column.name) for column in schema]
             tables[name] = spark.range(1 - sales, 1).select(*columns).distinct()
     zone = LandingZone(spark, root)
-    small_pages = {"parquet.page.row.count.limit": str(PAGE_ROWS), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
-    with settings(spark, small_pages):
+    one_file = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+    with settings(spark, {"parquet.page.row.count.limit": str(PAGE_ROWS), **one_file}):
         zone.land(tables, shops)
     return SimpleNamespace(shops=shops, sources=zone.sources)
 
