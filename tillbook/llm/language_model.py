@@ -151,7 +151,8 @@ def _trained(texts: DataFrame, vocabulary: Broadcast, state: np.ndarray, seed: t
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         known, seen = _Vocabulary(*vocabulary.value), 0
-        model = LogBilinear(start.value.copy(), known.unigram)
+        # A plain copy would keep the unpickled type object, for which NumPy's scatter takes a far slower path.
+        model = LogBilinear(start.value.astype(np.float32), known.unigram)
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for batch in text_batches(batches):
             _, symbols, contexts = known.examples(*_tokens(batch["text"]))
