@@ -69,7 +69,7 @@ def train_language_model(
     shares = np.ones(CLASSES)
     for number, tokens, distinct in by_class:
         shares[number] += tokens + distinct
-    frequent = counts.orderBy(F.desc("count"), "token").limit(max(listed, shortlist)).toArrow()
+    frequent = _most_frequent(counts, max(listed, shortlist))
     parts = frequent["token"].to_numpy(), frequent["count"].to_numpy(), shares, shortlist
     vocabulary, unigram = context.broadcast(parts), _Vocabulary(*parts).unigram
 
@@ -123,6 +123,16 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The top tokens. A histogram first rules out those that cannot be, which spares the last task their rows."""
+    levels = counts.groupBy(F.floor(F.log2("count"))).count().collect()
+    least, reached = 0, 0
+    for level, tokens in sorted(levels, reverse=True):
+        if reached < limit:
+            least, reached = level, reached + tokens
+    return counts.where(F.log2("count") >= least).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+
+
 class _Vocabulary:
     """The listed tokens by falling count. Symbols are the classes, and after them the shortlisted tokens."""
 
