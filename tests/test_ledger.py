@@ -55,7 +55,7 @@ def test_a_stored_compaction_folds_all_confirmed_rows_and_moves_both_cursors(spa
 
 @pytest.mark.parametrize("fold", [merge_deltas, compact_ledger])
 def test_folding_keeps_every_total(chain, store, fold):
-    store.ledger.replace_shops(fold(store.ledger.read(), chain.shops))
+    store.ledger.replace_partitions(fold(store.ledger.read(), chain.shops))
     before, after = (shop_card_totals(rows).drop("posted_at") for rows in (chain.ledger, store.ledger.read()))
     assert_same_rows(after, before)
 
