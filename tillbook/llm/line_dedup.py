@@ -2,8 +2,9 @@
 
 Equal sets are collapsed first. The others are ordered by the rarity of their tokens and filtered as
 ``set_join`` describes. One earlier match is enough to remove a line, so a first pass verifies only the
-most promising candidate of each, and a huge group of near copies costs linear time. A second pass tries
-all candidates of the few lines that are still in doubt.
+most promising candidate of each, and a huge group of near copies costs linear time. A second pass brings
+the few lines that are still in doubt together with all their candidates, in groups of bounded size. Pairs
+are never listed.
 """
 
 from __future__ import annotations
@@ -18,19 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import digests, from_binaries, offsets_of, ranges, runs, scramble, sorted_sets
+from tillbook.llm.arrays import changes, digests, from_binaries, ranges, runs, scramble, sorted_sets
 from tillbook.llm.frames import Workspace, one_row_per_id, possibly_among, shuffle_partitions, stored, summed_over_tasks
-from tillbook.llm.set_join import Pairs, PostingLists, Sketcher, posting_type
+from tillbook.llm.set_join import Pairs, PostingLists, Sketcher, list_names, posting_type, verify_groups
 from tillbook.llm.similarity import Jaccard
-from tillbook.llm.words import Words, text_batches, text_portions
+from tillbook.llm.words import Words, text_batches
 
 TOKEN_SLOTS = 1 << 20
 LIST_POSTINGS = 4096
 
 _BUCKET_POSTINGS = 250_000
+_BUCKET_LINES = 10_000
 _LINE = ["doc_id", "line"]
 _MATCH = ["match_doc_id", "match_line"]
 _CANDIDATES = "doc_id long, line int, match_doc_id long, match_line int, distance long, has_more boolean"
+_MEMBERS = "group long, doc_id long, line int, asks boolean"
 _REWRITTEN = "text string, n_lines long, removed_lines array<int>"
 
 
@@ -103,7 +106,9 @@ class _LineJoin:
         loads = self._loads(lines)
 
         nearest = self.work.store(self._nearest_candidates(lines, loads), "nearest")
-        matched = self._verified(nearest.dropna(subset=_MATCH))
+        pairs = nearest.dropna(subset=_MATCH).withColumn("group", F.xxhash64(*_LINE))
+        later = pairs.select("group", *_LINE, F.lit(True).alias("asks"))
+        matched = self._verified(later.union(pairs.select("group", *_MATCH, F.lit(False))))
         in_doubt = self.work.store(nearest.where("has_more").join(matched, _LINE, "left_anti").select(_LINE), "doubts")
         if not in_doubt.isEmpty():
             askers = self.work.store(lines.join(in_doubt, _LINE, "left_semi"), "askers")
@@ -178,14 +183,17 @@ class _LineJoin:
             split = np.flatnonzero(lists.postings["tile"])
             yield _candidate_rows(lists.postings, (split, split, split), np.ones(len(split), bool))
 
-        found = self._search(lines.withColumn("asks", F.lit(True)), loads.sum(), deal, search)
+        found = self._search(lines.withColumn("asks", F.lit(True)), loads.sum(), deal, search, _CANDIDATES)
         candidate = F.when(F.col("match_doc_id").isNotNull(), F.struct("distance", *_MATCH))
         has_more = F.bool_or("has_more") | (F.min(candidate) != F.max(candidate))
         chosen = found.groupBy(_LINE).agg(F.min(candidate).alias("best"), has_more.alias("has_more"))
         return chosen.select(*_LINE, "best.*", "has_more")
 
     def _all_candidates(self, askers: DataFrame, lines: DataFrame, loads: np.ndarray) -> DataFrame:
-        """All earlier lines that may match an asker. Each part of a token's askers meets each part of its lines."""
+        """Groups in which every asker meets all earlier lines that may match it.
+
+        A group is what passes the filters where one part of a token's askers meets one part of its lines.
+        """
         asker_parts, line_parts = self._parts(self._loads(askers)), self._parts(loads)
         parts = lines.sparkSession.sparkContext.broadcast(np.column_stack((asker_parts, line_parts)))
 
@@ -199,11 +207,14 @@ class _LineJoin:
             return postings
 
         def search(lists: PostingLists) -> Iterator[pa.RecordBatch]:
-            for pairs in lists.all_pairs(lists.postings["asks"]):
-                yield _candidate_rows(lists.postings, pairs, np.zeros(len(pairs[0]), bool))
+            paired = np.zeros(len(lists.postings), bool)
+            for later, earlier, _ in lists.all_pairs(lists.postings["asks"]):
+                paired[later] = paired[earlier] = True
+            members = {name: lists.postings[name][paired] for name in (*_LINE, "asks")}
+            yield pa.record_batch({"group": list_names(lists.postings)[paired], **members})
 
         both = askers.withColumn("asks", F.lit(True)).unionByName(lines.withColumn("asks", F.lit(False)))
-        return self._search(both, 2 * loads @ asker_parts, deal, search).select(*_LINE, *_MATCH).distinct()
+        return self._search(both, 2 * loads @ asker_parts, deal, search, _MEMBERS)
 
     def _search(
         self,
@@ -211,6 +222,7 @@ class _LineJoin:
         expected_postings: float,
         deal: Callable[[np.ndarray], np.ndarray],
         search: Callable[[PostingLists], Iterator[pa.RecordBatch]],
+        schema: str,
     ) -> DataFrame:
         """Shuffle the postings, in the tiles that ``deal`` gives them, into buckets, and ``search`` each bucket.
 
@@ -222,8 +234,7 @@ class _LineJoin:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tier, postings in (found for batch in batches for found in sketcher.postings(batch)):
                 postings = deal(postings)
-                names = postings["tile"].astype(np.uint64) << 32 | postings["token"]
-                targets = _slots_of(scramble(names), buckets)
+                targets = _slots_of(list_names(postings), buckets)
                 order = np.argsort(targets)
                 planes = postings.take(order).view(np.uint8).reshape(-1, postings.itemsize).T
                 starts, sizes = runs(targets[order])
@@ -239,27 +250,36 @@ class _LineJoin:
                 yield from search(PostingLists(planes.T.ravel().view(kind), jaccard))
 
         packed = lines.mapInArrow(pack, "bucket long, tier long, postings binary")
-        return packed.groupBy("bucket").applyInArrow(search_bucket, _CANDIDATES)
+        return packed.groupBy("bucket").applyInArrow(search_bucket, schema)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """``(doc_id, line)`` of the lines that a candidate truly matches, judged on both whole sets."""
+    def _verified(self, members: DataFrame) -> DataFrame:
+        """``(doc_id, line)`` of the asking members whose whole set is similar to an earlier one of their group."""
         jaccard = self.jaccard
+        buckets = max(4 * shuffle_partitions(members.sparkSession), math.ceil(members.count() / _BUCKET_LINES))
+
+        def verify(bucket: pa.Table) -> pa.Table:
+            # A line may be in a group twice, and must not match itself. Its asking row comes first.
+            bucket = bucket.sort_by([*[(name, "ascending") for name in ("group", *_LINE)], ("asks", "descending")])
+            bucket = bucket.filter(changes(*[bucket[name].to_numpy() for name in ("group", *_LINE)]))
+            words = Words.of(bucket["words"].combine_chunks())
+            sets = sorted_sets(words.hashes(), words.counts)
+            matched = verify_groups(bucket["group"].to_numpy(), bucket["asks"].to_numpy(), *sets, jaccard)
+            return bucket.select(_LINE).filter(matched)
 
-        @F.arrow_udf("boolean")
-        def similar(lines: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_similar(lines[part], others[part], jaccard) for part in text_portions(lines)])
+        filled = members.join(self._contents(members), _LINE).withColumn("bucket", F.pmod("group", F.lit(buckets)))
+        return self.work.store(filled.groupBy("bucket").applyInArrow(verify, "doc_id long, line int"), "matched")
+
+    def _contents(self, wanted: DataFrame) -> DataFrame:
+        """``(doc_id, line, words)``: the text of each wanted line."""
 
         def content(number: Column) -> Column:
             return F.struct(number.alias("line"), F.col("lines")[number].alias("words"))
 
-        wanted = candidates.select(_LINE).union(candidates.select(_MATCH))
         numbers = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("numbers"))
         holders = possibly_among(self.texts, wanted).join(numbers, "doc_id")
         # A generator of one row keeps Catalyst from splitting the text anew for each wanted line.
         split = holders.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        contents = self.work.store(split.select("doc_id", F.inline(F.transform("numbers", content))), "contents")
-        pairs = candidates.join(contents.toDF(*_MATCH, "match_words"), _MATCH).join(contents, _LINE)
-        return self.work.store(pairs.where(similar("words", "match_words")).select(_LINE), "matched")
+        return self.work.store(split.select("doc_id", F.inline(F.transform("numbers", content))), "contents")
 
 
 def _slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
@@ -279,11 +299,3 @@ def _candidate_rows(postings: np.ndarray, pairs: Pairs, has_more: np.ndarray) ->
     lines = [postings[name][later] for name in _LINE]
     matches = [pa.array(postings[name][earlier], mask=later == earlier) for name in _LINE]
     return pa.record_batch([*lines, *matches, distance, has_more], [*_LINE, *_MATCH, "distance", "has_more"])
-
-
-def _similar(lines: pa.Array, others: pa.Array, jaccard: Jaccard) -> pa.Array:
-    words = Words.of(pa.concat_arrays([lines, others]).take(np.arange(2 * len(lines)).reshape(2, -1).T.ravel()))
-    tokens, sizes = sorted_sets(words.hashes(), words.counts)
-    totals = np.diff(offsets_of(sizes)[::2])
-    _, unions = sorted_sets(tokens, totals)
-    return pa.array(totals - unions >= jaccard.least_overlap(sizes[::2], sizes[1::2]))

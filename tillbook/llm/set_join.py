@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import as_binaries, from_binaries, offsets_of, owners_of, portions, ranges, runs
+from tillbook.llm.arrays import as_binaries, from_binaries, offsets_of, owners_of, portions, ranges, runs, scramble
 from tillbook.llm.similarity import Jaccard
 
 _PAIRS_AT_ONCE = 1 << 17
@@ -42,6 +42,11 @@ def posting_type(tier: int) -> np.dtype:
     )
 
 
+def list_names(postings: np.ndarray) -> np.ndarray:
+    """One well-mixed number for each token and tile."""
+    return scramble(postings["tile"].astype(np.uint64) << 32 | postings["token"]).view(np.int64)
+
+
 class Sketcher:
     """Makes the prefixes and bitmaps of sets, and postings from those.
 
@@ -94,8 +99,8 @@ class PostingLists:
     """
 
     def __init__(self, postings: np.ndarray, jaccard: Jaccard) -> None:
-        names = postings["tile"].astype(np.uint64) << 32 | postings["token"]
-        keys = pa.array(names).dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | postings["size"]
+        lists = pa.array(list_names(postings)).dictionary_encode().indices.to_numpy()
+        keys = lists.astype(np.int64) << 32 | postings["size"]
         order = np.argsort(keys)
         self.postings, self._keys, self._jaccard = postings.take(order), keys[order], jaccard
         self._sizes = self.postings["size"].astype(np.int64)
@@ -169,3 +174,26 @@ class PostingLists:
     def _follows(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         ids, lines = self.postings["doc_id"], self.postings["line"]
         return np.where(ids[one] == ids[other], lines[one] > lines[other], ids[one] > ids[other])
+
+
+def verify_groups(
+    groups: np.ndarray, asking: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, jaccard: Jaccard
+) -> np.ndarray:
+    """Which of the asking sets are similar to one before them in their run of ``groups``.
+
+    A set tries twice as many partners at each step and stops at its first match.
+    """
+    keys = np.sort(owners_of(sizes) << 32 | pa.array(tokens).dictionary_encode().indices.to_numpy())
+    offsets, partners = offsets_of(sizes), ranges(0, runs(groups)[1])
+    matched, tried = np.zeros(len(sizes), bool), 0
+    while len(rows := np.flatnonzero(asking & ~matched & (partners > tried))):
+        counts = np.minimum(partners[rows] - tried, tried + 1)
+        for part in portions(counts * sizes[rows], _PAIRS_AT_ONCE):
+            later = np.repeat(rows[part], counts[part])
+            earlier = ranges(rows[part] - partners[rows[part]] + tried, counts[part])
+            sought = keys[ranges(offsets[later], sizes[later])] + np.repeat((earlier - later) << 32, sizes[later])
+            found = keys.take(np.searchsorted(keys, sought), mode="clip") == sought
+            shared = np.add.reduceat(found, offsets_of(sizes[later])[:-1], dtype=np.int64)
+            matched[later[shared >= jaccard.least_overlap(sizes[later], sizes[earlier])]] = True
+        tried = 2 * tried + 1
+    return matched
