@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ODD_MULTIPLIER, as_lists, digests, offsets_of, owners_of, ranges, scramble, sorted_sets
-from tillbook.llm.frames import Workspace, document_texts, stored, with_totals, without_ids
+from tillbook.llm.frames import Workspace, document_texts, possibly_among, stored, with_totals, without_ids
 from tillbook.llm.similarity import Jaccard
 from tillbook.llm.words import Words, text_batches
 from tillbook.operators.graphs import connected_components
@@ -149,7 +149,8 @@ class _Linker:
         members = self.work.store(shared.drop("size"), "members")
 
         documents = members.groupBy("doc_id", "weight").agg(F.min("hub").alias("hub"))
-        dealt = self.work.store(self._in_blocks(documents, F.col("hub")).join(texts, "doc_id"), "candidates")
+        blocks = self._in_blocks(documents, F.col("hub"))
+        dealt = self.work.store(blocks.join(possibly_among(texts, members), "doc_id"), "candidates")
         # The blocks of a hub form a binary tree. Each is compared with its parent, in a tile that bears its number.
         parts = F.array_distinct(F.array("part", 2 * F.col("part"), 2 * F.col("part") + 1))
         tiles = F.transform(F.filter(parts, lambda part: part < F.col("parts")), lambda part: F.xxhash64("hub", part))
