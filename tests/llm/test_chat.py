@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import shared_tables
@@ -15,6 +16,7 @@ from tillbook.llm.chat import CONTROL_STRINGS, escape, format_conversations, rea
 from tillbook.llm.queries import conversation_digests, read_table
 
 TURNS = "conv_id long, turn long, role string, text string"
+IN_ORDER = ["section", "place"]
 HOSTILE = [*CONTROL_STRINGS, *"<[\\\\/>]\n😀$ ", "s>", "/s>", "INST]", "word"]
 
 
@@ -36,7 +38,7 @@ def test_windows_repeat_the_system_turn_and_masked_history(spark):
     roles = ["system", *["user", "assistant"] * 3]
     texts = ["be kind", "q1", "a1 a1", "q2 q2", "a2 a2", "q3", "a3 " * 8 + "a3"]
     turns = frame(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(zip(roles, texts))])
-    windows = format_conversations(turns, budget=8, history_tokens=4, count_tokens=one_per_word).orderBy("position")
+    windows = format_conversations(turns, budget=8, history_tokens=4, count_tokens=one_per_word).orderBy(IN_ORDER)
     assert [tuple(row) for row in read_back(windows).select("text", "n_tokens", "n_repeated", "targets").collect()] == [
         ("[SYS]be kind[/SYS][INST]q1[/INST]<s>a1 a1</s>[INST]q2 q2[/INST]", 7, 0, ["a1 a1"]),
         ("[SYS]be kind[/SYS]<s>a1 a1</s>[INST]q2 q2[/INST]<s>a2 a2</s>", 8, 3, ["a2 a2"]),
@@ -47,7 +49,7 @@ def test_windows_repeat_the_system_turn_and_masked_history(spark):
 
 def test_the_system_turn_and_history_cross_into_later_sections(spark):
     rows = [(1, 0, "system", "s"), *[(1, turn, "user", str(turn)) for turn in (1, 2, 3, 4, 40)]]
-    windows = format_conversations(frame(spark, TURNS, rows), history_turns=1, section_turns=4).orderBy("position")
+    windows = format_conversations(frame(spark, TURNS, rows), history_turns=1, section_turns=4).orderBy(IN_ORDER)
     assert [re.findall(r"\](\w+)\[", row.text) for row in windows.collect()] == [[*"s123"], [*"s34"], ["s", "40"]]
 
 
@@ -66,7 +68,7 @@ def test_odd_conversations_come_back_whole_with_each_target_once(spark):
     expected, turns, targets = defaultdict(list), defaultdict(list), defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1])):
         expected[conv_id].append((role or "", text or ""))
-    for window in windows.orderBy("position").collect():
+    for window in windows.orderBy(IN_ORDER).collect():
         assert window.n_tokens <= 60 or len(window.turns) == 1
         turns[window.conv_id] += window.turns
         targets[window.conv_id] += window.targets
@@ -74,7 +76,8 @@ def test_odd_conversations_come_back_whole_with_each_target_once(spark):
     assert targets == {conv_id: [text for role, text in own if role == "assistant"] for conv_id, own in turns.items()}
 
 
-def test_the_sample_conversations_have_the_digests_of_their_rows_without_python(spark):
+@pytest.mark.parametrize("spacing", [1, 100], ids=["one section", "several sections"])
+def test_the_sample_conversations_have_the_digests_of_their_rows_without_python(spark, spacing):
     spoken, targets = defaultdict(list), defaultdict(str)
     for row in sorted(sample_rows("conversations", "sf0.01"), key=lambda row: row["turn"]):
         spoken[row["conv_id"]].append(f"{row['role']}\n{row['text']}\n")
@@ -83,7 +86,8 @@ def test_the_sample_conversations_have_the_digests_of_their_rows_without_python(
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    found = conversation_digests(read_table(spark, shared_tables("sf0.01"), "conversations"))
+    conversations = read_table(spark, shared_tables("sf0.01"), "conversations")
+    found = conversation_digests(conversations.withColumn("turn", F.col("turn") * spacing))
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
     assert by_id(found, "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == {
         conv_id: (len(turns), digest("".join(turns)), len(targets[conv_id]), digest(targets[conv_id]))

@@ -45,6 +45,12 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(_TOKEN))
 
 
+def section_of(turn: Column, section_turns: int = SECTION_TURNS) -> Column:
+    """The section that a turn number falls into. Turns without one have the last."""
+    first = turn.cast("decimal(20)") - F.pmod(turn, section_turns)
+    return F.coalesce(F.call_function("div", first, F.lit(section_turns)), F.lit(_LAST_SECTION))
+
+
 def format_conversations(
     conversations: DataFrame,
     budget: int = 2048,
@@ -53,9 +59,9 @@ def format_conversations(
     count_tokens: Callable[[Column], Column] = estimated_tokens,
     section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
-    """The windows of the turns ``(conv_id, turn, role, text)``. Within a conversation they sort by ``position``.
+    """The windows of the turns ``(conv_id, turn, role, text)``. They sort by ``section`` and ``place``.
 
-    A window has ``conv_id``, ``position``, ``text``, ``n_tokens``, ``n_repeated`` (the turns at its start
+    A window also has ``conv_id``, ``text``, ``n_tokens``, ``n_repeated`` (the turns at its start
     that an earlier window brought) and ``loss_spans`` (``start`` from 0 and ``length``, in code points, of
     each new assistant text). It takes new turns for as long as their prefix sums stay within ``budget``,
     and repeats at most ``history_turns`` turns of together ``history_tokens``. No turn is ever cut, so one
@@ -79,7 +85,7 @@ def format_conversations(
     turn = F.struct("place", "role", "rendered", "tokens", "tokens_before", "chars_before", "context", "context_tokens")
     sections = placed.groupBy("conv_id", "section", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     spans = sections.select("conv_id", "section", F.explode(_spans(F.col("turns"), budget)).alias("span"))
-    return spans.select("conv_id", *_window(F.col("section"), F.col("span")))
+    return spans.select("conv_id", "section", *_window(F.col("span")))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -114,16 +120,14 @@ def _rendered(role: Column, text: Column) -> Column:
 def _in_sections(conversations: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
     """Each turn in its own section, and copies of those that a later section may have to repeat."""
     number = F.col("turn").cast("long")
-    within = F.pmod(number, F.lit(section_turns))
-    section = F.call_function("div", number.cast("decimal(20)") - within, F.lit(section_turns))
     turns = conversations.select(
         "conv_id",
-        F.coalesce(section, F.lit(_LAST_SECTION)).alias("section"),
+        section_of(number, section_turns).alias("section"),
         number.alias("turn"),
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     )
     is_system = F.col("role") == SYSTEM
-    ends = turns.where((within >= section_turns - history_turns) & ~is_system)
+    ends = turns.where((F.pmod(number, section_turns) >= section_turns - history_turns) & ~is_system)
     history = ends.withColumn("section", F.col("section") + 1)
 
     last_system = F.max(F.when(is_system, F.struct("turn", "role", "text")))
@@ -179,7 +183,7 @@ def _spans(turns: Column, budget: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array(F.lit(0)), step, cut)
 
 
-def _window(section: Column, span: Column) -> list[Column]:
+def _window(span: Column) -> list[Column]:
     first = span[0]
     repeated = F.array_join(first["context"], "")
     opening, closing = MARKERS[ASSISTANT]
@@ -190,7 +194,7 @@ def _window(section: Column, span: Column) -> list[Column]:
         return F.struct(start.alias("start"), length.cast("long").alias("length"))
 
     return [
-        F.struct(section.alias("section"), first["place"].alias("place")).alias("position"),
+        first["place"].alias("place"),
         F.concat(repeated, F.array_join(span["rendered"], "")).alias("text"),
         _tokens_of_span(first, F.element_at(span, -1)).alias("n_tokens"),
         F.size(first["context"]).alias("n_repeated"),

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.chat import format_conversations, read_back
+from tillbook.llm.chat import format_conversations, read_back, section_of
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.language_id import identify_languages, learn_profiles
 from tillbook.llm.language_model import score_documents, train_language_model
@@ -115,26 +115,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format the conversations, and report on each from its windows alone: what they say and what they train."""
+    """Format the conversations, and report on each from its windows alone: what they say and what they train.
+
+    A conversation of one section is digested where it was formatted. Only longer ones move their text again.
+    """
     spoken = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.struct("position", F.array_join(spoken, "").alias("turns"), F.array_join("targets", "").alias("loss"))
-    windows = read_back(format_conversations(conversations))
-    gathered = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(texts)).alias("windows"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    turns, loss = (F.array_join(F.col("windows")[name], "") for name in ("turns", "loss"))
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(turns, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        _count("windows").alias("n_windows"),
+    texts = {"turns": F.array_join(spoken, ""), "loss": F.array_join("targets", "")}
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("text"), "n_windows": F.lit(1)}
+    windows = read_back(format_conversations(conversations)).withColumns(texts | counts)
+
+    sums = [F.sum(name).alias(name) for name in counts]
+    joined = {name: F.array_join(F.col("parts")[name], "") for name in texts}
+    digests = F.struct(
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
     )
 
+    def in_order(part: Column) -> Column:
+        return F.sort_array(F.collect_list(part)).alias("parts")
+
+    section = section_of(F.col("turn").cast("long"))
+    extents = conversations.groupBy("conv_id").agg(F.min(section).alias("section"), F.max(section).alias("last"))
+    sections = windows.groupBy("conv_id", "section").agg(in_order(F.struct("place", *texts)), *sums).withColumns(joined)
+    is_whole = F.col("section").eqNullSafe(F.col("last"))
+    early, moved = F.max(F.when(is_whole, digests)).alias("early"), F.when(~is_whole, F.struct("section", *texts))
+    marked = sections.join(extents, ["conv_id", "section"], "left")
+    gathered = marked.groupBy("conv_id").agg(early, in_order(moved), *sums)
+    digested = gathered.withColumns(joined).withColumn("digests", F.coalesce("early", digests))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
