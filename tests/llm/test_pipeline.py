@@ -35,7 +35,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [{20, 21, 22}, {None, 23}, {25}, {26}]):
         docs, left = stored(stage(spark, docs, str(tmp_path)), name), left - dropped
         assert docs.dtypes == first.dtypes
-        assert {(row.doc_id, row.kept, row.score) for row in docs.collect()} == {(n, "own kept", "own score") for n in left}
+        passed = {(row.doc_id, row.kept, row.score) for row in docs.collect()}
+        assert passed == {(doc_id, "own kept", "own score") for doc_id in left}
 
     texts |= {24: texts[24].split("\n")[1], 28: rows[-1][1]}
     assert by_id(docs, "text", "n_chars") == {doc_id: (texts[doc_id], len(texts[doc_id])) for doc_id in left}

@@ -56,7 +56,8 @@ def test_odd_rules_and_rows_have_their_stated_results(spark):
 
 
 def test_the_sample_pages_match_brute_force(spark):
-    expected = {row["page_id"]: brute_force.url_verdict(row["url"], URL_RULES) for row in sample_rows("pages", "sf0.01")}
+    pages = sample_rows("pages", "sf0.01")
+    expected = {row["page_id"]: brute_force.url_verdict(row["url"], URL_RULES) for row in pages}
     assert by_id(url_verdicts(spark, shared_tables("sf0.01")), *COLUMNS) == expected
 
 
