@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ODD_MULTIPLIER, from_binaries, merged_spans, offsets_of, ranges, runs, scramble
 from tillbook.llm.difference_cover import SuffixSorter
-from tillbook.llm.frames import Workspace, document_texts, shuffle_partitions, stored, with_totals
+from tillbook.llm.frames import Workspace, document_texts, possibly_among, shuffle_partitions, stored, with_totals
 from tillbook.llm.words import overlapping
 
 SHARD_BYTES = 1 << 20
@@ -75,9 +75,10 @@ def _recurring_segments(texts: DataFrame, window: int, work: Workspace) -> DataF
 
     places = work.store(texts.mapInArrow(scan, "doc_id long, start long, size long, lead long, core long"), "places")
     recurring = with_totals(places, ["core"], count=F.count("*")).where("count > 1")
-    wanted = recurring.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "lead", "core")).alias("wanted"))
+    own = F.collect_list(F.struct("start", "size", "lead", "core")).alias("wanted")
+    wanted = work.store(recurring.groupBy("doc_id").agg(own), "wanted")
     text = F.col("text").substr(F.col("start") + 1, F.col("size")).alias("text")
-    located = texts.join(wanted, "doc_id").select("doc_id", "text", F.inline("wanted"))
+    located = possibly_among(texts, wanted).join(wanted, "doc_id").select("doc_id", "text", F.inline("wanted"))
     return work.store(located.select("doc_id", "start", "lead", "core", text), "segments")
 
 
@@ -124,18 +125,18 @@ def _repeats(segments: DataFrame, window: int, hot_segments: int, work: Workspac
         variants = work.store(copies, "variants")
         copied.append(_whole_copies(segments, variants.where("copies > 1")))
 
-        is_hot = F.count("*") > hot_segments if stride else F.lit(False)
-        totals = [F.count("*").alias("count"), F.sum(F.length("text")).alias("bytes"), is_hot.alias("hot")]
-        cores = work.store(variants.groupBy("core").agg(*totals).where("count > 1"), "cores")
-        bytes_by_heat = dict(cores.groupBy("hot").sum("bytes").collect())
-        groups.append(variants.join(cores.where("NOT hot"), "core", "left_semi"))
+        is_hot = F.col("count") > hot_segments if stride else F.lit(False)
+        rivals = with_totals(variants.drop("copies"), ["core"], count=F.count("*")).where("count > 1")
+        rivals = work.store(rivals.withColumns({"hot": is_hot, "bytes": F.length("text")}), "rivals")
+        bytes_by_heat = dict(rivals.groupBy("hot").sum("bytes").collect())
+        groups.append(rivals.where("NOT hot"))
         group_bytes += bytes_by_heat.get(False, 0)
         if True not in bytes_by_heat:
             break
-        segments = _narrowed(work.store(variants.join(cores.where("hot"), "core", "left_semi"), "hot"), window, stride)
+        segments = _narrowed(rivals.where("hot"), window, stride)
 
     shards = max(4 * shuffle_partitions(segments.sparkSession), math.ceil(group_bytes / SHARD_BYTES))
-    matched = _sorted_in_shards(reduce(DataFrame.union, groups), window, shards)
+    matched = work.store(_sorted_in_shards(reduce(DataFrame.union, groups), window, shards), "matched")
     return reduce(DataFrame.union, [matched, *copied]).where("doc_id IS NOT NULL")
 
 
