@@ -41,10 +41,11 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     rng = random.Random(6)
     clean = prose(rng, 60)
     junk = {
-        None: clean,
+        None: f"home\n{clean}\nhome\nhome",
         "too_short": prose(rng, 19),
         "repetitive": f"{clean} {clean}",
-        "repeated_lines": f"home\n{clean}\nhome\nhome",
+        "repeated_lines": clean.replace(" ", "\nread more\n", 20),
+        "stuttering": " ".join(f"{word} {word} {word}" for word in clean.split()),
         "many_symbols": clean.replace(" ", "$ "),
         "odd_word_length": " ".join(word * 9 for word in clean.split()),
         "few_letters": " ".join([clean, *map(str, range(100, 140))]),
@@ -52,7 +53,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     }
     docs = documents(spark, dict(enumerate(junk.values())))
     assert by_id(judge_quality(docs), "rejected_by") == {doc_id: (name,) for doc_id, name in enumerate(junk)}
-    assert keep_quality(docs).collect() == [(0, clean)]
+    assert keep_quality(docs).collect() == [(0, junk[None])]
 
 
 def test_the_cascade_leads_with_the_most_rejections_per_cost(spark):

@@ -33,6 +33,14 @@ def _repeats(values: Column) -> Column:
     return _let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _repeated_chars(lines: Column) -> Column:
+    return _let(lines, lambda bound: _chars(bound) - _chars(F.array_distinct(bound)))
+
+
+def _chars(texts: Column) -> Column:
+    return F.length(F.concat_ws("", texts))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
@@ -67,12 +75,13 @@ def _repeat_words(words: Column) -> Column:
 # What rules can ask about a text, as functions of the text and of its words.
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
-    "word_chars": lambda text, words: F.length(F.concat_ws("", words)),
+    "word_chars": lambda text, words: _chars(words),
     "n_symbols": lambda text, words: F.regexp_count(text, F.lit(SYMBOL)),
     "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
     "n_lettered_words": lambda text, words: F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*")),
-    "n_lines": lambda text, words: F.size(_worded_lines(text)),
     "n_dup_lines": lambda text, words: _repeats(_worded_lines(text)),
+    "dup_line_chars": lambda text, words: _repeated_chars(_worded_lines(text)),
+    "n_echoes": lambda text, words: F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
     "n_repeat_words": lambda text, words: _repeat_words(words),
 }
 
@@ -90,7 +99,8 @@ REPETITIVE = Rule("repetitive", lambda of: 100 * of("n_repeat_words") > 30 * of(
 RULES = (
     TOO_SHORT,
     REPETITIVE,
-    Rule("repeated_lines", lambda of: 100 * of("n_dup_lines") > 30 * of("n_lines")),
+    Rule("repeated_lines", lambda of: 100 * of("dup_line_chars") > 20 * of("word_chars")),
+    Rule("stuttering", lambda of: 100 * of("n_echoes") > 30 * of("n_words")),
     Rule("many_symbols", lambda of: 10 * of("n_symbols") > of("n_words")),
     Rule("odd_word_length", lambda of: ~of("word_chars").between(2 * of("n_words"), 15 * of("n_words"))),
     Rule("few_letters", lambda of: 100 * of("n_lettered_words") < 70 * of("n_words")),

@@ -185,7 +185,9 @@ def _sorted_in_shards(segments: DataFrame, window: int, shards: int) -> DataFram
         return pa.table({"doc_id": shard["doc_id"].take(owners), "start": starts, "end": ends})
 
     dealt = segments.select(F.pmod("core", F.lit(shards)).alias("shard"), "doc_id", "start", "text")
-    return dealt.groupBy("shard").applyInArrow(sort_shard, _SPANS)
+    # Sorting costs far more than the compressed bytes suggest, so Spark must not merge these partitions.
+    spread = dealt.repartition(shuffle_partitions(segments.sparkSession), "shard")
+    return spread.groupBy("shard").applyInArrow(sort_shard, _SPANS)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

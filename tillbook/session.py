@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load still opens a file for every shop, which one task alone does slowly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # The JVM compiles no longer method, and the id bounds of many tills would make one. Spark then splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _STARTUP_SETTINGS = {
