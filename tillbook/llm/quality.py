@@ -156,7 +156,9 @@ def judge_quality(
     whether repeated or with nulls elsewhere. Other columns pass through unless they bear a new name.
     """
     rows, reason = _cascade(docs.drop(*report, "rejected_by", "kept"), rules, report, sample_rows)
-    return rows.select("row.*", *report, reason.alias("rejected_by")).withColumn("kept", F.isnull("rejected_by"))
+    # The rules are applied before the row is unpacked, so that none of its columns can shadow theirs.
+    judged = rows.withColumn("rejected_by", reason)
+    return judged.select("row.*", *report, "rejected_by", F.isnull("rejected_by").alias("kept"))
 
 
 def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
