@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -10,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import preferring, scratch_folder
+from tillbook.sources.paths import Folder
 
 _BITMAP_WORDS = 1 << 20
+_FINISHED = "finished"
 _STORING = {
     # Split a hot join partition even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,6 +35,19 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier call stored under ``path``, or else those of ``compute``, stored there now.
+
+    Each attempt writes to a new subfolder, and a small file names the one that finished.
+    """
+    folder = Folder(spark, path)
+    if not folder.exists(_FINISHED):
+        attempt = uuid.uuid4().hex
+        _written(compute(), f"{folder.path}/{attempt}")
+        folder.create_text(_FINISHED, attempt)
+    return spark.read.parquet(f"{folder.path}/{folder.read_text(_FINISHED)}")
+
+
 class Workspace:
     """A new folder for the tables that an operator needs only while it runs. It is removed on leaving."""
 
