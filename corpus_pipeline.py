@@ -8,16 +8,21 @@ without ``doc_id`` is left out, and of rows with one ``doc_id`` that with the gr
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import decontaminate
-from tillbook.llm.frames import stored
+from tillbook.llm.frames import stored_once
 from tillbook.llm.language_id import keep_identified, learn_profiles
 from tillbook.llm.line_dedup import drop_repeated_lines
 from tillbook.llm.near_duplicates import drop_near_duplicates
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.packing import assemble_sequences, pack_documents
 from tillbook.llm.queries import read_table, tokenizer_file
+from tillbook.session import build_session, scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the ``documents`` table through all stages. Each result is written as Parquet and read again.
+
+    The results lie in ``work_dir``, by default a new shared folder. A run that is started again with the same
+    one goes on after the last stage that finished, so new input needs a new folder.
+    """
+    docs, work_dir = read_table(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{work_dir.rstrip('/')}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, one Parquet row each")
+    parser.add_argument("--work", help="folder for the result of each stage; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("tillbook-corpus")
+    assemble_sequences(run(spark, options.input, options.work)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
