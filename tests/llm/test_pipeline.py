@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpora import by_id, frame, prose, with_clashing_columns
 from tillbook.llm.frames import stored
+from tillbook.llm.queries import tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -49,3 +56,28 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_that_broke_off_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    frame(spark, DOCUMENTS, [(1, "one two", "en", "web", 7)]).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def lengthen(spark, docs, sf_dir):
+        started.append("lengthen")
+        return docs.withColumn("text", F.concat("text", F.lit(" three")))
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("fail_once")
+        return docs if started.count("fail_once") > 1 else docs.where(F.assert_true(F.col("doc_id") < 0).isNull())
+
+    stages = [("lengthen", lengthen), ("fail_once", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = ["--input", str(tmp_path), "--output", f"{tmp_path}/sequences", "--work", f"{tmp_path}/work"]
+    with pytest.raises(PySparkException):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    assert started == ["lengthen", "fail_once", "fail_once"]
+    [sequence] = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    ids = Tokenizer.from_file(tokenizer_file()).encode("one two three", add_special_tokens=False).ids
+    assert (sequence.doc_ids, np.frombuffer(sequence.token_ids, "<u4").tolist()) == ([1], [*ids, 1])

@@ -56,6 +56,11 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert keep_quality(docs).collect() == [(0, junk[None])]
 
 
+def test_a_column_named_like_the_words_does_not_sway_the_rules(spark):
+    docs = documents(spark, {1: prose(random.Random(6), 60)}).withColumn("words", F.array_repeat(F.lit("a"), 60))
+    assert by_id(judge_quality(docs), "words", "kept") == {1: (["a"] * 60, True)}
+
+
 def test_the_cascade_leads_with_the_most_rejections_per_cost(spark):
     rng = random.Random(7)
     docs = documents(spark, {doc_id: f"{prose(rng, 2000)} " * (1 + doc_id % 2) for doc_id in range(60)})
