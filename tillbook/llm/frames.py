@@ -20,6 +20,8 @@ _STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stored table is never computed again, so the shuffle files behind it can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on a few megabytes at a time. A larger batch only waits, in the JVM and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
