@@ -66,15 +66,14 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _rewritten(docs: DataFrame, jaccard: Jaccard, token_slots: int, list_postings: int) -> DataFrame:
     """``(doc_id, row, rewritten)``: each input row beside what is left of its text."""
-    rows = one_row_per_id(docs).select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct("*").alias("row")
-    )
+    rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    text = F.col("row.text").cast("string")
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        join = _LineJoin(rows.select("doc_id", "text"), work, jaccard, token_slots, list_postings)
+        join = _LineJoin(rows.select("doc_id", text.alias("text")), work, jaccard, token_slots, list_postings)
         kept = stored(join.surviving_lines().groupBy("doc_id").agg(F.collect_list("line").alias("kept")), "kept-lines")
     # The mark keeps Catalyst from rewriting each text a second time for a filter on the result.
     rewrite = F.arrow_udf(_keep_lines, _REWRITTEN).asNondeterministic()
-    return rows.join(kept, "doc_id", "left").select("doc_id", "row", rewrite("text", "kept").alias("rewritten"))
+    return rows.join(kept, "doc_id", "left").select("doc_id", "row", rewrite(text, "kept").alias("rewritten"))
 
 
 def _keep_lines(texts: pa.Array, kept_lines: pa.Array) -> pa.Array:
