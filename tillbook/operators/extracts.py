@@ -14,7 +14,7 @@ from tillbook.functions.money import total, whole_units
 from tillbook.operators.cheques import ChequeSource
 from tillbook.operators.joins import join_shops, union_all
 from tillbook.operators.receipts import ReceiptSource
-from tillbook.operators.registry import attach_cursors, earliest_cursor
+from tillbook.operators.registry import attach_cursors, earliest_cursor, route_by_source
 from tillbook.rules import CHEQUE, CUSTOMARY, FULL, INCREMENT, Corrections
 
 Source = ReceiptSource | ChequeSource
@@ -65,19 +65,23 @@ def _read_windows(source: Source, windows: DataFrame, as_of: datetime, half_open
     """The source cut down to the planned windows.
 
     Windows with a start cost only their own sales. Those without one need their shops' whole history, and
-    are read by scans of their own, if there are any.
+    are read by scans of their own, if there are any. A table that no start narrows is scanned once for both.
     """
     open_ended, started = windows.where(_has_no_start()), windows.where(~_has_no_start())
-    recent = source.of_shops(started).with_sales(since_cursor(source.sales, started, as_of, half_open))
+    routed = source.of_shops(started)
+    recent = routed.with_sales(since_cursor(source.sales, started, as_of, half_open))
     if open_ended.isEmpty():
         return recent
-    whole = source.of_shops(open_ended)
 
-    def history(name: str) -> DataFrame:
-        rows = getattr(whole, name)
-        return sales_in_windows(source.sales, open_ended, as_of, half_open) if rows is whole.sales else rows
+    def with_history(name: str) -> DataFrame:
+        rows, narrowed = getattr(source, name), getattr(recent, name)
+        if rows is source.sales:
+            return narrowed.unionByName(sales_in_windows(rows, open_ended, as_of, half_open))
+        if narrowed is getattr(routed, name):
+            return route_by_source(rows, windows, source.source_type)
+        return narrowed.unionByName(route_by_source(rows, open_ended, source.source_type))
 
-    return replace(source, **{name: getattr(recent, name).unionByName(history(name)) for name in source.tables})
+    return replace(source, **{name: with_history(name) for name in source.tables})
 
 
 def window_spend(
