@@ -60,6 +60,12 @@ def test_folding_keeps_every_total(chain, store, fold):
     assert_same_rows(after, before)
 
 
+def test_a_shop_without_a_cursor_keeps_all_rows_while_another_is_compacted(spark, ledger):
+    shops = registry(spark, shop(42, "01-01"), shop(12, "01-01", "01-03"))
+    expected = [*BASE, *DELTAS, UNTOUCHED[0], ("A", 14, 12, "01-03 00:00:02")]
+    assert_same_rows(compact_ledger(ledger, shops), typed(LEDGER, expected))
+
+
 def test_promotion_is_strict_chain_wide_and_final(spark):
     spend = [("P", 9_999_999, 1), ("Q", 6e6, 1), ("Q", 4e6, 2), ("R", 9_999_999.01, 1), ("S", 12e6, 1), ("S", -3e6, 1)]
     spend += [("U", 1e7, 1), ("V", None, 1), (None, 2e7, 1)]

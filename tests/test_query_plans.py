@@ -67,6 +67,8 @@ def test_compaction_reads_only_the_folders_of_its_shops(chain, store, as_if_huge
     plan = plan_of(compact_ledger(store.ledger.read(), active_shops(chain.shops)))
     assert len(re.findall(r"PartitionFilters: .*dynamicpruningexpression\(shop_id", plan)) == 2
     assert "GreaterThan(posted_at," in plan
+    with_cursors = active_shops(chain.shops).where("last_sync IS NOT NULL")
+    assert "GreaterThan(posted_at,2024-11-03T01:30)" in plan_of(compact_ledger(store.ledger.read(), with_cursors))
 
 
 def test_selective_audits_push_a_time_bound_to_the_scan(chain, as_if_huge):

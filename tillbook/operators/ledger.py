@@ -6,10 +6,12 @@ of a shop's rows by one row per card, and never changes the total of any shop an
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import plus_seconds
+from tillbook.functions.clock import plus_seconds, wall_clock
 from tillbook.functions.money import total
 from tillbook.operators.registry import attach_cursors, earliest_cursor
 from tillbook.rules import COMPACTION_SHIFT, MERGE_SHIFT
@@ -78,6 +80,11 @@ def merge_deltas(ledger: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def compact_ledger(ledger: DataFrame, shops: DataFrame, shift: int = COMPACTION_SHIFT) -> DataFrame:
-    """The rows to replace those of ``shops`` with: confirmed ones folded, and later or undated ones as they are."""
-    unfolded = ledger.where(F.isnull("posted_at") | (F.col("posted_at") > earliest_cursor(shops)))
+    """The rows to replace those of ``shops`` with: confirmed ones folded, and later or undated ones as they are.
+
+    A shop without a cursor has confirmed nothing, so all its rows stay.
+    """
+    posted_at, never = F.col("posted_at"), wall_clock(datetime.min)
+    confirmed_by_all = earliest_cursor(shops.select(F.coalesce("last_sync", never).alias("last_sync")))
+    unfolded = ledger.where((posted_at > confirmed_by_all) | posted_at.isNull() | (posted_at <= never))
     return _fold(ledger, shops, shift).unionByName(drop_ledger_rows(unfolded, shops, is_confirmed()))
