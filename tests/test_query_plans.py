@@ -11,6 +11,7 @@ import pytest
 from tests.made_up import at
 from tillbook.audits.cards import shop_hops
 from tillbook.audits.sync import edge_sales, window_ends
+from tillbook.operators import joins
 from tillbook.operators.extracts import since_cursor
 from tillbook.operators.ledger import compact_ledger
 from tillbook.operators.purchases import late_rows
@@ -56,6 +57,23 @@ def test_a_window_and_named_shops_reach_the_scan(chain, as_if_huge):
         assert condition in pushed
 
 
+def test_id_bounds_stay_at_their_own_scans_and_are_not_copied_across_joins(chain, as_if_huge):
+    plan = plan_of(chain.receipts.with_sales(chain.receipts.footers).spend())
+    steps = [line.partition(":")[0].strip() for line in plan.splitlines() if re.search(r"receipt_id [<>]= -?\d", line)]
+    assert steps == ["Condition"] * 3
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(receipt_id,", plan)) == 3
+
+
+@pytest.mark.parametrize("bytes_per_box", [1, joins.BYTES_PER_BOX], ids=["a box each", "merged boxes"])
+def test_many_tills_are_narrowed_to_exactly_their_id_ranges(spark, as_if_huge, monkeypatch, bytes_per_box):
+    monkeypatch.setattr(joins, "BYTES_PER_BOX", bytes_per_box)
+    sales = spark.range(70 * 100).selectExpr("id % 70 div 7 AS shop_id", "id % 7 AS till_id", "id div 70 AS receipt_id")
+    ends = sales.where("receipt_id - 9 * shop_id - till_id IN (0, 4)")
+    [narrowed] = joins.within_id_ranges([sales], ends, ["shop_id", "till_id"], "receipt_id")
+    between_ends = sales.where("receipt_id - 9 * shop_id - till_id BETWEEN 0 AND 4")
+    assert sorted(narrowed.collect()) == sorted(between_ends.collect())
+
+
 def test_landed_folders_of_other_shops_and_the_quarantine_are_skipped(spark, chain, as_if_huge, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     zone.land({"receipt_footers": chain.receipts.footers}, chain.shops)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import materialize
-from tillbook.sizes import estimated_bytes, is_small
+from tillbook.sizes import estimated_bytes, input_bytes, is_small
 
 BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_ROWS = 200_000
@@ -24,8 +24,10 @@ HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 512
 
-# The most id ranges that a scan is given as literals.
-SCAN_BOXES = 512
+# Each id range that a scan is given as literals takes milliseconds to plan, so a table gets one for every
+# so many bytes that it might then skip, within these limits.
+BYTES_PER_BOX = 8 * 1024 * 1024
+FEW_BOXES, SCAN_BOXES = 16, 512
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -109,27 +111,35 @@ def within_id_ranges(
     if ranges is None:
         return list(tables)
     boxes = [[*zip(ids, ids), (low, high)] for *ids, low, high in sorted(ranges.collect())]
-    bounded = [table.where(_inside_any(boxes, [*owner, id_column], SCAN_BOXES)) for table in tables]
-    if len(boxes) <= SCAN_BOXES:
-        return bounded
     inside = [F.col(name) == F.col(f"_{name}") for name in owner]
     inside.append(F.col(id_column).between(F.col("_low"), F.col("_high")))
-    return [table.join(ranges, inside, "left_semi") for table in bounded]
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        at_most = min(max(input_bytes(table) // BYTES_PER_BOX, FEW_BOXES), SCAN_BOXES)
+        scanned = table.where(_inside_any(boxes, [*owner, id_column], at_most))
+        # As a computed column the id no longer carries the bounds. Catalyst would otherwise infer a copy of
+        # them for every mix of the joined tables' keys, which takes minutes for a few hundred tills.
+        bounded = scanned.withColumn(id_column, F.col(id_column).bitwiseOR(0))
+        return bounded if len(boxes) <= at_most else bounded.join(ranges, inside, "left_semi")
+
+    return [narrowed(table) for table in tables]
 
 
 def _inside_any(boxes: Sequence[Sequence[tuple[int, int]]], columns: Sequence[str], at_most: int) -> str:
     """SQL that holds in each of the sorted boxes, which have a range per column.
 
-    Neighbours are merged into their hull until ``at_most`` are left.
+    Neighbours are merged into their hull until ``at_most`` are left. Longer runs of boxes stand behind the
+    range of their first column, so that a row finds its own by bisection.
     """
-    if len(boxes) > 1 and at_most > 1:
-        halves = boxes[: len(boxes) // 2], boxes[len(boxes) // 2 :]
-        return "({} OR {})".format(*[_inside_any(half, columns, at_most // 2) for half in halves])
-    conditions = []
+    hull = []
     for name, sides in zip(columns, zip(*boxes)):
         low, high = min(low for low, _ in sides), max(high for _, high in sides)
-        conditions.append(f"{name} = {low}L" if low == high else f"{name} >= {low}L AND {name} <= {high}L")
-    return " AND ".join(conditions) or "false"
+        hull.append(f"{name} = {low}L" if low == high else f"{name} >= {low}L AND {name} <= {high}L")
+    if len(boxes) <= 1 or at_most <= 1:
+        return " AND ".join(hull) or "false"
+    halves = boxes[: len(boxes) // 2], boxes[len(boxes) // 2 :]
+    either = "({} OR {})".format(*[_inside_any(half, columns, at_most // 2) for half in halves])
+    return f"{hull[0]} AND {either}" if min(len(boxes), at_most) > FEW_BOXES else either
 
 
 def read_once(narrowed: DataFrame, tables: Sequence[DataFrame], purpose: str) -> DataFrame:
