@@ -16,6 +16,7 @@ from tillbook.operators.joins import join_shops, union_all
 from tillbook.operators.receipts import ReceiptSource
 from tillbook.operators.registry import attach_cursors, earliest_cursor, route_by_source
 from tillbook.rules import CHEQUE, CUSTOMARY, FULL, INCREMENT, Corrections
+from tillbook.session import side_by_side
 
 Source = ReceiptSource | ChequeSource
 
@@ -117,8 +118,11 @@ def stamp_ledger_rows(spend: DataFrame, as_of: datetime) -> DataFrame:
 def extract(
     sources: Sequence[Source | SummedSource], windows: DataFrame, as_of: datetime, corrections: Corrections = CUSTOMARY
 ) -> DataFrame:
-    """The ledger rows that reading the planned windows of all layouts yields."""
-    spend = [window_spend(source, windows, as_of, corrections) for source in sources]
+    """The ledger rows that reading the planned windows of all layouts yields.
+
+    Narrowing a layout to its windows takes a chain of small jobs, so the layouts are narrowed side by side.
+    """
+    spend = side_by_side(windows.sparkSession, lambda tills: window_spend(tills, windows, as_of, corrections), sources)
     return stamp_ledger_rows(consolidate_sources(*spend), as_of)
 
 
