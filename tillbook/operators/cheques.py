@@ -65,9 +65,9 @@ class ChequeSource:
         """Only the cheques in ``headers``, such as those of a time window or a micro-batch."""
         undated = [self.lines, self.discounts]
         headers = read_once(headers, undated, "chosen-cheques")
-        [lines] = within_id_ranges([self.lines], headers, ["shop_id"], "cheque_id")
+        [lines] = within_id_ranges([self.lines], headers, ["shop_id"], "cheque_id", skip_gaps=True)
         lines = read_once(lines, undated, "chosen-lines")
-        [discounts] = within_id_ranges([self.discounts], lines, ["shop_id"], "line_id")
+        [discounts] = within_id_ranges([self.discounts], lines, ["shop_id"], "line_id", skip_gaps=True)
         return replace(self, headers=headers, lines=lines, discounts=read_once(discounts, undated, "chosen-links"))
 
     def purchases(self) -> DataFrame:

@@ -5,6 +5,7 @@ Every broadcast here sits behind a check of its size, and every shortcut has an
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -29,6 +30,9 @@ MAX_SALTS = 512
 BYTES_PER_BOX = 8 * 1024 * 1024
 FEW_BOXES, SCAN_BOXES = 16, 512
 
+# A bitmap of wanted ids is broadcast as at most this many words of 64 bits.
+BITMAP_WORDS = 500_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null there."""
@@ -95,22 +99,28 @@ def lookup_join(
 
 
 def within_id_ranges(
-    tables: Sequence[DataFrame], wanted: DataFrame, owner: Sequence[str], id_column: str
+    tables: Sequence[DataFrame], wanted: DataFrame, owner: Sequence[str], id_column: str, skip_gaps: bool = False
 ) -> list[DataFrame]:
     """Skip the rows that cannot match ``wanted``, so that a join neither reads nor shuffles them.
 
-    Tills number their sales in order, so the sales of a time window span a short range of ids per
+    Where tills number their sales in order, the sales of a time window span a short range of ids per
     ``owner``. Those ranges reach the scans as literals, by which Parquet skips the files and pages of
-    the older history if it is stored in id order. Every matching row is kept however the ids were given
-    out. Small tables pass through, as do all tables if there are too many owners to broadcast.
+    the older history if it is stored in id order. But one stray id stretches a range over the whole history,
+    so ``skip_gaps`` also drops the rows between the wanted ids, by a broadcast bitmap of bounded size.
+
+    Every matching row is kept however the ids were given out. Small tables pass through, as do all tables
+    if there are too many owners to broadcast.
     """
     if all(is_small(table) for table in tables):
         return list(tables)
-    spans = wanted.dropna(subset=[*owner, id_column]).groupBy(*[F.col(name).alias(f"_{name}") for name in owner])
-    ranges = broadcast_copy(spans.agg(F.min(id_column).alias("_low"), F.max(id_column).alias("_high")))
+    wanted = wanted.dropna(subset=[*owner, id_column])
+    owned = wanted.groupBy(*[F.col(name).alias(f"_{name}") for name in owner])
+    ends = F.min(id_column).alias("_low"), F.max(id_column).alias("_high")
+    ranges = broadcast_copy(owned.agg(*ends, F.count("*").alias("_rows")))
     if ranges is None:
         return list(tables)
-    boxes = [[*zip(ids, ids), (low, high)] for *ids, low, high in sorted(ranges.collect())]
+    spans = sorted(ranges.collect())
+    boxes = [[*zip(ids, ids), (low, high)] for *ids, low, high, _ in spans]
     inside = [F.col(name) == F.col(f"_{name}") for name in owner]
     inside.append(F.col(id_column).between(F.col("_low"), F.col("_high")))
 
@@ -120,11 +130,37 @@ def within_id_ranges(
         # As a computed column the id no longer carries the bounds. Catalyst would otherwise infer a copy of
         # them for every mix of the joined tables' keys, which takes minutes for a few hundred tills.
         bounded = scanned.withColumn(id_column, F.col(id_column).bitwiseOR(0))
+        if skip_gaps:
+            return _in_bitmap(bounded, wanted, owner, id_column, _finest_grain(spans))
         return bounded if len(boxes) <= at_most else bounded.join(ranges, inside, "left_semi")
 
     return [narrowed(table) for table in tables]
 
 
+def _finest_grain(spans: Sequence[Sequence[int]]) -> int:
+    """How many low bits of an id a bitmap must ignore to fit ``BITMAP_WORDS``.
+
+    A span ends with an owner's lowest id, highest id and number of rows. It fills no more words than it has
+    rows, nor than lie between its ends.
+    """
+
+    def words(shift: int) -> int:
+        return sum(min(rows, (high >> shift) - (low >> shift) + 1) for *_, low, high, rows in spans)
+
+    return bisect_left(range(57), True, key=lambda grain: words(grain + 6) <= BITMAP_WORDS)
+
+
+def _in_bitmap(rows: DataFrame, wanted: DataFrame, owner: Sequence[str], id_column: str, grain: int) -> DataFrame:
+    """The rows whose id is a wanted one of their owner, but for its lowest ``grain`` bits. No row is shuffled.
+
+    Words are known by a hash. Two with the same hash are merged, which can only let more rows pass.
+    """
+    word = F.xxhash64(*[F.col(name).cast("bigint") for name in owner], F.expr(f"bigint({id_column}) >> {grain + 6}"))
+    bit = F.expr(f"shiftleft(1L, int((bigint({id_column}) >> {grain}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), [word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0], "left_semi")
+
+
 def _inside_any(boxes: Sequence[Sequence[tuple[int, int]]], columns: Sequence[str], at_most: int) -> str:
     """SQL that holds in each of the sorted boxes, which have a range per column.
 

@@ -83,7 +83,9 @@ class ReceiptSource:
         """Only the receipts that ``footers`` close, such as those of a time window or a micro-batch."""
         undated = [self.headers, self.subtotals, self.discounts]
         footers = read_once(footers, undated, "chosen-receipts")
-        headers, subtotals, discounts = within_id_ranges(undated, footers, ["shop_id", "till_id"], "receipt_id")
+        headers, subtotals, discounts = within_id_ranges(
+            undated, footers, ["shop_id", "till_id"], "receipt_id", skip_gaps=True
+        )
         return replace(self, headers=headers, subtotals=subtotals, footers=footers, discounts=discounts)
 
     def purchases(self) -> DataFrame:
