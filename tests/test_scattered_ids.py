@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests.made_up import shop, write_tables
 from tillbook.audits.sync import sync_correction_impact
 from tillbook.operators import joins
+from tillbook.plans.cycles import polling_cycles
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 
@@ -89,3 +90,9 @@ def test_comparing_extracts_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         impact = sync_correction_impact(spark, scattered_dir).collect()
     assert [(row.customary_amount, row.difference) for row in impact] == [(len(UNREAD), -1)] * 2
+
+
+def test_polling_leaves_the_history_in_place(spark, scattered_dir):
+    with moving_fewer_rows_than(spark, SALES // 4):
+        [card] = polling_cycles(spark, scattered_dir, [DEFAULT_AS_OF]).collect()
+    assert card.total == 2 * (len(LOADS) + len(UNREAD))
