@@ -13,8 +13,11 @@ from tests.made_up import shop, write_tables
 from tillbook.audits.sync import sync_correction_impact
 from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
+from tillbook.plans.repairs import repair_chain
+from tillbook.plans.store import ChainStore
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
+from tillbook.sources.tables import ChainTables
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -96,3 +99,11 @@ def test_polling_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         [card] = polling_cycles(spark, scattered_dir, [DEFAULT_AS_OF]).collect()
     assert card.total == 2 * (len(LOADS) + len(UNREAD))
+
+
+def test_a_repair_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
+    chain = ChainTables(spark, scattered_dir)
+    store = ChainStore(spark, str(tmp_path)).seed(ledger=chain.ledger, shops=chain.shops)
+    with moving_fewer_rows_than(spark, SALES // 4):
+        repair_chain(store, chain.sources, DEFAULT_AS_OF)
+    assert [row.amount for row in store.balances_with_state().collect()] == [len(LOADS) + len(UNREAD) + len(LATE)] * 2
