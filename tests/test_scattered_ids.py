@@ -13,7 +13,7 @@ from tests.made_up import shop, write_tables
 from tillbook.audits.sync import sync_correction_impact
 from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
-from tillbook.plans.repairs import repair_chain
+from tillbook.plans.repairs import late_spend_backfill, repair_chain
 from tillbook.plans.store import ChainStore
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
@@ -107,3 +107,9 @@ def test_a_repair_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
     with moving_fewer_rows_than(spark, SALES // 4):
         repair_chain(store, chain.sources, DEFAULT_AS_OF)
     assert [row.amount for row in store.balances_with_state().collect()] == [len(LOADS) + len(UNREAD) + len(LATE)] * 2
+
+
+def test_a_backfill_leaves_the_history_in_place(spark, scattered_dir):
+    with moving_fewer_rows_than(spark, SALES // 4):
+        corrections = late_spend_backfill(spark, scattered_dir).collect()
+    assert [row.amount for row in corrections] == [len(LATE)] * 2
