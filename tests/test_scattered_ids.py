@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import shop, write_tables
-from tillbook.audits.sync import late_arrivals, sync_correction_impact
+from tillbook.audits.sync import cursor_edge_audit, late_arrivals, sync_correction_impact
 from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
 from tillbook.plans.repairs import late_spend_backfill, repair_chain
@@ -119,3 +119,9 @@ def test_listing_late_sales_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         late = late_arrivals(spark, scattered_dir).collect()
     assert sorted(row.event_time for row in late) == sorted([*map(ago, LATE)] * 2)
+
+
+def test_the_edge_audit_leaves_the_history_in_place(spark, scattered_dir):
+    with moving_fewer_rows_than(spark, SALES // 4):
+        on_edge = cursor_edge_audit(spark, scattered_dir).collect()
+    assert sorted(row.event_time for row in on_edge) == sorted([*map(ago, [*LOADS, UNREAD[-1]])] * 2)
