@@ -15,6 +15,7 @@ from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
 from tillbook.plans.repairs import late_spend_backfill, repair_chain
 from tillbook.plans.store import ChainStore
+from tillbook.reports.extracts import pending_load_counts
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.sources.tables import ChainTables
@@ -125,3 +126,9 @@ def test_the_edge_audit_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         on_edge = cursor_edge_audit(spark, scattered_dir).collect()
     assert sorted(row.event_time for row in on_edge) == sorted([*map(ago, [*LOADS, UNREAD[-1]])] * 2)
+
+
+def test_a_dry_run_leaves_the_history_in_place(spark, scattered_dir):
+    with moving_fewer_rows_than(spark, SALES // 4):
+        pending = pending_load_counts(spark, scattered_dir).collect()
+    assert [row.amount for row in pending] == [len(UNREAD)] * 2
