@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.made_up import shop, write_tables
 from tillbook.audits.sync import cursor_edge_audit, late_arrivals, sync_correction_impact
+from tillbook.functions.clock import wall_clock
 from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
 from tillbook.plans.repairs import late_spend_backfill, repair_chain
@@ -19,6 +21,8 @@ from tillbook.reports.extracts import pending_load_counts
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.sources.tables import ChainTables
+from tillbook.sources.versioned import Mark
+from tillbook.streaming.ingest import LedgerIngest
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -96,6 +100,10 @@ def test_comparing_extracts_leaves_the_history_in_place(spark, scattered_dir):
     assert [(row.customary_amount, row.difference) for row in impact] == [(len(UNREAD), -1)] * 2
 
 
+def unread(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("event_time") >= wall_clock(ago(UNREAD[-1])))
+
+
 def test_polling_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         [card] = polling_cycles(spark, scattered_dir, [DEFAULT_AS_OF]).collect()
@@ -128,6 +136,13 @@ def test_the_edge_audit_leaves_the_history_in_place(spark, scattered_dir):
     assert sorted(row.event_time for row in on_edge) == sorted([*map(ago, [*LOADS, UNREAD[-1]])] * 2)
 
 
+def test_a_batch_of_cheques_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
+    cheques, ledger = ChainTables(spark, scattered_dir).cheques, ChainStore(spark, str(tmp_path)).ledger
+    with moving_fewer_rows_than(spark, SALES // 4):
+        LedgerIngest(ledger, lambda: cheques).process(unread(cheques.sales), Mark("test", 0))
+    assert [row.amount for row in ledger.read().collect()] == [len(UNREAD)]
+
+
 def test_a_dry_run_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         pending = pending_load_counts(spark, scattered_dir).collect()
