@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.made_up import shop, write_tables
+from tests.made_up import registry, shop, write_tables
 from tillbook.audits.sync import cursor_edge_audit, late_arrivals, sync_correction_impact
 from tillbook.functions.clock import wall_clock
 from tillbook.operators import joins
@@ -18,11 +19,12 @@ from tillbook.plans.cycles import polling_cycles
 from tillbook.plans.repairs import late_spend_backfill, repair_chain
 from tillbook.plans.store import ChainStore
 from tillbook.reports.extracts import pending_load_counts
-from tillbook.rules import CHEQUE, DEFAULT_AS_OF, RECEIPT
+from tillbook.rules import CHEQUE, DEFAULT_AS_OF, INACTIVE, RECEIPT
 from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark
 from tillbook.streaming.ingest import LedgerIngest
+from tillbook.streaming.sales import closed_sales, purchases_in
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -110,6 +112,15 @@ def test_polling_leaves_the_history_in_place(spark, scattered_dir):
     assert card.total == 2 * (len(LOADS) + len(UNREAD))
 
 
+def test_streamed_sales_of_an_inactive_shop_are_not_looked_up(spark, scattered_dir):
+    chain = ChainTables(spark, scattered_dir)
+    shops = registry(spark, shop(RECEIPT), shop(CHEQUE, source_type=CHEQUE, status=INACTIVE))
+    batch = closed_sales(unread(chain.receipts.sales), chain.cheques.sales)
+    with moving_fewer_rows_than(spark, SALES // 4):
+        found = purchases_in(batch, SimpleNamespace(shops=shops, sources=chain.sources)).collect()
+    assert [row.shop_id for row in found] == [RECEIPT] * len(UNREAD)
+
+
 def test_a_repair_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
     chain = ChainTables(spark, scattered_dir)
     store = ChainStore(spark, str(tmp_path)).seed(ledger=chain.ledger, shops=chain.shops)

@@ -12,6 +12,7 @@ from tillbook.operators.cheques import CHEQUE_TILL
 from tillbook.operators.extracts import Source
 from tillbook.operators.joins import union_all
 from tillbook.operators.purchases import PURCHASES, SALE_KEY, chain_purchases
+from tillbook.operators.registry import active_shops, route_by_source
 from tillbook.rules import CHEQUE, RECEIPT
 from tillbook.schemas import CODE, ID, RECEIPT_FOOTERS, extend
 from tillbook.sources.tables import ChainTables
@@ -39,11 +40,12 @@ def closed_sales(footers: DataFrame, cheque_headers: DataFrame) -> DataFrame:
 
 
 def purchases_in(batch: DataFrame, tills: Tills) -> DataFrame:
-    """The purchases that a batch of closed sales yields."""
+    """The purchases that a batch of closed sales yields. Only the sales of shops that count are looked up."""
 
     def narrowed(source: Source) -> Source:
         columns = [name for name in source.sales.columns if name in batch.columns]
-        return source.with_sales(batch.where(F.col("source_type") == source.source_type).select(*columns))
+        sales = batch.where(F.col("source_type") == source.source_type).select(*columns)
+        return source.with_sales(route_by_source(sales, active_shops(tills.shops), source.source_type))
 
     return chain_purchases([narrowed(source) for source in tills.sources], tills.shops)
 
