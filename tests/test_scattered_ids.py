@@ -24,6 +24,7 @@ from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark
 from tillbook.streaming.ingest import LedgerIngest
+from tillbook.streaming.monitors import BurstAlerts
 from tillbook.streaming.sales import closed_sales, purchases_in
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -106,6 +107,22 @@ def unread(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("event_time") >= wall_clock(ago(UNREAD[-1])))
 
 
+def test_only_cells_that_can_form_a_burst_are_shuffled_for_an_alert(spark, tmp_path):
+    # Minutes before now at which a cell starts and ends, and its purchases. The first two just join.
+    spans = [(120, 91, 2), (61, 61, 1), (300, 299, 3), *[(age, age, 2) for age in range(1000, 200_000, 100)]]
+    cells = [(ago(start).isoformat(), ago(end).isoformat(), count, count) for start, end, count in spans]
+    cell = "started_at: {0}, ended_at: {0}, purchases: bigint, credited: {1}"
+    given = f"shop_id bigint, card_number string, all bigint, cells array<struct<{cell.format('string', 'int')}>>"
+    cards = spark.createDataFrame([(1, "a", sum(count for *_, count in spans), cells)], given).withColumn(
+        "cells", F.col("cells").cast(f"array<struct<{cell.format('timestamp_ntz', 'decimal(38,5)')}>>")
+    )
+    job = BurstAlerts(spark, str(tmp_path), SimpleNamespace)
+    with moving_fewer_rows_than(spark, 20):
+        job._alert(cards, Mark("test", 0))
+    bursts = sorted(job.alerts.read().select("started_at", "ended_at", "purchases").collect())
+    assert bursts == [(ago(300), ago(299), 3), (ago(120), ago(61), 3)]
+
+
 def test_polling_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         [card] = polling_cycles(spark, scattered_dir, [DEFAULT_AS_OF]).collect()

@@ -102,6 +102,19 @@ def activity_cells(purchases: DataFrame, pause: int = BURST_PAUSE_SECONDS) -> Da
     return _merge_cells(spans, pause)
 
 
+def without_lone_cells(cells: Column, pause: int = BURST_PAUSE_SECONDS, at_least: int = BURST_PURCHASES) -> Column:
+    """Of a card's cells in a shop, as an array in order of ``started_at``, those that can be part of a burst.
+
+    A cell lasts less than a pause, so two that start over two pauses apart don't join each other.
+    """
+
+    def may_count(cell: Column, place: Column) -> Column:
+        gaps = [F.abs(seconds_between(cell.started_at, F.get(cells, place + step).started_at)) for step in (-1, 1)]
+        return (cell.purchases >= at_least) | (F.least(*gaps) <= 2 * pause)
+
+    return F.filter(cells, may_count)
+
+
 def find_bursts(cells: DataFrame, pause: int = BURST_PAUSE_SECONDS, at_least: int = BURST_PURCHASES) -> DataFrame:
     """The longest runs of a card's purchases in a shop without a longer pause, if ``at_least`` that many.
 

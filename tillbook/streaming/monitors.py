@@ -15,7 +15,7 @@ from tillbook.functions.money import total
 from tillbook.operators.joins import join_side
 from tillbook.operators.messages import REPORT_ORDER, find_outages, known_attempts, position
 from tillbook.operators.purchases import dated
-from tillbook.operators.timelines import BURST_PURCHASES, activity_cells, find_bursts
+from tillbook.operators.timelines import BURST_PURCHASES, activity_cells, find_bursts, without_lone_cells
 from tillbook.schemas import CODE, COUNT, ID, MONEY, TEXT, WALL_CLOCK, declare, extend
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import KeyedTable, Mark, PartitionedTable
@@ -85,7 +85,8 @@ class BurstAlerts:
         return cells.groupBy(*self.alerts.key).agg(F.collect_list(cell).alias("cells"), F.sum("purchases").alias("all"))
 
     def _alert(self, cards: DataFrame, mark: Mark) -> None:
-        cells = cards.where(F.col("all") >= BURST_PURCHASES).select(*self.alerts.key, F.inline("cells"))
+        busy = cards.where(F.col("all") >= BURST_PURCHASES).withColumn("cells", F.sort_array("cells"))
+        cells = busy.select(*self.alerts.key, F.inline(without_lone_cells(F.col("cells"))))
         self.alerts.upsert(find_bursts(cells), mark)
 
 
