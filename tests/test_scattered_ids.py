@@ -25,7 +25,7 @@ from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark
 from tillbook.streaming.ingest import LedgerIngest
 from tillbook.streaming.monitors import BurstAlerts
-from tillbook.streaming.sales import closed_sales, purchases_in
+from tillbook.streaming.sales import SaleMatcher, closed_sales, purchases_in
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -129,6 +129,24 @@ def test_polling_leaves_the_history_in_place(spark, scattered_dir):
     assert card.total == 2 * (len(LOADS) + len(UNREAD))
 
 
+def test_matching_a_batch_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
+    chain = ChainTables(spark, scattered_dir)
+    batch = unread(closed_sales(chain.receipts.sales, chain.cheques.sales))
+    with moving_fewer_rows_than(spark, SALES // 4):
+        matched = SaleMatcher(spark, str(tmp_path), retries=1).purchases(batch, chain, Mark("test", 0))
+    assert matched.count() == 2 * len(UNREAD)
+
+
+@pytest.mark.parametrize("step", [1, 2**50 + 1], ids=["dense ids", "sparse ids"])
+def test_known_ids_are_dropped_as_by_an_anti_join_without_shuffling_the_rows(spark, step):
+    ids = f"(nullif(id div 3, 7) - 2000) * {step} AS doc_id"
+    rows = spark.range(12_000).selectExpr("id", "nullif(id % 3, 2) AS shop_id", ids)
+    known = rows.where("id % 7 = 0")
+    with moving_fewer_rows_than(spark, 4_000):
+        left = joins.without_ids(rows, known, ["shop_id"], "doc_id").select("id").collect()
+    assert sorted(left) == sorted(rows.join(known, ["shop_id", "doc_id"], "left_anti").select("id").collect())
+
+
 def test_streamed_sales_of_an_inactive_shop_are_not_looked_up(spark, scattered_dir):
     chain = ChainTables(spark, scattered_dir)
     shops = registry(spark, shop(RECEIPT), shop(CHEQUE, source_type=CHEQUE, status=INACTIVE))

@@ -178,6 +178,18 @@ def _inside_any(boxes: Sequence[Sequence[tuple[int, int]]], columns: Sequence[st
     return f"{hull[0]} AND {either}" if min(len(boxes), at_most) > FEW_BOXES else either
 
 
+def without_ids(rows: DataFrame, known: DataFrame, owner: Sequence[str], id_column: str) -> DataFrame:
+    """An exact anti join on ``owner`` and an id, for which ``known`` is packed into words of 64 neighbouring ids.
+
+    Packed, even the sales of a large batch can often be broadcast, so that ``rows`` stay where they are.
+    """
+    word, bit = F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    words = known.groupBy(*[F.col(name).alias(f"_{name}") for name in owner], word.alias("_word"))
+    packed = join_side(words.agg(F.bit_or(bit).alias("_bits")), "known-ids")
+    same_word = [word == F.col("_word"), *[F.col(name) == F.col(f"_{name}") for name in owner]]
+    return rows.join(packed, [*same_word, bit.bitwiseAND(F.col("_bits")) != 0], "left_anti")
+
+
 def read_once(narrowed: DataFrame, tables: Sequence[DataFrame], purpose: str) -> DataFrame:
     """Rows that several steps will read, stored unless all the ``tables`` that those steps work on are small."""
     return narrowed if all(is_small(table) for table in tables) else materialize(narrowed, purpose)

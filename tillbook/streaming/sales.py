@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cheques import CHEQUE_TILL
 from tillbook.operators.extracts import Source
-from tillbook.operators.joins import union_all
-from tillbook.operators.purchases import PURCHASES, SALE_KEY, chain_purchases
+from tillbook.operators.joins import union_all, without_ids
+from tillbook.operators.purchases import PURCHASES, chain_purchases
 from tillbook.operators.registry import active_shops, route_by_source
 from tillbook.rules import CHEQUE, RECEIPT
 from tillbook.schemas import CODE, ID, RECEIPT_FOOTERS, extend
@@ -70,7 +70,8 @@ class SaleMatcher:
 
         key = {"till_id": F.coalesce("till_id", F.lit(CHEQUE_TILL)), "doc_id": F.coalesce("receipt_id", "cheque_id")}
         completed = tried.where((F.col("source_type") == CHEQUE) | (F.col("result") == 0)).withColumns(key)
-        missing, left = completed.join(self._matched.read(), SALE_KEY, "left_anti"), F.col("retries_left")
+        missing = without_ids(completed, self._matched.read(), ["shop_id", "till_id"], "doc_id")
+        left = F.col("retries_left")
         self.unmatched.append(missing.where(left == 0), mark)
         self._waiting.overwrite(missing.where(left > 0).withColumn("retries_left", left - 1), mark)
         return self._matched.read()
