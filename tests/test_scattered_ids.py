@@ -97,6 +97,16 @@ def test_a_bitmap_that_would_be_too_large_gets_coarser_and_loses_no_match(spark,
     assert sorted(row.id for row in near.collect()) == runs_of_eight
 
 
+@pytest.mark.parametrize("words, run", [(8, 1), (4, 2)], ids=["exact", "coarser"])
+def test_a_jump_in_the_numbering_does_not_let_the_history_pass(spark, monkeypatch, words, run):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    history = spark.range(4096).selectExpr("1L AS shop_id", "id div 2 AS place", f"id div 2 + id % 2 * {2**40} AS id")
+    wanted = history.where("place < 256 AND place % 4 = 0")
+    [near] = joins.within_id_ranges([history], wanted, ["shop_id"], "id", skip_gaps=True)
+    expected = history.where(f"place < 256 AND place % 4 < {run} AND id <= {2**40 + 252}")
+    assert sorted(near.collect()) == sorted(expected.collect())
+
+
 def test_comparing_extracts_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         impact = sync_correction_impact(spark, scattered_dir).collect()

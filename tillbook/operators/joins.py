@@ -123,6 +123,7 @@ def within_id_ranges(
     boxes = [[*zip(ids, ids), (low, high)] for *ids, low, high, _ in spans]
     inside = [F.col(name) == F.col(f"_{name}") for name in owner]
     inside.append(F.col(id_column).between(F.col("_low"), F.col("_high")))
+    grain = _finest_grain(wanted, owner, id_column, spans) if skip_gaps else 0
 
     def narrowed(table: DataFrame) -> DataFrame:
         at_most = min(max(input_bytes(table) // BYTES_PER_BOX, FEW_BOXES), SCAN_BOXES)
@@ -131,23 +132,32 @@ def within_id_ranges(
         # them for every mix of the joined tables' keys, which takes minutes for a few hundred tills.
         bounded = scanned.withColumn(id_column, F.col(id_column).bitwiseOR(0))
         if skip_gaps:
-            return _in_bitmap(bounded, wanted, owner, id_column, _finest_grain(spans))
+            return _in_bitmap(bounded, wanted, owner, id_column, grain)
         return bounded if len(boxes) <= at_most else bounded.join(ranges, inside, "left_semi")
 
     return [narrowed(table) for table in tables]
 
 
-def _finest_grain(spans: Sequence[Sequence[int]]) -> int:
+def _finest_grain(wanted: DataFrame, owner: Sequence[str], id_column: str, spans: Sequence[Sequence[int]]) -> int:
     """How many low bits of an id a bitmap must ignore to fit ``BITMAP_WORDS``.
 
     A span ends with an owner's lowest id, highest id and number of rows. It fills no more words than it has
-    rows, nor than lie between its ends.
+    rows, nor than lie between its ends. Runs of ids with wide gaps between them fill far fewer than either,
+    so where that bound is too high the words are counted.
     """
 
     def words(shift: int) -> int:
         return sum(min(rows, (high >> shift) - (low >> shift) + 1) for *_, low, high, rows in spans)
 
-    return bisect_left(range(57), True, key=lambda grain: words(grain + 6) <= BITMAP_WORDS)
+    def fits(grain: int) -> bool:
+        return wanted.select(_word_hash(owner, id_column, grain)).distinct().count() <= BITMAP_WORDS
+
+    enough = bisect_left(range(57), True, key=lambda grain: words(grain + 6) <= BITMAP_WORDS)
+    return 0 if enough == 0 or fits(0) else bisect_left(range(enough), True, lo=1, key=fits)
+
+
+def _word_hash(owner: Sequence[str], id_column: str, grain: int) -> Column:
+    return F.xxhash64(*[F.col(name).cast("bigint") for name in owner], F.expr(f"bigint({id_column}) >> {grain + 6}"))
 
 
 def _in_bitmap(rows: DataFrame, wanted: DataFrame, owner: Sequence[str], id_column: str, grain: int) -> DataFrame:
@@ -155,7 +165,7 @@ def _in_bitmap(rows: DataFrame, wanted: DataFrame, owner: Sequence[str], id_colu
 
     Words are known by a hash. Two with the same hash are merged, which can only let more rows pass.
     """
-    word = F.xxhash64(*[F.col(name).cast("bigint") for name in owner], F.expr(f"bigint({id_column}) >> {grain + 6}"))
+    word = _word_hash(owner, id_column, grain)
     bit = F.expr(f"shiftleft(1L, int((bigint({id_column}) >> {grain}) & 63))")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return rows.join(F.broadcast(bitmap), [word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0], "left_semi")
