@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from types import SimpleNamespace
 
@@ -174,6 +175,16 @@ def test_a_repair_leaves_the_history_in_place(spark, scattered_dir, tmp_path):
     assert [row.amount for row in store.balances_with_state().collect()] == [len(LOADS) + len(UNREAD) + len(LATE)] * 2
 
 
+def test_card_records_that_no_chosen_cheque_names_are_not_shuffled(spark, scattered_dir):
+    cheques = ChainTables(spark, scattered_dir).cheques
+    unused = spark.range(1, SALES).selectExpr(f"{CHEQUE}L AS shop_id", "id AS card_key", "string(id) AS card_number")
+    cheques = replace(cheques, cards=joins.union_all([cheques.cards, unused]))
+    with moving_fewer_rows_than(spark, SALES // 4):
+        chosen = cheques.with_sales(unread(cheques.sales))
+        spend, purchases = chosen.spend().collect(), chosen.purchases().collect()
+    assert spend == [(CHEQUE, "a", len(UNREAD))] and len(purchases) == len(UNREAD)
+
+
 def test_a_backfill_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         corrections = late_spend_backfill(spark, scattered_dir).collect()

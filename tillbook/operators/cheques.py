@@ -68,7 +68,9 @@ class ChequeSource:
         [lines] = within_id_ranges([self.lines], headers, ["shop_id"], "cheque_id", skip_gaps=True)
         lines = read_once(lines, undated, "chosen-lines")
         [discounts] = within_id_ranges([self.discounts], lines, ["shop_id"], "line_id", skip_gaps=True)
-        return replace(self, headers=headers, lines=lines, discounts=read_once(discounts, undated, "chosen-links"))
+        discounts = read_once(discounts, undated, "chosen-links")
+        [cards] = within_id_ranges([self.cards], discounts, ["shop_id"], "card_key", skip_gaps=True)
+        return ChequeSource(headers, lines, discounts, cards)
 
     def purchases(self) -> DataFrame:
         """One row per cheque and named card: ``amount`` counts a line once, ``credited`` once per link."""
