@@ -12,16 +12,16 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.made_up import registry, shop, write_tables
+from tests.made_up import registry, shop, table, write_tables
 from tillbook.audits.sync import cursor_edge_audit, late_arrivals, sync_correction_impact
 from tillbook.functions.clock import wall_clock
 from tillbook.operators import joins
 from tillbook.plans.cycles import polling_cycles
-from tillbook.plans.repairs import late_spend_backfill, repair_chain
+from tillbook.plans.repairs import flag_tipped_cards, late_spend_backfill, repair_chain
 from tillbook.plans.store import ChainStore
 from tillbook.reports.extracts import pending_load_counts
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, INACTIVE, RECEIPT
-from tillbook.schemas import CHEQUE_TABLES, RECEIPT_TABLES
+from tillbook.schemas import CHEQUE_TABLES, LEDGER, RECEIPT_TABLES
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark
 from tillbook.streaming.ingest import LedgerIngest
@@ -191,6 +191,14 @@ def test_a_backfill_leaves_the_history_in_place(spark, scattered_dir):
     assert [row.amount for row in corrections] == [len(LATE)] * 2
 
 
+def test_only_corrected_cards_are_summed_to_see_which_tip_over(spark):
+    ledger = spark.range(SALES).selectExpr("string(id) AS card_number", "decimal(9999990 + id) AS amount")
+    corrections = table(spark, LEDGER, *[(card, 5, RECEIPT, ago(0)) for card in ("4", "5", "10", "new")])
+    with moving_fewer_rows_than(spark, 50):
+        flagged = flag_tipped_cards(corrections, ledger).select("card_number", "tips_card").collect()
+    assert sorted(flagged) == [("10", False), ("4", False), ("5", True), ("new", False)]
+
+
 def test_listing_late_sales_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         late = late_arrivals(spark, scattered_dir).collect()

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType
 
 from tillbook.functions.money import or_zero, total, total_or_zero
 from tillbook.operators.extracts import Source, extract, plan_windows
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import broadcast_copy, union_all
 from tillbook.operators.ledger import drop_ledger_rows, is_confirmed, lifetime_totals, unconfirmed_rows
 from tillbook.operators.messages import apply_edits
 from tillbook.operators.purchases import PURCHASE_KEY, SALE_KEY, late_purchases
@@ -188,7 +188,13 @@ def _with_holdings(shops: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
 
 
 def flag_tipped_cards(corrections: DataFrame, ledger: DataFrame, rule: TierRule = STANDARD_TIER) -> DataFrame:
-    """Add ``tips_card``: whether the card qualifies with all its corrections, but not by ``ledger`` alone."""
+    """Add ``tips_card``: whether the card qualifies with all its corrections, but not by ``ledger`` alone.
+
+    Only the corrected cards are summed, unless they are too many to broadcast.
+    """
+    corrected = broadcast_copy(corrections.select(F.xxhash64("card_number").alias("_card")).distinct())
+    if corrected is not None:
+        ledger = ledger.join(corrected, F.xxhash64("card_number") == F.col("_card"), "left_semi")
     before = or_zero("total")
     after = before + F.sum("amount").over(Window.partitionBy("card_number"))
     tips_card = rule.passed_by(after) & ~rule.passed_by(before)
