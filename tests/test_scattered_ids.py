@@ -12,16 +12,19 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.conftest import settings
 from tests.made_up import registry, shop, table, write_tables
 from tillbook.audits.sync import cursor_edge_audit, late_arrivals, sync_correction_impact
 from tillbook.functions.clock import wall_clock
 from tillbook.operators import joins
+from tillbook.operators.cheques import ChequeSource
 from tillbook.plans.cycles import polling_cycles
 from tillbook.plans.repairs import flag_tipped_cards, late_spend_backfill, repair_chain
 from tillbook.plans.store import ChainStore
 from tillbook.reports.extracts import pending_load_counts
 from tillbook.rules import CHEQUE, DEFAULT_AS_OF, INACTIVE, RECEIPT
-from tillbook.schemas import CHEQUE_TABLES, LEDGER, RECEIPT_TABLES
+from tillbook.schemas import CHEQUE_TABLES, ID, LEDGER, RECEIPT_TABLES, declare
+from tillbook.session import materialize
 from tillbook.sources.tables import ChainTables
 from tillbook.sources.versioned import Mark
 from tillbook.streaming.ingest import LedgerIngest
@@ -218,6 +221,36 @@ def test_a_batch_of_cheques_leaves_the_history_in_place(spark, scattered_dir, tm
     assert [row.amount for row in ledger.read().collect()] == [len(UNREAD)]
 
 
+def eight_line_cheques(spark: SparkSession) -> ChequeSource:
+    """One shop's cheques, each with a card of its own and eight lines of 1."""
+    ids = "1L AS shop_id", "id AS line_id", "id >> 3 AS cheque_id", "id >> 3 AS card_key"
+    values = "string(id >> 3) AS card_number", "5 AS card_percent", "decimal(1) AS price", "decimal(1) AS quantity"
+
+    def every(step: int, *columns: str) -> DataFrame:
+        rows = spark.range(-SALES // 2, SALES // 2, step).selectExpr(*ids, *values)
+        return materialize(rows.select("shop_id", *columns), "cheques")
+
+    lines, links = every(1, "line_id", "cheque_id", "price", "quantity"), every(1, "line_id", "card_key")
+    return ChequeSource(every(8, "cheque_id"), lines, links, every(8, "card_key", "card_number", "card_percent"))
+
+
+def test_the_lines_and_links_of_many_cheques_are_shuffled_only_once(spark):
+    cheques = eight_line_cheques(spark)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with moving_fewer_rows_than(spark, 2 * SALES + SALES // 2):
+            spend = cheques.spend().collect()
+    assert [row.amount for row in spend] == [8] * (SALES // 8)
+
+
+@pytest.mark.parametrize("copies, words", [(1, 100), (1, 1), (2, 100)], ids=["packed", "too many", "repeated"])
+def test_a_line_counts_once_for_each_header_of_its_cheque(spark, monkeypatch, copies, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    keys = [(1, -65), (1, 63), (1, None), (2, 5), *[(1, 0)] * copies]
+    headers = table(spark, declare(shop_id=ID, cheque_id=ID), *keys)
+    spend = replace(eight_line_cheques(spark), headers=headers).spend().collect()
+    assert sorted(spend) == [(1, "-65", 8), (1, "0", 8 * copies), (1, "63", 8)]
+
+
 def test_a_dry_run_leaves_the_history_in_place(spark, scattered_dir):
     with moving_fewer_rows_than(spark, SALES // 4):
         pending = pending_load_counts(spark, scattered_dir).collect()

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup_join, read_once, within_id_ranges
+from tillbook.operators.joins import join_ids, lookup_join, neighbour_join, read_once, within_id_ranges
 from tillbook.operators.registry import route_by_source
 from tillbook.rules import CHEQUE
+from tillbook.sizes import is_small
 
 # The most varied id leads, because a sort settles most comparisons by its first column alone.
 CHEQUE_KEY = ["cheque_id", "shop_id"]
@@ -113,15 +114,21 @@ def spend_by_percent(source: ChequeSource, **periods: Column) -> DataFrame:
     """What all links earn, per shop, card percent, card number and any ``periods`` of the header.
 
     Sums are taken before the joins to headers and to card records, so neither a wholesale cheque
-    nor a house card brings more than one row per period to a join.
+    nor a house card brings more than one row per period to a join. Without periods a header only has
+    to exist, which is checked where the lines lie if the headers' packed ids can be broadcast.
     """
     amount = total("amount").alias("amount")
+
+    def linked(lines: DataFrame) -> DataFrame:
+        return line_amount(neighbour_join(source.discounts, lines, ["shop_id"], "line_id", spread_by=["card_key"]))
+
+    worth_packing = not periods and not is_small(source.headers)
+    if worth_packing and (headed := join_ids(source.lines, source.headers, ["shop_id"], "cheque_id")) is not None:
+        earned = linked(headed)
+    else:
+        earned = linked(source.lines).groupBy(*CHEQUE_KEY, "card_key").agg(amount).join(source.headers, CHEQUE_KEY)
     return (
-        line_amount(lookup_join(source.discounts, source.lines, LINE_KEY, spread_by=["card_key"]))
-        .groupBy(*CHEQUE_KEY, "card_key")
-        .agg(amount)
-        .join(source.headers, CHEQUE_KEY)
-        .groupBy(*CARD_KEY, *[period.alias(name) for name, period in periods.items()])
+        earned.groupBy(*CARD_KEY, *[period.alias(name) for name, period in periods.items()])
         .agg(amount)
         .join(source.cards, CARD_KEY)
         .groupBy("shop_id", "card_percent", "card_number", *periods)

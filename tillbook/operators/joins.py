@@ -33,6 +33,9 @@ FEW_BOXES, SCAN_BOXES = 16, 512
 # A bitmap of wanted ids is broadcast as at most this many words of 64 bits.
 BITMAP_WORDS = 500_000
 
+# Ids that differ only in this many low bits are neighbours, and a row is compared with all of its neighbours.
+NEIGHBOUR_BITS = 4
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null there."""
@@ -98,6 +101,26 @@ def lookup_join(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def neighbour_join(
+    rows: DataFrame, lookup: DataFrame, owner: Sequence[str], id_column: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup_join`` on ``owner`` and an id, which it drops. Neighbouring ids meet in the same task.
+
+    Where neighbours belong together, as the lines of a sale do, a sum that follows is thus mostly taken before
+    its shuffle. The rows are the same however the ids were given out.
+    """
+    if is_small(rows) or is_small(lookup):
+        return rows.join(lookup, [id_column, *owner]).drop(id_column)
+
+    def in_runs(side: DataFrame, place: str) -> DataFrame:
+        low_bits = F.col(id_column).bitwiseAND(2**NEIGHBOUR_BITS - 1)
+        return side.withColumns({"_run": F.shiftright(id_column, NEIGHBOUR_BITS), place: low_bits}).drop(id_column)
+
+    joined = lookup_join(in_runs(rows, "_place"), in_runs(lookup, "_found"), ["_run", *owner], spread_by)
+    # A plain equality would become one more key of the shuffle, and part the neighbours again.
+    return joined.where(F.col("_place").bitwiseXOR(F.col("_found")) == 0).drop("_run", "_place", "_found")
+
+
 def within_id_ranges(
     tables: Sequence[DataFrame], wanted: DataFrame, owner: Sequence[str], id_column: str, skip_gaps: bool = False
 ) -> list[DataFrame]:
@@ -193,11 +216,28 @@ def without_ids(rows: DataFrame, known: DataFrame, owner: Sequence[str], id_colu
 
     Packed, even the sales of a large batch can often be broadcast, so that ``rows`` stay where they are.
     """
+    packed, is_known = _packed_ids(known, owner, id_column)
+    return rows.join(join_side(packed.drop("_rows"), "known-ids"), is_known, "left_anti")
+
+
+def join_ids(rows: DataFrame, known: DataFrame, owner: Sequence[str], id_column: str) -> DataFrame | None:
+    """The ``rows`` that an inner join on ``owner`` and an id yields, found by a broadcast of packed ids.
+
+    ``None`` if those are too many to broadcast, or if ``known`` has an id twice, which a bit cannot tell.
+    """
+    packed, is_known = _packed_ids(known.dropna(subset=[*owner, id_column]), owner, id_column)
+    packed = materialize(packed, "known-ids")
+    words, repeats = packed.agg(F.count("*"), F.count_if(F.col("_rows") > F.bit_count("_bits"))).first()
+    return None if words > BITMAP_WORDS or repeats else rows.join(F.broadcast(packed), is_known, "left_semi")
+
+
+def _packed_ids(known: DataFrame, owner: Sequence[str], id_column: str) -> tuple[DataFrame, list[Column]]:
+    """``known`` as words of 64 neighbouring ids, and the condition on which a row finds its id among them."""
     word, bit = F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, int({id_column} & 63))")
     words = known.groupBy(*[F.col(name).alias(f"_{name}") for name in owner], word.alias("_word"))
-    packed = join_side(words.agg(F.bit_or(bit).alias("_bits")), "known-ids")
+    packed = words.agg(F.bit_or(bit).alias("_bits"), F.count("*").alias("_rows"))
     same_word = [word == F.col("_word"), *[F.col(name) == F.col(f"_{name}") for name in owner]]
-    return rows.join(packed, [*same_word, bit.bitwiseAND(F.col("_bits")) != 0], "left_anti")
+    return packed, [*same_word, bit.bitwiseAND(F.col("_bits")) != 0]
 
 
 def read_once(narrowed: DataFrame, tables: Sequence[DataFrame], purpose: str) -> DataFrame:
